@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from starclean.functions.flags import fail_if_unreadable
 from starclean.functions.text import SPACE, matches
 
-MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-MICROSECONDS_PER_HOUR = 3_600_000_000
+MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+SECONDS_PER_HOUR = 3600
 
 # In a layout, Y, M and D stand for the year, month and day.
 _YEAR_FIRST = ("Y-M-D", "Y/M/D")
@@ -23,7 +26,8 @@ _NAMED_MONTH = ("M D, Y", "D-M-Y")
 _YEAR = r"(?!0000)\d{4}"
 _DAY = r"\d\d?"
 _MONTH_NUMBER = r"(?:0?[1-9]|1[0-2])"
-_MONTH_NAME = f"(?i:{'|'.join(MONTH_NAMES)})"
+_SHORT_MONTHS = [month[:3].lower() for month in MONTHS]
+_MONTH_NAME = f"(?i:{'|'.join(_SHORT_MONTHS)})"
 _TIME = r"[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?"
 _ALREADY_ISO = rf"^{_YEAR}-{_MONTH_NUMBER}-{_DAY}(?:{_TIME})?\z"
 
@@ -43,7 +47,7 @@ def _in_iso_order(text: Column, layouts: tuple[str, ...], month_pattern: str) ->
 
 def _named_month_in_iso_order(text: Column) -> Column:
     name = F.regexp_substr(text, F.lit("[A-Za-z]{3}"))
-    number = F.find_in_set(F.lower(name), F.lit(",".join(MONTH_NAMES))).cast("string")
+    number = F.find_in_set(F.lower(name), F.lit(",".join(_SHORT_MONTHS))).cast("string")
     return F.replace(_in_iso_order(text, _NAMED_MONTH, _MONTH_NAME), name, number)
 
 
@@ -74,9 +78,12 @@ def unless_after(moment: Column, deadline: Column) -> Column:
 
 
 def hours_since_midnight_of(day: Column, moment: Column) -> Column:
-    """Fractional hours from the start of ``day`` to a zone-less ``moment``, at 24 hours a day."""
-    elapsed = F.timestamp_diff("MICROSECOND", day.cast("timestamp_ntz"), moment)
-    return elapsed / MICROSECONDS_PER_HOUR
+    """Fractional hours from the start of ``day`` to a zone-less ``moment``, at 24 hours a day.
+
+    This subtracts, because ``timestamp_diff`` would first move both into the session's time zone.
+    """
+    seconds = (moment - day.cast("timestamp_ntz")).cast("decimal(18,6)")
+    return seconds.cast("double") / SECONDS_PER_HOUR
 
 
 def date_key(day: Column) -> Column:
@@ -90,7 +97,7 @@ def calendar_parts(day: Column) -> dict[str, Column]:
         "year": F.year(day),
         "quarter": F.quarter(day),
         "month": F.month(day),
-        "month_name": F.date_format(day, "MMMM"),
+        "month_name": F.element_at(F.lit(MONTHS), F.month(day)),
         "day": F.dayofmonth(day),
-        "day_of_week": F.date_format(day, "EEEE"),
+        "day_of_week": F.get(F.lit(WEEKDAYS), F.weekday(day)),
     }

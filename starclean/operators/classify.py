@@ -46,7 +46,7 @@ def predict_labels(texts: DataFrame, text: str, votes: DataFrame, name: str) ->
     support = ballots.groupBy(*texts.columns, "label").agg(
         F.expr("sum(CAST(weight AS decimal(13,12))) AS support")
     )
-    winner = F.expr("min_by(label, struct(-support, label))")
+    winner = F.expr("min_by(label, struct(isnull(label), -support, label))")
     return support.groupBy(*texts.columns).agg(winner.alias(name))
 
 

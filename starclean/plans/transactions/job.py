@@ -1,7 +1,9 @@
 """The whole cleaning job: raw transactions in, the cleaned table and a quality report out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starclean.operators.columns import LINE_NO
 from starclean.plans.transactions.cleaning import clean_transactions
 from starclean.plans.transactions.quality import quality_report
 from starclean.runtime.scratch import materialize
@@ -16,7 +18,9 @@ REPORT_EXPORT = "quality_report"
 def export_cleaned(raw: DataFrame, output: str) -> DataFrame:
     """Clean the transactions, replace their CSV export under ``output`` and return them."""
     cleaned = clean_transactions(raw)
-    export_csv(cleaned, f"{output}/{CLEAN_EXPORT}")
+    # For CSV input a position is a file and a record, which only fits one field as text.
+    flat = cleaned.withColumn(LINE_NO, F.col(LINE_NO).cast("string"))
+    export_csv(flat, f"{output}/{CLEAN_EXPORT}")
     return cleaned
 
 

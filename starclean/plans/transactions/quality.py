@@ -125,7 +125,7 @@ def scorecard(raw: DataFrame) -> DataFrame:
         "accuracy": "IF(is_amount_mismatch, copies, 0)",
         "timeliness": "IF(is_late, copies, 0)",
     }
-    month = F.coalesce(F.date_format(F.to_date("load_ts"), "yyyy-MM"), F.lit("unknown"))
+    month = F.expr("coalesce(substring_index(string(date(load_ts)), '-', 2), 'unknown')")
     monthly = judged.groupBy(month.alias("load_month")).agg(
         F.sum(COPIES).alias("row_count"),
         *(F.expr(f"sum({rows}) AS {dimension}") for dimension, rows in failures.items()),

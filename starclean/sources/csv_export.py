@@ -11,14 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starclean.operators.columns import Schema, ddl
 from starclean.runtime import storage
-from starclean.sources.csv_text import BYTE_ORDER_MARK
+from starclean.sources.csv_text import BYTE_ORDER_MARK, DOUBLED_QUOTES
 
 # What fits on one spreadsheet below the header.
 MAX_ROWS_PER_FILE = 1_048_575
 
 _EDITION = re.compile(r"export-(\d{6})")
 _COMPLETE = "_COMPLETE"
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def export_csv(rows: DataFrame, location: str, byte_order_mark: bool = True) -> str:
@@ -47,8 +52,8 @@ def current_export(spark: SparkSession, location: str) -> str:
 
 def read_export(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     """The current export. Empty fields give null; words such as ``nan`` stay text."""
-    reader = spark.read.schema(ddl(schema)).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(current_export(spark, location))
+    reader = spark.read.schema(ddl(schema)).options(**_DIALECT).options(**DOUBLED_QUOTES)
+    return reader.csv(current_export(spark, location), multiLine=True, mode="FAILFAST")
 
 
 def _editions(spark: SparkSession, location: str) -> list[int]:

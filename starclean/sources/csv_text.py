@@ -18,6 +18,10 @@ from starclean.sources.folders import read_files
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 CSV_FILES = "*.csv"
 
+# Reader options for quotes that are escaped by doubling. Spark's reader also wants a character that
+# escapes the escape. It takes NUL by default and then loses it, so it gets a Unicode noncharacter.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": chr(0xFDD0)}
+
 # The words that spreadsheets and data frame tools commonly write for a missing value.
 MISSING_TOKENS = (
     "",
@@ -104,11 +108,10 @@ def read_large_csv(
     A file whose fields may hold line breaks has to be read from its start by one task. Switch
     ``quoted_line_breaks`` off to let many tasks share each file.
     """
-    records = spark.read.csv(
+    records = spark.read.options(**DOUBLED_QUOTES).csv(
         location,
         schema=ddl(text_columns(*columns)),
         header=True,
-        escape='"',
         multiLine=quoted_line_breaks,
         pathGlobFilter=CSV_FILES,
     )

@@ -14,7 +14,10 @@ def list_files(spark: SparkSession, location: str, pattern: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, location: str, pattern: str, id_column: str) -> DataFrame:
-    """The ``file_name`` and ``content`` of the matching files, numbered 1..n in order of path."""
+    """The ``file_name`` and ``content`` of the matching files, numbered 1..n in order of path.
+
+    Like every Spark file source, this passes over files of zero bytes.
+    """
     files = list_files(spark, location, pattern).select("path", "_metadata.file_name", "content")
     ids = number_rows(files.select("path"), ["path"], id_column)
     return lookup(files, ids, ["path"], spread_by="path").select(id_column, "file_name", "content")
