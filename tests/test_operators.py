@@ -206,8 +206,8 @@ def test_frequent_values_find_one_percent_and_skip_under_half_of_it(spark):
 
 
 def test_sketched_fences_keep_their_rank_error_and_count_exactly(spark):
-    values = np.arange(50_000) ** 3
-    rows = spark.range(50_000).selectExpr(f"CAST(id * id * id AS {AMOUNT}) AS x")
+    values = np.arange(50_000) ** 4
+    rows = spark.range(50_000).selectExpr(f"CAST(id * id * id * id AS {AMOUNT}) AS x")
     found = outliers.sketched_fences(rows, "x").first()
     assert values[12_450] <= float(found.q1) <= values[12_550]
     assert values[37_450] <= float(found.q3) <= values[37_550]
