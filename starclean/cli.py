@@ -10,11 +10,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starclean.catalog import QUERIES
 from starclean.operators import profile
 from starclean.operators.columns import LINE_NO
-from starclean.operators.constraints import ConstraintError
-from starclean.plans.orders import inputs, load, masters
-from starclean.plans.orders.audit import warehouse_integrity
+from starclean.operators.constraints import ConstraintError, count_violations
+from starclean.plans.orders import audit, inputs, load, masters
 from starclean.plans.orders.policies import ACCEPT_CORRECTIONS, INSERT_ONLY
 from starclean.plans.orders.replay import replay_quarantine
 from starclean.plans.orders.reports import net_sales_by_segment
@@ -24,15 +24,18 @@ from starclean.plans.store import star as store
 from starclean.plans.transactions.job import run_cleaning
 from starclean.runtime.scratch import materialize
 from starclean.runtime.session import start_session
+from starclean.sources import maintenance
 from starclean.sources.csv_export import export_csv
 from starclean.sources.inputs import read_input
-from starclean.sources.tables import FEED_SCHEMAS, ORDER_BATCHES, RAW_SCHEMAS
+from starclean.sources.tables import FEED_SCHEMAS, ORDER_BATCHES, RAW_SCHEMAS, read_table
 from starclean.sources.warehouse import Warehouse
 from starclean.streaming import orders as order_streams
 from starclean.streaming.arrivals import run_stream, watch_csv_files, watch_parquet
 from starclean.streaming.store_logs import ingest_csv_files, keep_first_sales
 from starclean.streaming.transactions import monitor_lateness
 
+log = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 
 REFRESHES = {"shop": shop.run_refresh, "store": store.run_refresh}
@@ -70,6 +73,13 @@ def describe(spark: SparkSession, args: Arguments) -> None:
     _show(profile.repeats(cells, cells.columns).drop("null_key_rows"))
 
 
+def check_orders(spark: SparkSession, args: Arguments) -> None:
+    """Count how often raw order rows break the constraints of a fact table, before a load."""
+    orders = read_table(spark, args.source, "order_batches")
+    tables = audit.source_tables(orders, *inputs.read_masters(spark, args.source))
+    _show_verdict(count_violations(tables, audit.SOURCE_CONSTRAINTS))
+
+
 def load_orders(spark: SparkSession, args: Arguments) -> None:
     """Load order batches into a warehouse, or finish a load that was stopped."""
     job = load.run_workbook_load if args.workbooks else load.run_load
@@ -88,10 +98,15 @@ def replay(spark: SparkSession, args: Arguments) -> None:
 
 def verify(spark: SparkSession, args: Arguments) -> None:
     """Check an order warehouse's keys, and reconcile its tables with its run log."""
-    checks = materialize(warehouse_integrity(_open(spark, args.warehouse).tables()))
-    _show(checks.orderBy("constraint_name"))
-    if broken := dict(checks.where("NOT passed").drop("passed").collect()):
-        raise ConstraintError(broken)
+    _show_verdict(audit.warehouse_integrity(_open(spark, args.warehouse).tables()))
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge a warehouse's small folders, and print those that are no longer in use."""
+    warehouse = _open(spark, args.warehouse)
+    log.info("Folders merged per table: %s", maintenance.compact(warehouse))
+    for location in maintenance.unused_folders(warehouse):
+        print(location)
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
@@ -104,6 +119,11 @@ def sql(spark: SparkSession, args: Arguments) -> None:
     _deliver(_open(spark, args.warehouse).sql(args.statement), args.export)
 
 
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made cleaning step, audit or report over a folder of raw tables."""
+    _deliver(QUERIES[args.name](spark, args.source), args.export)
+
+
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Keep staged store records, first sales or daily lateness current as files land."""
     if args.stream == "store-csv":
@@ -124,8 +144,8 @@ def watch_orders(spark: SparkSession, args: Arguments) -> None:
         dimensions = inputs.keyed_masters(spark, args.masters)
         sink = order_streams.track_daily_sales(rows, *dimensions, args.warehouse)
     else:
-        lists = inputs.read_masters(spark, args.masters)
-        sink = order_streams.load_arriving_batches(rows, *lists, args.warehouse, _load_options(args))
+        lists, options = inputs.read_masters(spark, args.masters), _load_options(args)
+        sink = order_streams.load_arriving_batches(rows, *lists, args.warehouse, options)
     run_stream(sink, args.every)
 
 
@@ -146,6 +166,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_source(command(clean)).add_argument("output", help="folder for the two CSV exports")
     _add_source(command(describe, kind=list(FEED_SCHEMAS)))
 
+    command(check_orders).add_argument("source", help="folder with the order and master tables")
     sub = command(load_orders)
     sub.add_argument("source", help="folder with the order and master tables, or with workbooks")
     sub.add_argument("--workbooks", action="store_true", help="the source holds XLSX files")
@@ -154,9 +175,16 @@ def build_parser() -> argparse.ArgumentParser:
     sub = _add_warehouse(command(replay))
     sub.add_argument("--customers", help="late customer records, as Parquet or CSV")
     _add_warehouse(command(verify))
+    _add_warehouse(command(compact))
     _add_export(_add_warehouse(command(report, report=list(REPORTS))))
     _add_export(_add_warehouse(command(sql))).add_argument("statement")
 
+    sub = _add_export(command(query))
+    sub.add_argument("name", choices=list(QUERIES), metavar="name", help="one of those below")
+    sub.add_argument("source", help="folder with a Parquet file or folder for each raw table")
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}: {QUERIES[name].__doc__.splitlines()[0]}" for name in QUERIES)
+
     _add_landing(command(watch, stream=["store-csv", *ROW_STREAMS]))
     sub = _add_load_options(_add_landing(command(watch_orders)))
     sub.add_argument("masters", help="folder with batch_sheets and both master tables")
@@ -174,8 +202,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except (ConstraintError, load.LoadStopped) as refusal:
         print(refusal, file=sys.stderr)
         return 1
-    except FileNotFoundError as missing:
-        print(missing, file=sys.stderr)
+    except (FileNotFoundError, masters.WrongWarehouse) as mistake:
+        print(mistake, file=sys.stderr)
         return 2
     return 0
 
@@ -241,5 +269,12 @@ def _deliver(rows: DataFrame, export: str | None) -> None:
         _show(rows)
 
 
+def _show_verdict(constraint_counts: DataFrame) -> None:
+    checks = materialize(constraint_counts)
+    _show(checks.orderBy("constraint_name"))
+    if broken := dict(checks.where("NOT passed").drop("passed").collect()):
+        raise ConstraintError(broken)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)

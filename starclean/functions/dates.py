@@ -5,6 +5,8 @@ Accepted are ``2026-03-05``, ``2026/3/5``, ``05/03/2026``, ``5-3-2026``, ``Mar 5
 and cast to a zone-less timestamp, so neither the session's time zone nor its locale matters.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,10 +19,10 @@ MONTHS = (
 WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
 SECONDS_PER_HOUR = 3600
 
-# In a layout, Y, M and D stand for the year, month and day.
-_YEAR_FIRST = ("Y-M-D", "Y/M/D")
-_DAY_FIRST = ("D/M/Y", "D-M-Y")
-_MONTH_FIRST = ("M/D/Y", "M-D-Y")
+# The ways to write a date, as patterns in which Y, M and D stand for the year, month and day.
+_YEAR_FIRST = "Y[-/]M[-/]D"
+_DAY_FIRST = "D[-/]M[-/]Y"
+_MONTH_FIRST = "M[-/]D[-/]Y"
 _NAMED_MONTH = ("M D, Y", "D-M-Y")
 
 _YEAR = r"(?!0000)\d{4}"
@@ -29,24 +31,25 @@ _MONTH_NUMBER = r"(?:0?[1-9]|1[0-2])"
 _SHORT_MONTHS = [month[:3].lower() for month in MONTHS]
 _MONTH_NAME = f"(?i:{'|'.join(_SHORT_MONTHS)})"
 _TIME = r"[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?"
+_MIXED_SEPARATORS = r"\d++(?:-\d++/|/\d++-)"
 _ALREADY_ISO = rf"^{_YEAR}-{_MONTH_NUMBER}-{_DAY}(?:{_TIME})?\z"
 
 
-def _in_iso_order(text: Column, layouts: tuple[str, ...], month_pattern: str) -> Column:
+def _in_iso_order(text: Column, layouts: Sequence[str], month: str = _MONTH_NUMBER) -> Column:
     """Rewrite text in the first layout that fits as year-month-day and time; else null."""
-    patterns = {"Y": _YEAR, "M": month_pattern, "D": _DAY}
-    choices = "|".join(
-        "".join(f"(?<{c}{n}>{patterns[c]})" if c in patterns else c for c in layout)
-        for n, layout in enumerate(layouts)
-    )
-    pattern = rf"^{SPACE}*+(?:{choices})(?<time>{_TIME})?{SPACE}*+\z"
-    # The groups of the layouts that did not match are empty.
-    iso = "-".join("".join(f"${{{c}{n}}}" for n in range(len(layouts))) for c in patterns)
-    return F.when(matches(text, pattern), F.regexp_replace(text, pattern, iso + "${time}"))
+    parts = {"Y": f"({_YEAR})", "M": f"({month})", "D": f"({_DAY})"}
+    choices = "|".join(layouts)
+    date = f"(?!{_MIXED_SEPARATORS})(?:{choices.translate(str.maketrans(parts))})"
+    pattern = rf"^{SPACE}*+{date}({_TIME})?{SPACE}*+\z"
+    # Each part has a group in every layout. Those of the layouts that did not match are empty.
+    groups = list(enumerate((letter for letter in choices if letter in parts), 1))
+    iso = "-".join("".join(f"${n}" for n, letter in groups if letter == part) for part in parts)
+    rewritten = F.regexp_replace(text, pattern, f"{iso}${len(groups) + 1}")
+    return F.when(matches(text, pattern), rewritten)
 
 
 def _named_month_in_iso_order(text: Column) -> Column:
-    name = F.regexp_substr(text, F.lit("[A-Za-z]{3}"))
+    name = F.regexp_extract(text, "[A-Za-z]{3}", 0)
     number = F.find_in_set(F.lower(name), F.lit(",".join(_SHORT_MONTHS))).cast("string")
     return F.replace(_in_iso_order(text, _NAMED_MONTH, _MONTH_NAME), name, number)
 
@@ -57,10 +60,10 @@ def parse_timestamp(text: Column, day_first: bool = False, strict: bool = False)
     ``day_first`` only settles text that can be read both ways: ``25/04/2026`` is always 25 April,
     and text that starts with the year is never swapped.
     """
-    layouts = _DAY_FIRST + _MONTH_FIRST if day_first else _MONTH_FIRST + _DAY_FIRST
+    year_last = (_DAY_FIRST, _MONTH_FIRST) if day_first else (_MONTH_FIRST, _DAY_FIRST)
     iso = F.coalesce(
         F.when(matches(text, _ALREADY_ISO), text),
-        _in_iso_order(text, layouts + _YEAR_FIRST, _MONTH_NUMBER),
+        _in_iso_order(text, [*year_last, _YEAR_FIRST]),
         _named_month_in_iso_order(text),
     )
     moment = iso.try_cast("timestamp_ntz")
@@ -72,6 +75,12 @@ def parse_date(text: Column, day_first: bool = False, strict: bool = False) -> C
     return F.to_date(parse_timestamp(text, day_first, strict))
 
 
+def parse_year_last(text: Column, day_first: bool) -> Column:
+    """Read only an all-digit date that ends in its year, and only in the given order; else null."""
+    layout = _DAY_FIRST if day_first else _MONTH_FIRST
+    return _in_iso_order(text, [layout]).try_cast("timestamp_ntz")
+
+
 def unless_after(moment: Column, deadline: Column) -> Column:
     """``moment``, or null if it lies after ``deadline``. An unknown deadline rules nothing out."""
     return F.when(F.coalesce(moment <= deadline, F.lit(True)), moment)

@@ -1,5 +1,7 @@
 """Tests that are never null: a comparison with a missing value is simply false."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def fail_if_unreadable(raw: Column, parsed: Column, kind: str) -> Column:
     return F.coalesce(parsed, F.when(F.isnotnull(raw), complaint))
 
 
-def first_that_applies(cases: dict[str, Column], default: str | None = None) -> Column:
-    """The name of the first condition that is true, else ``default``."""
-    named = [F.when(condition, name) for name, condition in cases.items()]
-    return F.coalesce(*named, F.lit(default))
+def first_that_applies(cases: Mapping[str, Column | str], default: str | None = None) -> Column:
+    """The name of the first condition, a column or SQL, that is true; else ``default``."""
+    tests = {name: F.expr(test) if isinstance(test, str) else test for name, test in cases.items()}
+    return F.coalesce(*(F.when(test, name) for name, test in tests.items()), F.lit(default))

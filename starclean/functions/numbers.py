@@ -32,6 +32,11 @@ def number_or_zero(text: Column) -> Column:
     return F.coalesce(parse_number(text), F.lit(Decimal(0)))
 
 
+def whole_or_zero(text: Column) -> Column:
+    """Like ``number_or_zero``, without the fraction."""
+    return truncate(number_or_zero(text))
+
+
 def is_written_whole(text: Column) -> Column:
     """Whether the text is digits with an optional sign: no point and no exponent."""
     return matches(text, _WHOLE)

@@ -74,3 +74,8 @@ def tidy_text(text: Column, default: str = UNKNOWN) -> Column:
         F.when(has_text(text), title_case(squeezed)),
         F.lit(default),
     )
+
+
+def text_shape(text: Column) -> Column:
+    """The form of a value: ``9`` for each ASCII digit and ``A`` for each word, all else kept."""
+    return F.regexp_replace(F.regexp_replace(text, r"[\p{L}\p{M}]+", "A"), r"\d", "9")

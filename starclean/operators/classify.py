@@ -5,7 +5,7 @@ belongs to that label, so ``trowel`` outvotes a brand or a pack size that occurs
 model is a table, and training and prediction are aggregations and one join.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starclean.operators.lookup import lookup
@@ -26,18 +26,13 @@ def learn_word_votes(examples: DataFrame, text: str, label: str) -> DataFrame:
     so it decides only for texts without a known word.
     """
     sightings = examples.select(_each_word(text), F.col(label).alias("label"))
-    counts = materialize(sightings.groupBy("word", "label").agg(F.count("*").alias("together")))
-    real = counts.where("word != ''")
-    totals = materialize(real.groupBy("word").agg(F.sum("together").alias("total")))
-    votes = lookup(real, totals, ["word"], spread_by="label").selectExpr(
-        "word", "label", f"pow(double(together) / (total + {SMOOTHING}), {SHARPNESS}) AS weight"
-    )
-    fallback = (
-        counts.where("word = ''")
-        .groupBy("word")
-        .agg(F.expr("min_by(label, struct(-together, label))"), F.lit(0.0))
-    )
-    return materialize(votes.union(fallback))
+    counts = sightings.groupBy("word", "label").agg(F.count("*").alias("together"))
+    # The window holds one row per label for each word.
+    share = F.col("together") / (F.sum("together").over(Window.partitionBy("word")) + SMOOTHING)
+    votes = counts.where("word != ''").select("word", "label", (share**SHARPNESS).alias("weight"))
+    commonest = F.expr("min_by(label, struct(-together, label)) AS label")
+    fallback = counts.where("word = ''").groupBy("word").agg(commonest, F.lit(0.0).alias("weight"))
+    return materialize(votes.unionByName(fallback))
 
 
 def predict_labels(texts: DataFrame, text: str, votes: DataFrame, name: str) -> DataFrame:

@@ -71,7 +71,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Keep each node's smallest link and point its other links at that one."""
     compared = lookup(links, _smallest_links(links), ["node"], spread_by="link")
-    return compared.selectExpr("IF(link = smallest, node, link) AS node", "smallest AS link").distinct()
+    rewired = compared.selectExpr("IF(link = smallest, node, link) AS node", "smallest AS link")
+    return rewired.distinct()
 
 
 def _local_merger(local_members: int):

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starclean.operators.columns import LINE_NO
+from starclean.operators.columns import LINE_NO, data_columns, quoted
 from starclean.operators.lookup import lookup
+from starclean.operators.profile import per_column
 from starclean.runtime.scratch import materialize
 
 
@@ -43,3 +44,17 @@ def rows_in_conflict(rows: DataFrame, key: str, column: str, count_name: str) ->
     contested = materialize(counts.where(F.col(count_name) > 1))
     marked = lookup(different, contested, [key], spread_by="_row")
     return marked.where(F.isnotnull(count_name)).select(*rows.columns, count_name)
+
+
+def columns_in_conflict(rows: DataFrame, key: str) -> DataFrame:
+    """Per other column: the non-null ``repeated_keys``, and the ``changed_keys`` among them.
+
+    A key is changed if its rows don't all agree in the column, null being a value like any other.
+    Cells are compared by their 64-bit hashes, so the state per key has a fixed size.
+    """
+    columns = [name for name in data_columns(rows.columns) if name != key]
+    hashes = {name: F.xxhash64(quoted(name)) for name in columns}
+    varies = (F.min(cell) != F.max(cell) for cell in hashes.values())
+    keys = rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*"), *varies)
+    repeated = keys.toDF(key, "_rows", *columns).where("_rows > 1")
+    return per_column(repeated, columns, repeated_keys="count(*)", changed_keys="count_if({0})")

@@ -8,29 +8,31 @@ hot key is combined inside each task before the shuffle.
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from enum import IntEnum
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starclean.operators.columns import literal_table, quoted
+from starclean.operators.columns import literal_table, quoted, spell_out
 
-# How many rows break each kind of rule, given the tallies of one key.
-_VIOLATIONS_BY_KIND = {
-    "forbidden": "uses",
-    "at_most_once": "uses - 1",
-    "must_be_offered": "IF(offers = 0, uses, 0)",
-}
+
+class _Rule(IntEnum):
+    """Which uses of a key are violations."""
+
+    ALL = 0
+    ALL_BUT_FIRST = 1
+    ALL_UNLESS_OFFERED = 2
 
 
 @dataclass(frozen=True)
 class _Tally:
-    """Count the rows of ``table`` that meet the SQL ``condition``, by the SQL ``key``."""
+    """Count the rows of ``table`` that meet the SQL ``condition``, by their ``key`` columns."""
 
     table: str
-    kind: str
+    rule: _Rule
     condition: str
-    key: str = "NULL"
+    key: Sequence[str] = ()
     is_offer: bool = False
 
 
@@ -48,7 +50,7 @@ class ConstraintError(ValueError):
 
 def check(table: str, condition: str) -> Constraint:
     """No row makes the SQL ``condition`` false. As in SQL, an unknown result passes."""
-    return (_Tally(table, "forbidden", f"NOT ({condition})"),)
+    return (_Tally(table, _Rule.ALL, f"NOT ({condition})"),)
 
 
 def not_null(table: str, *columns: str) -> Constraint:
@@ -58,7 +60,7 @@ def not_null(table: str, *columns: str) -> Constraint:
 
 def unique(table: str, *columns: str) -> Constraint:
     """No non-null key comes twice. Each row beyond a key's first is a violation."""
-    return (_Tally(table, "at_most_once", _all_known(columns), _key(columns)),)
+    return (_Tally(table, _Rule.ALL_BUT_FIRST, _all_known(columns), columns),)
 
 
 def primary_key(table: str, *columns: str) -> Constraint:
@@ -70,8 +72,8 @@ def foreign_key(table: str, column: str, parent: str, parent_column: str = "") -
     """Each non-null value occurs in the parent table, by default in the column of the same name."""
     used, offered = [column], [parent_column or column]
     return (
-        _Tally(table, "must_be_offered", _all_known(used), _key(used)),
-        _Tally(parent, "must_be_offered", _all_known(offered), _key(offered), is_offer=True),
+        _Tally(table, _Rule.ALL_UNLESS_OFFERED, _all_known(used), used),
+        _Tally(parent, _Rule.ALL_UNLESS_OFFERED, _all_known(offered), offered, is_offer=True),
     )
 
 
@@ -79,28 +81,21 @@ def count_violations(
     tables: Mapping[str, DataFrame], constraints: Mapping[str, Constraint]
 ) -> DataFrame:
     """One row per ``constraint_name`` with its ``violations`` and whether it ``passed``."""
-    entries = defaultdict(list)
-    for number, constraint in enumerate(constraints.values()):
-        for tally in constraint:
-            entries[tally.table].append(_entry(number, tally))
-    scans = [
-        tables[table].selectExpr(f"inline(array({', '.join(row_entries)}))")
-        for table, row_entries in entries.items()
-    ]
-    by_kind = " ".join(f"WHEN {n} THEN {v}" for n, v in enumerate(_VIOLATIONS_BY_KIND.values()))
+    violations = f"""CASE rule WHEN {_Rule.ALL_BUT_FIRST} THEN uses - 1
+                               WHEN {_Rule.ALL_UNLESS_OFFERED} THEN IF(offers = 0, uses, 0)
+                               ELSE uses END AS violations"""
     per_key = (
-        reduce(DataFrame.union, scans)
-        .where("number IS NOT NULL")
-        .groupBy("number", "kind", "key")
+        _entries(tables, list(constraints.values()))
+        .groupBy("number", "rule", "key")
         .agg(F.expr("count_if(NOT is_offer) AS uses"), F.expr("count_if(is_offer) AS offers"))
-        .selectExpr("number", f"CASE kind {by_kind} END AS violations")
+        .selectExpr("number", violations)
     )
     zeros = literal_table(
         per_key.sparkSession,
         {"number": "int", "violations": "bigint"},
         [(number, 0) for number in range(len(constraints))],
     )
-    totals = per_key.union(zeros).groupBy("number").agg(F.expr("sum(violations) AS violations"))
+    totals = per_key.union(zeros).groupBy("number").agg(F.sum("violations").alias("violations"))
     return totals.select(
         F.get(F.lit(list(constraints)), "number").alias("constraint_name"),
         "violations",
@@ -126,14 +121,20 @@ def _all_known(columns: Sequence[str]) -> str:
     return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)
 
 
-def _key(columns: Sequence[str]) -> str:
-    names = ", ".join(map(quoted, columns))
-    return names if len(columns) == 1 else f"to_json(struct({names}))"
-
-
-def _entry(number: int, tally: _Tally) -> str:
-    kind = list(_VIOLATIONS_BY_KIND).index(tally.kind)
-    return (
-        f"IF({tally.condition}, struct({number} AS number, {kind} AS kind,"
-        f" string({tally.key}) AS key, {tally.is_offer} AS is_offer), NULL)"
-    )
+def _entries(tables: Mapping[str, DataFrame], constraints: Sequence[Constraint]) -> DataFrame:
+    """One row for each use or offer of a key, under the ``number`` of its constraint."""
+    by_table = defaultdict(list)
+    for number, constraint in enumerate(constraints):
+        for tally in constraint:
+            by_table[tally.table].append(_entry(number, tally))
+    scans = [tables[name].select(F.inline(F.array(*found))) for name, found in by_table.items()]
+    return reduce(DataFrame.union, scans).where("number IS NOT NULL")
+
+
+def _entry(number: int, tally: _Tally) -> Column:
+    if len(tally.key) > 1:
+        key = spell_out(tally.key)
+    else:
+        key = F.expr(f"string({quoted(tally.key[0]) if tally.key else 'NULL'})")
+    fields = (f"{number} AS number", f"{tally.rule} AS rule", f"{tally.is_offer} AS is_offer")
+    return F.when(F.expr(tally.condition), F.struct(*map(F.expr, fields), key.alias("key")))

@@ -9,16 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starclean.operators.columns import LINE_NO, data_columns, pack, quoted
+from starclean.operators.columns import LINE_NO, data_columns, digest, pack, quoted
 
 COPIES = "copies"
 
 
-def drop_copies(rows: DataFrame) -> DataFrame:
-    """The first of each set of rows that differ only in position, with its number of ``copies``."""
-    return rows.groupBy(*map(quoted, data_columns(rows.columns))).agg(
-        F.min(LINE_NO).alias(LINE_NO), F.count("*").alias(COPIES)
-    )
+def drop_copies(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """The first of each set of rows that differ only in position, with its number of ``copies``.
+
+    With ``keep``, only those columns are returned. The others are still compared, but cross the
+    network as one digest, which makes the shuffle of a wide table several times smaller.
+    """
+    names = data_columns(rows.columns)
+    if keep is None:
+        keys = list(map(quoted, names))
+    else:
+        keys = [digest(name for name in names if name not in keep).alias("_others"), *keep]
+    firsts = rows.groupBy(*keys).agg(F.min(LINE_NO).alias(LINE_NO), F.count("*").alias(COPIES))
+    return firsts.drop("_others")
 
 
 def first_by_key(rows: DataFrame, *keys: str) -> DataFrame:

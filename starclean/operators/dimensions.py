@@ -1,12 +1,13 @@
 """Dimension tables and their surrogate keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starclean.functions.dates import calendar_parts, date_key
 from starclean.operators.columns import LINE_NO
+from starclean.operators.lookup import lookup_each
 from starclean.operators.numbering import number_rows
 
 
@@ -27,12 +28,16 @@ def coded_dimension(
     return number_rows(members, order, key).select(code, *members.columns)
 
 
-def date_dimension(rows: DataFrame, day: Column, key: str) -> DataFrame:
-    """One row per date that occurs, with its ``yyyyMMdd`` key and calendar attributes."""
-    return with_calendar(rows.select(day.alias("full_date")).distinct(), key)
-
-
 def with_calendar(dates: DataFrame, key: str) -> DataFrame:
     """Add the ``yyyyMMdd`` key and the calendar attributes of ``full_date``."""
     day = F.col("full_date")
     return dates.select(date_key(day).alias(key), "*").withColumns(calendar_parts(day))
+
+
+def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame], spread_by: str) -> DataFrame:
+    """Add to each fact its row of every dimension, given by key. Facts that lack one drop out."""
+    found = {key: f"_has_{key}" for key in dimensions}
+    marked = {(key,): rows.withColumn(found[key], F.lit(True)) for key, rows in dimensions.items()}
+    joined = lookup_each(facts, marked, spread_by).where(" AND ".join(found.values()))
+    added = [name for key, rows in dimensions.items() for name in rows.columns if name != key]
+    return joined.selectExpr(*facts.columns, *added)

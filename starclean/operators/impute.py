@@ -4,9 +4,11 @@ Each key is reduced to one row by aggregation and looked up again. A window over
 all rows of the busiest customer or store into one task.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starclean.functions.flags import first_that_applies
@@ -25,9 +27,9 @@ def last_known_values(rows: DataFrame, key: str, columns: Sequence[str]) -> Data
     """Per non-null key that has a gap somewhere, the last non-null value of each column."""
     position = F.col(LINE_NO)
     last_known = [F.max_by(c, F.when(F.isnotnull(c), position)).alias(c) for c in columns]
-    has_gap = F.bool_or(F.array_contains(F.array(*map(F.isnull, columns)), True))
-    history = rows.where(F.isnotnull(key)).groupBy(key).agg(*last_known, has_gap.alias("_has_gap"))
-    return materialize(history.where("_has_gap").drop("_has_gap"))
+    is_needed = F.bool_or(_has_gap(columns)).alias("_is_needed")
+    history = rows.where(F.isnotnull(key)).groupBy(key).agg(*last_known, is_needed)
+    return materialize(history.where("_is_needed").drop("_is_needed"))
 
 
 def fill_from_history(
@@ -52,13 +54,14 @@ def fill_from_history(
         repairs[f"{short}_impute_flag"] = first_that_applies(
             {ORIGINAL: F.isnotnull(own), FROM_HISTORY: F.isnotnull(known)}, PLACEHOLDER
         )
-    joined = lookup(rows, history.withColumnsRenamed(known_names), [key])
+    known_values, has_gap = history.withColumnsRenamed(known_names), _has_gap(audit_names)
+    joined = lookup(rows, known_values, [key], only_where=has_gap)
     return joined.withColumns(repairs).drop(*known_names.values())
 
 
-def first_values(rows: DataFrame, key: str, column: str) -> DataFrame:
-    """Per non-null key, the value of ``column`` on its first row."""
-    return rows.where(F.isnotnull(key)).groupBy(key).agg(F.min_by(column, LINE_NO).alias(column))
+def first_where(column: str, condition: Column) -> Column:
+    """An aggregate: the column's value on the first row that meets the condition, else null."""
+    return F.min_by(column, F.when(condition, F.col(LINE_NO))).alias(column)
 
 
 def propagate(
@@ -66,3 +69,7 @@ def propagate(
 ) -> DataFrame:
     """Overwrite ``column`` on every row with its key's entry in ``values``, else ``default``."""
     return lookup(rows.drop(column), materialize(values), [key]).fillna({column: default})
+
+
+def _has_gap(columns: Iterable[str]) -> Column:
+    return reduce(or_, map(F.isnull, columns))

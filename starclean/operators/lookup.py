@@ -1,29 +1,67 @@
-"""A left join from many rows to a lookup table of any size, safe against dominant keys."""
+"""Joins from many rows to a lookup table of any size, safe against dominant keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starclean.functions.flags import holds
 from starclean.operators.columns import LINE_NO, quoted
+from starclean.runtime.parallel import for_each
+from starclean.runtime.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _BYTES_PER_CELL = 16
-_SALT = "_salt"
+
+# A hot key is cut into pieces so small that this many of them make an average task's load.
+_PIECES_PER_TASK = 16
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str = LINE_NO
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str = LINE_NO,
+    only_where: Column | None = None,
 ) -> DataFrame:
     """Add the columns of ``table`` to every row that matches it ``on`` the keys; nulls never do.
 
     The table is measured, and broadcast only if it is small. Otherwise both sides are shuffled,
-    and the rows of each hot key are spread over all tasks by their ``spread_by`` value. Either
+    and the rows of each hot key are spread over many tasks by their ``spread_by`` value. Either
     input may be read twice, so pass stored or materialized data.
+
+    If the added columns matter ``only_where`` a condition holds, the other rows are spared the
+    shuffle and may get nulls.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), "left")
-    return salted_join(rows, table, on, spread_by)
+    if only_where is None:
+        return salted_join(rows, table, on, spread_by)
+    joined = salted_join(rows.where(only_where), table, on, spread_by)
+    return joined.unionByName(rows.where(~holds(only_where)), allowMissingColumns=True)
+
+
+def lookup_each(
+    rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame], spread_by: str = LINE_NO
+) -> DataFrame:
+    """``lookup`` in several tables in turn, each given under its keys and all measured at once."""
+    is_small = for_each(rows.sparkSession, lambda _, table: fits_broadcast(table), tables)
+    for on, table in tables.items():
+        if is_small[on]:
+            rows = rows.join(F.broadcast(table), list(on), "left")
+        else:
+            rows = salted_join(rows, table, on, spread_by)
+    return rows
+
+
+def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose unique key is among ``keys``, which are read twice.
+
+    Few keys are broadcast, so that a small batch is compared with a large stored table without
+    shuffling that table.
+    """
+    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
+    return table.join(wanted, keys.columns, "left_semi")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -39,32 +77,36 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
-    """A shuffled left join in which only the table rows of hot keys are copied to every salt.
+    """A shuffled left join in which each hot key gets salts in proportion to its rows.
 
-    The salt is a hash rather than a random number, so a retried task sends each row to the same
-    place.
+    Only the table rows of hot keys are copied, once per salt. The salt is a hash rather than a
+    random number, so a retried task sends each row to the same place.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_hashes = _hot_key_hashes(rows, on, tasks)
-    if not hot_hashes:
-        return rows.join(table, list(on), "left")
-    is_hot = F.expr(_key_hash(on)).isin(hot_hashes)
-    salts = F.when(is_hot, 4 * tasks).otherwise(1)
-    spread = rows.withColumn(_SALT, F.pmod(F.hash(F.xxhash64(spread_by)), salts))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*on, _SALT], "left").drop(_SALT)
+    hot_keys = F.broadcast(_salts_of_hot_keys(rows, on))
+    is_hot = _key_hash(on) == F.col("_hot_key")
+    salts = F.coalesce("_salts", F.lit(1))
 
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot_keys, is_hot, "left")
+        return marked.withColumn("_salt", salt).drop(*hot_keys.columns)
 
-def _key_hash(on: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'string({quoted(name)})' for name in on)})"
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*on, "_salt"], "left").drop("_salt")
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str], tasks: int) -> list[int]:
-    """Hashes of the keys that fill over half a task on their own: at most two per task.
+def _key_hash(on: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(quoted(name)).cast("string") for name in on))
 
-    A sketch finds them in one pass without a shuffle. Its errors affect balance, never results.
+
+def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The hash of each key with more rows than one piece holds, and how many pieces it fills.
+
+    There are fewer such keys than pieces, however many rows there are, so they can be broadcast.
     """
-    most = 2 * tasks
-    sketch = f"approx_top_k({_key_hash(on)}, {most}, {max(1000, 5 * most)})"
-    [(total, frequent)] = rows.selectExpr("count(*)", sketch).collect()
-    return [key_hash for key_hash, count in frequent if count * most > total]
+    sizes = materialize(rows.groupBy(_key_hash(on).alias("_hot_key")).count())
+    [(total,)] = sizes.selectExpr("coalesce(sum(count), 0)").collect()
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = total // (_PIECES_PER_TASK * tasks) + 1
+    hot = sizes.where(F.col("count") > piece)
+    return hot.select("_hot_key", F.ceil(F.col("count") / piece).alias("_salts"))

@@ -36,8 +36,9 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
     for range_no, first_slot, size in sizes:
         shifts[range_no] = next_number - first_slot
         next_number += size
-    number = F.col(_SLOT) + F.get(F.lit(shifts), RANGE)
-    return ranged.withColumn(name, number).drop(RANGE, _SLOT)
+    # One text constant is far cheaper to plan than a literal for each of thousands of ranges.
+    by_range = F.split(F.lit(",".join(map(str, shifts))), ",").cast("array<bigint>")
+    return ranged.withColumn(name, F.col(_SLOT) + F.get(by_range, RANGE)).drop(RANGE, _SLOT)
 
 
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:

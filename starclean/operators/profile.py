@@ -6,9 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starclean.functions.dates import parse_year_last
 from starclean.functions.numbers import percentage
+from starclean.functions.text import text_shape
 from starclean.operators.columns import literal_table, quoted, stack
-from starclean.operators.quantiles import distribution, quartiles
+from starclean.operators.quantiles import QUARTILES, distribution, quartiles
 
 
 def by_table(results: Mapping[str, DataFrame]) -> DataFrame:
@@ -77,6 +79,32 @@ def value_counts(rows: DataFrame, column: str, always: Sequence[str] = ()) -> Da
     return ones.groupBy(quoted(column)).agg(F.expr("sum(row_count) AS row_count"))
 
 
+def value_shapes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``column_name``, the ``text_shape`` of its values, each with its rows and an example."""
+    cells = rows.unpivot([], list(map(quoted, columns)), "column_name", "value").dropna()
+    values = cells.groupBy("column_name", "value").count()
+    return values.groupBy("column_name", text_shape(F.col("value")).alias("shape")).agg(
+        F.sum("count").alias("row_count"), F.min("value").alias("example")
+    )
+
+
+def date_order_evidence(rows: DataFrame, column: str) -> DataFrame:
+    """One row on whether a column's all-digit dates put the day or the month first.
+
+    Dates that can be read in only one order are the evidence. The ``ambiguous`` ones give two
+    different days, and are what a wrong choice would silently swap.
+    """
+    readings = rows.select(
+        parse_year_last(F.col(column), day_first=True).alias("day_first"),
+        parse_year_last(F.col(column), day_first=False).alias("month_first"),
+    )
+    return readings.selectExpr(
+        "count_if(day_first IS NOT NULL AND month_first IS NULL) AS day_first_only",
+        "count_if(day_first IS NULL AND month_first IS NOT NULL) AS month_first_only",
+        "count_if(day_first != month_first) AS ambiguous",
+    )
+
+
 def repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row on how often the combination of ``columns`` repeats, nulls comparing equal.
 
@@ -121,7 +149,7 @@ def describe_numbers(rows: DataFrame, numbers: Mapping[str, Column]) -> DataFram
     return (
         names.join(F.broadcast(moments.join(quartiles(values, by), by)), by, "left")
         .fillna({"value_count": 0})
-        .select(*by, "value_count", "mean", "std_dev", "min_value", "q1", "median", "q3", "max_value")
+        .select(*by, "value_count", "mean", "std_dev", "min_value", *QUARTILES, "max_value")
     )
 
 

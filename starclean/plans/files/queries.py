@@ -8,26 +8,11 @@ from starclean.plans.orders.inputs import DATE_CELLS, ORDER_SHEETS
 from starclean.runtime.scratch import new_folder
 from starclean.sources import csv_export
 from starclean.sources.csv_inference import infer_columns, typed_table
-from starclean.sources.csv_text import parse_csv_files
-from starclean.sources.tables import (
-    FEED_SCHEMAS,
-    ORDER_CELLS,
-    WEB_TRANSACTIONS,
-    read_for_parsing,
-)
+from starclean.sources.inputs import feed_files, feed_records
+from starclean.sources.tables import ORDER_CELLS, WEB_TRANSACTIONS, read_for_parsing
 from starclean.sources.workbooks import SheetScan, scan_sheets
 
 
-def feed_files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """The CSV files that one source system sent: ``shop``, ``store`` or ``web``."""
-    return read_for_parsing(spark, data_dir, "csv_exports").where(F.col("feed") == feed)
-
-
-def feed_records(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """Every record of a feed as text, with its ``file_id`` and ``record_no``."""
-    return parse_csv_files(feed_files(spark, data_dir, feed), data_columns(FEED_SCHEMAS[feed]))
-
-
 def scan_csv_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the stores' CSV files, as text with its padding."""
     return feed_records(spark, data_dir, "store")

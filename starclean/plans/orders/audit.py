@@ -48,25 +48,34 @@ WAREHOUSE_CONSTRAINTS = {
     "log_counts_add_up": check("run_log", "rows_read = rows_valid + rows_rejected"),
 }
 
+# The tables whose rows a column of the run log has to add up to.
+LOGGED_COUNTS = {
+    "facts_match_log": ("fact_sales", "rows_loaded"),
+    "rejects_match_log": ("quarantine", "rows_rejected"),
+}
+
 
 def source_tables(
     orders: DataFrame, customers: DataFrame, products: DataFrame
 ) -> Mapping[str, DataFrame]:
-    """Raw order rows, with their numbers read, and the masters, named for ``SOURCE_CONSTRAINTS``."""
+    """Raw order rows with their numbers read, and the masters, named for ``SOURCE_CONSTRAINTS``."""
     typed = orders.withColumns({name: parse_number(F.col(name)) for name in rules.METRICS})
     return {"orders": typed, "customers": customers, "products": products}
 
 
 def warehouse_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The violations of each of the ``WAREHOUSE_CONSTRAINTS``, and rows the run log misses."""
-    logged = tables["run_log"].selectExpr(
-        "stack(2, 'facts_match_log', rows_loaded, 'rejects_match_log', rows_rejected)"
-    )
-    facts = tables["fact_sales"].selectExpr("'facts_match_log'", "-count(*)")
-    rejects = tables["quarantine"].selectExpr("'rejects_match_log'", "-count(*)")
-    balances = logged.union(facts).union(rejects).toDF("constraint_name", "rows")
-    gaps = balances.groupBy("constraint_name").agg(F.expr("abs(sum(rows))"), F.expr("sum(rows) = 0"))
-    return count_violations(tables, WAREHOUSE_CONSTRAINTS).union(gaps)
+    report = count_violations(tables, WAREHOUSE_CONSTRAINTS)
+    for name, (table, logged_in) in LOGGED_COUNTS.items():
+        logged = tables["run_log"].selectExpr(f"{logged_in} AS balance")
+        stored = tables[table].selectExpr("-count(*) AS balance")
+        gap = logged.union(stored).selectExpr(
+            f"'{name}' AS constraint_name",
+            "abs(sum(balance)) AS violations",
+            "sum(balance) = 0 AS passed",
+        )
+        report = report.unionByName(gap)
+    return report
 
 
 def orphan_keys(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Order batches and their master lists, from tables or from workbooks, in one shape."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,10 +34,10 @@ Headers = Mapping[int, Sequence[str]]
 
 @dataclass(frozen=True)
 class OrderInput:
-    """What a load needs: aligned order rows, every batch's number, and both master lists."""
+    """What a load needs: aligned order rows, how many each batch has, and both master lists."""
 
     rows: DataFrame
-    batch_numbers: Sequence[int]
+    batch_sizes: Mapping[int, int]
     customers: DataFrame
     products: DataFrame
 
@@ -87,20 +87,18 @@ def keyed_masters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     )
 
 
-def batches_in(rows: DataFrame) -> list[int]:
-    """The batch numbers that occur, ascending."""
-    return sorted(number for (number,) in rows.select("batch_no").dropna().distinct().collect())
+def count_batches(rows: DataFrame, listed: Iterable[int] = ()) -> dict[int, int]:
+    """The number of rows in each batch. The ``listed`` batches are included even without any."""
+    counts = rows.select("batch_no").dropna().groupBy("batch_no").count()
+    return {**dict.fromkeys(listed, 0), **dict(counts.collect())}
 
 
 def from_tables(spark: SparkSession, data_dir: str) -> OrderInput:
     """The ``order_batches``, ``batch_sheets`` and master tables of a data folder."""
-    headers, with_rows = together(
-        spark,
-        lambda: read_headers(spark, data_dir),
-        lambda: batches_in(read_table(spark, data_dir, "order_batches")),
-    )
+    headers = read_headers(spark, data_dir)
+    batch_sizes = count_batches(read_table(spark, data_dir, "order_batches"), listed=headers)
     rows = align_batches(read_for_parsing(spark, data_dir, "order_batches"), headers)
-    return OrderInput(rows, sorted({*headers, *with_rows}), *read_masters(spark, data_dir))
+    return OrderInput(rows, batch_sizes, *read_masters(spark, data_dir))
 
 
 def from_workbooks(workbooks: DataFrame) -> OrderInput:
@@ -121,11 +119,12 @@ def from_workbooks(workbooks: DataFrame) -> OrderInput:
     orders = rows.where(is_order_sheet).withColumns(
         {"batch_no": batch_no, "updated_at": parse_timestamp(F.col("updated_at"))}
     )
-    batch_numbers, customers, products = together(
+    sheets = scan.sheets().withColumn("batch_no", batch_no)
+    batch_sizes, customers, products = together(
         workbooks.sparkSession,
-        lambda: batches_in(scan.sheets().where(is_order_sheet).withColumn("batch_no", batch_no)),
+        lambda: count_batches(orders, listed=count_batches(sheets)),
         lambda: master("customers", list(CUSTOMER_CELLS)),
         lambda: master("products", list(PRODUCT_CELLS)),
     )
     aligned = align_columns(orders, ~F.array_contains("header", "discount_pct"))
-    return OrderInput(aligned, batch_numbers, customers, products)
+    return OrderInput(aligned, batch_sizes, customers, products)

@@ -7,20 +7,22 @@ therefore be started again from the warehouse alone, and loses and repeats nothi
 
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starclean.plans.orders import inputs, masters, rules, staging
 from starclean.plans.orders.policies import INSERT_ONLY, FactPolicy
-from starclean.plans.orders.run_log import BatchSummary, utc_now, write_entry
+from starclean.plans.orders.run_log import BatchSummary, stage_entries, utc_now
 from starclean.plans.orders.schema import BATCH_PREFIX, TABLES
 from starclean.runtime.parallel import together
 from starclean.runtime.scratch import materialize
 from starclean.sources.csv_export import export_csv
-from starclean.sources.warehouse import Warehouse
+from starclean.sources.warehouse import Change, Warehouse
 from starclean.sources.workbooks import read_workbook_folder
 
 log = logging.getLogger(__name__)
@@ -50,17 +52,12 @@ class LoadStopped(RuntimeError):
     """A gate stopped the load. Starting it again resumes with the unfinished batch."""
 
 
-@dataclass(frozen=True)
-class _StagedBatch:
-    """One batch's written but uncommitted folders, and its counts."""
+class _StagedBatch(NamedTuple):
+    """One batch whose output is written but not yet committed."""
 
     batch_no: int
-    facts: Sequence[str]
-    dates: Sequence[str]
-    rejects: Sequence[str]
-    rows_extracted: int
-    rows_valid: int
-    rows_rejected: int
+    summary: BatchSummary
+    changes: Mapping[str, Change]
 
 
 def run_load(
@@ -89,14 +86,17 @@ def load_orders(
     set_up(warehouse, orders.customers, orders.products, options.policy)
     unfinished = warehouse.progress(BATCH_JOB)
     run = unfinished["run"] if unfinished else uuid.uuid4().hex
-    load_batches(warehouse, orders.rows, orders.batch_numbers, BATCH_JOB, run, options)
+    load_batches(warehouse, orders.rows, orders.batch_sizes, BATCH_JOB, run, options)
     export_audit_tables(warehouse)
     warehouse.commit(progress={BATCH_JOB: None})
     return warehouse
 
 
 def set_up(
-    warehouse: Warehouse, customers: DataFrame, products: DataFrame, policy: FactPolicy = INSERT_ONLY
+    warehouse: Warehouse,
+    customers: DataFrame,
+    products: DataFrame,
+    policy: FactPolicy = INSERT_ONLY,
 ) -> None:
     """Create the absent tables and seed the empty dimensions."""
     masters.create_tables(warehouse, {**TABLES, "fact_sales": policy.schema})
@@ -106,7 +106,7 @@ def set_up(
 def load_batches(
     warehouse: Warehouse,
     rows: DataFrame,
-    batch_numbers: Sequence[int],
+    batch_sizes: Mapping[int, int],
     job: str,
     run: str,
     options: LoadOptions = DEFAULT_OPTIONS,
@@ -114,29 +114,16 @@ def load_batches(
     """Commit the batches one by one, ascending, skipping those this ``run`` of ``job`` finished."""
     progress = warehouse.progress(job)
     finished = list(progress["finished"]) if progress and progress["run"] == run else []
-    pending = sorted(set(batch_numbers) - set(finished))
-    run_id = masters.highest_key(warehouse, "run_log")
-    for start in range(0, len(pending), options.batches_per_pass):
-        started_at = utc_now()
-        in_pass = pending[start : start + options.batches_per_pass]
-        for batch in _stage(warehouse, rows, in_pass, options.policy):
-            run_id += 1
-            facts = options.policy.apply(warehouse, batch.facts)
-            counts = batch.rows_extracted, batch.rows_valid, batch.rows_rejected, facts.inserted
-            summary = BatchSummary(run_id, f"{BATCH_PREFIX}{batch.batch_no}", started_at, *counts)
+    pending = sorted(batch_sizes.keys() - finished)
+    for in_pass in batched(pending, options.batches_per_pass):
+        sizes = {batch_no: batch_sizes[batch_no] for batch_no in in_pass}
+        for batch in _stage(warehouse, rows, sizes, options.policy):
             if options.gate:
-                options.gate(summary)
+                options.gate(batch.summary)
             finished = [*finished, batch.batch_no]
-            warehouse.commit(
-                replace={"fact_sales": facts.folders},
-                append={
-                    "dim_date": batch.dates,
-                    "quarantine": batch.rejects,
-                    "run_log": write_entry(warehouse, summary),
-                },
-                progress={job: {"run": run, "finished": finished}},
-            )
-            log.info("Finished %s", summary)
+            progress = {"run": run, "finished": finished}
+            warehouse.commit(changes=batch.changes, progress={job: progress})
+            log.info("Finished %s", batch.summary)
 
 
 def export_audit_tables(warehouse: Warehouse) -> None:
@@ -156,7 +143,7 @@ def export_location(warehouse: Warehouse, table: str) -> str:
 
 
 def reject_rate_gate(max_percent: float) -> Callable[[BatchSummary], None]:
-    """A gate that stops the load at a batch with more rejects than that: a sign of a broken feed."""
+    """A gate that stops the load at a batch with more rejects, which suggests a broken feed."""
 
     def gate(batch: BatchSummary) -> None:
         if 100 * batch.rows_rejected > max_percent * batch.rows_extracted:
@@ -168,29 +155,43 @@ def reject_rate_gate(max_percent: float) -> Callable[[BatchSummary], None]:
 
 
 def _stage(
-    warehouse: Warehouse, rows: DataFrame, batch_numbers: Sequence[int], policy: FactPolicy
-) -> Iterator[_StagedBatch]:
-    """Validate the batches against the stored dimensions and write what each one adds."""
-    due = rows.where(F.col("batch_no").isin(*batch_numbers))
+    warehouse: Warehouse, rows: DataFrame, batch_sizes: Mapping[int, int], policy: FactPolicy
+) -> list[_StagedBatch]:
+    """Validate the batches against the stored dimensions and write what each one changes."""
+    spark, started_at = warehouse.spark, utc_now()
+    due = rows.where(F.col("batch_no").isin(*batch_sizes))
     dimensions = warehouse.read("dim_customer"), warehouse.read("dim_product")
-    checked = materialize(rules.check_orders(due, *dimensions))
-    valid, rejected = rules.split_by_verdict(checked)
+    valid, rejected = rules.split_by_verdict(materialize(rules.check_orders(due, *dimensions)))
     priced = rules.price_orders(valid)
-
-    def stage_dates_and_count() -> list:
-        days = staging.orders_per_day(priced)
-        return together(
-            warehouse.spark,
-            lambda: staging.stage_new_dates(warehouse, days),
-            lambda: staging.count_rows(checked, days),
-        )
-
-    facts, rejects, (dates, counts) = together(
-        warehouse.spark,
+    facts, rejects, days, last_run_id = together(
+        spark,
         lambda: policy.stage(warehouse, priced),
         lambda: staging.stage_rejects(warehouse, rejected),
-        stage_dates_and_count,
+        lambda: staging.orders_per_day(priced),
+        lambda: masters.highest_key(warehouse, "run_log"),
     )
-    for batch_no in batch_numbers:
-        folders = (table.get(batch_no, []) for table in (facts, dates, rejects))
-        yield _StagedBatch(batch_no, *folders, *counts.get(batch_no, (0, 0, 0)))
+    dates, valid_orders, folder_rows = together(
+        spark,
+        lambda: staging.stage_new_dates(warehouse, days),
+        lambda: staging.orders_per_batch(days),
+        lambda: warehouse.folder_rows(staging.folders_in(facts, rejects)),
+    )
+    summaries = [
+        BatchSummary(
+            run_id=run_id,
+            batch_name=f"{BATCH_PREFIX}{batch_no}",
+            started_at=started_at,
+            ended_at=utc_now(),
+            rows_extracted=batch_sizes[batch_no],
+            rows_valid=valid_orders[batch_no],
+            rows_rejected=rejects.get(batch_no, Change()).growth(folder_rows),
+            rows_loaded=facts.get(batch_no, Change()).growth(folder_rows),
+        )
+        for run_id, batch_no in enumerate(batch_sizes, last_run_id + 1)
+    ]
+    entries = dict(zip(batch_sizes, stage_entries(warehouse, summaries), strict=True))
+    tables = {"fact_sales": facts, "dim_date": dates, "quarantine": rejects, "run_log": entries}
+    return [
+        _StagedBatch(number, summary, {name: tables[name].get(number, Change()) for name in tables})
+        for number, summary in zip(batch_sizes, summaries, strict=True)
+    ]

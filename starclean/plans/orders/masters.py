@@ -19,11 +19,15 @@ log = logging.getLogger(__name__)
 NATURAL_IDS = {"dim_customer": "customer_id", "dim_product": "product_id"}
 
 
+class WrongWarehouse(ValueError):
+    """A location holds tables of the expected names but with other columns."""
+
+
 def create_tables(warehouse: Warehouse, schemas: Mapping[str, Schema] = TABLES) -> None:
     """Create the absent tables. Existing ones keep their rows, but must have the same columns."""
     for table in warehouse.table_names():
         if table in schemas and warehouse.schema(table) != schemas[table]:
-            raise ValueError(f"{table} at {warehouse.location} was made by another kind of job")
+            raise WrongWarehouse(f"{table} at {warehouse.location} was made by another kind of job")
     warehouse.create_if_absent(schemas)
 
 

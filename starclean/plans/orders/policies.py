@@ -1,7 +1,7 @@
 """What happens when a later batch brings another version of an order that is already stored."""
 
-from collections.abc import Sequence
-from typing import Protocol
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,56 +9,29 @@ from pyspark.sql import functions as F
 from starclean.operators.columns import Schema
 from starclean.plans.orders import rules
 from starclean.plans.orders.schema import CORRECTED_FACT_SALES, FACT_SALES
-from starclean.plans.orders.staging import BatchFolders, stage_new_facts, write_by_batch
-from starclean.sources.merge import Merged, merge_rows
+from starclean.plans.orders.staging import BatchChanges, stage_new_facts
+from starclean.sources.merge import Merge
 from starclean.sources.warehouse import Warehouse
 
 
-class FactPolicy(Protocol):
-    """How valid orders reach the fact table."""
+class FactPolicy(NamedTuple):
+    """The columns of the fact table, and how priced order rows become each batch's change to it."""
 
     schema: Schema
+    stage: Callable[[Warehouse, DataFrame], BatchChanges]
 
-    def stage(self, warehouse: Warehouse, priced: DataFrame) -> BatchFolders:
-        """Write what each of several batches offers to the fact table."""
 
-    def apply(self, warehouse: Warehouse, offered: Sequence[str]) -> Merged:
-        """The fact table's folders once it has taken one batch's offers, and how many were new."""
+def stage_corrections(warehouse: Warehouse, priced: DataFrame) -> BatchChanges:
+    """Write each batch's new orders, and its versions that are no older than the current ones."""
+    versions = rules.with_date_key(rules.batch_versions(priced, rules.FACT_VALUES))
+    offers = versions.selectExpr("*", "batch_no AS first_batch_no", "batch_no AS winning_batch_no")
+    rank = F.struct(*rules.version_age(), "winning_batch_no")
+    merge = Merge(warehouse, "fact_sales", "order_id", rank, keep_lowest=["first_batch_no"])
+    return merge.stage_steps(offers, "batch_no")
 
 
-class InsertOnly:
-    """The first stored version of an order stays for good."""
+# The first stored version of an order stays for good.
+INSERT_ONLY = FactPolicy(FACT_SALES, stage_new_facts)
 
-    schema = FACT_SALES
-
-    def stage(self, warehouse: Warehouse, priced: DataFrame) -> BatchFolders:
-        return stage_new_facts(warehouse, priced)
-
-    def apply(self, warehouse: Warehouse, offered: Sequence[str]) -> Merged:
-        inserted = warehouse.read_folders(offered, self.schema).count()
-        return Merged([*warehouse.folders("fact_sales"), *offered], inserted)
-
-
-class AcceptCorrections:
-    """A later batch's version replaces the stored one, whole, unless it is older."""
-
-    schema = CORRECTED_FACT_SALES
-
-    def stage(self, warehouse: Warehouse, priced: DataFrame) -> BatchFolders:
-        versions = rules.with_date_key(rules.batch_versions(priced, rules.FACT_VALUES))
-        offers = versions.selectExpr("*", "batch_no AS first_batch_no", "batch_no AS winning_batch_no")
-        return write_by_batch(warehouse, "fact_sales", offers, self.schema)
-
-    def apply(self, warehouse: Warehouse, offered: Sequence[str]) -> Merged:
-        return merge_rows(
-            warehouse,
-            "fact_sales",
-            warehouse.read_folders(offered, self.schema),
-            key="order_id",
-            rank=F.struct(*rules.version_age(), "winning_batch_no"),
-            keep_lowest=["first_batch_no"],
-        )
-
-
-INSERT_ONLY = InsertOnly()
-ACCEPT_CORRECTIONS = AcceptCorrections()
+# A later batch's version replaces the stored one, whole, unless it is older.
+ACCEPT_CORRECTIONS = FactPolicy(CORRECTED_FACT_SALES, stage_corrections)

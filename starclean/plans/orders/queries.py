@@ -102,15 +102,12 @@ def seed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     customers, products = inputs.read_masters(spark, data_dir)
     load.set_up(warehouse, customers, products)
     load.set_up(warehouse, customers, products)
-    customer_rows, product_rows = (
-        warehouse.read(f"dim_{kind}")
-        .selectExpr(f"'{kind}' AS dimension", "*")
-        .withColumnsRenamed(
-            {f"{kind}_key": "surrogate_key", f"{kind}_id": "natural_id", f"{kind}_name": "member_name"}
-        )
-        for kind in ("customer", "product")
-    )
-    return customer_rows.unionByName(product_rows, allowMissingColumns=True)
+    members = []
+    for kind in ("customer", "product"):
+        common = {"key": "surrogate_key", "id": "natural_id", "name": "member_name"}
+        rows = warehouse.read(f"dim_{kind}").selectExpr(f"'{kind}' AS dimension", "*")
+        members.append(rows.withColumnsRenamed({f"{kind}_{end}": common[end] for end in common}))
+    return DataFrame.unionByName(*members, allowMissingColumns=True)
 
 
 def append_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,11 +155,11 @@ def incremental_load_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: each table's rows after a stop inside the second batch, and after restart."""
+    """A recovery drill: each table's rows after a stop in the second batch, and after restart."""
     warehouse, orders = _new_warehouse(spark), inputs.from_tables(spark, data_dir)
 
     def stop_in_second_batch(batch: BatchSummary) -> None:
-        if batch.run_id == min(2, len(orders.batch_numbers)):
+        if batch.run_id == min(2, len(orders.batch_sizes)):
             raise load.LoadStopped(f"Recovery drill: stopped before logging {batch.batch_name}")
 
     with suppress(load.LoadStopped):

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from starclean.functions.flags import first_that_applies
 from starclean.operators.columns import LINE_NO
-from starclean.operators.lookup import lookup
+from starclean.operators.lookup import lookup, rows_with_keys
 from starclean.plans.orders import masters, rules, staging
 from starclean.plans.orders.load import export_audit_tables
-from starclean.plans.orders.run_log import BatchSummary, utc_now, write_entry
+from starclean.plans.orders.run_log import BatchSummary, stage_entries, utc_now
 from starclean.plans.orders.schema import QUARANTINE_IN_FULL, batch_number
 from starclean.runtime.parallel import together
 from starclean.runtime.scratch import materialize
-from starclean.sources.warehouse import Warehouse
+from starclean.sources.warehouse import Change, Warehouse
 
 # The name under which a replay appears in the run log.
 REPLAY = "quarantine_replay"
@@ -44,16 +44,13 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     rows = rows.withColumns(
         {LINE_NO: F.col("quarantine_id"), "batch_no": batch_number(F.col("source_batch"))}
     )
-    stored = warehouse.read("fact_sales").join(
-        rows.select("order_id").distinct(), "order_id", "left_semi"
-    )
+    stored = rows_with_keys(warehouse.read("fact_sales"), rows.select("order_id"))
     dimensions = warehouse.read("dim_customer"), warehouse.read("dim_product")
     checked = rules.check_orders(rows, *dimensions, keep=["source_line", "old_reason"])
     marked = lookup(
         checked, materialize(stored.selectExpr("order_id", "true AS is_stored")), ["order_id"]
     )
-    outcome = first_that_applies({name: F.expr(test) for name, test in OUTCOMES.items()})
-    judged = materialize(marked.withColumn("outcome", outcome))
+    judged = materialize(marked.withColumn("outcome", first_that_applies(OUTCOMES)))
     _load_recovered(warehouse, judged.where("outcome = 'recovered'"))
     return judged.selectExpr(
         f"{LINE_NO} AS quarantine_id",
@@ -83,16 +80,18 @@ def _load_recovered(warehouse: Warehouse, recovered: DataFrame) -> None:
         run_id=last_run_id + 1,
         batch_name=REPLAY,
         started_at=started_at,
+        ended_at=utc_now(),
         rows_extracted=rows,
         rows_valid=orders,
         rows_rejected=0,
         rows_loaded=orders,
     )
+    [entry] = stage_entries(warehouse, [summary])
     warehouse.commit(
-        append={
-            "fact_sales": [folder for folders in facts.values() for folder in folders],
-            "dim_date": [folder for folders in dates.values() for folder in folders],
-            "run_log": write_entry(warehouse, summary),
+        changes={
+            "fact_sales": Change(staging.folders_in(facts)),
+            "dim_date": Change(staging.folders_in(dates)),
+            "run_log": entry,
         }
     )
     export_audit_tables(warehouse)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starclean.operators.lookup import lookup
+from starclean.operators.dimensions import star_join
 from starclean.plans.refresh import Star
 
 # An example for ``Warehouse.sql`` that touches all six tables: what is stored, and what it cost.
@@ -32,12 +32,12 @@ WAREHOUSE_OVERVIEW_SQL = """
 
 def net_sales_by_segment(star: Star) -> DataFrame:
     """Orders, customers, quantity and sales per customer segment, category and quarter."""
-    products = star["dim_product"].select("product_key", "category")
-    customers = star["dim_customer"].select("customer_key", "segment")
-    facts = lookup(star["fact_sales"], products, ["product_key"], spread_by="order_id")
-    facts = lookup(facts, customers, ["customer_key"], spread_by="order_id")
+    dimensions = {
+        "customer_key": star["dim_customer"].select("customer_key", "segment"),
+        "product_key": star["dim_product"].select("product_key", "category"),
+    }
     # A date's key is its yyyyMMdd, so the quarter needs no join.
-    dated = facts.selectExpr(
+    dated = star_join(star["fact_sales"], dimensions, spread_by="order_id").selectExpr(
         "*", "int(date_key div 10000) AS year", "int((date_key div 100 % 100 + 2) div 3) AS quarter"
     )
     return dated.groupBy("segment", "category", "year", "quarter").agg(

@@ -12,7 +12,7 @@ from starclean.functions.numbers import parse_number, truncate
 from starclean.functions.text import strip_capitalize, strip_upper
 from starclean.operators.columns import LINE_NO
 from starclean.operators.dedup import latest_values
-from starclean.operators.lookup import lookup
+from starclean.operators.lookup import lookup_each
 
 # Each reason for rejecting a row, with what a valid row satisfies instead. A row gets the reason of
 # the first requirement that is false or unknown.
@@ -30,6 +30,8 @@ METRICS = ("quantity", "unit_price", "discount_pct")
 # The values that a priced row always has, and those that it may lack.
 PRICED = ("order_ts", *METRICS, "gross_amount", "net_amount")
 OPTIONAL = ("payment_method", "sales_channel", "updated_at")
+# What tells the versions of an order apart and puts them in order.
+VERSION = ("order_id", "batch_no", "updated_at", LINE_NO)
 # What a version must carry to become a fact.
 FACT_VALUES = ("customer_key", "product_key", *PRICED, *OPTIONAL)
 
@@ -50,10 +52,12 @@ def check_orders(
             **{f"{name}_value": parse_number(F.col(name)) for name in METRICS},
         }
     )
-    keyed = lookup(parsed, customers.select("customer_id", "customer_key"), ["customer_id"])
-    keyed = lookup(keyed, products.select("product_id", "product_key"), ["product_id"])
-    failures = {reason: F.expr(f"({rule}) IS NOT TRUE") for reason, rule in REQUIREMENTS.items()}
-    return keyed.withColumn("reason_code", first_that_applies(failures))
+    keys = {
+        ("customer_id",): customers.select("customer_id", "customer_key"),
+        ("product_id",): products.select("product_id", "product_key"),
+    }
+    failures = {reason: f"({rule}) IS NOT TRUE" for reason, rule in REQUIREMENTS.items()}
+    return lookup_each(parsed, keys).withColumn("reason_code", first_that_applies(failures))
 
 
 def split_by_verdict(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -95,7 +99,10 @@ def first_versions(priced: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _collapse(
-    priced: DataFrame, keys: Sequence[str], columns: Sequence[str], precedence: Sequence[Column] = ()
+    priced: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    precedence: Sequence[Column] = (),
 ) -> DataFrame:
     return latest_values(
         priced.where("order_id IS NOT NULL"),

@@ -1,11 +1,12 @@
 """The run log: one row for each finished batch, committed together with the batch's data."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from starclean.operators.columns import literal_table
 from starclean.plans.orders.schema import RUN_LOG
-from starclean.sources.warehouse import Warehouse
+from starclean.sources.warehouse import Change, Warehouse
 
 # A batch that fails is never committed, so no other status is ever stored.
 SUCCESS = "SUCCESS"
@@ -18,10 +19,12 @@ class BatchSummary:
     run_id: int
     batch_name: str
     started_at: datetime
+    ended_at: datetime
     rows_extracted: int
     rows_valid: int
     rows_rejected: int
     rows_loaded: int
+    status: str = SUCCESS
 
     @property
     def rows_read(self) -> int:
@@ -34,9 +37,9 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def write_entry(warehouse: Warehouse, summary: BatchSummary) -> list[str]:
-    """Write a batch's log row, ended now, and return its folders."""
-    rest = {"rows_read": summary.rows_read, "ended_at": utc_now(), "status": SUCCESS}
-    values = {**vars(summary), **rest}
-    entry = literal_table(warehouse.spark, RUN_LOG, [[values[name] for name in RUN_LOG]])
-    return warehouse.write("run_log", entry)
+def stage_entries(warehouse: Warehouse, summaries: Sequence[BatchSummary]) -> list[Change]:
+    """Write the log rows of several batches at once, and return the change that logs each."""
+    rows = [[getattr(summary, name) for name in RUN_LOG] for summary in summaries]
+    entries = literal_table(warehouse.spark, RUN_LOG, rows).selectExpr("*", "run_id AS entry")
+    folders = warehouse.write_split("run_log", entries, "entry")
+    return [Change([folders[str(summary.run_id)]]) for summary in summaries]

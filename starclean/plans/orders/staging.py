@@ -5,23 +5,27 @@ share one scan, one shuffle and one comparison with the stored facts, instead of
 batch's rows go to folders of its own, which stay invisible until that batch is committed.
 """
 
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starclean.operators.columns import LINE_NO, Schema, conform
 from starclean.operators.dimensions import with_calendar
+from starclean.operators.lookup import rows_with_keys
 from starclean.operators.numbering import number_rows
 from starclean.plans.orders import rules
 from starclean.plans.orders.masters import highest_key
 from starclean.plans.orders.schema import DIM_DATE, FACT_SALES, QUARANTINE_IN_FULL, batch_name
 from starclean.runtime.scratch import materialize
-from starclean.sources.warehouse import Warehouse
+from starclean.sources.warehouse import Change, Warehouse
 
-# The uncommitted folders of one table, by batch number.
-BatchFolders = dict[int, list[str]]
+# The uncommitted changes to one table, by batch number. A batch that changes nothing is absent.
+BatchChanges = dict[int, Change]
 
 
-def stage_rejects(warehouse: Warehouse, rejected: DataFrame) -> BatchFolders:
+def stage_rejects(warehouse: Warehouse, rejected: DataFrame) -> BatchChanges:
     """Write the rejected rows, with quarantine ids that continue the stored ones."""
     after = highest_key(warehouse, "quarantine")
     entries = number_rows(rejected, ["batch_no", LINE_NO], "quarantine_id", after).withColumns(
@@ -31,37 +35,54 @@ def stage_rejects(warehouse: Warehouse, rejected: DataFrame) -> BatchFolders:
 
 
 def orders_per_day(priced: DataFrame) -> DataFrame:
-    """How many collapsed ``orders`` each batch has on each ``full_date``; small and materialized."""
+    """How many collapsed ``orders`` each batch has on each ``full_date``, materialized."""
     versions = rules.batch_versions(priced, ["order_ts"])
     days = versions.groupBy("batch_no", F.to_date("order_ts").alias("full_date"))
     return materialize(days.agg(F.count("*").alias("orders")))
 
 
-def stage_new_dates(warehouse: Warehouse, days: DataFrame) -> BatchFolders:
+def orders_per_batch(days: DataFrame) -> Counter[int]:
+    """The ``orders_per_day`` added up for each batch."""
+    return Counter(dict(days.groupBy("batch_no").sum("orders").collect()))
+
+
+def stage_new_dates(warehouse: Warehouse, days: DataFrame) -> BatchChanges:
     """Write each date that isn't stored yet, under the first batch that has an order on it."""
     unseen = days.join(warehouse.read("dim_date").select("full_date"), "full_date", "left_anti")
     dates = unseen.groupBy("full_date").agg(F.min("batch_no").alias("batch_no"))
     return write_by_batch(warehouse, "dim_date", with_calendar(dates, "date_key"), DIM_DATE)
 
 
-def stage_new_facts(warehouse: Warehouse, priced: DataFrame) -> BatchFolders:
+def new_orders(
+    warehouse: Warehouse, table: str, priced: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """The first version of each order that a stored table lacks, with its ``date_key``.
+
+    Of the stored table only the ids are read, and they are shuffled only for a large batch.
+    """
+    orders = rules.with_date_key(rules.first_versions(priced, columns))
+    if not warehouse.folders(table):
+        return orders
+    stored = rows_with_keys(warehouse.read(table).select("order_id"), priced.select("order_id"))
+    return orders.join(stored, "order_id", "left_anti")
+
+
+def stage_new_facts(warehouse: Warehouse, priced: DataFrame) -> BatchChanges:
     """Write each order that isn't stored yet, under the first batch with a valid version of it."""
-    stored = warehouse.read("fact_sales").select("order_id")
-    new = rules.first_versions(priced, rules.FACT_VALUES).join(stored, "order_id", "left_anti")
-    return write_by_batch(warehouse, "fact_sales", rules.with_date_key(new), FACT_SALES)
+    facts = new_orders(warehouse, "fact_sales", priced, rules.FACT_VALUES)
+    return write_by_batch(warehouse, "fact_sales", facts, FACT_SALES)
 
 
 def write_by_batch(
     warehouse: Warehouse, table: str, rows: DataFrame, schema: Schema
-) -> BatchFolders:
-    """Write the schema's columns and return the folders of each ``batch_no`` that has rows."""
-    return warehouse.write_split(table, conform(rows, {**schema, "batch_no": "bigint"}), "batch_no")
-
-
-def count_rows(checked: DataFrame, days: DataFrame) -> dict[int, tuple[int, int, int]]:
-    """Each batch's raw rows, valid orders and rejected rows."""
-    rows = checked.selectExpr("batch_no", "1L", "0L", "bigint(reason_code IS NOT NULL)")
-    orders = days.selectExpr("batch_no", "0L", "orders", "0L")
-    counts = ["extracted", "valid", "rejected"]
-    totals = rows.union(orders).toDF("batch_no", *counts).groupBy("batch_no").sum(*counts)
-    return {batch_no: tuple(sums) for batch_no, *sums in totals.collect()}
+) -> BatchChanges:
+    """Write the schema's columns, with a folder for each ``batch_no`` that has rows."""
+    typed = conform(rows, {**schema, "batch_no": "bigint"})
+    folders = warehouse.write_split(table, typed, "batch_no")
+    return {int(batch_no): Change([folder]) for batch_no, folder in folders.items()}
+
+
+def folders_in(*tables: BatchChanges) -> list[str]:
+    """Every folder that any batch adds or drops."""
+    changes = (change for table in tables for change in table.values())
+    return sorted({folder for added, dropped in changes for folder in (*added, *dropped)})

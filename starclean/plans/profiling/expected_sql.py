@@ -1,10 +1,11 @@
 """What the exact profiles must return, in DuckDB SQL."""
 
-from starclean.functions.expected_sql import number, percent
+from starclean.functions.expected_sql import number, percent, strip, timestamp
 from starclean.operators.columns import data_columns
 from starclean.sources.tables import RAW_SCHEMAS, WEB_TRANSACTIONS
 
 _SOURCES = ("shop_orders", "store_logs", "web_transactions")
+_NUMBERS = ("quantity", "unit_price", "discount_rate", "transaction_amount")
 _union = " UNION ALL ".join
 
 PREVIEW_ROWS = "SELECT * FROM web_transactions ORDER BY line_no LIMIT 5"
@@ -30,7 +31,7 @@ PROFILE_NUMERIC = _union(
                stddev_samp(x) AS std_dev, min(x) AS min_value, quantile_cont(x, 0.25) AS q1,
                quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max_value
         FROM (SELECT {number(column)}::DOUBLE AS x FROM web_transactions)"""
-    for column in ("quantity", "unit_price", "discount_rate", "transaction_amount")
+    for column in _NUMBERS
 )
 
 PROFILE_DISTINCT = _union(
@@ -39,6 +40,33 @@ PROFILE_DISTINCT = _union(
     for column in data_columns(WEB_TRANSACTIONS)
 )
 
+PROFILE_VALUE_SHAPES = _union(
+    rf"""SELECT '{column}' AS column_name,
+               translate(regexp_replace({column}, '[\pL\pM]+', 'A', 'g'), '012345678', '999999999')
+                   AS shape,
+               count(*) AS row_count, min({column}) AS example
+        FROM web_transactions WHERE {column} IS NOT NULL GROUP BY shape"""
+    for column in ("order_date", "load_timestamp", *_NUMBERS)
+)
+
+_PAIR = r"^(\d\d?)[-/](\d\d?)[-/]"
+
+DATE_ORDER_EVIDENCE = _union(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name,
+               count(*) FILTER (a > 12) AS day_first_only,
+               count(*) FILTER (b > 12) AS month_first_only,
+               count(*) FILTER (a <= 12 AND b <= 12 AND a <> b) AS ambiguous
+        FROM (SELECT TRY_CAST(regexp_extract({strip(column)}, '{_PAIR}', 1) AS INT) AS a,
+                     TRY_CAST(regexp_extract({strip(column)}, '{_PAIR}', 2) AS INT) AS b
+              FROM {table} WHERE {timestamp(column)} IS NOT NULL)"""
+    for table, column in [
+        ("shop_orders", "order_date"),
+        ("store_logs", "sale_date"),
+        ("web_transactions", "order_date"),
+        ("order_batches", "order_date"),
+    ]
+)
+
 COUNT_DUPLICATE_ROWS = _union(
     f"""SELECT '{table}' AS table_name, coalesce(sum(n), 0)::BIGINT AS row_count,
                coalesce(sum(n - 1), 0)::BIGINT AS duplicate_rows,

@@ -16,6 +16,12 @@ BUSINESS_KEYS = {
     "web_transactions": "transaction_id",
     "order_batches": "order_id",
 }
+DATE_COLUMNS = {
+    "shop_orders": "order_date",
+    "store_logs": "sale_date",
+    "web_transactions": "order_date",
+    "order_batches": "order_date",
+}
 PREVIEW_ROWS = 5
 
 
@@ -61,6 +67,21 @@ def frequent_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_values(_transactions(spark, data_dir), columns)
 
 
+def profile_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms in which the transactions' dates and numbers are written, to spot new formats."""
+    columns = ["order_date", "load_timestamp", *NUMBERS]
+    return profile.value_shapes(_transactions(spark, data_dir), columns)
+
+
+def date_order_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each source writes the day or the month first, and how many dates depend on it."""
+    evidence = {}
+    for name, column in DATE_COLUMNS.items():
+        counts = profile.date_order_evidence(read_table(spark, data_dir, name), column)
+        evidence[name] = counts.selectExpr(f"'{column}' AS column_name", "*")
+    return profile.by_table(evidence)
+
+
 def count_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each sales source repeat an earlier one in full."""
     counts = {}

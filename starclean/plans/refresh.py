@@ -16,7 +16,7 @@ Star = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Refresh:
-    """One attempt: the star that was built, offending rows per broken constraint, and row counts."""
+    """One attempt: the built star, offending rows per broken constraint, and row counts."""
 
     star: Star
     violations: Mapping[str, int]

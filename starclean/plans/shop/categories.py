@@ -39,11 +39,12 @@ def propose_categories(orders: DataFrame) -> DataFrame:
     return predict_labels(products, "product", votes, "predicted_category")
 
 
-def held_out_accuracy(proposals: DataFrame) -> DataFrame:
-    """One row: how many ``test`` products there are, and how many were predicted right."""
-    counts = proposals.where("split = 'test'").selectExpr(
-        "count(*) AS test_products",
-        "count_if(predicted_category = known_category) AS correct_products",
+def held_out_accuracy(proposals: DataFrame, *by: str) -> DataFrame:
+    """How many ``test`` products there are and how many were predicted right, in all or ``by``."""
+    tested = proposals.where("split = 'test'").groupBy(*by)
+    counts = tested.agg(
+        F.count("*").alias("test_products"),
+        F.expr("count_if(predicted_category = known_category) AS correct_products"),
     )
     accuracy = percentage(F.col("correct_products"), F.col("test_products"))
     return counts.withColumn("accuracy_pct", accuracy)

@@ -67,3 +67,14 @@ SELECT row_number() OVER (ORDER BY total DESC NULLS LAST, customer_name)::INT AS
        format('{{:,.2f}}', {cents("total")}::DOUBLE) AS total_spend_text
 FROM totals QUALIFY place <= 3
 """
+
+SHOP_AMOUNT_AUDIT = f"""{_STEPS}, amounts AS (
+    SELECT amount AS written, {money("amount")} AS stated, quantity * price AS computed FROM typed
+)
+SELECT CASE WHEN stated = computed THEN 'agrees' WHEN stated > computed THEN 'overstated'
+            WHEN stated < computed THEN 'understated' WHEN stated IS NOT NULL THEN 'not_computable'
+            WHEN written IS NOT NULL THEN 'junk' ELSE 'missing' END AS verdict,
+       count(*) AS order_count, sum(stated)::DOUBLE AS stated_total,
+       sum(computed)::DOUBLE AS recomputed_total
+FROM amounts GROUP BY verdict
+"""

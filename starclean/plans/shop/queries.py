@@ -10,7 +10,7 @@ from starclean.functions.flags import is_unreadable
 from starclean.functions.money import parse_money
 from starclean.operators.columns import LINE_NO, as_result
 from starclean.operators.dimensions import first_seen_dimension
-from starclean.plans.shop import star
+from starclean.plans.shop import audit, star
 from starclean.plans.shop.categories import held_out_accuracy, propose_categories
 from starclean.plans.shop.cleaning import clean_orders, tidy_names
 from starclean.runtime.scratch import materialize, new_folder
@@ -26,22 +26,23 @@ def shop_orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_result(orders, *SHOP_ORDERS, "unreadable")
 
 
-def parse_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row's price and stated amount as numbers, with a flag where the text is junk."""
+def parse_currency(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every row's price and stated amount as numbers. Junk is flagged, or fatal if ``strict``."""
     names = ["unit_price", "amount"]
     raw = {name: F.col(f"raw_{name}") for name in names}
     flags = {f"{name}_junk": is_unreadable(raw[name], F.col(name)) for name in names}
     orders = read_for_parsing(spark, data_dir, "shop_orders")
     parsed = orders.withColumnsRenamed({name: f"raw_{name}" for name in names}).withColumns(
-        {name: parse_money(raw[name]) for name in names}
+        {name: parse_money(raw[name], strict) for name in names}
     )
     return as_result(parsed.withColumns(flags), LINE_NO, *names, *flags)
 
 
-def parse_date_monthfirst(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row's order date, read month first, with a flag where the text is unreadable."""
-    orders, raw = read_for_parsing(spark, data_dir, "shop_orders"), F.col("raw")
-    parsed = orders.withColumnRenamed("order_date", "raw").withColumn("order_date", parse_date(raw))
+def parse_date_monthfirst(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every row's order date, read month first. Junk is flagged, or fatal if ``strict``."""
+    orders = read_for_parsing(spark, data_dir, "shop_orders").withColumnRenamed("order_date", "raw")
+    raw = F.col("raw")
+    parsed = orders.withColumn("order_date", parse_date(raw, strict=strict))
     unreadable = is_unreadable(raw, F.col("order_date"))
     return parsed.select(LINE_NO, "order_date", unreadable.alias("unreadable"))
 
@@ -63,9 +64,8 @@ def shop_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, new_folder(spark, "shop-star"))
     refresh = star.refresh_star(read_table(spark, data_dir, "shop_orders"), warehouse)
     tables = warehouse.tables() if refresh.published else refresh.star
-    facts = star.facts_with_dimensions(tables).withColumn("published", F.lit(refresh.published))
-    columns = [*tables["fact_sales"].columns, *star.CUSTOMER, *star.PRODUCT, "published"]
-    return as_result(facts, *columns)
+    facts = star.facts_with_dimensions(tables)
+    return as_result(facts.withColumn("published", F.lit(refresh.published)))
 
 
 def shop_top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +73,22 @@ def shop_top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_result(star.rank_spenders(clean_orders(read_table(spark, data_dir, "shop_orders"))))
 
 
+def shop_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stated amounts, which cleaning discards, compare with the recomputed ones."""
+    return as_result(audit.stated_amounts(read_table(spark, data_dir, "shop_orders")))
+
+
 def learn_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category proposed for every product from its name. Logs the held-out accuracy."""
-    orders = clean_orders(read_table(spark, data_dir, "shop_orders"))
-    proposals = materialize(propose_categories(orders))
+    proposals = materialize(_category_proposals(spark, data_dir))
     log.info("Category model on held-out products: %s", held_out_accuracy(proposals).first())
     return proposals
+
+
+def category_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known category, how many of its held-out products the model gets right."""
+    return as_result(held_out_accuracy(_category_proposals(spark, data_dir), "known_category"))
+
+
+def _category_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return propose_categories(clean_orders(read_table(spark, data_dir, "shop_orders")))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from starclean.functions.money import format_money
 from starclean.operators.columns import LINE_NO
 from starclean.operators.constraints import broken_constraints, check, foreign_key, primary_key
-from starclean.operators.dimensions import first_seen_dimension
-from starclean.operators.lookup import lookup
+from starclean.operators.dimensions import first_seen_dimension, star_join
+from starclean.operators.lookup import lookup_each
 from starclean.operators.numbering import number_rows, top_rows
 from starclean.plans.refresh import Refresh, Star, publish
 from starclean.plans.shop.cleaning import clean_orders
@@ -40,7 +40,7 @@ def build_star(orders: DataFrame) -> Star:
         lambda: first_seen_dimension(orders, CUSTOMER, "customer_id").drop("first_line_no"),
         lambda: first_seen_dimension(orders, PRODUCT, "product_id").drop("first_line_no"),
     )
-    keyed = lookup(lookup(orders, products, PRODUCT), customers, CUSTOMER)
+    keyed = lookup_each(orders, {PRODUCT: products, CUSTOMER: customers})
     columns = ["customer_id", "product_id", "amount"]
     facts = number_rows(keyed.select(LINE_NO, *columns), [LINE_NO], "transaction_id")
     return {
@@ -69,12 +69,12 @@ def run_refresh(
 
 def facts_with_dimensions(star: Star) -> DataFrame:
     """Each fact with the attributes of its customer and its product."""
-    facts = lookup(star["fact_sales"], star["dim_customer"], ["customer_id"], "transaction_id")
-    return lookup(facts, star["dim_product"], ["product_id"], "transaction_id")
+    dimensions = {"customer_id": star["dim_customer"], "product_id": star["dim_product"]}
+    return star_join(star["fact_sales"], dimensions, spread_by="transaction_id")
 
 
 def top_spenders(star: Star, count: int = TOP_SPENDERS) -> DataFrame:
-    """``rank_spenders`` from a star. Each customer's facts are summed to one row before the join."""
+    """``rank_spenders`` from a star. Each customer's facts are summed before the join."""
     spend = star["fact_sales"].groupBy("customer_id").agg(F.sum("amount").alias("amount"))
     return rank_spenders(spend.join(star["dim_customer"], "customer_id"), count)
 

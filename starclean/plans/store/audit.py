@@ -3,18 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starclean.functions.flags import first_that_applies
+from starclean.functions.money import total_after_percent
 from starclean.functions.text import UNKNOWN
-from starclean.operators.columns import LINE_NO, stack
+from starclean.operators.columns import LINE_NO, pack, stack
 from starclean.operators.conflicts import summarize_conflicts, tally_values
+from starclean.operators.impute import first_where
 from starclean.plans.store.cleaning import (
-    defect,
+    DEFECTS,
+    JUDGED,
     first_lines,
-    with_store_code,
     with_tidy_text,
     with_typed_values,
 )
+from starclean.plans.store.star import MEASURES
 from starclean.runtime.scratch import materialize
 
+KEPT = "kept"
+REPEATED = "repeated_sale_id"
+
 # Each dimension attribute with the column that identifies its store or product.
 NATURAL_KEYS = {
     "branch": "store_code",
@@ -30,20 +37,41 @@ def row_funnel(logs: DataFrame) -> DataFrame:
     Every line is first counted as a repeat, and each sale's first line then moves to its real
     outcome. That avoids ranking the lines of a sale id, of which there may be very many.
     """
-    repeat = "'repeated_sale_id'"
-    all_lines = with_store_code(logs).selectExpr("store_code", f"{repeat} AS outcome", "1 AS change")
-    judged = with_typed_values(first_lines(logs)).withColumn("outcome", defect(default="kept"))
-    moves = judged.selectExpr("store_code", f"stack(2, outcome, 1, {repeat}, -1)")
-    counts = all_lines.union(moves).groupBy("store_code", "outcome")
+    as_repeats = with_typed_values(logs).selectExpr(
+        "store_code", f"'{REPEATED}' AS outcome", "1 AS change"
+    )
+    firsts = first_lines(logs, "store_code", *JUDGED)
+    moves = firsts.withColumn("outcome", first_that_applies(DEFECTS, KEPT)).selectExpr(
+        "store_code", f"stack(2, outcome, 1, '{REPEATED}', -1) AS (outcome, change)"
+    )
+    counts = as_repeats.unionByName(moves).groupBy("store_code", "outcome")
     return counts.agg(F.sum("change").alias("row_count")).where("row_count > 0")
 
 
+def hidden_corrections(logs: DataFrame) -> DataFrame:
+    """The sales lost because their first line has a defect, although a later line is usable.
+
+    Each comes with the place and ``defect`` of its first line, and with its first usable line.
+    """
+    cells = [LINE_NO, "store_code", "sale_date", *MEASURES]
+    lines = with_typed_values(logs).withColumns(
+        {"defect": first_that_applies(DEFECTS), "correction": pack(cells)}
+    )
+    sales = lines.groupBy("sale_id").agg(
+        F.min(LINE_NO).alias("first_line_no"),
+        F.min_by("defect", LINE_NO).alias("defect"),
+        first_where("correction", F.isnull("defect")),
+    )
+    lost = sales.dropna().select("sale_id", "first_line_no", "defect", "correction.*")
+    return lost.withColumn("total_amount", total_after_percent(*map(F.col, MEASURES)))
+
+
 def dimension_conflicts(logs: DataFrame) -> DataFrame:
     """Stores and products whose lines give several values for one attribute.
 
     The dimensions take the first value; where it isn't the commonest, it may well be the wrong one.
     """
-    lines = with_tidy_text(first_lines(logs), "product_name")
+    lines = first_lines(logs, "store_code", "product_name", *NATURAL_KEYS)
     claims = {
         attribute: {"natural_key": F.col(key), "value": F.col(attribute)}
         for attribute, key in NATURAL_KEYS.items()

@@ -3,47 +3,43 @@
 Repeated sale ids go first and unusable lines afterwards, so a bad first line hides a good resend.
 """
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starclean.functions.dates import parse_date
-from starclean.functions.flags import first_that_applies
-from starclean.functions.numbers import number_or_zero, truncate
+from starclean.functions.numbers import number_or_zero, whole_or_zero
 from starclean.functions.text import has_text, strip_upper, tidy_text
-from starclean.operators.dedup import COPIES, first_by_key
-from starclean.operators.impute import first_values, propagate
+from starclean.operators.columns import LINE_NO
+from starclean.operators.dedup import COPIES, drop_copies, first_by_key
+from starclean.operators.impute import first_where, propagate
 from starclean.runtime.scratch import materialize
 
-DESCRIPTIONS = ("branch", "province", "product_name", "category")
+# How the keys and measures of a line are read. A missing or junk measure counts as 0.
+READERS = {
+    "store_code": strip_upper,
+    "product_name": tidy_text,
+    "sale_date": partial(parse_date, day_first=True),
+    "quantity": whole_or_zero,
+    "unit_price": number_or_zero,
+    "discount_percent": number_or_zero,
+}
 
-# Why a typed line is unusable, in the order in which the reasons are tried.
+# Why a typed line is unusable, in the order in which the reasons are tried, and what they look at.
 DEFECTS = {
     "bad_date": "sale_date IS NULL",
     "bad_quantity": "quantity <= 0",
     "negative_price": "unit_price < 0",
 }
-
-
-def with_store_code(logs: DataFrame) -> DataFrame:
-    """Spell every store code the same way, whatever its case and padding."""
-    return logs.withColumn("store_code", strip_upper(F.col("store_code")))
-
-
-def first_lines(logs: DataFrame) -> DataFrame:
-    """The first line of each raw sale id, with its ``copies`` and its store code normalized."""
-    return with_store_code(first_by_key(logs, "sale_id"))
+JUDGED = ("sale_date", "quantity", "unit_price")
 
 
 def with_typed_values(lines: DataFrame) -> DataFrame:
-    """Read the date, day first, and the measures. A missing or junk measure counts as 0."""
-    return lines.withColumns(
-        {
-            "sale_date": parse_date(F.col("sale_date"), day_first=True),
-            "quantity": truncate(number_or_zero(F.col("quantity"))),
-            "unit_price": number_or_zero(F.col("unit_price")),
-            "discount_percent": number_or_zero(F.col("discount_percent")),
-        }
-    )
+    """Apply the ``READERS`` to those of their columns that the lines have."""
+    present = [name for name in lines.columns if name in READERS]
+    return lines.withColumns({name: READERS[name](F.col(name)) for name in present})
 
 
 def with_tidy_text(rows: DataFrame, *columns: str) -> DataFrame:
@@ -51,22 +47,38 @@ def with_tidy_text(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({name: tidy_text(F.col(name)) for name in columns})
 
 
-def defect(default: str | None = None) -> Column:
-    """The first of the ``DEFECTS`` that a typed line has, else ``default``."""
-    return first_that_applies({name: F.expr(test) for name, test in DEFECTS.items()}, default)
+def first_lines(logs: DataFrame, *columns: str) -> DataFrame:
+    """The first line of each raw sale id, typed, with its ``copies``.
+
+    A line is shuffled whole, so name the ``columns`` if only some are needed.
+    """
+    needed = logs.select(LINE_NO, "sale_id", *columns) if columns else logs
+    return with_typed_values(first_by_key(needed, "sale_id"))
 
 
-def store_regions(lines: DataFrame) -> DataFrame:
-    """Each store's first stated region. Tills often leave it blank, and sometimes get it wrong."""
-    stated = lines.where(has_text(F.col("region")))
-    return with_tidy_text(first_values(stated, "store_code", "region"), "region")
+def mark_sales(lines: DataFrame, drop_for: Collection[str] = tuple(DEFECTS)) -> DataFrame:
+    """Add ``is_sale`` to typed lines: true unless a line has one of the listed ``DEFECTS``."""
+    is_defective = " OR ".join(DEFECTS[name] for name in drop_for) or "false"
+    return lines.withColumn("is_sale", F.expr(f"NOT ({is_defective})"))
 
 
-def clean_logs(logs: DataFrame) -> DataFrame:
-    """The usable sales with typed values, tidy text and their store's region.
+def first_region() -> Column:
+    """An aggregate over a store's lines, defective ones included: the first region it stated.
 
-    Lines dropped for a defect still have a say in the region.
+    Tills often leave the region blank, and sometimes get it wrong.
     """
-    lines = materialize(with_typed_values(first_lines(logs)))
-    sales = propagate(lines.where(F.isnull(defect())), store_regions(lines), "store_code", "region")
-    return with_tidy_text(sales, *DESCRIPTIONS).drop(COPIES)
+    return first_where("region", F.isnotnull("store_code") & has_text(F.col("region")))
+
+
+def with_store_region(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Overwrite each row's region with its store's ``first_region`` among the ``lines``."""
+    spellings = drop_copies(lines.select(LINE_NO, "store_code", "region"))
+    regions = with_tidy_text(spellings.groupBy("store_code").agg(first_region()), "region")
+    return propagate(rows, regions, "store_code", "region")
+
+
+def clean_logs(logs: DataFrame) -> DataFrame:
+    """The usable sales with typed values, tidy text and their store's region."""
+    lines = materialize(mark_sales(first_lines(logs)))
+    sales = with_store_region(lines.where("is_sale"), lines).drop("is_sale", COPIES)
+    return with_tidy_text(sales, "branch", "province", "category")

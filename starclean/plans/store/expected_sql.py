@@ -3,6 +3,8 @@
 from starclean.functions.expected_sql import cents, date_key, number, strip, tidy, timestamp
 from starclean.plans.files.expected_sql import over_feed
 
+_TOTAL = cents("quantity * unit_price * (100 - discount_percent) * 0.01")
+
 _STEPS = f"""
 WITH typed AS (
     SELECT line_no, sale_id, upper({strip("store_code")}) AS store_code,
@@ -19,7 +21,7 @@ WITH typed AS (
     SELECT *,
            coalesce(arg_min(own_region, line_no) FILTER (own_region <> '' AND store_code NOT NULL)
                     OVER (PARTITION BY store_code), 'Unknown') AS region,
-           {cents("quantity * unit_price * (100 - discount_percent) * 0.01")} AS total_amount
+           {_TOTAL} AS total_amount
     FROM typed WHERE is_first
 ), sales AS (
     SELECT * FROM firsts WHERE sale_date NOT NULL AND quantity > 0 AND unit_price >= 0
@@ -29,7 +31,7 @@ WITH typed AS (
     SELECT printf('PROD-%03d', row_number() OVER (ORDER BY category, product_name)) AS product_id, *
     FROM (SELECT DISTINCT ON (product_name) product_name, category FROM sales ORDER BY line_no)
 ), described AS (
-    SELECT l.*, p.*, s.sale_date, s.quantity, s.total_amount
+    SELECT l.*, p.*, sale_id, sale_date, quantity, unit_price, discount_percent, total_amount
     FROM sales s JOIN locations l USING (store_code) JOIN products p USING (product_name)
 )
 """
@@ -64,12 +66,14 @@ STORE_DIM_LOCATION = f"{_STEPS} SELECT * FROM locations"
 
 STORE_DIM_PRODUCT = f"{_STEPS} SELECT * FROM products"
 
+_CALENDAR = """
+    sale_date AS full_date, year(sale_date)::INT AS year, quarter(sale_date)::INT AS quarter,
+    month(sale_date)::INT AS month, monthname(sale_date) AS month_name, day(sale_date)::INT AS day,
+    dayname(sale_date) AS day_of_week
+"""
+
 STORE_DIM_DATE = f"""{_STEPS}
-SELECT DISTINCT {date_key("sale_date")} AS date_id, sale_date AS full_date,
-       year(sale_date)::INT AS year, quarter(sale_date)::INT AS quarter,
-       month(sale_date)::INT AS month, monthname(sale_date) AS month_name,
-       day(sale_date)::INT AS day, dayname(sale_date) AS day_of_week
-FROM sales
+SELECT DISTINCT {date_key("sale_date")} AS date_id, {_CALENDAR} FROM sales
 """
 
 STORE_STAR_REFRESH = f"""{_STEPS}
@@ -101,6 +105,33 @@ SELECT attempt, facts AS candidate_facts, violating AS violating_facts, violatin
 FROM attempts WINDOW so_far AS (ORDER BY attempt)
 """
 
+STORE_CONSTRAINT_REPORT = f"""{_STEPS}, broken AS (
+    SELECT least(count(*) - count(store_code), 1) AS location_primary_key,
+           count(*) - count(sale_id) AS sale_id_not_null,
+           count(*) - count(store_code) AS store_code_not_null,
+           count(*) FILTER (quantity <= 0) AS quantity_positive,
+           count(*) FILTER (unit_price < 0) AS unit_price_not_negative,
+           count(*) FILTER (discount_percent NOT BETWEEN 0 AND 100) AS discount_in_range,
+           count(*) FILTER (total_amount < 0) AS total_amount_not_negative
+    FROM firsts WHERE sale_date IS NOT NULL
+), counts AS (
+    SELECT * FROM broken UNPIVOT (violations FOR constraint_name IN (*))
+    UNION ALL SELECT unnest([
+        'location_not_null', 'product_primary_key', 'product_name_unique', 'product_not_null',
+        'date_primary_key', 'full_date_unique', 'full_date_not_null', 'sale_id_unique',
+        'sale_not_null', 'location_foreign_key', 'product_foreign_key', 'date_foreign_key']), 0
+)
+SELECT *, violations = 0 AS passed FROM counts
+"""
+
+STORE_SALES_DETAIL = f"""{_STEPS}
+SELECT sale_id, {date_key("sale_date")} AS date_id, store_code, product_id, quantity,
+       unit_price::DOUBLE AS unit_price, discount_percent::DOUBLE AS discount_percent,
+       total_amount::DOUBLE AS total_amount, branch, province, region, product_name, category,
+       {_CALENDAR}
+FROM described
+"""
+
 STORE_STAR_ROW_COUNTS = f"""{_STEPS}
 SELECT 'dim_location' AS table_name, count(*) AS row_count FROM locations
 UNION ALL SELECT 'dim_product', count(*) FROM products
@@ -132,6 +163,19 @@ SELECT store_code,
 FROM typed GROUP BY ALL
 """
 
+STORE_HIDDEN_CORRECTIONS = f"""{_STEPS}, lost AS (
+    SELECT sale_id, line_no AS first_line_no,
+           CASE WHEN sale_date IS NULL THEN 'bad_date' WHEN quantity <= 0 THEN 'bad_quantity'
+                ELSE 'negative_price' END AS defect
+    FROM firsts ANTI JOIN sales USING (line_no)
+)
+SELECT DISTINCT ON (sale_id) lost.*, line_no, store_code, sale_date, quantity,
+       unit_price::DOUBLE AS unit_price, discount_percent::DOUBLE AS discount_percent,
+       {_TOTAL}::DOUBLE AS total_amount
+FROM lost JOIN typed USING (sale_id)
+WHERE sale_date IS NOT NULL AND quantity > 0 AND unit_price >= 0 ORDER BY line_no
+"""
+
 DIMENSION_CONFLICTS = f"""{_STEPS}, claims(attribute, natural_key, value, line_no) AS (
     SELECT 'branch', store_code, branch, line_no FROM firsts
     UNION ALL SELECT 'province', store_code, province, line_no FROM firsts

@@ -1,21 +1,23 @@
 """The stores' jobs and reports over the ``store_logs`` table of a data folder."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starclean.functions.dates import parse_date
-from starclean.functions.text import tidy_text
+from starclean.functions.text import UNKNOWN, tidy_text
 from starclean.operators.columns import LINE_NO, as_result, literal_table
 from starclean.operators.constraints import count_violations
 from starclean.operators.dedup import COPIES, first_by_key
-from starclean.operators.impute import propagate
 from starclean.operators.numbering import number_rows
 from starclean.operators.profile import row_counts
-from starclean.plans.files.queries import feed_records
-from starclean.plans.refresh import Star
+from starclean.plans.refresh import Refresh, Star, publish
 from starclean.plans.store import audit, cleaning, reports, star
+from starclean.runtime.parallel import together
 from starclean.runtime.scratch import materialize, new_folder
 from starclean.sources.csv_text import in_file_order
+from starclean.sources.inputs import feed_records
 from starclean.sources.tables import STORE_LOGS, read_for_parsing, read_table
 from starclean.sources.warehouse import Warehouse
 
@@ -37,31 +39,31 @@ def dedup_first_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_store_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's gap-free position when sorted by raw category and product, nulls last."""
     columns = ["category", "product_name", LINE_NO]
-    lines = read_table(spark, data_dir, "store_logs").select(*columns)
+    lines = _logs(spark, data_dir).select(*columns)
     numbered = number_rows(lines, [F.asc_nulls_last(name) for name in columns], "sort_position")
     return numbered.select("sort_position", *columns)
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's descriptive text with normal spacing and case. A missing region is empty."""
-    lines = cleaning.with_tidy_text(_logs(spark, data_dir), *cleaning.DESCRIPTIONS)
-    return lines.withColumn("region", tidy_text(F.col("region"), default="")).select(
-        LINE_NO, "branch", "province", "region", "product_name", "category"
-    )
+    columns = ["branch", "province", "region", "product_name", "category"]
+    tidied = {name: tidy_text(F.col(name), "" if name == "region" else UNKNOWN) for name in columns}
+    logs = read_for_parsing(spark, data_dir, "store_logs")
+    return logs.select(LINE_NO, *columns).withColumns(tidied)
 
 
 def parse_date_dayfirst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's sale date, read day first; null for junk."""
-    sale_date = parse_date(F.col("sale_date"), day_first=True)
-    return _logs(spark, data_dir).select(LINE_NO, sale_date.alias("sale_date"))
+    sale_date = parse_date(F.col("sale_date"), day_first=True).alias("sale_date")
+    return read_for_parsing(spark, data_dir, "store_logs").select(LINE_NO, sale_date)
 
 
 def propagate_store_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's own region next to the one it gets: the first that its store ever stated."""
-    logs = _logs(spark, data_dir).select(LINE_NO, "sale_id", "store_code", "region")
-    lines = materialize(cleaning.first_lines(logs).drop("sale_id", COPIES))
+    firsts = cleaning.first_lines(_logs(spark, data_dir), "store_code", "region")
+    lines = materialize(firsts.drop("sale_id", COPIES))
     stated = lines.withColumn("own_region", tidy_text(F.col("region"), default=""))
-    filled = propagate(stated, cleaning.store_regions(lines), "store_code", "region")
+    filled = cleaning.with_store_region(stated, lines)
     return filled.select(LINE_NO, "store_code", "own_region", "region")
 
 
@@ -72,17 +74,17 @@ def store_logs_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location dimension, one row per store code."""
-    return star.dim_location(star.stage_lines(_logs(spark, data_dir)))
+    return star.dim_location(_lines(spark, data_dir, "store_code", "branch", "province", "region"))
 
 
 def store_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension, coded ``PROD-001`` onward by category and name."""
-    return star.dim_product(star.stage_lines(_logs(spark, data_dir)))
+    return star.dim_product(_lines(spark, data_dir, "product_name", "category"))
 
 
 def store_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension, one row per day with a sale."""
-    return star.dim_date(star.stage_lines(_logs(spark, data_dir)))
+    return star.dim_date(_lines(spark, data_dir))
 
 
 def store_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,24 +102,28 @@ def guarded_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second keeps lines with a bad quantity or price. Its refusal leaves the first star readable.
     """
-    logs, warehouse = _logs(spark, data_dir), Warehouse(spark, new_folder(spark, "store-star"))
-    is_violating = f"NOT ({' AND '.join(star.FACT_RULES.values())})"
-    attempts = []
-    for attempt, drop_for in enumerate([cleaning.DEFECTS, ["bad_date"], cleaning.DEFECTS], 1):
-        refresh = star.refresh_star(logs, warehouse, drop_for)
-        built = refresh.star["fact_sales"].selectExpr("count(*)", f"count_if({is_violating})")
-        stored = (0, 0)
-        if warehouse.table_names():
-            facts = warehouse.read("fact_sales")
-            stored = facts.selectExpr("count(*)", "coalesce(sum(total_amount), 0)").first()
-        attempts.append((attempt, *built.first(), refresh.published, *stored))
+    staged = star.stage_lines(_logs(spark, data_dir))
+    usual, unfiltered = together(
+        spark,
+        lambda: _with_fact_counts(star.prepare_refresh(staged)),
+        lambda: _with_fact_counts(star.prepare_refresh(staged, drop_for=["bad_date"])),
+    )
+    warehouse, attempts = Warehouse(spark, new_folder(spark, "store-star")), []
+    for attempt, (refresh, *fact_counts) in enumerate([usual, unfiltered, usual], 1):
+        published = publish(warehouse, refresh).published
+        attempts.append((attempt, *fact_counts, published, *_stored_figures(warehouse)))
     return as_result(literal_table(spark, _ATTEMPT, attempts))
 
 
 def store_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each constraint of the star would be broken if no dated line were dropped."""
-    lines = star.stage_lines(_logs(spark, data_dir), drop_for=["bad_date"])
-    return count_violations(star.build_star(lines), star.CONSTRAINTS)
+    unfiltered = star.build_star(star.stage_lines(_logs(spark, data_dir)), drop_for=["bad_date"])
+    return count_violations(unfiltered, star.CONSTRAINTS)
+
+
+def store_sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star as one flat table: each sale with its day, product and store."""
+    return as_result(reports.sales_in_detail(_star(spark, data_dir)))
 
 
 def store_star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,13 +146,23 @@ def store_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.row_funnel(_logs(spark, data_dir))
 
 
+def store_hidden_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that are dropped for their first line although a resend would be usable."""
+    return as_result(audit.hidden_corrections(_logs(spark, data_dir)))
+
+
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores and products whose lines disagree on an attribute."""
     return audit.dimension_conflicts(_logs(spark, data_dir))
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "store_logs")
+    return read_table(spark, data_dir, "store_logs")
+
+
+def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    firsts = cleaning.first_lines(_logs(spark, data_dir), *cleaning.JUDGED, *columns)
+    return cleaning.mark_sales(firsts)
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
@@ -159,3 +175,18 @@ def _refreshed_facts(logs: DataFrame) -> DataFrame:
     refresh = star.refresh_star(logs, warehouse)
     facts = warehouse.read("fact_sales") if refresh.published else refresh.star["fact_sales"]
     return as_result(facts.withColumn("published", F.lit(refresh.published)))
+
+
+def _with_fact_counts(refresh: Refresh) -> tuple[Refresh, int, int]:
+    """A refresh with the number of its facts, and of those that break any rule."""
+    is_sound = " AND ".join(star.FACT_RULES.values())
+    counts = refresh.star["fact_sales"].selectExpr("count(*)", f"count_if(NOT ({is_sound}))")
+    return refresh, *counts.first()
+
+
+def _stored_figures(warehouse: Warehouse) -> tuple[int, Decimal]:
+    """The number of stored facts and their total amount."""
+    if not warehouse.table_names():
+        return 0, Decimal(0)
+    facts = warehouse.read("fact_sales")
+    return tuple(facts.selectExpr("count(*)", "coalesce(sum(total_amount), 0)").first())

@@ -1,55 +1,38 @@
-"""Sales reports from the store star, whether freshly built or read from a warehouse.
+"""Sales reports from the store star, whether freshly built or read from a warehouse."""
 
-Facts are summed before they meet a dimension, so the busiest store or product joins with its
-totals and not with its lines.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starclean.operators.dimensions import star_join
 from starclean.operators.numbering import top_rows
 from starclean.plans.refresh import Star
 
 TOP_BRANCH_PRODUCTS = 10
 
-_TOTALS = ("sale_count", "total_quantity", "total_sales")
+
+def sales_in_detail(star: Star) -> DataFrame:
+    """Each sale with its store, product and day. One without a store code drops out."""
+    dimensions = {
+        "store_code": star["dim_location"],
+        "product_id": star["dim_product"],
+        "date_id": star["dim_date"],
+    }
+    return star_join(star["fact_sales"], dimensions, spread_by="sale_id")
 
 
 def top_branch_products(star: Star, count: int = TOP_BRANCH_PRODUCTS) -> DataFrame:
     """The best-selling branch and product pairs. Stores sharing a region and a branch merge."""
     group = ["region", "branch", "category", "product_name"]
-    described = (
-        _add_up(_sales(star), "store_code", "product_id")
-        .join(star["dim_location"], "store_code")
-        .join(star["dim_product"], "product_id")
-    )
-    totals = _add_up(described, *group).drop("sale_count")
+    totals = sales_in_detail(star).groupBy(*group).agg(*_totals())
     return top_rows(totals, [F.desc("total_sales"), *group], count)
 
 
 def sales_by_month(star: Star) -> DataFrame:
     """Sales, selling stores, quantity and revenue per region, category and calendar month."""
-    group = ["region", "category", "year", "month"]
-    # A date's id is its yyyyMMdd, so the month needs no join.
-    dated = _sales(star).selectExpr(
-        "*", "int(date_id div 10000) AS year", "int(date_id div 100 % 100) AS month"
-    )
-    by_product = _add_up(dated, "store_code", "product_id", "year", "month")
-    categorized = by_product.join(star["dim_product"], "product_id")
-    by_store = _add_up(categorized, "store_code", "category", "year", "month")
-    return (
-        by_store.join(star["dim_location"], "store_code")
-        .groupBy(*group)
-        .agg(F.count("*").alias("store_count"), *(F.sum(name).alias(name) for name in _TOTALS))
-        .select(*group, "sale_count", "store_count", "total_quantity", "total_sales")
-    )
-
-
-def _sales(star: Star) -> DataFrame:
-    return star["fact_sales"].selectExpr(
-        "*", "1L AS sale_count", "quantity AS total_quantity", "total_amount AS total_sales"
-    )
-
-
-def _add_up(sales: DataFrame, *keys: str) -> DataFrame:
-    return sales.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in _TOTALS))
+    months = sales_in_detail(star).groupBy("region", "category", "year", "month")
+    stores = F.count_distinct("store_code").alias("store_count")
+    return months.agg(F.count("*").alias("sale_count"), stores, *_totals())
+
+
+def _totals() -> list[Column]:
+    return [F.sum("quantity").alias("total_quantity"), F.sum("total_amount").alias("total_sales")]

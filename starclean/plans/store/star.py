@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starclean.functions.dates import date_key
 from starclean.functions.money import total_after_percent
-from starclean.functions.text import UNKNOWN
 from starclean.operators.columns import LINE_NO
 from starclean.operators.constraints import (
     broken_constraints,
@@ -21,17 +20,18 @@ from starclean.operators.constraints import (
     primary_key,
     unique,
 )
-from starclean.operators.dedup import COPIES, first_by_key
-from starclean.operators.dimensions import coded_dimension, date_dimension
+from starclean.operators.dedup import COPIES, drop_copies, first_by_key
+from starclean.operators.dimensions import coded_dimension, with_calendar
+from starclean.operators.impute import first_where
 from starclean.operators.lookup import lookup
 from starclean.operators.profile import row_counts
 from starclean.plans.refresh import Refresh, Star, publish
 from starclean.plans.store.cleaning import (
     DEFECTS,
     first_lines,
-    store_regions,
+    first_region,
+    mark_sales,
     with_tidy_text,
-    with_typed_values,
 )
 from starclean.runtime.parallel import together
 from starclean.runtime.scratch import materialize
@@ -70,72 +70,82 @@ CONSTRAINTS = {
 }
 
 
-def stage_lines(logs: DataFrame, drop_for: Collection[str] = tuple(DEFECTS)) -> DataFrame:
-    """Each sale's first line, typed and materialized; ``is_sale`` unless it has a listed defect."""
-    lines = with_tidy_text(with_typed_values(first_lines(logs)), "product_name")
-    is_defective = " OR ".join(DEFECTS[name] for name in drop_for) or "false"
-    return materialize(lines.withColumn("is_sale", F.expr(f"NOT ({is_defective})")))
+def stage_lines(logs: DataFrame) -> DataFrame:
+    """Each sale's first line, typed and priced, and materialized because every table reads it."""
+    total = total_after_percent(*map(F.col, MEASURES))
+    return materialize(first_lines(logs).withColumn("total_amount", total))
 
 
 def dim_location(lines: DataFrame) -> DataFrame:
     """One row per store with a sale: the branch and province of its first, and its region."""
-    sales = lines.where("is_sale").select(LINE_NO, "store_code", "branch", "province")
-    stores = with_tidy_text(first_by_key(sales, "store_code"), "branch", "province")
-    located = stores.drop(LINE_NO, COPIES).join(store_regions(lines), "store_code", "left")
-    return located.fillna({"region": UNKNOWN})
+    attributes, is_sale = ["branch", "province", "region"], F.col("is_sale")
+    spellings = drop_copies(lines.select(LINE_NO, is_sale, "store_code", *attributes))
+    stores = spellings.groupBy("store_code").agg(
+        first_where("branch", is_sale),
+        first_where("province", is_sale),
+        first_region(),
+        F.bool_or(is_sale).alias("has_sale"),
+    )
+    return with_tidy_text(stores.where("has_sale").drop("has_sale"), *attributes)
 
 
 def dim_product(lines: DataFrame) -> DataFrame:
     """One row per product sold, with the category of its first sale, coded in catalogue order."""
     sales = lines.where("is_sale").select(LINE_NO, "product_name", "category")
-    products = with_tidy_text(first_by_key(sales, "product_name"), "category").drop(LINE_NO, COPIES)
+    firsts = first_by_key(drop_copies(sales).drop(COPIES), "product_name")
+    products = with_tidy_text(firsts.select("product_name", "category"), "category")
     return coded_dimension(products, ["category", "product_name"], "product_id", PRODUCT_CODE)
 
 
 def dim_date(lines: DataFrame) -> DataFrame:
     """One row per day with a sale."""
-    return date_dimension(lines.where("is_sale"), F.col("sale_date"), "date_id")
+    days = lines.groupBy("sale_date").agg(F.bool_or("is_sale").alias("has_sale"))
+    return with_calendar(days.where("has_sale").selectExpr("sale_date AS full_date"), "date_id")
 
 
 def fact_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
     """One row per sale with its dimension keys and its discounted total."""
     ids = products.select("product_name", "product_id")
+    date_id = date_key(F.col("sale_date")).alias("date_id")
     return lookup(lines.where("is_sale"), ids, ["product_name"]).select(
-        "sale_id",
-        date_key(F.col("sale_date")).alias("date_id"),
-        "store_code",
-        "product_id",
-        *MEASURES,
-        total_after_percent(*map(F.col, MEASURES)).alias("total_amount"),
+        "sale_id", date_id, "store_code", "product_id", *MEASURES, "total_amount"
     )
 
 
-def build_star(lines: DataFrame) -> Star:
-    """The four tables of the star from staged lines."""
-    products = dim_product(lines)
+def build_star(staged: DataFrame, drop_for: Collection[str] = tuple(DEFECTS)) -> Star:
+    """The four tables of the star, from the staged lines that have none of the listed defects."""
+    lines = mark_sales(staged, drop_for)
+    products, locations, dates = together(
+        staged.sparkSession,
+        lambda: dim_product(lines),
+        lambda: materialize(dim_location(lines)),
+        lambda: materialize(dim_date(lines)),
+    )
     return {
-        "dim_location": dim_location(lines),
+        "dim_location": locations,
         "dim_product": products,
-        "dim_date": dim_date(lines),
+        "dim_date": dates,
         "fact_sales": fact_sales(lines, products),
     }
 
 
-def refresh_star(
-    logs: DataFrame, warehouse: Warehouse, drop_for: Collection[str] = tuple(DEFECTS)
-) -> Refresh:
-    """Rebuild the star from raw logs, and store it unless it breaks a constraint.
+def prepare_refresh(staged: DataFrame, drop_for: Collection[str] = tuple(DEFECTS)) -> Refresh:
+    """Build the star and check its constraints, writing nothing to a warehouse yet.
 
     A defect left out of ``drop_for`` refuses the whole refresh instead of costing one line.
     """
-    lines = stage_lines(logs, drop_for)
-    star = build_star(lines)
+    star = build_star(staged, drop_for)
     violations, sizes = together(
-        logs.sparkSession,
+        staged.sparkSession,
         lambda: broken_constraints(star, CONSTRAINTS),
-        lambda: _sizes(lines, star),
+        lambda: _sizes(staged, star),
     )
-    return publish(warehouse, Refresh(star, violations, sizes))
+    return Refresh(star, violations, sizes)
+
+
+def refresh_star(logs: DataFrame, warehouse: Warehouse) -> Refresh:
+    """Rebuild the star from raw logs, and store it unless it breaks a constraint."""
+    return publish(warehouse, prepare_refresh(stage_lines(logs)))
 
 
 def run_refresh(

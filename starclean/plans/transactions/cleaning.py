@@ -1,9 +1,12 @@
 """From raw online transactions to the cleaned table, with a record of every repair."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starclean.operators.dedup import drop_copies
+from starclean.operators.columns import LINE_NO
+from starclean.operators.dedup import COPIES, drop_copies
 from starclean.operators.impute import fill_from_history, last_known_values
 from starclean.operators.outliers import cap_to_fences
 from starclean.plans.transactions import repairs
@@ -35,6 +38,7 @@ AUDIT_COLUMNS = (
     "is_late",
 )
 AUDIT_FLAGS = tuple(name for name in AUDIT_COLUMNS if name.startswith("is_"))
+CLEAN_COLUMNS = (*WEB_TRANSACTIONS, *AUDIT_COLUMNS)
 
 
 def is_promotion() -> Column:
@@ -52,13 +56,14 @@ def fill_contacts(rows: DataFrame, history: DataFrame) -> DataFrame:
     return fill_from_history(rows, history, "customer_id", CONTACTS)
 
 
-def drop_resent(raw: DataFrame) -> DataFrame:
+def drop_resent(raw: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """One row, with its ``copies``, per set that differs only in how a label or date is spelled.
 
     Gender, payment method and order date are standardized first; all else compares as raw text.
+    A report names the few columns it needs in ``keep``, which makes the shuffle much smaller.
     """
     labelled = repairs.with_labels(raw, "gender", "payment_method")
-    return drop_copies(repairs.with_resolved_date(labelled))
+    return drop_copies(repairs.with_resolved_date(labelled), keep)
 
 
 def checked_transactions(raw: DataFrame) -> DataFrame:
@@ -78,15 +83,25 @@ def cap_amounts(reconciled: DataFrame) -> DataFrame:
     return cap_to_fences(materialize(reconciled), "transaction_amount", exempt=is_promotion())
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
-    """The cleaned table: the raw columns repaired, then the ``AUDIT_COLUMNS``.
+def clean_amounts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The kept rows' stated, uncapped and final amounts, ``copies`` and raw ``keep`` cells."""
+    kept = drop_resent(raw, [*repairs.NUMBERS, "is_promotion", *keep])
+    reconciled = repairs.with_reconciled_amount(repairs.with_numbers(kept))
+    amounts = ["transaction_amount", "transaction_amount_original"]
+    return cap_amounts(reconciled.select(COPIES, "is_promotion", *amounts, *keep))
+
+
+def clean_transactions(raw: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """The cleaned table, or some of its ``columns``.
 
     Only resent rows are removed. Copies would be filled alike, so contacts are filled last, on the
     kept rows alone, but from the history of all raw rows.
     """
-    capped, history = together(
-        raw.sparkSession,
-        lambda: cap_amounts(checked_transactions(raw)),
-        lambda: contact_history(raw),
-    )
-    return fill_contacts(capped, history).selectExpr(*WEB_TRANSACTIONS, *AUDIT_COLUMNS)
+
+    def capped_rows() -> DataFrame:
+        checked = checked_transactions(raw)
+        needed = {LINE_NO, "customer_id", *CONTACTS, "is_promotion", "transaction_amount", *columns}
+        return cap_amounts(checked.drop(*(name for name in checked.columns if name not in needed)))
+
+    capped, history = together(raw.sparkSession, capped_rows, lambda: contact_history(raw))
+    return fill_contacts(capped, history).selectExpr(*columns)

@@ -1,6 +1,7 @@
 """What the online transactions' queries must return, in DuckDB SQL."""
 
 from starclean.functions.expected_sql import cents, number, percent, strip, timestamp
+from starclean.sources.tables import WEB_TRANSACTIONS
 
 
 def _filled(column: str, short: str) -> str:
@@ -190,6 +191,15 @@ SELECT customer_id, min(other) AS cluster_id, count(*) AS cluster_size FROM reac
 
 DEDUP_STANDARDIZED = f"{_STEPS} SELECT line_no, transaction_id, copies FROM kept"
 
+RESENT_TRANSACTION_CHANGES = " UNION ALL ".join(
+    f"""SELECT '{column}' AS column_name, count(*) AS repeated_keys,
+               count(*) FILTER (spellings > 1) AS changed_keys
+        FROM (SELECT count(DISTINCT [{column}]) AS spellings FROM web_transactions
+              WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1)"""
+    for column in WEB_TRANSACTIONS
+    if column not in ("line_no", "transaction_id")
+)
+
 TRANSACTIONS_CLEAN = f"{_STEPS} SELECT * FROM cleaned"
 
 TRANSACTIONS_QUALITY_REPORT = f"""{_STEPS}, counts(metric, count_before, count_after) AS (

@@ -1,28 +1,28 @@
-"""How good the transactions are, and what cleaning did to them."""
+"""How good the transactions are: before against after cleaning, and month by month.
 
-from pyspark.sql import DataFrame, Window
+Rows are judged where they are read. Only their verdicts are shuffled, with a digest by which copies
+find each other. Raw numbers are judged after that shuffle, because all parsing in one stage would
+generate a method too long for the JVM to compile.
+"""
+
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starclean.functions.dates import hours_since_midnight_of
-from starclean.functions.flags import first_that_applies
+from starclean.functions.flags import holds
 from starclean.functions.money import total_after_rate
 from starclean.functions.numbers import percentage
-from starclean.operators.columns import data_columns, stack
-from starclean.operators.dedup import COPIES, drop_copies
-from starclean.operators.outliers import box_plot
-from starclean.operators.profile import value_counts
+from starclean.operators.columns import data_columns, digest, stack
 from starclean.plans.transactions import repairs
-from starclean.plans.transactions.cleaning import cap_amounts, checked_transactions
 from starclean.plans.transactions.vocabulary import ORDER_STATUSES
 
-# The labels of the lateness summary.
-LATE = f"Late (> {repairs.ON_TIME_HOURS} hrs)"
-ON_TIME = f"On-Time (<= {repairs.ON_TIME_HOURS} hrs)"
-
 # The metrics of the quality report, each with how many rows of a set of copies it counts.
 REPORT_METRICS = {
     "Total Rows": "copies",
-    "Missing Customer Email": "IF(customer_email IS NULL, copies, 0)",
+    "Missing Customer Email": "IF(lacks_email, copies, 0)",
     "Exact Duplicate Rows": "copies - 1",
     "Invalid Order Dates": "IF(has_bad_date, copies, 0)",
     "Mismatched Transaction Amounts": "IF(is_amount_mismatch, copies, 0)",
@@ -31,34 +31,29 @@ REPORT_METRICS = {
     "Invalid Order Statuses": "IF(has_standard_status, 0, copies)",
 }
 
-# How an order date was settled. The first that applies counts.
-DATE_OUTCOMES = {
-    "unreadable": "day_first IS NULL",
-    "after_load": "usable_day_first IS NULL AND usable_month_first IS NULL",
-    "unambiguous": "day_first = month_first",
-    "day_first_by_default": "usable_day_first IS NOT NULL AND usable_month_first IS NOT NULL",
-    "day_first_by_load": "usable_day_first IS NOT NULL",
-    "month_first_by_load": "usable_month_first IS NOT NULL",
-}
-
-# The stages of the revenue bridge: how many rows a cleaned row stands for, and with which amount.
-BRIDGE_STAGES = {
-    "stated": ("copies", "transaction_amount_original"),
-    "deduplicated": ("1", "transaction_amount_original"),
-    "recomputed": ("1", "expected_amount"),
-    "capped": ("1", "transaction_amount"),
-    "email_required": ("tinyint(has_email)", "transaction_amount"),
+# The dimensions of the scorecard, each with how many rows of a set of copies fail it.
+SCORECARD_DIMENSIONS = {
+    "completeness": "IF(is_complete, 0, copies)",
+    "uniqueness": "copies - 1",
+    "consistency": "IF(is_standard, 0, copies)",
+    "validity": "IF(is_quantity_valid AND is_order_status_valid, 0, copies)",
+    "accuracy": "IF(is_amount_mismatch, copies, 0)",
+    "timeliness": "IF(is_late, copies, 0)",
 }
 
 
 def quality_report(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Each of the ``REPORT_METRICS`` before and after cleaning, and which way it moved."""
-    before = _measure(_judge_raw(drop_copies(raw))).selectExpr("metric", "n", "0")
-    after = _measure(_judge_cleaned(drop_copies(cleaned))).selectExpr("metric", "0", "n")
-    counts = before.union(after).toDF("metric", "before", "after").groupBy("metric")
-    return counts.agg(
-        F.sum("before").alias("count_before"), F.sum("after").alias("count_after")
-    ).selectExpr(
+    before = _judge_raw(raw).withColumn("is_raw", F.lit(True))
+    both = before.unionByName(_judge_cleaned(cleaned).withColumn("is_raw", F.lit(False)))
+    counts = {
+        metric: {
+            "count_before": F.expr(f"coalesce(sum({rows}) FILTER (WHERE is_raw), 0)"),
+            "count_after": F.expr(f"coalesce(sum({rows}) FILTER (WHERE NOT is_raw), 0)"),
+        }
+        for metric, rows in REPORT_METRICS.items()
+    }
+    return stack(both, "metric", counts).selectExpr(
         "*",
         """CASE WHEN count_after = count_before THEN 'unchanged'
                 WHEN count_after = 0 THEN 'cleared'
@@ -67,125 +62,78 @@ def quality_report(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _judge_raw(rows: DataFrame) -> DataFrame:
-    """Lateness is what a reader would find who takes every date as day first and repairs none."""
-    dated = repairs.settle_order_date(repairs.with_date_readings(rows))
-    delay = hours_since_midnight_of(F.to_date("day_first"), F.col("load_ts"))
-    return repairs.with_reconciled_amount(repairs.with_numbers(dated)).withColumns(
-        {
-            "has_bad_date": F.col("is_order_date_imputed"),
-            "is_capped": F.lit(False),
-            "is_late": repairs.is_late(delay),
-        }
-    )
-
-
-def _judge_cleaned(rows: DataFrame) -> DataFrame:
-    """Amounts are tested afresh, since the audit flag speaks of the stated ones."""
-    uncapped = F.col("transaction_amount_before_cap")
-    expected = total_after_rate(F.col("quantity"), F.col("unit_price"), F.col("discount_rate"))
-    return rows.withColumns(
-        {
-            "has_bad_date": F.isnull("order_date"),
-            "is_amount_mismatch": repairs.is_mismatch(uncapped, expected),
-            "is_capped": F.col("transaction_amount") != uncapped,
-        }
-    )
-
-
-def _measure(judged: DataFrame) -> DataFrame:
-    rows = judged.withColumn("has_standard_status", F.col("order_status").isin(*ORDER_STATUSES))
-    sums = {m: {"n": F.expr(f"coalesce(sum({n}), 0)")} for m, n in REPORT_METRICS.items()}
-    return stack(rows, "metric", sums)
-
-
 def scorecard(raw: DataFrame) -> DataFrame:
-    """Per load month and quality dimension: the raw rows, those failing it, and the pass rate.
-
-    Copies are judged once and weighted by their number.
-    """
-    is_standard = F.lit(True)
-    for name, label in repairs.LABELLERS.items():
-        is_standard &= label(F.col(name)).eqNullSafe(F.col(name))
-    judged = (
-        drop_copies(raw)
-        .withColumn("is_standard", is_standard)
+    """Per load month and quality dimension: the raw rows, those failing it, and the pass rate."""
+    unchanged = (label(F.col(name)) == F.col(name) for name, label in repairs.LABELLERS.items())
+    dated = (
+        _with_digest(raw)
+        .withColumn("is_standard", holds(reduce(and_, unchanged)))
+        .transform(repairs.with_resolved_date)
+        .transform(repairs.with_load_delay)
+    )
+    verdicts = [
+        F.expr("coalesce(substring_index(string(date(load_ts)), '-', 2), 'unknown') AS load_month"),
+        F.expr("customer_email IS NOT NULL AND province IS NOT NULL AS is_complete"),
+        "is_standard",
+        "is_late",
+    ]
+    sets = (
+        _sets_of_copies(dated, *verdicts, "order_status", *repairs.NUMBERS)
+        .transform(repairs.with_status)
         .transform(repairs.with_numbers)
         .transform(repairs.with_quantity_check)
         .transform(repairs.with_reconciled_amount)
-        .transform(repairs.with_status)
-        .transform(repairs.with_resolved_date)
-        .transform(repairs.with_load_delay)
     )
-    failures = {
-        "completeness": "IF(customer_email IS NULL OR province IS NULL, copies, 0)",
-        "uniqueness": "copies - 1",
-        "consistency": "IF(is_standard, 0, copies)",
-        "validity": "IF(is_quantity_valid AND is_order_status_valid, 0, copies)",
-        "accuracy": "IF(is_amount_mismatch, copies, 0)",
-        "timeliness": "IF(is_late, copies, 0)",
-    }
-    month = F.expr("coalesce(substring_index(string(date(load_ts)), '-', 2), 'unknown')")
-    monthly = judged.groupBy(month.alias("load_month")).agg(
-        F.sum(COPIES).alias("row_count"),
-        *(F.expr(f"sum({rows}) AS {dimension}") for dimension, rows in failures.items()),
+    monthly = sets.groupBy("load_month").agg(
+        F.sum("copies").alias("row_count"),
+        *(F.expr(f"sum({rows}) AS {name}") for name, rows in SCORECARD_DIMENSIONS.items()),
     )
-    by_dimension = {dimension: {"failing_rows": F.col(dimension)} for dimension in failures}
+    by_dimension = {name: {"failing_rows": F.col(name)} for name in SCORECARD_DIMENSIONS}
     scores = stack(monthly, "dimension", by_dimension, "load_month", "row_count")
     pass_pct = percentage(F.expr("row_count - failing_rows"), F.col("row_count")).alias("pass_pct")
     return scores.select("load_month", "dimension", "row_count", "failing_rows", pass_pct)
 
 
-def revenue_bridge(raw: DataFrame) -> DataFrame:
-    """Rows and revenue at each of the ``BRIDGE_STAGES``, all from one pass over the kept rows.
-
-    Copies state the same amount, so the raw total is each kept row's times its ``copies``.
-    """
-    amounts = ["transaction_amount_original", "expected_amount", "transaction_amount"]
-    kept = checked_transactions(raw).withColumn("has_email", F.isnotnull("customer_email"))
-    capped = cap_amounts(kept.select(COPIES, "is_promotion", "has_email", *amounts))
-    stages = {
-        stage: {
-            "stage_no": F.lit(stage_no),
-            "row_count": F.expr(f"coalesce(sum({weight}), 0)"),
-            "amount_count": F.expr(f"coalesce(sum(IF({amount} IS NULL, 0, {weight})), 0)"),
-            "total_amount": F.expr(f"coalesce(sum({amount} * {weight}), 0)").cast("decimal(38,6)"),
-        }
-        for stage_no, (stage, (weight, amount)) in enumerate(BRIDGE_STAGES.items(), 1)
-    }
-    return stack(capped, "stage", stages).select(
-        "stage_no", "stage", "row_count", "amount_count", "total_amount"
-    )
+def _with_digest(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_digest", digest(data_columns(rows.columns)))
 
 
-def amount_box_plots(capped: DataFrame) -> DataFrame:
-    """Box plot figures of the amounts per promotion mark, ``before`` and ``after`` capping."""
-    amounts = capped.selectExpr(
-        "is_promotion", "transaction_amount_before_cap AS before", "transaction_amount AS after"
-    ).unpivot("is_promotion", ["before", "after"], "stage", "amount")
-    return box_plot(amounts, "amount", ["stage", "is_promotion"])
+def _sets_of_copies(judged: DataFrame, *verdicts: Column | str) -> DataFrame:
+    """One row per different row, with its verdicts and its number of ``copies``."""
+    return judged.groupBy("_digest", *verdicts).agg(F.count("*").alias("copies"))
 
 
-def lateness_summary(rows: DataFrame) -> DataFrame:
-    """How many rows, and what percentage, were loaded on time and late."""
-    labelled = rows.select(F.when(F.col("is_late"), LATE).otherwise(ON_TIME).alias("label"))
-    both_labels = F.sum("row_count").over(Window.partitionBy())
-    share = percentage(F.col("row_count"), both_labels)
-    return value_counts(labelled, "label").withColumn("pct", share)
+def _common_verdicts() -> list[Column]:
+    return [
+        F.isnull("customer_email").alias("lacks_email"),
+        holds(F.col("order_status").isin(*ORDER_STATUSES)).alias("has_standard_status"),
+    ]
 
 
-def date_ambiguity(raw: DataFrame) -> DataFrame:
-    """The number of raw rows with each of the ``DATE_OUTCOMES``."""
-    outcome = first_that_applies({name: F.expr(test) for name, test in DATE_OUTCOMES.items()})
-    outcomes = repairs.with_date_readings(raw).select(outcome.alias("outcome"))
-    return value_counts(outcomes, "outcome", always=list(DATE_OUTCOMES))
+def _judge_raw(rows: DataFrame) -> DataFrame:
+    """Lateness is what a reader would find who takes every date as day first and repairs none."""
+    delay = hours_since_midnight_of(F.to_date("day_first"), F.col("load_ts"))
+    sets = _sets_of_copies(
+        repairs.settle_order_date(repairs.with_first_reading(_with_digest(rows))),
+        *_common_verdicts(),
+        F.col("is_order_date_imputed").alias("has_bad_date"),
+        repairs.is_late(delay).alias("is_late"),
+        *repairs.NUMBERS,
+    )
+    reconciled = repairs.with_reconciled_amount(repairs.with_numbers(sets))
+    judged = reconciled.select(*sets.columns, "is_amount_mismatch", F.lit(False).alias("is_capped"))
+    return judged.drop(*repairs.NUMBERS)
 
 
-def label_mappings(raw: DataFrame) -> DataFrame:
-    """Each raw spelling with its row count and the label it gets. Each is labelled only once."""
-    cells = raw.unpivot([], list(repairs.LABELLERS), "column_name", "raw_value")
-    column, value = F.col("column_name"), F.col("raw_value")
-    labels = [F.when(column == name, label(value)) for name, label in repairs.LABELLERS.items()]
-    return cells.groupBy(column, value).agg(
-        F.coalesce(*labels).alias("label"), F.count("*").alias("row_count")
+def _judge_cleaned(rows: DataFrame) -> DataFrame:
+    """Amounts are tested afresh, since the audit flag speaks of the stated ones."""
+    uncapped = F.col("transaction_amount_before_cap")
+    expected = total_after_rate(F.col("quantity"), F.col("unit_price"), F.col("discount_rate"))
+    return _sets_of_copies(
+        _with_digest(rows),
+        *_common_verdicts(),
+        F.isnull("order_date").alias("has_bad_date"),
+        "is_late",
+        repairs.is_mismatch(uncapped, expected).alias("is_amount_mismatch"),
+        holds(F.col("transaction_amount") != uncapped).alias("is_capped"),
     )

@@ -5,22 +5,21 @@ from pyspark.sql import functions as F
 
 from starclean.functions.dates import parse_timestamp
 from starclean.functions.numbers import truncate
-from starclean.functions.text import UNKNOWN, strip_lower
+from starclean.functions.text import UNKNOWN
 from starclean.operators.columns import LINE_NO, as_result
-from starclean.operators.components import cluster_by_shared_value
-from starclean.operators.conflicts import rows_in_conflict
+from starclean.operators.conflicts import columns_in_conflict
 from starclean.operators.dedup import COPIES
 from starclean.operators.numbering import top_rows
 from starclean.operators.outliers import exact_fences, sketched_fences
 from starclean.operators.profile import flag_counts, value_counts
-from starclean.plans.transactions import cleaning, job, quality, repairs
+from starclean.plans.transactions import audit, cleaning, identity, job, quality, repairs
 from starclean.plans.transactions.vocabulary import ORDER_STATUSES
 from starclean.runtime.scratch import materialize, new_folder
 from starclean.sources.tables import read_for_parsing, read_table
 
 
 def coerce_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row's four numbers with junk as null, its whole quantity and its count of junk cells."""
+    """Every row's four numbers with junk as null, its whole quantity and its junk cell count."""
     filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in repairs.NUMBERS))
     numbers = repairs.with_numbers(_raw(spark, data_dir).withColumn("raw_cells", filled))
     extras = {
@@ -95,28 +94,30 @@ def impute_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's email and province, filled from the customer's other rows where missing."""
     email = ["customer_email", "customer_email_original", "is_email_imputed", "email_impute_flag"]
     province = ["province", "province_original", "is_province_imputed", "province_impute_flag"]
-    return _with_contacts(spark, data_dir).selectExpr(LINE_NO, "customer_id", *email, *province)
+    raw = read_table(spark, data_dir, "web_transactions")
+    filled = cleaning.fill_contacts(raw, cleaning.contact_history(raw))
+    return filled.selectExpr(LINE_NO, "customer_id", *email, *province)
 
 
 def identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose email address, once filled in, appears under several names."""
-    reachable = _with_contacts(spark, data_dir).where(F.col("customer_email") != UNKNOWN)
-    identities = reachable.select("customer_id", "customer_name", "customer_email")
-    return rows_in_conflict(identities, "customer_email", "customer_name", "name_count")
+    return identity.shared_email_conflicts(read_table(spark, data_dir, "web_transactions"))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer id with the group of ids it is linked to by chains of shared emails."""
-    email = strip_lower(F.col("customer_email"))
-    accounts = read_table(spark, data_dir, "web_transactions").withColumn(
-        "email", F.when(~email.isin("", UNKNOWN.lower()), email)
-    )
-    return cluster_by_shared_value(accounts, "customer_id", "email")
+    return identity.account_clusters(read_table(spark, data_dir, "web_transactions"))
 
 
 def dedup_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first row of each set of resent transactions, with the size of the set."""
-    return cleaning.drop_resent(_raw(spark, data_dir)).select(LINE_NO, "transaction_id", COPIES)
+    kept = cleaning.drop_resent(_raw(spark, data_dir), keep=["transaction_id"])
+    return kept.select(LINE_NO, "transaction_id", COPIES)
+
+
+def resent_transaction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each column, how many transactions were sent again with a change in it."""
+    return columns_in_conflict(read_table(spark, data_dir, "web_transactions"), "transaction_id")
 
 
 def transactions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +133,7 @@ def transactions_quality_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 def status_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned transactions per order status, most frequent first."""
-    kept = repairs.with_status(cleaning.drop_resent(_raw(spark, data_dir)))
+    kept = repairs.with_status(cleaning.drop_resent(_raw(spark, data_dir), keep=["order_status"]))
     order, every_label = [F.desc("row_count"), "order_status"], len([*ORDER_STATUSES, UNKNOWN])
     ranked = top_rows(value_counts(kept, "order_status"), order, every_label)
     return ranked.select("order_status", "row_count", "place")
@@ -140,40 +141,39 @@ def status_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cleaned transactions have each audit flag set, and how many don't."""
-    return flag_counts(cleaning.clean_transactions(_raw(spark, data_dir)), cleaning.AUDIT_FLAGS)
+    flags = cleaning.clean_transactions(_raw(spark, data_dir), cleaning.AUDIT_FLAGS)
+    return flag_counts(flags, cleaning.AUDIT_FLAGS)
 
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plot figures of the cleaned amounts per promotion mark, before and after capping."""
-    checked = cleaning.checked_transactions(_raw(spark, data_dir))
-    capped = cleaning.cap_amounts(checked.select("is_promotion", "transaction_amount"))
-    return as_result(quality.amount_box_plots(capped))
+    return as_result(audit.amount_box_plots(cleaning.clean_amounts(_raw(spark, data_dir))))
 
 
 def lateness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cleaned transactions were loaded on time and how many late."""
-    kept = repairs.with_load_delay(cleaning.drop_resent(_raw(spark, data_dir)))
-    return as_result(quality.lateness_summary(kept))
+    kept = cleaning.drop_resent(_raw(spark, data_dir), keep=["order_date", "load_ts"])
+    return as_result(audit.lateness_summary(repairs.with_load_delay(kept)))
 
 
 def cleaning_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue after each cleaning stage, and what would be left if an email were required."""
-    return as_result(quality.revenue_bridge(_raw(spark, data_dir)))
+    return as_result(audit.revenue_bridge(_raw(spark, data_dir)))
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw transactions' pass rate on six quality dimensions, per load month."""
-    return as_result(quality.scorecard(read_table(spark, data_dir, "web_transactions")))
+    return as_result(quality.scorecard(_raw(spark, data_dir)))
 
 
 def date_ambiguity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many order dates were clear, settled by the load time, guessed or imputed."""
-    return quality.date_ambiguity(_raw(spark, data_dir))
+    return audit.date_ambiguity(_raw(spark, data_dir))
 
 
 def label_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw spelling with the label it gets, to expose gaps and false matches."""
-    return quality.label_mappings(read_table(spark, data_dir, "web_transactions"))
+    return audit.label_mappings(read_table(spark, data_dir, "web_transactions"))
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +182,3 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.with_reconciled_amount(repairs.with_numbers(_raw(spark, data_dir)))
-
-
-def _with_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_table(spark, data_dir, "web_transactions")
-    return cleaning.fill_contacts(raw, cleaning.contact_history(raw))

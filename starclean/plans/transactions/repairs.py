@@ -6,7 +6,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starclean.functions.dates import hours_since_midnight_of, parse_timestamp, unless_after
+from starclean.functions.dates import (
+    hours_since_midnight_of,
+    parse_timestamp,
+    parse_year_last,
+    unless_after,
+)
 from starclean.functions.flags import holds, within
 from starclean.functions.labels import label_by_keyword, label_by_value
 from starclean.functions.money import total_after_rate
@@ -66,36 +71,36 @@ def with_reconciled_amount(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_date_readings(rows: DataFrame) -> DataFrame:
-    """Add ``load_ts`` and the ``day_first`` and ``month_first`` readings of the order date.
-
-    ``usable_day_first`` and ``usable_month_first`` repeat a reading unless it falls after the load
-    time, since nothing is loaded before it is ordered.
-    """
-    written, load_ts = F.col("order_date"), F.col("load_ts")
-    readings = {
-        "day_first": parse_timestamp(written, day_first=True),
-        "month_first": parse_timestamp(written),
-    }
+def with_first_reading(rows: DataFrame) -> DataFrame:
+    """Add ``load_ts`` and the ``day_first`` reading of the order date."""
     return rows.withColumns(
-        {"load_ts": parse_timestamp(F.col("load_timestamp")), **readings}
-    ).withColumns({f"usable_{name}": unless_after(F.col(name), load_ts) for name in readings})
-
-
-def settle_order_date(readings: DataFrame) -> DataFrame:
-    """Pick ``order_date``: day first, else month first, else the load date, flagged as imputed."""
-    usable = F.coalesce("usable_day_first", "usable_month_first")
-    return readings.withColumns(
         {
-            "order_date": F.to_date(F.coalesce(usable, "load_ts")),
-            "is_order_date_imputed": F.isnull(usable),
+            "load_ts": parse_timestamp(F.col("load_timestamp")),
+            "day_first": parse_timestamp(F.col("order_date"), day_first=True),
         }
-    ).drop("usable_day_first", "usable_month_first")
+    )
+
+
+def settle_order_date(rows: DataFrame) -> DataFrame:
+    """Pick ``order_date``: day first, else month first, else the load date, flagged as imputed.
+
+    A reading after the load time is ruled out, since nothing is loaded before it is ordered. Only
+    the rows whose ``day_first`` reading is ruled out are read a second time.
+    """
+    day_first, load_ts = F.col("day_first"), F.col("load_ts")
+    month_first = parse_year_last(F.col("order_date"), day_first=False)
+    usable = unless_after(F.col("_reading"), load_ts)
+    settled = {
+        "order_date": F.to_date(F.coalesce(usable, load_ts)),
+        "is_order_date_imputed": F.isnull(usable),
+    }
+    reading = F.when(day_first > load_ts, month_first).otherwise(day_first)
+    return rows.withColumn("_reading", reading).withColumns(settled).drop("_reading")
 
 
 def with_resolved_date(rows: DataFrame) -> DataFrame:
     """Type ``order_date``, settling its day and month by ``load_ts``, which is added too."""
-    return settle_order_date(with_date_readings(rows)).drop("day_first", "month_first")
+    return settle_order_date(with_first_reading(rows)).drop("day_first")
 
 
 def is_late(delay_hours: Column) -> Column:

@@ -1,7 +1,7 @@
 """CSV files without a declared schema: which columns are numeric is decided over every cell.
 
 Columns are matched by their name in each file's own header, so files may order them differently.
-Unlike Spark's ``inferSchema`` this knows all the usual missing-value words and leaves dates as text.
+Unlike Spark's ``inferSchema`` this knows the usual missing-value words and leaves dates as text.
 """
 
 from collections.abc import Sequence

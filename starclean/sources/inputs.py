@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starclean.operators.columns import Schema, data_columns
-from starclean.sources.csv_text import CSV_FILES, in_file_order, read_csv_folder, read_large_csv
+from starclean.sources.csv_text import (
+    CSV_FILES,
+    in_file_order,
+    parse_csv_files,
+    read_csv_folder,
+    read_large_csv,
+)
 from starclean.sources.folders import list_files
-from starclean.sources.tables import read_parquet, use_idle_cores
+from starclean.sources.tables import FEED_SCHEMAS, read_for_parsing, read_parquet, use_idle_cores
 
 # The largest CSV file that a task takes into memory whole.
 WHOLE_FILE_LIMIT_BYTES = 64 * 1024 * 1024
@@ -26,3 +32,13 @@ def read_input(
     if largest <= WHOLE_FILE_LIMIT_BYTES:
         return in_file_order(read_csv_folder(spark, location, data_columns(schema)))
     return read_large_csv(spark, location, data_columns(schema), quoted_line_breaks)
+
+
+def feed_files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The CSV files that one source system sent: ``shop``, ``store`` or ``web``."""
+    return read_for_parsing(spark, data_dir, "csv_exports").where(F.col("feed") == feed)
+
+
+def feed_records(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """Every record of a feed as text, with its ``file_id`` and ``record_no``."""
+    return parse_csv_files(feed_files(spark, data_dir, feed), data_columns(FEED_SCHEMAS[feed]))

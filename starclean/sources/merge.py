@@ -1,70 +1,124 @@
-"""Inserting and replacing rows of a stored table by key, which Parquet tables cannot do in SQL."""
+"""Inserting and replacing rows of a stored table by key, which Parquet tables cannot do in SQL.
 
+Offers may come in numbered steps that are committed one after another. Rather than rewrite the
+table for every step, each row is given the step that brings it and the step that replaces it, and
+is written once, next to the rows of the same span. A step's commit then only adds and drops
+folders.
+"""
+
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starclean.operators.columns import conform, pack
+from starclean.operators.lookup import lookup, rows_with_keys
 from starclean.runtime.parallel import for_each, together
 from starclean.runtime.scratch import materialize
-from starclean.sources.warehouse import Warehouse
+from starclean.sources.warehouse import Change, Warehouse, folder_of
 
 
-class Merged(NamedTuple):
-    """All folders of a table's next state, to be committed as a replacement, and its new keys."""
+class _Span(NamedTuple):
+    """A folder, the step that adds it unless it is stored, and the step that drops it, if any."""
 
-    folders: list[str]
-    inserted: int
+    folder: str
+    since: int | None
+    until: int | None
 
 
-def merge_rows(
-    warehouse: Warehouse,
-    table: str,
-    offers: DataFrame,
-    key: str,
-    rank: Column,
-    keep_lowest: Sequence[str] = (),
-) -> Merged:
-    """Take each offer whose key is new, or whose ``rank`` is higher than the stored row's.
+@dataclass(frozen=True)
+class Merge:
+    """Takes each offer whose ``key`` is new, or whose ``rank`` is higher than the current row's.
 
-    ``offers`` has one row per key, null being a key too, so no key is hot. Merging the same offers
-    again changes nothing. A replaced row passes on its ``keep_lowest`` columns where they are lower.
-    Only the folders that lose a row are written again; of the others just these columns are read.
+    Null is a key too, and no rank may be null. Merging the same offers again changes nothing. A
+    replaced row passes on its ``keep_lowest`` columns where they are lower. Only stored folders
+    that lose a row are written again.
     """
-    schema, stored_folders = warehouse.schema(table), warehouse.folders(table)
-    if not stored_folders:
-        folders = warehouse.write(table, conform(offers, schema))
-        return Merged(folders, warehouse.read_folders(folders, schema).count())
-
-    stored = warehouse.read(table).select(
-        F.col(key).alias("_key"),
-        rank.alias("_rank"),
-        pack(keep_lowest).alias("_kept"),
-        F.regexp_extract("_metadata.file_path", f".*/({table}/.+)/", 1).alias("_folder"),
-    )
-    same_key = F.col(key).eqNullSafe(F.col("_key"))
-    taken = materialize(
-        offers.join(stored, same_key, "left")
-        .where(F.isnull("_folder") | (rank > F.col("_rank")))
-        .withColumns({name: F.least(name, f"_kept.{name}") for name in keep_lowest})
-        .drop("_rank", "_kept")
-    )
-    losses = dict(taken.groupBy("_folder").count().collect())
-    if not losses:
-        return Merged(stored_folders, 0)
-    inserted = losses.pop(None, 0)
-
-    def write_survivors(folder: str, _: int) -> list[str]:
-        beaten = taken.where(F.col("_folder") == folder).select("_key")
-        rows = warehouse.read_folders([folder], schema)
-        return warehouse.write(table, rows.join(beaten, same_key, "left_anti"))
-
-    rewritten, added = together(
-        warehouse.spark,
-        lambda: for_each(warehouse.spark, write_survivors, losses),
-        lambda: warehouse.write(table, conform(taken, schema)),
-    )
-    kept = [current for folder in stored_folders for current in rewritten.get(folder, [folder])]
-    return Merged(kept + added, inserted)
+
+    warehouse: Warehouse
+    table: str
+    key: str
+    rank: Column
+    keep_lowest: Sequence[str] = ()
+
+    def stage(self, offers: DataFrame) -> Change:
+        """Write what offers with one row per key change, ready to be committed."""
+        span = {"_rank": self.rank, "_since": F.lit(0), "_until": F.lit(None).cast("int")}
+        return self._stage(offers.withColumns(span)).get(0, Change())
+
+    def stage_steps(self, offers: DataFrame, step: str) -> dict[int, Change]:
+        """Like ``stage`` for one row per key and ``step``; the changes to commit, ascending."""
+        history = Window.partitionBy(self.key).orderBy("_since")
+        earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+        lowest_so_far = {name: F.min(name).over(history) for name in self.keep_lowest}
+        ranked = offers.withColumns({"_rank": self.rank, "_since": F.col(step)})
+        rising = (
+            ranked.withColumn("_to_beat", F.max("_rank").over(earlier))
+            .where("_to_beat IS NULL OR _rank > _to_beat")
+            .withColumns({"_until": F.lead("_since").over(history), **lowest_so_far})
+        )
+        return self._stage(rising.drop("_to_beat"))
+
+    def _stage(self, offers: DataFrame) -> dict[int, Change]:
+        has_rows = bool(self.warehouse.folders(self.table))
+        changes = defaultdict(lambda: Change([], []))
+        for span in self._contest(offers) if has_rows else self._write(offers):
+            if span.since is not None:
+                changes[span.since].added.append(span.folder)
+            if span.until is not None:
+                changes[span.until].dropped.append(span.folder)
+        return dict(sorted(changes.items()))
+
+    def _contest(self, offers: DataFrame) -> list[_Span]:
+        """Write the offers that no stored row outranks, and the folders that lose rows to them."""
+        offers = materialize(self._keyed(offers))
+        stored = self.warehouse.read(self.table).select(
+            pack([self.key]).alias("_key"),
+            self.rank.alias("_to_beat"),
+            pack(self.keep_lowest).alias("_kept"),
+            "_metadata.file_path",
+        )
+        rivals = rows_with_keys(stored, offers.select("_key"))
+        rivals = materialize(rivals.withColumn("_folder", folder_of("file_path")).drop("file_path"))
+        taken = (
+            lookup(offers, rivals, ["_key"], spread_by="_since")
+            .where("_to_beat IS NULL OR _rank > _to_beat")
+            .withColumns({name: F.least(name, f"_kept.{name}") for name in self.keep_lowest})
+        )
+        added, rewritten = together(
+            self.warehouse.spark, lambda: self._write(taken), lambda: self._make_room(taken)
+        )
+        return added + rewritten
+
+    def _make_room(self, taken: DataFrame) -> list[_Span]:
+        """Split each stored folder that loses rows by the step at which it loses them."""
+        replacing = taken.where("_folder IS NOT NULL").groupBy("_folder", "_key")
+        beaten = materialize(replacing.agg(F.min("_since").alias("_until")))
+
+        def split(folder: str, first_loss: int) -> list[_Span]:
+            rows = self.warehouse.read_folders([folder], self.warehouse.schema(self.table))
+            losses = beaten.where(F.col("_folder") == folder).drop("_folder")
+            marked = lookup(self._keyed(rows), losses, ["_key"], spread_by="_key")
+            staying = marked.withColumn("_since", F.lit(first_loss)).where("NOT _until <=> _since")
+            return [_Span(folder, None, first_loss), *self._write(staying)]
+
+        first_losses = dict(beaten.groupBy("_folder").min("_until").collect())
+        return list(chain(*for_each(self.warehouse.spark, split, first_losses).values()))
+
+    def _write(self, rows: DataFrame) -> list[_Span]:
+        named = rows.withColumn("_span", F.concat_ws("_", "_since", "_until"))
+        columns = {**self.warehouse.schema(self.table), "_span": "string"}
+        folders = self.warehouse.write_split(self.table, conform(named, columns), "_span")
+        spans = []
+        for name, folder in folders.items():
+            since, _, until = name.partition("_")
+            spans.append(_Span(folder, int(since), int(until) if until else None))
+        return spans
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        """Inside a struct, null keys are equal in a join."""
+        return rows.withColumn("_key", pack([self.key]))

@@ -9,20 +9,39 @@ changed all its tables or none. No file is ever overwritten or deleted.
 import json
 import re
 import uuid
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starclean.operators.columns import Schema, conform, ddl, literal_table
 from starclean.runtime import storage
 from starclean.runtime.parallel import for_each
 
-# Folders of Parquet files, relative to the warehouse, by table name.
-Folders = Mapping[str, Sequence[str]]
-
 _COMMIT = re.compile(r"(\d{10})\.json")
 
+# A folder is named relative to the warehouse, as <table>/<write>, or <table>/<write>/part=<name>.
+_PART = "part"
+_FOLDER_OF_FILE = rf"/([^/]+/[0-9a-f]{{32}}(?:/{_PART}=[^/]+)?)/[^/]+\z"
+
+
+class Change(NamedTuple):
+    """The written folders that a commit adds to a table, and the stored ones that it drops."""
+
+    added: Sequence[str] = ()
+    dropped: Sequence[str] = ()
+
+    def growth(self, folder_rows: Mapping[str, int]) -> int:
+        """How many rows the table gains, given the rows in each folder."""
+        return sum(folder_rows[f] for f in self.added) - sum(folder_rows[f] for f in self.dropped)
+
+
+def folder_of(file_path: Column | str) -> Column:
+    """The warehouse folder that holds a stored file."""
+    return F.regexp_extract(file_path, _FOLDER_OF_FILE, 1)
+
 
 class Warehouse:
     """The tables at a location, as of when it was opened or last committed through this object.
@@ -33,7 +52,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        names = storage.list_names(spark, f"{self.location}/_commits")
+        names = storage.list_names(spark, self.path("_commits"))
         self.version = max((int(m[1]) for m in map(_COMMIT.fullmatch, names) if m), default=0)
         self._state = {"schemas": {}, "folders": {}, "progress": {}}
         if self.version:
@@ -50,9 +69,13 @@ class Warehouse:
         return self._state["schemas"][table]
 
     def folders(self, table: str) -> list[str]:
-        """The folders that hold a table's rows. Any others under its name are no longer needed."""
+        """The folders that hold a table's rows."""
         return list(self._state["folders"].get(table, []))
 
+    def path(self, folder: str) -> str:
+        """A folder's full location, from which any Parquet reader can take its rows."""
+        return f"{self.location}/{folder}"
+
     def progress(self, job: str) -> Any:
         """What a job last recorded with a commit, so that it can resume; None if nothing."""
         return self._state["progress"].get(job)
@@ -69,8 +92,14 @@ class Warehouse:
         """The rows of some folders, committed or not."""
         if not folders:
             return literal_table(self.spark, schema)
-        paths = [f"{self.location}/{folder}" for folder in folders]
-        return self.spark.read.schema(ddl(schema)).parquet(*paths)
+        return self.spark.read.schema(ddl(schema)).parquet(*map(self.path, folders))
+
+    def folder_rows(self, folders: Sequence[str]) -> Counter[str]:
+        """The number of rows in each of some folders. No column is read."""
+        if not folders:
+            return Counter()
+        files = self.read_folders(folders, {"_nothing": "int"}).groupBy("_metadata.file_path")
+        return Counter(dict(files.count().groupBy(folder_of("file_path")).sum("count").collect()))
 
     def tables(self) -> dict[str, DataFrame]:
         """All tables by name, from one and the same commit."""
@@ -82,35 +111,41 @@ class Warehouse:
             rows.createOrReplaceTempView(table)
         return self.spark.sql(statement)
 
-    def write(self, table: str, rows: DataFrame) -> list[str]:
-        """Write rows for a table and return their folders, ready to be committed."""
+    def write(self, table: str, rows: DataFrame) -> str:
+        """Write rows for a table and return their folder, ready to be committed."""
         folder = f"{table}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.location}/{folder}")
-        return [folder]
+        rows.write.parquet(self.path(folder))
+        return folder
 
-    def write_split(self, table: str, rows: DataFrame, by: str) -> dict[int, list[str]]:
-        """Like ``write``, with the folders of each value of an integer column kept apart."""
+    def write_split(self, table: str, rows: DataFrame, by: str) -> dict[str, str]:
+        """Like ``write``, with a folder for each value of a column of plain names or numbers."""
         parent = f"{table}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(by).parquet(f"{self.location}/{parent}")
+        rows.withColumnRenamed(by, _PART).write.partitionBy(_PART).parquet(self.path(parent))
         return {
-            int(name.removeprefix(f"{by}=")): [f"{parent}/{name}"]
-            for name in storage.list_names(self.spark, f"{self.location}/{parent}")
-            if name.startswith(f"{by}=")
+            name.removeprefix(f"{_PART}="): f"{parent}/{name}"
+            for name in storage.list_names(self.spark, self.path(parent))
+            if name.startswith(f"{_PART}=")
         }
 
+    def stage_replacement(self, table: str, rows: DataFrame) -> Change:
+        """Write rows, and return the change that makes them all that the table holds."""
+        return Change([self.write(table, rows)], self.folders(table))
+
     def commit(
         self,
         *,
-        append: Folders | None = None,
-        replace: Folders | None = None,
+        changes: Mapping[str, Change] | None = None,
         schemas: Mapping[str, Schema] | None = None,
         progress: Mapping[str, Any] | None = None,
     ) -> None:
-        """In one step add or swap written folders, declare tables and record jobs' progress."""
-        grown = {table: [*self.folders(table), *new] for table, new in (append or {}).items()}
+        """In one step change tables' folders, declare tables and record jobs' progress."""
+        folders = dict(self._state["folders"])
+        for table, (added, dropped) in (changes or {}).items():
+            kept = [folder for folder in self.folders(table) if folder not in dropped]
+            folders[table] = [*kept, *added]
         state = {
             "schemas": {**self._state["schemas"], **(schemas or {})},
-            "folders": {**self._state["folders"], **grown, **(replace or {})},
+            "folders": folders,
             "progress": {**self._state["progress"], **(progress or {})},
         }
         storage.create_text(self.spark, self._commit_file(self.version + 1), json.dumps(state))
@@ -118,23 +153,25 @@ class Warehouse:
 
     def create_if_absent(self, schemas: Mapping[str, Schema]) -> list[str]:
         """Create the tables that don't exist yet, empty, and return their names."""
-        absent = {name: schema for name, schema in schemas.items() if name not in self.table_names()}
+        absent = {name: schemas[name] for name in schemas if name not in self.table_names()}
         if absent:
             self.commit(schemas=absent)
         return list(absent)
 
     def append(self, table: str, rows: DataFrame) -> int:
         """Add rows to an existing table and return how many there were."""
-        folders = self.write(table, conform(rows, self.schema(table)))
-        added = self.read_folders(folders, self.schema(table)).count()
+        folder = self.write(table, conform(rows, self.schema(table)))
+        added = self.read_folders([folder], self.schema(table)).count()
         if added:
-            self.commit(append={table: folders})
+            self.commit(changes={table: Change([folder])})
         return added
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace or create the given tables, all at the same moment."""
-        written = for_each(self.spark, self.write, tables)
-        self.commit(replace=written, schemas={name: dict(t.dtypes) for name, t in tables.items()})
+        self.commit(
+            changes=for_each(self.spark, self.stage_replacement, tables),
+            schemas={name: dict(rows.dtypes) for name, rows in tables.items()},
+        )
 
     def _commit_file(self, version: int) -> str:
-        return f"{self.location}/_commits/{version:010d}.json"
+        return self.path(f"_commits/{version:010d}.json")

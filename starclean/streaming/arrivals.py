@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from starclean.operators.columns import Schema, ddl
 from starclean.runtime import storage
 from starclean.sources.csv_text import CSV_FILES
-from starclean.sources.warehouse import Folders, Warehouse
+from starclean.sources.warehouse import Change, Warehouse
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -60,16 +60,19 @@ def each_micro_batch(
 
 
 def commit_once(
-    rows: DataFrame, location: str, job: str, update: Callable[[Warehouse, DataFrame], Folders]
+    rows: DataFrame,
+    location: str,
+    job: str,
+    stage: Callable[[Warehouse, DataFrame], Mapping[str, Change]],
 ) -> DataStreamWriter:
-    """A sink that replaces tables by the folders ``update`` returns, once per micro-batch.
+    """A sink that commits the changes that ``stage`` has written, once per micro-batch.
 
     The micro-batch's number is part of the same commit, which is how a repeat is recognised.
     """
 
     def handle(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
         if warehouse.progress(job) != number:
-            warehouse.commit(replace=update(warehouse, batch), progress={job: number})
+            warehouse.commit(changes=stage(warehouse, batch), progress={job: number})
 
     return each_micro_batch(rows, location, job, handle)
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starclean.operators.columns import conform
-from starclean.plans.orders import load, rules
-from starclean.plans.orders.inputs import batches_in
+from starclean.plans.orders import load, rules, staging
+from starclean.plans.orders.inputs import count_batches
 from starclean.plans.orders.schema import FACT_SALES
-from starclean.sources.warehouse import Folders, Warehouse
+from starclean.runtime.scratch import materialize
+from starclean.sources.warehouse import Change, Warehouse
 from starclean.streaming.arrivals import commit_once, each_micro_batch
 
 STREAM_JOB = "order_stream"
@@ -47,7 +48,8 @@ def load_arriving_batches(
     load.set_up(Warehouse(rows.sparkSession, location), customers, products, options.policy)
 
     def handle(warehouse: Warehouse, arrived: DataFrame, number: int) -> None:
-        load.load_batches(warehouse, arrived, batches_in(arrived), STREAM_JOB, str(number), options)
+        batch_sizes = count_batches(arrived)
+        load.load_batches(warehouse, arrived, batch_sizes, STREAM_JOB, str(number), options)
 
     return each_micro_batch(rows, location, STREAM_JOB, handle)
 
@@ -65,19 +67,30 @@ def track_daily_sales(
         {DAILY_SALES: summary, COUNTED_ORDERS: _COUNTED}
     )
 
-    def update(warehouse: Warehouse, arrived: DataFrame) -> Folders:
+    def stage(warehouse: Warehouse, arrived: DataFrame) -> dict[str, Change]:
         valid, _ = rules.split_by_verdict(rules.check_orders(arrived, customers, products))
-        orders = rules.first_versions(rules.price_orders(valid), ["order_ts", *_ADDED])
-        new = orders.join(warehouse.read(COUNTED_ORDERS).select("order_id"), "order_id", "left_anti")
-        counted = warehouse.write(COUNTED_ORDERS, conform(rules.with_date_key(new), _COUNTED))
-        additions = warehouse.read_folders(counted, _COUNTED).selectExpr(
-            *_DAY_AND_CHANNEL, "1", "quantity", "gross_amount", "net_amount"
+        columns = ["order_ts", *_ADDED]
+        priced = materialize(rules.price_orders(valid).select(*rules.VERSION, *columns))
+        new = staging.new_orders(warehouse, COUNTED_ORDERS, priced, columns)
+        counted = warehouse.write(COUNTED_ORDERS, conform(new, _COUNTED))
+        totals = _add_to_totals(
+            warehouse.read(DAILY_SALES), warehouse.read_folders([counted], _COUNTED)
         )
-        days = warehouse.read(DAILY_SALES).union(additions).groupBy(*_DAY_AND_CHANNEL)
-        totals = days.agg(*(F.sum(name).alias(name) for name in _TOTALS))
         return {
-            COUNTED_ORDERS: warehouse.folders(COUNTED_ORDERS) + counted,
-            DAILY_SALES: warehouse.write(DAILY_SALES, conform(totals, summary)),
+            COUNTED_ORDERS: Change([counted]),
+            DAILY_SALES: warehouse.stage_replacement(DAILY_SALES, conform(totals, summary)),
         }
 
-    return commit_once(rows, location, DAILY_SALES, update)
+    return commit_once(rows, location, DAILY_SALES, stage)
+
+
+def _add_to_totals(totals: DataFrame, orders: DataFrame) -> DataFrame:
+    additions = orders.selectExpr(
+        *_DAY_AND_CHANNEL,
+        "1 AS order_count",
+        "quantity AS total_quantity",
+        "gross_amount AS gross_sales",
+        "net_amount AS net_sales",
+    )
+    days = totals.unionByName(additions).groupBy(*_DAY_AND_CHANNEL)
+    return days.agg(*(F.sum(name).alias(name) for name in _TOTALS))

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from starclean.operators.columns import LINE_NO, data_columns, text_columns
 from starclean.operators.dedup import first_by_key
 from starclean.sources.csv_text import parse_csv_files
-from starclean.sources.merge import merge_rows
+from starclean.sources.merge import Merge
 from starclean.sources.tables import STORE_LOGS, read_parquet
-from starclean.sources.warehouse import Folders, Warehouse
+from starclean.sources.warehouse import Change, Warehouse
 from starclean.streaming.arrivals import checkpoint_location, commit_once
 
 FIRST_SALES = "first_sales"
@@ -41,12 +41,11 @@ def keep_first_sales(logs: DataFrame, location: str) -> DataStreamWriter:
     """
     Warehouse(logs.sparkSession, location).create_if_absent({FIRST_SALES: STORE_LOGS})
 
-    def update(warehouse: Warehouse, arrived: DataFrame) -> Folders:
-        offers = first_by_key(arrived, "sale_id")
-        merged = merge_rows(warehouse, FIRST_SALES, offers, "sale_id", rank=F.negative(LINE_NO))
-        return {FIRST_SALES: merged.folders}
+    def stage(warehouse: Warehouse, arrived: DataFrame) -> dict[str, Change]:
+        merge = Merge(warehouse, FIRST_SALES, "sale_id", rank=F.negative(LINE_NO))
+        return {FIRST_SALES: merge.stage(first_by_key(arrived, "sale_id"))}
 
-    return commit_once(logs, location, FIRST_SALES, update)
+    return commit_once(logs, location, FIRST_SALES, stage)
 
 
 def _staging_folder(location: str) -> str:

@@ -13,7 +13,7 @@ LATENESS_BY_DAY = "lateness_by_day"
 
 
 def lateness_by_day(transactions: DataFrame) -> DataFrame:
-    """Per order date: the rows, the late ones and the longest delay. Works on tables and streams."""
+    """Per order date: the rows, the late ones and the longest delay, of a table or a stream."""
     timed = with_load_delay(with_resolved_date(transactions))
     rows, late = F.count("*"), F.count_if("is_late")
     return timed.groupBy("order_date").agg(

@@ -34,6 +34,7 @@ LABELS = [
     *(None, "", "M", " male ", "หญิง", "Unknown", "Completed", "DONE\t", "cancel", "Returned"),
     *("Credit Card", "bank account", "โอนเงิน", "COD", "cash", " prompt pay"),
 ]
+CHANNELS = [None, None, " ", " web SHOP", "é"]
 EMAILS = [None, None, "", "Unknown", " UNKNOWN", *(f"{n}@example.test" for n in "abcdefg")]
 EMAILS += [" A@EXAMPLE.TEST"]
 UPDATES = [None, *(datetime(2026, 3, 8, hour, 30) for hour in (1, 2, 3))]
@@ -97,7 +98,7 @@ def awkward_tables(seed: int, size: int = 400) -> dict[str, list[dict]]:
             product_id=ids("P", 24),
             **dict.fromkeys(["order_datetime", "order_date"], DATES[:16] * 2 + DATES),
             **dict.fromkeys(["quantity", "unit_price", "discount_pct"], usable),
-            **dict.fromkeys(["payment_method", "sales_channel"], [None, None, " ", " web SHOP", "é"]),
+            **dict.fromkeys(["payment_method", "sales_channel"], CHANNELS),
             updated_at=UPDATES,
         ),
         "batch_sheets": [

@@ -73,7 +73,8 @@ def test_store_reports_from_the_stored_star_alone(run, spark, sample_dir, tmp_pa
     star = Warehouse(spark, str(tmp_path)).tables()
     top = reports.top_branch_products(star)
     assert_frame_matches_sql(top, sample_dir, store_sql.STORE_TOP_BRANCH_PRODUCTS)
-    assert_frame_matches_sql(reports.sales_by_month(star), sample_dir, store_sql.STORE_SALES_BY_MONTH)
+    monthly = reports.sales_by_month(star)
+    assert_frame_matches_sql(monthly, sample_dir, store_sql.STORE_SALES_BY_MONTH)
 
 
 def test_cleaning_csv_transactions_exports_the_table_and_its_report(run, spark, tmp_path):

@@ -22,7 +22,8 @@ PIECES = ["a", " ", ",", '"', "\n", "\r\n", "\r", "\\", "\t", "#", "ก", "NA",
 def random_records(seed, count):
     chance = random.Random(seed)
     return [
-        ["".join(chance.choices(PIECES, k=chance.randrange(4))) for _ in "abc"] for _ in range(count)
+        ["".join(chance.choices(PIECES, k=chance.randrange(4))) for _ in "abc"]
+        for _ in range(count)
     ]
 
 
@@ -82,7 +83,8 @@ def test_large_and_small_files_are_read_alike(spark, tmp_path, monkeypatch):
 
 
 def test_types_are_inferred_over_all_files_by_column_name(spark, tmp_path):
-    (tmp_path / "1.csv").write_bytes(MARK + b"N,Unit.Price,Day,Gap\n 1,2,2026-01-01,\nNA,3,x,None\n")
+    header = MARK + b"N,Unit.Price,Day,Gap\n"
+    (tmp_path / "1.csv").write_bytes(header + b" 1,2,2026-01-01,\nNA,3,x,None\n")
     (tmp_path / "2.csv").write_bytes(b"Unit.Price,N\n1e1,+4\n")
     typed = read_csv_inferred(spark, str(tmp_path))
     kinds = {"N": "bigint", "Unit.Price": "double", "Day": "string", "Gap": "double"}

@@ -17,7 +17,7 @@ from starclean.operators.dimensions import coded_dimension
 from starclean.operators.impute import fill_from_history, last_known_values
 from starclean.operators.numbering import number_rows
 from starclean.operators.quantiles import distribution, quartiles
-from tests.support import in_order, physical_plan, rows_of, table
+from tests.support import in_order, rows_of, table
 
 AMOUNT = "decimal(30,2)"
 
@@ -183,7 +183,12 @@ def test_clusters_follow_long_chains_and_hubs(spark, as_if_large, local_members)
 
 
 def test_distinct_estimates_stay_within_five_percent(spark):
-    columns = {"many": "string(id)", "some": "string(id % 3000)", "blank": "''", "no": "string(NULL)"}
+    columns = {
+        "many": "string(id)",
+        "some": "string(id % 3000)",
+        "blank": "''",
+        "no": "string(NULL)",
+    }
     rows = spark.range(300_000).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
     assert rows_of(sketches.estimate_distinct(rows, list(columns))) == [
         ("blank", 300_000, 1),

@@ -100,7 +100,11 @@ def test_a_stop_before_every_commit_loses_and_doubles_nothing(spark, source, loc
 
 
 def test_readers_never_see_a_batch_that_the_gate_stopped(spark, tmp_path, location):
-    orders = [order(1, 1, "A"), order(2, 2, "B", order_date="2026-02-02"), order(3, 2, "C", quantity="")]
+    orders = [
+        order(1, 1, "A"),
+        order(2, 2, "B", order_date="2026-02-02"),
+        order(3, 2, "C", quantity=""),
+    ]
     options = load.LoadOptions(gate=load.reject_rate_gate(25))
     with pytest.raises(load.LoadStopped, match="orders_batch_2: 1 of 2"):
         load.run_load(spark, small_source(tmp_path, orders), location, options)
@@ -134,7 +138,8 @@ def test_replay_loads_each_recovered_order_once(spark, tmp_path, location):
         order(6, 2, None, **late),
         order(7, 2, "bad", **late, quantity="0"),
     ]
-    source = small_source(tmp_path, orders, customer_additions=[{"line_no": 1, "customer_id": "K2"}])
+    newcomer = {"line_no": 1, "customer_id": "K2"}
+    source = small_source(tmp_path, orders, customer_additions=[newcomer])
     warehouse = load.run_load(spark, source, location)
     quarantine = rows_of(warehouse.read("quarantine"))
     additions = read_table(spark, source, "customer_additions")

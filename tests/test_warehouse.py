@@ -1,14 +1,17 @@
 """Committing, reading and merging stored tables, and where intermediate results go."""
 
+import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from starclean.runtime import scratch
-from starclean.sources.merge import merge_rows
-from starclean.sources.warehouse import Warehouse
-from tests.support import rows_of, table
+from starclean.sources import maintenance
+from starclean.sources.merge import Merge
+from starclean.sources.warehouse import Change, Warehouse
+from tests.support import in_order, rows_of, table
 
 
 @pytest.fixture
@@ -62,13 +65,50 @@ def test_merge_rewrites_only_the_folders_that_lose_a_row(spark, location, as_if_
     touched, untouched = warehouse.folders("t")
     offers = table(spark, [("a", 6, 3), (None, 6, 3), ("c", 4, 3), ("d", 1, 3)], **schema)
 
-    merged = merge_rows(warehouse, "t", offers, "key", F.col("version"), keep_lowest=["since"])
-    warehouse.commit(replace={"t": merged.folders})
-    assert merged.inserted == 1
-    assert untouched in merged.folders and touched not in merged.folders
+    merge = Merge(warehouse, "t", "key", F.col("version"), keep_lowest=["since"])
+    change = merge.stage(offers)
+    warehouse.commit(changes={"t": change})
+    assert change.growth(warehouse.folder_rows([*change.added, *change.dropped])) == 1
+    assert untouched in warehouse.folders("t") and touched not in warehouse.folders("t")
     expected = {("a", 6, 1), ("b", 5, 1), (None, 6, 1), ("c", 5, 2), ("d", 1, 3)}
     assert sorted(rows_of(warehouse.read("t")), key=repr) == sorted(expected, key=repr)
-    assert merge_rows(warehouse, "t", offers, "key", F.col("version")) == (merged.folders, 0)
+    assert merge.stage(offers) == Change()
+
+
+def test_every_step_of_a_merge_leaves_what_merging_one_by_one_would(spark, location):
+    schema, chance = {"key": "string", "version": "int", "since": "int"}, random.Random(4)
+    keys = [None, *map(str, range(25))]
+    warehouse, expected = Warehouse(spark, location), {}
+    warehouse.create_if_absent({"t": schema})
+    merge = Merge(warehouse, "t", "key", F.col("version"), keep_lowest=["since"])
+    for steps in ([-1, 0, 2], [3, 10, 11]):
+        offers = [(k, chance.randrange(6), step) for step in steps for k in chance.sample(keys, 12)]
+        changes = merge.stage_steps(table(spark, offers, **schema), step="since")
+        for step in steps:
+            for key, version, since in (offer for offer in offers if offer[2] == step):
+                if key not in expected or version > expected[key][1]:
+                    expected[key] = (key, version, expected[key][2] if key in expected else since)
+            warehouse.commit(changes={"t": changes[step]})
+            assert rows_of(warehouse.read("t")) == in_order(expected.values())
+
+
+def test_compaction_merges_small_folders_and_changes_no_row(spark, location):
+    warehouse = Warehouse(spark, location)
+    warehouse.create_if_absent({"t": {"id": "bigint"}, "empty": {"id": "bigint"}})
+    rows = spark.range(12).selectExpr("id", "-id AS undeclared", "least(id, 2) AS piece")
+    pieces = warehouse.write_split("t", rows, "piece")
+    warehouse.commit(changes={"t": Change(list(pieces.values()))})
+    abandoned = warehouse.write("t", spark.range(1))
+
+    assert maintenance.compact(warehouse, full_folder_rows=10) == {"t": 2}
+    assert maintenance.compact(warehouse, full_folder_rows=10) == {}
+    folders = Warehouse(spark, location).folders("t")
+    assert len(folders) == 2 and pieces["2"] in folders
+    stored = warehouse.read_folders(folders, {"id": "bigint", "undeclared": "bigint"})
+    assert rows_of(stored) == rows_of(rows.drop("piece"))
+    unused = {warehouse.path(folder) for folder in (pieces["0"], pieces["1"], abandoned)}
+    assert set(maintenance.unused_folders(warehouse)) == unused
+    assert all(Path(folder).is_dir() for folder in unused)
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
