@@ -50,3 +50,8 @@ def truncate(number: Column) -> Column:
 def percentage(part: Column, whole: Column) -> Column:
     """100 × ``part`` / ``whole`` for counts, half-even to two decimals; null if ``whole`` is 0."""
     return F.bround(F.try_divide((part * 100).cast("decimal(18,0)"), whole), 2)
+
+
+def in_reverse_order(whole_number: Column | str) -> Column:
+    """A number that sorts the other way round. Unlike negating, this cannot overflow."""
+    return F.bitwise_not(whole_number)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What stands in for a missing name or label.
 UNKNOWN = "Unknown"
 
 # The characters with the Unicode White_Space property, and the same set as a pattern.

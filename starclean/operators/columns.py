@@ -90,7 +90,7 @@ def literal_table(
     records = [dict(zip(schema, row, strict=True)) for row in rows]
     parsed = F.from_json(F.lit(json.dumps(records, default=str)), f"array<struct<{ddl(schema)}>>")
     table = spark.range(0, 1, 1, 1).select(F.inline(parsed))
-    return table if records else table.limit(0)
+    return table if records else table.where("false")
 
 
 def stack(

@@ -20,7 +20,7 @@ from starclean.plans.orders.policies import INSERT_ONLY, FactPolicy
 from starclean.plans.orders.run_log import BatchSummary, stage_entries, utc_now
 from starclean.plans.orders.schema import BATCH_PREFIX, TABLES
 from starclean.runtime.parallel import together
-from starclean.runtime.scratch import materialize
+from starclean.runtime.scratch import materialize_large
 from starclean.sources.csv_export import export_csv
 from starclean.sources.warehouse import Change, Warehouse
 from starclean.sources.workbooks import read_workbook_folder
@@ -161,7 +161,8 @@ def _stage(
     spark, started_at = warehouse.spark, utc_now()
     due = rows.where(F.col("batch_no").isin(*batch_sizes))
     dimensions = warehouse.read("dim_customer"), warehouse.read("dim_product")
-    valid, rejected = rules.split_by_verdict(materialize(rules.check_orders(due, *dimensions)))
+    checked = materialize_large(rules.check_orders(due, *dimensions))
+    valid, rejected = rules.split_by_verdict(checked)
     priced = rules.price_orders(valid)
     facts, rejects, days, last_run_id = together(
         spark,

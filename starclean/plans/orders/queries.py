@@ -16,7 +16,7 @@ from starclean.plans.orders.policies import ACCEPT_CORRECTIONS
 from starclean.plans.orders.replay import replay_quarantine
 from starclean.plans.orders.run_log import BatchSummary
 from starclean.plans.orders.schema import PRIMARY_KEYS
-from starclean.runtime.scratch import materialize, new_folder
+from starclean.runtime.scratch import materialize_large, new_folder
 from starclean.sources.tables import read_for_parsing, read_table
 from starclean.sources.warehouse import Warehouse
 
@@ -74,9 +74,10 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_sales_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly sales by customer segment and product category, of the facts a load would store."""
     values = ["customer_key", "product_key", "order_ts", "quantity", "gross_amount", "net_amount"]
-    facts = rules.with_date_key(rules.first_versions(_priced(spark, data_dir), values))
+    orders = rules.first_versions(_priced(spark, data_dir), values)
+    facts = materialize_large(rules.with_date_key(orders))
     customers, products = inputs.keyed_masters(spark, data_dir)
-    star = {"fact_sales": materialize(facts), "dim_customer": customers, "dim_product": products}
+    star = {"fact_sales": facts, "dim_customer": customers, "dim_product": products}
     return as_result(reports.net_sales_by_segment(star))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starclean.functions.dates import date_key, parse_timestamp
 from starclean.functions.flags import first_that_applies
 from starclean.functions.money import gross_amount, net_amount
-from starclean.functions.numbers import parse_number, truncate
+from starclean.functions.numbers import in_reverse_order, parse_number, truncate
 from starclean.functions.text import strip_capitalize, strip_upper
 from starclean.operators.columns import LINE_NO
 from starclean.operators.dedup import latest_values
@@ -95,7 +95,7 @@ def batch_versions(priced: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def first_versions(priced: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each order's row of ``batch_versions`` from its earliest batch, found in a single shuffle."""
-    return _collapse(priced, ["order_id"], ["batch_no", *columns], [F.negative("batch_no")])
+    return _collapse(priced, ["order_id"], ["batch_no", *columns], [in_reverse_order("batch_no")])
 
 
 def _collapse(

@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starclean.operators.columns import text_columns
 from starclean.sources.tables import CUSTOMER_CELLS, PRODUCT_CELLS
 
+# A batch is named like its sheet: this prefix and its number.
 BATCH_PREFIX = "orders_batch_"
 
 DIM_CUSTOMER = {"customer_key": "bigint", **CUSTOMER_CELLS}
@@ -13,27 +13,43 @@ DIM_PRODUCT = {"product_key": "bigint", **PRODUCT_CELLS}
 DIM_DATE = {
     "date_key": "int",
     "full_date": "date",
-    **dict.fromkeys(["day", "month", "quarter", "year"], "int"),
+    "day": "int",
+    "month": "int",
+    "quarter": "int",
+    "year": "int",
 }
 FACT_SALES = {
     "order_id": "string",
     "date_key": "int",
-    **dict.fromkeys(["customer_key", "product_key", "quantity"], "bigint"),
-    **dict.fromkeys(["unit_price", "discount_pct"], "decimal(15,6)"),
-    **dict.fromkeys(["gross_amount", "net_amount"], "decimal(20,2)"),
-    **text_columns("payment_method", "sales_channel"),
+    "customer_key": "bigint",
+    "product_key": "bigint",
+    "quantity": "bigint",
+    "unit_price": "decimal(15,6)",
+    "discount_pct": "decimal(15,6)",
+    "gross_amount": "decimal(20,2)",
+    "net_amount": "decimal(20,2)",
+    "payment_method": "string",
+    "sales_channel": "string",
     "updated_at": "timestamp_ntz",
 }
 QUARANTINE = {
     "quarantine_id": "bigint",
-    **text_columns("order_id", "customer_id", "product_id", "reason_code", "source_batch"),
+    "order_id": "string",
+    "customer_id": "string",
+    "product_id": "string",
+    "reason_code": "string",
+    "source_batch": "string",
 }
 RUN_LOG = {
     "run_id": "bigint",
     "batch_name": "string",
-    **dict.fromkeys(["started_at", "ended_at"], "timestamp_ntz"),
-    **dict.fromkeys(["rows_extracted", "rows_read", "rows_valid"], "bigint"),
-    **dict.fromkeys(["rows_rejected", "rows_loaded"], "bigint"),
+    "started_at": "timestamp_ntz",
+    "ended_at": "timestamp_ntz",
+    "rows_extracted": "bigint",
+    "rows_read": "bigint",
+    "rows_valid": "bigint",
+    "rows_rejected": "bigint",
+    "rows_loaded": "bigint",
     "status": "string",
 }
 
@@ -52,8 +68,13 @@ PRIMARY_KEYS = {table: next(iter(schema)) for table, schema in TABLES.items()}
 # so that it can be repaired and replayed after the source is gone.
 QUARANTINE_IN_FULL = {
     **QUARANTINE,
-    **text_columns("source_line", "order_time_text", "quantity", "unit_price", "discount_pct"),
-    **text_columns("payment_method", "sales_channel"),
+    "source_line": "string",
+    "order_time_text": "string",
+    "quantity": "string",
+    "unit_price": "string",
+    "discount_pct": "string",
+    "payment_method": "string",
+    "sales_channel": "string",
     "updated_at": "timestamp_ntz",
 }
 

@@ -10,6 +10,7 @@ from starclean.functions.numbers import parse_number
 from starclean.functions.text import strip_lower, strip_title
 from starclean.operators.dedup import COPIES, drop_copies
 
+# What stands in for a missing email address and a missing category.
 NO_EMAIL = "n/a"
 UNCATEGORIZED = "Uncategorized"
 

@@ -12,7 +12,7 @@ from starclean.operators.numbering import number_rows, top_rows
 from starclean.plans.refresh import Refresh, Star, publish
 from starclean.plans.shop.cleaning import clean_orders
 from starclean.runtime.parallel import together
-from starclean.runtime.scratch import materialize
+from starclean.runtime.scratch import materialize_large
 from starclean.sources.inputs import read_input
 from starclean.sources.tables import SHOP_ORDERS
 from starclean.sources.warehouse import Warehouse
@@ -53,7 +53,7 @@ def build_star(orders: DataFrame) -> Star:
 def refresh_star(raw_orders: DataFrame, warehouse: Warehouse) -> Refresh:
     """Rebuild the star, and store it unless a key is broken or a price or date is unreadable."""
     needed = [LINE_NO, *CUSTOMER, *PRODUCT, "amount", "unreadable"]
-    orders = materialize(clean_orders(raw_orders).select(*needed))
+    orders = materialize_large(clean_orders(raw_orders).select(*needed))
     star = build_star(orders)
     violations = broken_constraints({"orders": orders, **star}, CONSTRAINTS)
     return publish(warehouse, Refresh(star, violations))

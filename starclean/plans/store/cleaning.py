@@ -15,7 +15,7 @@ from starclean.functions.text import has_text, strip_upper, tidy_text
 from starclean.operators.columns import LINE_NO
 from starclean.operators.dedup import COPIES, drop_copies, first_by_key
 from starclean.operators.impute import first_where, propagate
-from starclean.runtime.scratch import materialize
+from starclean.runtime.scratch import materialize_large
 
 # How the keys and measures of a line are read. A missing or junk measure counts as 0.
 READERS = {
@@ -79,6 +79,6 @@ def with_store_region(rows: DataFrame, lines: DataFrame) -> DataFrame:
 
 def clean_logs(logs: DataFrame) -> DataFrame:
     """The usable sales with typed values, tidy text and their store's region."""
-    lines = materialize(mark_sales(first_lines(logs)))
+    lines = materialize_large(mark_sales(first_lines(logs)))
     sales = with_store_region(lines.where("is_sale"), lines).drop("is_sale", COPIES)
     return with_tidy_text(sales, "branch", "province", "category")

@@ -15,7 +15,7 @@ from starclean.operators.profile import row_counts
 from starclean.plans.refresh import Refresh, Star, publish
 from starclean.plans.store import audit, cleaning, reports, star
 from starclean.runtime.parallel import together
-from starclean.runtime.scratch import materialize, new_folder
+from starclean.runtime.scratch import materialize_large, new_folder
 from starclean.sources.csv_text import in_file_order
 from starclean.sources.inputs import feed_records
 from starclean.sources.tables import STORE_LOGS, read_for_parsing, read_table
@@ -61,7 +61,7 @@ def parse_date_dayfirst(spark: SparkSession, data_dir: str) -> DataFrame:
 def propagate_store_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's own region next to the one it gets: the first that its store ever stated."""
     firsts = cleaning.first_lines(_logs(spark, data_dir), "store_code", "region")
-    lines = materialize(firsts.drop("sale_id", COPIES))
+    lines = materialize_large(firsts.drop("sale_id", COPIES))
     stated = lines.withColumn("own_region", tidy_text(F.col("region"), default=""))
     filled = cleaning.with_store_region(stated, lines)
     return filled.select(LINE_NO, "store_code", "own_region", "region")

@@ -1,12 +1,12 @@
 """The store star and its guarded full refresh.
 
-Attributes that only dimensions need are tidied after the first row of each store or product has
-been picked, so that work grows with the dimensions and not with the sales.
+A dimension needs only the first sighting of each spelling among the lines. It is built and tidied
+from those, so that work grows with the stores and products and not with the sales.
 """
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starclean.functions.dates import date_key
@@ -20,7 +20,7 @@ from starclean.operators.constraints import (
     primary_key,
     unique,
 )
-from starclean.operators.dedup import COPIES, drop_copies, first_by_key
+from starclean.operators.dedup import COPIES, drop_copies
 from starclean.operators.dimensions import coded_dimension, with_calendar
 from starclean.operators.impute import first_where
 from starclean.operators.lookup import lookup
@@ -34,11 +34,12 @@ from starclean.plans.store.cleaning import (
     with_tidy_text,
 )
 from starclean.runtime.parallel import together
-from starclean.runtime.scratch import materialize
+from starclean.runtime.scratch import materialize, materialize_large
 from starclean.sources.inputs import read_input
 from starclean.sources.tables import STORE_LOGS
 from starclean.sources.warehouse import Warehouse
 
+# A product's id, from its place in the catalogue.
 PRODUCT_CODE = "PROD-%03d"
 
 # What every fact must satisfy on its own.
@@ -73,34 +74,28 @@ CONSTRAINTS = {
 def stage_lines(logs: DataFrame) -> DataFrame:
     """Each sale's first line, typed and priced, and materialized because every table reads it."""
     total = total_after_percent(*map(F.col, MEASURES))
-    return materialize(first_lines(logs).withColumn("total_amount", total))
+    return materialize_large(first_lines(logs).withColumn("total_amount", total))
 
 
 def dim_location(lines: DataFrame) -> DataFrame:
     """One row per store with a sale: the branch and province of its first, and its region."""
-    attributes, is_sale = ["branch", "province", "region"], F.col("is_sale")
-    spellings = drop_copies(lines.select(LINE_NO, is_sale, "store_code", *attributes))
-    stores = spellings.groupBy("store_code").agg(
-        first_where("branch", is_sale),
-        first_where("province", is_sale),
-        first_region(),
-        F.bool_or(is_sale).alias("has_sale"),
-    )
-    return with_tidy_text(stores.where("has_sale").drop("has_sale"), *attributes)
+    seen = _sightings(lines, "store_code", "branch", "province", "region")
+    of_first_sale = [first_where(name, F.col("is_sale")) for name in ("branch", "province")]
+    stores = _with_a_sale(seen, "store_code", *of_first_sale, first_region())
+    return with_tidy_text(stores, "branch", "province", "region")
 
 
 def dim_product(lines: DataFrame) -> DataFrame:
     """One row per product sold, with the category of its first sale, coded in catalogue order."""
-    sales = lines.where("is_sale").select(LINE_NO, "product_name", "category")
-    firsts = first_by_key(drop_copies(sales).drop(COPIES), "product_name")
-    products = with_tidy_text(firsts.select("product_name", "category"), "category")
+    seen = _sightings(lines, "product_name", "category")
+    sold = _with_a_sale(seen, "product_name", first_where("category", F.col("is_sale")))
+    products = with_tidy_text(sold, "category")
     return coded_dimension(products, ["category", "product_name"], "product_id", PRODUCT_CODE)
 
 
 def dim_date(lines: DataFrame) -> DataFrame:
     """One row per day with a sale."""
-    days = lines.groupBy("sale_date").agg(F.bool_or("is_sale").alias("has_sale"))
-    return with_calendar(days.where("has_sale").selectExpr("sale_date AS full_date"), "date_id")
+    return with_calendar(_with_a_sale(lines, "sale_date").toDF("full_date"), "date_id")
 
 
 def fact_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -156,6 +151,16 @@ def run_refresh(
     return refresh_star(logs, Warehouse(spark, warehouse))
 
 
+def _sightings(lines: DataFrame, *columns: str) -> DataFrame:
+    return drop_copies(lines.select(LINE_NO, "is_sale", *columns))
+
+
+def _with_a_sale(lines: DataFrame, key: str, *attributes: Column) -> DataFrame:
+    """The aggregated attributes of each ``key`` for which any line ``is_sale``."""
+    members = lines.groupBy(key).agg(F.bool_or("is_sale").alias("has_sale"), *attributes)
+    return members.where("has_sale").drop("has_sale")
+
+
 def _sizes(lines: DataFrame, star: Star) -> dict[str, int]:
     """The raw rows, those that repeated a sale id, and the rows of each built table."""
     raw = f"coalesce(sum({COPIES}), 0)"

@@ -11,7 +11,7 @@ from starclean.operators.impute import fill_from_history, last_known_values
 from starclean.operators.outliers import cap_to_fences
 from starclean.plans.transactions import repairs
 from starclean.runtime.parallel import together
-from starclean.runtime.scratch import materialize
+from starclean.runtime.scratch import materialize_large
 from starclean.sources.tables import WEB_TRANSACTIONS
 
 # The columns filled from a customer's other rows, with their short names in audit columns.
@@ -80,7 +80,7 @@ def checked_transactions(raw: DataFrame) -> DataFrame:
 
 def cap_amounts(reconciled: DataFrame) -> DataFrame:
     """Flag and cap extreme amounts outside promotions. Select only the columns needed first."""
-    return cap_to_fences(materialize(reconciled), "transaction_amount", exempt=is_promotion())
+    return cap_to_fences(materialize_large(reconciled), "transaction_amount", exempt=is_promotion())
 
 
 def clean_amounts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from starclean.operators.outliers import exact_fences, sketched_fences
 from starclean.operators.profile import flag_counts, value_counts
 from starclean.plans.transactions import audit, cleaning, identity, job, quality, repairs
 from starclean.plans.transactions.vocabulary import ORDER_STATUSES
-from starclean.runtime.scratch import materialize, new_folder
+from starclean.runtime.scratch import materialize_large, new_folder
 from starclean.sources.tables import read_for_parsing, read_table
 
 
@@ -78,7 +78,8 @@ def iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def iqr_bounds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same fences from a quantile sketch, and how many amounts lie beyond them."""
     regular = _reconciled(spark, data_dir).where(~cleaning.is_promotion())
-    fences = sketched_fences(materialize(regular.select("expected_amount")), "expected_amount")
+    amounts = materialize_large(regular.select("expected_amount"))
+    fences = sketched_fences(amounts, "expected_amount")
     columns = ["value_count", "q1", "q3", "lower_fence", "upper_fence", "outlier_rows"]
     return as_result(fences, *columns)
 

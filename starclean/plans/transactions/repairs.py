@@ -26,6 +26,7 @@ LABELLERS = {
 }
 NUMBERS = ("quantity", "unit_price", "discount_rate", "transaction_amount")
 
+# The limits of a sound transaction: its quantity, how far its amount may be off, and its delay.
 QUANTITY_RANGE = (1, 20)
 AMOUNT_TOLERANCE = Decimal("1.00")
 ON_TIME_HOURS = 24

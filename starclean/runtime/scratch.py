@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
@@ -18,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starclean-"))
     return context.getCheckpointDir()
@@ -35,3 +40,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def materialize_large(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for a table about as large as the job's input.
+
+    On a cluster it becomes a Parquet table, which is several times smaller than a checkpoint and
+    can be read by column. On a single machine, encoding it would cost more than that saves.
+    """
+    spark = rows.sparkSession
+    if is_single_machine(spark):
+        return materialize(rows)
+    location = new_folder(spark, "scratch")
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starclean.operators.columns import conform, pack
 from starclean.operators.lookup import lookup, rows_with_keys
 from starclean.runtime.parallel import for_each, together
-from starclean.runtime.scratch import materialize
+from starclean.runtime.scratch import materialize, materialize_large
 from starclean.sources.warehouse import Change, Warehouse, folder_of
 
 
@@ -75,7 +75,7 @@ class Merge:
 
     def _contest(self, offers: DataFrame) -> list[_Span]:
         """Write the offers that no stored row outranks, and the folders that lose rows to them."""
-        offers = materialize(self._keyed(offers))
+        offers = materialize_large(self._keyed(offers))
         stored = self.warehouse.read(self.table).select(
             pack([self.key]).alias("_key"),
             self.rank.alias("_to_beat"),

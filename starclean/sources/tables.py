@@ -5,34 +5,69 @@ from pyspark.sql import DataFrame, SparkSession
 from starclean.operators.columns import LINE_NO, Schema, ddl, text_columns
 from starclean.runtime import storage
 
-_POSITION = {LINE_NO: "bigint"}
-
 SHOP_ORDERS = {
-    **_POSITION,
-    **text_columns("order_id", "customer_name", "email", "product", "category", "order_date"),
+    LINE_NO: "bigint",
+    "order_id": "string",
+    "customer_name": "string",
+    "email": "string",
+    "product": "string",
+    "category": "string",
+    "order_date": "string",
     "quantity": "bigint",
-    **text_columns("unit_price", "amount"),
+    "unit_price": "string",
+    "amount": "string",
 }
 STORE_LOGS = {
-    **_POSITION,
-    **text_columns("sale_id", "store_code", "branch", "province", "region", "product_name"),
-    **text_columns("category", "sale_date", "quantity", "unit_price", "discount_percent"),
+    LINE_NO: "bigint",
+    "sale_id": "string",
+    "store_code": "string",
+    "branch": "string",
+    "province": "string",
+    "region": "string",
+    "product_name": "string",
+    "category": "string",
+    "sale_date": "string",
+    "quantity": "string",
+    "unit_price": "string",
+    "discount_percent": "string",
 }
 WEB_TRANSACTIONS = {
-    **_POSITION,
-    **text_columns("transaction_id", "customer_id", "customer_name", "customer_email", "gender"),
-    **text_columns("province", "payment_method", "order_date", "load_timestamp", "quantity"),
-    **text_columns("unit_price", "discount_rate", "transaction_amount", "order_status"),
+    LINE_NO: "bigint",
+    "transaction_id": "string",
+    "customer_id": "string",
+    "customer_name": "string",
+    "customer_email": "string",
+    "gender": "string",
+    "province": "string",
+    "payment_method": "string",
+    "order_date": "string",
+    "load_timestamp": "string",
+    "quantity": "string",
+    "unit_price": "string",
+    "discount_rate": "string",
+    "transaction_amount": "string",
+    "order_status": "string",
     "is_promotion": "string",
 }
+
+# The cells of an order, customer or product row, in a table or in a sheet.
 ORDER_CELLS = {
-    **text_columns("order_id", "customer_id", "product_id", "order_datetime", "order_date"),
-    **text_columns("quantity", "unit_price", "discount_pct", "payment_method", "sales_channel"),
+    "order_id": "string",
+    "customer_id": "string",
+    "product_id": "string",
+    "order_datetime": "string",
+    "order_date": "string",
+    "quantity": "string",
+    "unit_price": "string",
+    "discount_pct": "string",
+    "payment_method": "string",
+    "sales_channel": "string",
     "updated_at": "timestamp_ntz",
 }
-ORDER_BATCHES = {**_POSITION, "batch_no": "bigint", **ORDER_CELLS}
 CUSTOMER_CELLS = text_columns("customer_id", "customer_name", "province", "segment")
 PRODUCT_CELLS = text_columns("product_id", "product_name", "category")
+
+ORDER_BATCHES = {LINE_NO: "bigint", "batch_no": "bigint", **ORDER_CELLS}
 CSV_EXPORTS = {"file_id": "bigint", "feed": "string", "file_name": "string", "content": "binary"}
 
 # The table whose data columns each feed's CSV files have.
@@ -44,9 +79,9 @@ RAW_SCHEMAS: dict[str, Schema] = {
     "web_transactions": WEB_TRANSACTIONS,
     "order_batches": ORDER_BATCHES,
     "batch_sheets": {"batch_no": "bigint", "column_names": "array<string>"},
-    "customer_master": {**CUSTOMER_CELLS, **_POSITION},
-    "product_master": {**PRODUCT_CELLS, **_POSITION},
-    "customer_additions": {**_POSITION, **CUSTOMER_CELLS},
+    "customer_master": {**CUSTOMER_CELLS, LINE_NO: "bigint"},
+    "product_master": {**PRODUCT_CELLS, LINE_NO: "bigint"},
+    "customer_additions": {LINE_NO: "bigint", **CUSTOMER_CELLS},
     "csv_exports": CSV_EXPORTS,
     "order_workbooks": {"workbook_id": "bigint", "file_name": "string", "content": "binary"},
 }

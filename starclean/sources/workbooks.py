@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starclean.operators.columns import ddl, text_columns
-from starclean.runtime.scratch import materialize
+from starclean.runtime.scratch import materialize_large
 from starclean.sources import xlsx
 from starclean.sources.folders import read_files
 
@@ -90,7 +90,7 @@ def scan_sheets(
                     rows = []
 
     files = workbooks.select("workbook_id", "file_name", "content")
-    scan = SheetScan(materialize(files.mapInArrow(unpack, schema)))
+    scan = SheetScan(materialize_large(files.mapInArrow(unpack, schema)))
     [(failures, example)] = scan.unreadable().selectExpr("count(*)", "min(file_name)").collect()
     if failures:
         log.warning("Skipped %d unreadable workbook(s), such as %s", failures, example)

@@ -12,7 +12,7 @@ from starclean.operators.columns import conform
 from starclean.plans.orders import load, rules, staging
 from starclean.plans.orders.inputs import count_batches
 from starclean.plans.orders.schema import FACT_SALES
-from starclean.runtime.scratch import materialize
+from starclean.runtime.scratch import materialize_large
 from starclean.sources.warehouse import Change, Warehouse
 from starclean.streaming.arrivals import commit_once, each_micro_batch
 
@@ -70,7 +70,7 @@ def track_daily_sales(
     def stage(warehouse: Warehouse, arrived: DataFrame) -> dict[str, Change]:
         valid, _ = rules.split_by_verdict(rules.check_orders(arrived, customers, products))
         columns = ["order_ts", *_ADDED]
-        priced = materialize(rules.price_orders(valid).select(*rules.VERSION, *columns))
+        priced = materialize_large(rules.price_orders(valid).select(*rules.VERSION, *columns))
         new = staging.new_orders(warehouse, COUNTED_ORDERS, priced, columns)
         counted = warehouse.write(COUNTED_ORDERS, conform(new, _COUNTED))
         totals = _add_to_totals(

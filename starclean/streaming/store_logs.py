@@ -1,9 +1,9 @@
 """Streams of till lines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starclean.functions.numbers import in_reverse_order
 from starclean.operators.columns import LINE_NO, data_columns, text_columns
 from starclean.operators.dedup import first_by_key
 from starclean.sources.csv_text import parse_csv_files
@@ -42,7 +42,7 @@ def keep_first_sales(logs: DataFrame, location: str) -> DataStreamWriter:
     Warehouse(logs.sparkSession, location).create_if_absent({FIRST_SALES: STORE_LOGS})
 
     def stage(warehouse: Warehouse, arrived: DataFrame) -> dict[str, Change]:
-        merge = Merge(warehouse, FIRST_SALES, "sale_id", rank=F.negative(LINE_NO))
+        merge = Merge(warehouse, FIRST_SALES, "sale_id", rank=in_reverse_order(LINE_NO))
         return {FIRST_SALES: merge.stage(first_by_key(arrived, "sale_id"))}
 
     return commit_once(logs, location, FIRST_SALES, stage)

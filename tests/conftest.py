@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from starclean.runtime.session import start_session
-from tests.support import settings
+from tests.support import paths_of_large_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,14 +32,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger_sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: no broadcasts, and many partitions."""
-    with settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with paths_of_large_tables(spark):
         yield

@@ -3,9 +3,10 @@
 import io
 import math
 import zipfile
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 from xml.sax.saxutils import escape
 
 import duckdb
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from starclean.operators.columns import literal_table
+from starclean.runtime import scratch
 from starclean.sources.tables import RAW_SCHEMAS
 
 ARROW_TYPES = {
@@ -38,6 +40,17 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def paths_of_large_tables(spark):
+    """Treat small tables like large ones on a cluster: no broadcasts, and many partitions."""
+    values = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, values), patch.object(scratch, "is_single_machine", return_value=False):
+        yield
+
+
 def table(spark, rows, **schema):
     """Rows as a table that is spread over several partitions."""
     return literal_table(spark, schema, rows).repartition(3)
@@ -103,9 +116,11 @@ def _same(left, right):
     return left == right
 
 
-def physical_plan(frame):
-    """The plan that Spark would start to run."""
-    return frame._jdf.queryExecution().executedPlan().toString()
+def explained(frame, mode="simple"):
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
 
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'

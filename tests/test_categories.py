@@ -1,9 +1,9 @@
 """The category model, judged on products that it never saw."""
 
-from pathlib import Path
+from collections import Counter
 
 from starclean.plans.shop.categories import held_out_accuracy, propose_categories
-from starclean.plans.shop.queries import learn_missing_category
+from starclean.plans.shop.queries import category_model_accuracy, learn_missing_category
 from tests.support import rows_of, table
 
 
@@ -12,12 +12,18 @@ def propose(spark, orders):
     return {product: tuple(rest) for product, *rest in rows_of(proposals)}
 
 
-def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    proposals = learn_missing_category(spark, str(Path(sample_dir).with_name("sf0.01")))
+def test_held_out_accuracy_on_the_sample(spark, larger_sample_dir):
+    proposals = learn_missing_category(spark, larger_sample_dir)
     score = held_out_accuracy(proposals).first()
     assert score.test_products >= 100
     assert score.accuracy_pct >= 90
 
+    held_out = proposals.where("split = 'test'").select("known_category", "predicted_category")
+    tested = Counter(known for known, _ in rows_of(held_out))
+    correct = Counter(known for known, predicted in rows_of(held_out) if known == predicted)
+    by_category = category_model_accuracy(spark, larger_sample_dir).drop("accuracy_pct")
+    assert set(rows_of(by_category)) == {(name, tested[name], correct[name]) for name in tested}
+
 
 def test_splits_predictions_and_blindness_to_test_labels(spark, as_if_large):
     orders = [("A Pan", "Kitchen"), ("A Rake", "Garden"), ("B Pan", "Kitchen"), ("B Rake", "")]

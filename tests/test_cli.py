@@ -89,10 +89,17 @@ def test_cleaning_csv_transactions_exports_the_table_and_its_report(run, spark,
 
 
 def test_order_commands(run, sample_dir, tmp_path, capsys):
+    assert run("check-orders", sample_dir) == 1
+    assert "order_id_primary_key" in capsys.readouterr().err
     assert run("load-orders", sample_dir, tmp_path, "--max-reject-pct", "0") == 1
     assert run("load-orders", sample_dir, tmp_path) == 0
     assert run("replay", tmp_path, "--customers", f"{sample_dir}/customer_additions.parquet") == 0
+    capsys.readouterr()
+    assert run("compact", tmp_path) == 0
+    assert f"{tmp_path}/fact_sales/" in capsys.readouterr().out
+    assert run("replay", tmp_path) == 0
     assert run("verify", tmp_path) == 0
+    assert run("load-orders", sample_dir, tmp_path, "--corrections") == 2
     capsys.readouterr()
     assert run("sql", tmp_path, "SELECT batch_name FROM run_log WHERE run_id = 1") == 0
     assert "orders_batch_1" in capsys.readouterr().out
@@ -107,6 +114,11 @@ def test_watch_and_describe_commands(run, spark, sample_dir, tmp_path, capsys):
     assert "distinct_count" in capsys.readouterr().out
 
 
+def test_any_query_can_be_exported(run, spark, sample_dir, tmp_path):
+    assert run("query", "profile_missing", sample_dir, "--export", tmp_path) == 0
+    assert len(exported(spark, tmp_path)) == 15
+
+
 def test_missing_inputs_are_named(run, tmp_path, capsys):
     assert run("clean", tmp_path / "absent.csv", tmp_path / "out") == 2
     assert f"Source not found: {tmp_path / 'absent.csv'}" in capsys.readouterr().err

@@ -33,6 +33,17 @@ def test_copies_treat_nulls_as_equal_but_not_as_empty_text(spark):
     assert set(rows_of(drop_copies(rows))) == {(None, 1, 2), ("", 2, 1)}
 
 
+def test_a_digest_tells_apart_all_that_the_columns_do(spark):
+    moment = "2026-03-08T02:30:00"
+    pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", "null"), ('a","', "")]
+    pairs += [("a", '","'), (None, None)]
+    cells = [(*pair, time) for pair in pairs for time in (moment, f"{moment}.000001")] * 2
+    lines = [(line_no, "kept", *row) for line_no, row in enumerate(cells)]
+    kinds = {"kept": "string", "a": "string", "b": "string", "time": "timestamp_ntz"}
+    firsts = drop_copies(table(spark, lines, line_no="bigint", **kinds), keep=["kept"])
+    assert set(rows_of(firsts)) == {("kept", line_no, 2) for line_no in range(16)}
+
+
 def test_latest_values_fill_each_column_from_older_rows(spark):
     versions = [("a", 1, "x"), ("a", 2, None), ("b", 1, "x"), ("b", 2, ""), ("c", 1, None)]
     rows = table(spark, versions, key="string", time="int", note="string")

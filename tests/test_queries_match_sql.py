@@ -5,34 +5,32 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from starclean.catalog import QUERIES
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, paths_of_large_tables, write_tables
 
-PACKAGES = [
-    *(f"starclean.plans.{name}" for name in ("shop", "store", "transactions", "orders")),
-    *("starclean.plans.profiling", "starclean.plans.files", "starclean.streaming"),
-]
 
+def sql_beside(name):
+    """The SQL constant that has a query's name, in the query's package."""
+    package = QUERIES[name].__module__.removesuffix(".queries")
+    return getattr(importlib.import_module(f"{package}.expected_sql"), name.upper(), None)
 
-def queries_with_sql():
-    """Each query function with the SQL constant of the same name beside it."""
-    for package in PACKAGES:
-        queries = importlib.import_module(f"{package}.queries")
-        expected = importlib.import_module(f"{package}.expected_sql")
-        for name, statement in vars(expected).items():
-            if name.isupper() and callable(query := getattr(queries, name.lower(), None)):
-                yield name.lower(), (query, statement)
 
+CASES = {name: (query, sql_beside(name)) for name, query in QUERIES.items() if sql_beside(name)}
 
-CASES = dict(queries_with_sql())
 
-
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def data_dir(request, tmp_path_factory):
+@pytest.fixture(scope="module", params=["sample", "awkward", "awkward_as_if_large", "empty"])
+def data_dir(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp(request.param)
     if request.param == "sample":
-        return request.getfixturevalue("sample_dir")
-    tables = awkward_tables(seed=1) if request.param == "awkward" else {}
-    return write_tables(tmp_path_factory.mktemp(request.param), **tables)
+        yield request.getfixturevalue("sample_dir")
+    elif request.param == "awkward":
+        yield write_tables(folder, **awkward_tables(seed=1))
+    elif request.param == "awkward_as_if_large":
+        with paths_of_large_tables(spark):
+            yield write_tables(folder, **awkward_tables(seed=6))
+    else:
+        yield write_tables(folder)
 
 
 @pytest.fixture(scope="module")

@@ -1,16 +1,30 @@
 """Reading XLSX workbooks and loading from them. The damaged files are made up for the tests."""
 
+import html
+import io
 import random
-from datetime import datetime
+import re
+import zipfile
+from collections import defaultdict
+from contextlib import suppress
+from datetime import datetime, timedelta
 
 from starclean.plans.files import queries as file_queries
 from starclean.plans.orders import expected_sql
+from starclean.plans.orders.inputs import DATE_CELLS
 from starclean.plans.orders.load import run_workbook_load
 from starclean.plans.orders.queries import incremental_load_workbooks
-from starclean.sources.tables import CUSTOMER_CELLS, ORDER_CELLS, PRODUCT_CELLS
+from starclean.sources.tables import CUSTOMER_CELLS, ORDER_CELLS, PRODUCT_CELLS, read_table
 from starclean.sources.workbooks import read_workbook_folder, scan_sheets
 from tests.awkward import awkward_tables
-from tests.support import assert_frame_matches_sql, rows_of, sheet_xml, workbook, write_tables
+from tests.support import (
+    assert_frame_matches_sql,
+    in_order,
+    rows_of,
+    sheet_xml,
+    workbook,
+    write_tables,
+)
 
 
 def test_every_kind_of_cell(spark, tmp_path):
@@ -53,6 +67,41 @@ def test_unreadable_files_are_reported_and_give_no_rows(spark, tmp_path, caplog)
     assert rows_of(failures.select("workbook_id")) == [(1,), (2,), (3,), (4,)]
 
 
+def order_rows_by_text_search(content):
+    """A second, naive reader, which is enough for the sample's regular XML."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+
+    def find(pattern, member):
+        return re.findall(pattern, archive.read(f"xl/{member}").decode(), re.DOTALL)
+
+    def text(xml):
+        return html.unescape(re.sub("<.*?>", "", xml))
+
+    shared = [text(item) for item in find("<si>(.*?)</si>", "sharedStrings.xml")]
+    members = dict(find('Id="(.*?)".*?Target="(?:/xl/)?(.*?)"', "_rels/workbook.xml.rels"))
+    for sheet, link in find(r'<sheet name="(orders_batch_\d+)".*?id="(.*?)"', "workbook.xml"):
+        rows = defaultdict(dict)
+        cells = find(r'<c r="([A-Z]+)(\d+)"([^/>]*)>(.*?)</c>', members[link])
+        for letters, row_no, attributes, xml in cells:
+            value = shared[int(text(xml))] if 't="s"' in attributes else text(xml)
+            name = rows["1"].get(letters, letters)
+            if "t=" not in attributes and name in DATE_CELLS:
+                value = str(datetime(1899, 12, 30) + timedelta(seconds=round(float(value) * 86400)))
+            if value:
+                rows[row_no][name] = value
+        for row_no in rows.keys() - {"1"}:
+            yield sheet, int(row_no), *map(rows[row_no].get, ORDER_CELLS)
+
+
+def test_the_sample_workbooks_against_a_naive_reader(spark, larger_sample_dir):
+    expected = []
+    for book in read_table(spark, larger_sample_dir, "order_workbooks").collect():
+        with suppress(zipfile.BadZipFile):
+            expected += [(book[0], *row) for row in order_rows_by_text_search(book.content)]
+    scanned = file_queries.scan_workbook_sheets(spark, larger_sample_dir)
+    assert expected and rows_of(scanned) == in_order(expected)
+
+
 def as_sheet(rows, columns):
     def cell(value):
         return value.isoformat(" ") if isinstance(value, datetime) else value
