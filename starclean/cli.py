@@ -138,14 +138,14 @@ def watch(spark: SparkSession, args: Arguments) -> None:
 
 def watch_orders(spark: SparkSession, args: Arguments) -> None:
     """Load order batches as they land, or only keep their daily sales totals current."""
-    landed = watch_parquet(spark, args.landing, ORDER_BATCHES, args.files_per_trigger)
-    rows = inputs.align_batches(landed, inputs.read_headers(spark, args.masters))
+    rows = watch_parquet(spark, args.landing, ORDER_BATCHES, args.files_per_trigger)
+    sheets = read_table(spark, args.masters, "batch_sheets")
     if args.daily_sales:
         dimensions = inputs.keyed_masters(spark, args.masters)
-        sink = order_streams.track_daily_sales(rows, *dimensions, args.warehouse)
+        sink = order_streams.track_daily_sales(rows, sheets, *dimensions, args.warehouse)
     else:
         lists, options = inputs.read_masters(spark, args.masters), _load_options(args)
-        sink = order_streams.load_arriving_batches(rows, *lists, args.warehouse, options)
+        sink = order_streams.load_arriving_batches(rows, sheets, *lists, args.warehouse, options)
     run_stream(sink, args.every)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starclean.functions.flags import first_that_applies
 from starclean.functions.text import UNKNOWN
 from starclean.operators.columns import LINE_NO
-from starclean.operators.lookup import lookup
+from starclean.operators.lookup import lookup, lookup_where
 from starclean.runtime.scratch import materialize
 
 # Where a filled column's value came from.
@@ -54,8 +54,8 @@ def fill_from_history(
         repairs[f"{short}_impute_flag"] = first_that_applies(
             {ORIGINAL: F.isnotnull(own), FROM_HISTORY: F.isnotnull(known)}, PLACEHOLDER
         )
-    known_values, has_gap = history.withColumnsRenamed(known_names), _has_gap(audit_names)
-    joined = lookup(rows, known_values, [key], only_where=has_gap)
+    known_values = history.withColumnsRenamed(known_names)
+    joined = lookup_where(rows, known_values, [key], needed=_has_gap(audit_names))
     return joined.withColumns(repairs).drop(*known_names.values())
 
 

@@ -1,4 +1,9 @@
-"""Joins from many rows to a lookup table of any size, safe against dominant keys."""
+"""Joins from many rows to a lookup table of any size, safe against dominant keys.
+
+A table is measured, and broadcast only if it is small. Otherwise both sides are shuffled, and the
+rows of each hot key are spread over many tasks by the hash of a ``spread_by`` column. Either input
+may be read twice, so pass stored or materialized data.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -18,27 +23,12 @@ _PIECES_PER_TASK = 16
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    spread_by: str = LINE_NO,
-    only_where: Column | None = None,
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str = LINE_NO
 ) -> DataFrame:
-    """Add the columns of ``table`` to every row that matches it ``on`` the keys; nulls never do.
-
-    The table is measured, and broadcast only if it is small. Otherwise both sides are shuffled,
-    and the rows of each hot key are spread over many tasks by their ``spread_by`` value. Either
-    input may be read twice, so pass stored or materialized data.
-
-    If the added columns matter ``only_where`` a condition holds, the other rows are spared the
-    shuffle and may get nulls.
-    """
+    """Add the columns of ``table`` to every row that matches it ``on`` the keys; nulls never do."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), "left")
-    if only_where is None:
-        return salted_join(rows, table, on, spread_by)
-    joined = salted_join(rows.where(only_where), table, on, spread_by)
-    return joined.unionByName(rows.where(~holds(only_where)), allowMissingColumns=True)
+    return _salted_join(rows, table, on, _hot_keys(rows, on), spread_by)
 
 
 def lookup_each(
@@ -46,16 +36,28 @@ def lookup_each(
 ) -> DataFrame:
     """``lookup`` in several tables in turn, each given under its keys and all measured at once."""
     is_small = for_each(rows.sparkSession, lambda _, table: fits_broadcast(table), tables)
+    joined = rows
     for on, table in tables.items():
         if is_small[on]:
-            rows = rows.join(F.broadcast(table), list(on), "left")
+            joined = joined.join(F.broadcast(table), list(on), "left")
         else:
-            rows = salted_join(rows, table, on, spread_by)
-    return rows
+            joined = _salted_join(joined, table, on, _hot_keys(rows, on), spread_by)
+    return joined
+
+
+def lookup_where(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], needed: Column, spread_by: str = LINE_NO
+) -> DataFrame:
+    """``lookup`` for the rows where it is ``needed``. The others are kept but never shuffled."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), "left")
+    seeking = rows.where(needed)
+    joined = _salted_join(seeking, table, on, _hot_keys(seeking, on), spread_by)
+    return joined.unionByName(rows.where(~holds(needed)), allowMissingColumns=True)
 
 
 def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``table`` whose unique key is among ``keys``, which are read twice.
+    """The rows of ``table`` whose unique key is among ``keys``.
 
     Few keys are broadcast, so that a small batch is compared with a large stored table without
     shuffling that table.
@@ -76,30 +78,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= BROADCAST_LIMIT_BYTES
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
-    """A shuffled left join in which each hot key gets salts in proportion to its rows.
-
-    Only the table rows of hot keys are copied, once per salt. The salt is a hash rather than a
-    random number, so a retried task sends each row to the same place.
-    """
-    hot_keys = F.broadcast(_salts_of_hot_keys(rows, on))
-    is_hot = _key_hash(on) == F.col("_hot_key")
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot_keys, is_hot, "left")
-        return marked.withColumn("_salt", salt).drop(*hot_keys.columns)
-
-    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*on, "_salt"], "left").drop("_salt")
-
-
 def _key_hash(on: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(quoted(name)).cast("string") for name in on))
 
 
-def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The hash of each key with more rows than one piece holds, and how many pieces it fills.
 
     There are fewer such keys than pieces, however many rows there are, so they can be broadcast.
@@ -109,4 +92,23 @@ def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece = total // (_PIECES_PER_TASK * tasks) + 1
     hot = sizes.where(F.col("count") > piece)
-    return hot.select("_hot_key", F.ceil(F.col("count") / piece).alias("_salts"))
+    return hot.select("_hot_key", F.ceil(F.col("count") / piece).alias("_pieces"))
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot_keys: DataFrame, spread_by: str
+) -> DataFrame:
+    """A shuffled left join in which the table rows of a hot key are copied to each of its pieces.
+
+    The salt is a hash rather than a random number, so a retried task sends each row to the same
+    place.
+    """
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot_keys), _key_hash(on) == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop(*hot_keys.columns)
+
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), pieces))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return spread.join(copied, [*on, "_salt"], "left").drop("_salt")

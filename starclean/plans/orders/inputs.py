@@ -1,15 +1,16 @@
 """Order batches and their master lists, from tables or from workbooks, in one shape."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starclean.functions.dates import parse_timestamp
-from starclean.functions.flags import first_that_applies
+from starclean.functions.flags import first_that_applies, holds
 from starclean.operators.columns import LINE_NO, add_absent
 from starclean.operators.dedup import COPIES, first_by_key
+from starclean.operators.lookup import lookup
 from starclean.plans.orders.schema import BATCH_PREFIX, batch_number
 from starclean.runtime.parallel import together
 from starclean.runtime.scratch import materialize
@@ -28,9 +29,6 @@ ORDER_SHEETS = f"{BATCH_PREFIX}[0-9]+"
 TIME_CELLS = ("order_datetime", "order_date")
 DATE_CELLS = (*TIME_CELLS, "updated_at")
 
-# The header of each batch's sheet, by batch number.
-Headers = Mapping[int, Sequence[str]]
-
 
 @dataclass(frozen=True)
 class OrderInput:
@@ -61,15 +59,18 @@ def align_columns(rows: DataFrame, lacks_discount: Column) -> DataFrame:
     )
 
 
-def align_batches(rows: DataFrame, headers: Headers) -> DataFrame:
-    """``align_columns`` by each batch's header. A batch without one is taken as complete."""
-    lacking = [batch_no for batch_no, header in headers.items() if "discount_pct" not in header]
-    return align_columns(rows, F.col("batch_no").isin(lacking))
+def align_batches(rows: DataFrame, sheets: DataFrame) -> DataFrame:
+    """``align_columns`` by the headers in ``sheets``. A batch without one is taken as complete."""
+    lacks_discount = ~holds(F.array_contains("column_names", "discount_pct"))
+    headers = sheets.select("batch_no", lacks_discount.alias("_lacks_discount"))
+    marked = lookup(rows, headers, ["batch_no"])
+    return align_columns(marked, holds(F.col("_lacks_discount"))).drop("_lacks_discount")
 
 
-def read_headers(spark: SparkSession, data_dir: str) -> Headers:
-    """The ``batch_sheets`` table, which has one short row per batch."""
-    return dict(read_table(spark, data_dir, "batch_sheets").collect())
+def read_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``order_batches`` table, aligned by the ``batch_sheets`` table."""
+    rows = read_for_parsing(spark, data_dir, "order_batches")
+    return align_batches(rows, read_table(spark, data_dir, "batch_sheets"))
 
 
 def read_masters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -79,25 +80,28 @@ def read_masters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def keyed_masters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Both lists as dimensions keyed by position, which will do where no key is stored or shown."""
+    """Both lists as dimensions keyed by id, which will do where no key is stored or shown."""
     customers, products = read_masters(spark, data_dir)
     return (
-        customers.withColumnRenamed(LINE_NO, "customer_key"),
-        products.withColumnRenamed(LINE_NO, "product_key"),
+        customers.withColumn("customer_key", F.col("customer_id")),
+        products.withColumn("product_key", F.col("product_id")),
     )
 
 
-def count_batches(rows: DataFrame, listed: Iterable[int] = ()) -> dict[int, int]:
-    """The number of rows in each batch. The ``listed`` batches are included even without any."""
-    counts = rows.select("batch_no").dropna().groupBy("batch_no").count()
-    return {**dict.fromkeys(listed, 0), **dict(counts.collect())}
+def count_batches(rows: DataFrame, sheets: DataFrame | None = None) -> dict[int, int]:
+    """The number of rows in each batch. A batch in ``sheets`` is included even without any."""
+    tallies = rows.selectExpr("batch_no", "1L AS size")
+    if sheets is not None:
+        tallies = tallies.union(sheets.selectExpr("batch_no", "0L AS size"))
+    return dict(tallies.dropna().groupBy("batch_no").sum("size").collect())
 
 
 def from_tables(spark: SparkSession, data_dir: str) -> OrderInput:
     """The ``order_batches``, ``batch_sheets`` and master tables of a data folder."""
-    headers = read_headers(spark, data_dir)
-    batch_sizes = count_batches(read_table(spark, data_dir, "order_batches"), listed=headers)
-    rows = align_batches(read_for_parsing(spark, data_dir, "order_batches"), headers)
+    stored = (read_table(spark, data_dir, name) for name in ("order_batches", "batch_sheets"))
+    rows, batch_sizes = together(
+        spark, lambda: read_aligned(spark, data_dir), lambda: count_batches(*stored)
+    )
     return OrderInput(rows, batch_sizes, *read_masters(spark, data_dir))
 
 
@@ -122,7 +126,7 @@ def from_workbooks(workbooks: DataFrame) -> OrderInput:
     sheets = scan.sheets().withColumn("batch_no", batch_no)
     batch_sizes, customers, products = together(
         workbooks.sparkSession,
-        lambda: count_batches(orders, listed=count_batches(sheets)),
+        lambda: count_batches(orders, sheets),
         lambda: master("customers", list(CUSTOMER_CELLS)),
         lambda: master("products", list(PRODUCT_CELLS)),
     )

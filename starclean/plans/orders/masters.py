@@ -69,4 +69,5 @@ def highest_key(warehouse: Warehouse, table: str) -> int:
 
 
 def _keyed(table: str, members: DataFrame, after: int = 0) -> DataFrame:
-    return conform(number_rows(members, [LINE_NO], PRIMARY_KEYS[table], after), TABLES[table])
+    order = [LINE_NO, NATURAL_IDS[table]]
+    return conform(number_rows(members, order, PRIMARY_KEYS[table], after), TABLES[table])

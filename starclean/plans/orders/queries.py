@@ -24,7 +24,7 @@ from starclean.sources.warehouse import Warehouse
 def align_batch_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order row's time and discount text, once absent columns are told from empty cells."""
     rows = read_table(spark, data_dir, "order_batches")
-    return inputs.align_batches(rows, inputs.read_headers(spark, data_dir)).selectExpr(
+    return inputs.align_batches(rows, read_table(spark, data_dir, "batch_sheets")).selectExpr(
         LINE_NO, "batch_no", "order_time_text", "date_source", "discount_pct", "discount_defaulted"
     )
 
@@ -208,8 +208,7 @@ def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = read_for_parsing(spark, data_dir, "order_batches")
-    aligned = inputs.align_batches(rows, inputs.read_headers(spark, data_dir))
+    aligned = inputs.read_aligned(spark, data_dir)
     return rules.check_orders(aligned, *inputs.keyed_masters(spark, data_dir))
 
 

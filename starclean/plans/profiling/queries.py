@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starclean.functions.numbers import parse_number
 from starclean.operators import profile, sketches
-from starclean.operators.columns import LINE_NO, as_result, data_columns
+from starclean.operators.columns import LINE_NO, as_result, data_columns, digest
 from starclean.plans.transactions.repairs import NUMBERS
 from starclean.sources.tables import WEB_TRANSACTIONS, read_for_parsing, read_table
 
@@ -87,7 +87,8 @@ def count_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = {}
     for name in SALES_SOURCES:
         rows = read_table(spark, data_dir, name)
-        counts[name] = profile.repeats(rows, data_columns(rows.columns)).selectExpr(
+        digests = rows.select(digest(data_columns(rows.columns)).alias("digest"))
+        counts[name] = profile.repeats(digests, ["digest"]).selectExpr(
             "row_count", "repeated_rows AS duplicate_rows", "repeated_sets AS duplicated_sets"
         )
     return profile.by_table(counts)

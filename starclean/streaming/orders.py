@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starclean.operators.columns import conform
 from starclean.plans.orders import load, rules, staging
-from starclean.plans.orders.inputs import count_batches
+from starclean.plans.orders.inputs import align_batches, count_batches
 from starclean.plans.orders.schema import FACT_SALES
 from starclean.runtime.scratch import materialize_large
 from starclean.sources.warehouse import Change, Warehouse
@@ -35,12 +35,13 @@ _COUNTED = {name: FACT_SALES[name] for name in ("order_id", "date_key", *_ADDED)
 
 def load_arriving_batches(
     rows: DataFrame,
+    sheets: DataFrame,
     customers: DataFrame,
     products: DataFrame,
     location: str,
     options: load.LoadOptions = load.DEFAULT_OPTIONS,
 ) -> DataStreamWriter:
-    """Load a stream of aligned order rows, reaching the same warehouse as the batch job.
+    """Load a stream of order rows, reaching the same warehouse as the batch job.
 
     Each micro-batch is a run of its own. If Spark repeats it after a stop, the batches it had
     already committed are skipped.
@@ -48,16 +49,16 @@ def load_arriving_batches(
     load.set_up(Warehouse(rows.sparkSession, location), customers, products, options.policy)
 
     def handle(warehouse: Warehouse, arrived: DataFrame, number: int) -> None:
-        batch_sizes = count_batches(arrived)
-        load.load_batches(warehouse, arrived, batch_sizes, STREAM_JOB, str(number), options)
+        aligned, batch_sizes = align_batches(arrived, sheets), count_batches(arrived)
+        load.load_batches(warehouse, aligned, batch_sizes, STREAM_JOB, str(number), options)
 
     return each_micro_batch(rows, location, STREAM_JOB, handle)
 
 
 def track_daily_sales(
-    rows: DataFrame, customers: DataFrame, products: DataFrame, location: str
+    rows: DataFrame, sheets: DataFrame, customers: DataFrame, products: DataFrame, location: str
 ) -> DataStreamWriter:
-    """Keep the table ``daily_sales`` current, per day and channel, from aligned order rows.
+    """Keep the table ``daily_sales`` current, per day and channel, from a stream of order rows.
 
     Each order counts once, on its own date, as the insert-only load would store it. ``customers``
     and ``products`` are keyed dimensions.
@@ -68,7 +69,8 @@ def track_daily_sales(
     )
 
     def stage(warehouse: Warehouse, arrived: DataFrame) -> dict[str, Change]:
-        valid, _ = rules.split_by_verdict(rules.check_orders(arrived, customers, products))
+        checked = rules.check_orders(align_batches(arrived, sheets), customers, products)
+        valid, _ = rules.split_by_verdict(checked)
         columns = ["order_ts", *_ADDED]
         priced = materialize_large(rules.price_orders(valid).select(*rules.VERSION, *columns))
         new = staging.new_orders(warehouse, COUNTED_ORDERS, priced, columns)

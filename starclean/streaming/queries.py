@@ -6,9 +6,9 @@ Every function runs its stream until nothing is left to read and returns the sto
 from pyspark.sql import DataFrame, SparkSession
 
 from starclean.operators.columns import as_result
-from starclean.plans.orders.inputs import align_batches, keyed_masters, read_headers, read_masters
+from starclean.plans.orders.inputs import keyed_masters, read_masters
 from starclean.runtime.scratch import new_folder
-from starclean.sources.tables import RAW_SCHEMAS, table_location
+from starclean.sources.tables import RAW_SCHEMAS, read_table, table_location
 from starclean.sources.warehouse import Warehouse
 from starclean.streaming import orders, store_logs, transactions
 from starclean.streaming.arrivals import run_stream, watch_parquet
@@ -39,16 +39,16 @@ def stream_lateness_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after all order batches have arrived."""
     location = new_folder(spark, "orders")
-    rows, masters = _arriving_orders(spark, data_dir), read_masters(spark, data_dir)
-    run_stream(orders.load_arriving_batches(rows, *masters, location))
+    rows, sheets = _arriving_orders(spark, data_dir)
+    run_stream(orders.load_arriving_batches(rows, sheets, *read_masters(spark, data_dir), location))
     return as_result(Warehouse(spark, location).read("fact_sales"))
 
 
 def stream_daily_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales per day and channel after all order batches have arrived."""
     location = new_folder(spark, "daily-sales")
-    rows, dimensions = _arriving_orders(spark, data_dir), keyed_masters(spark, data_dir)
-    run_stream(orders.track_daily_sales(rows, *dimensions, location))
+    rows, sheets = _arriving_orders(spark, data_dir)
+    run_stream(orders.track_daily_sales(rows, sheets, *keyed_masters(spark, data_dir), location))
     return as_result(Warehouse(spark, location).read(orders.DAILY_SALES))
 
 
@@ -56,5 +56,5 @@ def _watch(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return watch_parquet(spark, table_location(data_dir, table), RAW_SCHEMAS[table])
 
 
-def _arriving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return align_batches(_watch(spark, data_dir, "order_batches"), read_headers(spark, data_dir))
+def _arriving_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _watch(spark, data_dir, "order_batches"), read_table(spark, data_dir, "batch_sheets")

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from starclean.plans.orders import expected_sql as orders_sql
 from starclean.plans.orders import inputs
-from starclean.sources.tables import ORDER_BATCHES, STORE_LOGS, WEB_TRANSACTIONS
+from starclean.sources.tables import ORDER_BATCHES, STORE_LOGS, WEB_TRANSACTIONS, read_table
 from starclean.sources.warehouse import Warehouse
 from starclean.streaming import expected_sql, orders, store_logs, transactions
 from starclean.streaming.arrivals import run_stream, watch_csv_files, watch_parquet
@@ -108,13 +108,13 @@ def land_batches(land, *numbers):
 
 def arriving_orders(spark, source, landing):
     rows = watch_parquet(spark, str(landing), ORDER_BATCHES)
-    return inputs.align_batches(rows, inputs.read_headers(spark, source))
+    return rows, read_table(spark, source, "batch_sheets")
 
 
 def test_streamed_batches_reach_the_same_warehouse(spark, source, landing, land, location):
     def sink():
-        rows = arriving_orders(spark, source, landing)
-        return orders.load_arriving_batches(rows, *inputs.read_masters(spark, source), location)
+        feed = arriving_orders(spark, source, landing)
+        return orders.load_arriving_batches(*feed, *inputs.read_masters(spark, source), location)
 
     land_batches(land, 2)
     run_stream(sink())
@@ -133,8 +133,8 @@ def test_streamed_batches_reach_the_same_warehouse(spark, source, landing, land,
 
 def test_daily_sales_count_no_order_twice(spark, source, landing, land, location):
     def sink():
-        rows = arriving_orders(spark, source, landing)
-        return orders.track_daily_sales(rows, *inputs.keyed_masters(spark, source), location)
+        feed = arriving_orders(spark, source, landing)
+        return orders.track_daily_sales(*feed, *inputs.keyed_masters(spark, source), location)
 
     land_batches(land, 2)
     crash_after_next_commit(sink())
