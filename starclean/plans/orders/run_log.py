@@ -31,6 +31,12 @@ class BatchSummary:
         """The valid orders and the rejected rows together."""
         return self.rows_valid + self.rows_rejected
 
+    def __str__(self) -> str:
+        return (
+            f"{self.batch_name}: {self.rows_extracted} rows, {self.rows_rejected} rejected,"
+            f" {self.rows_loaded} of {self.rows_valid} valid orders new"
+        )
+
 
 def utc_now() -> datetime:
     """The current time as the log stores it: in UTC, without a zone."""

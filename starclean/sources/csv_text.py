@@ -94,6 +94,16 @@ def read_csv_folder(spark: SparkSession, location: str, columns: Sequence[str])
     return parse_csv_files(read_files(spark, location, CSV_FILES, "file_id"), columns)
 
 
+def require_header(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fail the job at a file that doesn't name these columns, in this order and in any case."""
+    header = F.array_join(header_fields(F.col("content")), ",")
+    complaint = F.format_string(
+        "%s has the header '%s' instead of '%s'", "file_name", header, F.lit(",".join(columns))
+    )
+    checked = F.when(F.lower(header) != ",".join(columns).lower(), F.raise_error(complaint))
+    return files.withColumn("content", checked.otherwise(F.col("content")))
+
+
 def in_file_order(records: DataFrame) -> DataFrame:
     """Parsed records as one log, positioned by file and then by record."""
     position = f"struct(file_id, record_no) AS {LINE_NO}"
@@ -112,6 +122,7 @@ def read_large_csv(
         location,
         schema=ddl(text_columns(*columns)),
         header=True,
+        enforceSchema=False,
         multiLine=quoted_line_breaks,
         pathGlobFilter=CSV_FILES,
     )

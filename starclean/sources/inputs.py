@@ -8,10 +8,10 @@ from starclean.sources.csv_text import (
     CSV_FILES,
     in_file_order,
     parse_csv_files,
-    read_csv_folder,
     read_large_csv,
+    require_header,
 )
-from starclean.sources.folders import list_files
+from starclean.sources.folders import list_files, read_files
 from starclean.sources.tables import FEED_SCHEMAS, read_for_parsing, read_parquet, use_idle_cores
 
 # The largest CSV file that a task takes into memory whole.
@@ -24,14 +24,17 @@ def read_input(
     """The rows at ``location`` with their position in ``line_no``.
 
     If there are ``.csv`` files, they are read in order of name, with all of the schema's data
-    columns as text and in its order. Otherwise the location is a Parquet table of that schema.
+    columns as text; a header that names others fails the job. Otherwise the location is a Parquet
+    table of that schema.
     """
     [(largest,)] = list_files(spark, location, CSV_FILES).select(F.max("length")).collect()
     if largest is None:
         return use_idle_cores(read_parquet(spark, location, schema))
-    if largest <= WHOLE_FILE_LIMIT_BYTES:
-        return in_file_order(read_csv_folder(spark, location, data_columns(schema)))
-    return read_large_csv(spark, location, data_columns(schema), quoted_line_breaks)
+    columns = data_columns(schema)
+    if largest > WHOLE_FILE_LIMIT_BYTES:
+        return read_large_csv(spark, location, columns, quoted_line_breaks)
+    files = require_header(read_files(spark, location, CSV_FILES, "file_id"), columns)
+    return in_file_order(parse_csv_files(files, columns))
 
 
 def feed_files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

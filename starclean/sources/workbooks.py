@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -67,27 +68,27 @@ def scan_sheets(
     Unreadable files are reported in the log and skipped.
     """
     schema = StructType.fromDDL(ddl({**_PLACE, **text_columns(*columns), **_FAILURE}))
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, dates = to_arrow_schema(schema), frozenset(date_columns)
 
-    def unpack_one(workbook_id: int, file_name: str, content: bytes) -> list[tuple]:
+    def as_batch(rows: Sequence[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(zip(*rows, strict=True)), schema=arrow_schema)
+
+    def unpack_one(workbook_id: int, file_name: str, content: bytes) -> list[pa.RecordBatch]:
+        """A file's rows are held back, in compact form, until it has proved readable to its end."""
+        rows = (
+            (workbook_id, sheet, header, row_no, *map(values.get, columns), None, None)
+            for sheet, header, row_no, values in xlsx.sheet_rows(content, sheet_pattern, dates)
+        )
         try:
-            found = xlsx.sheet_rows(content, sheet_pattern, date_columns)
-            return [
-                (workbook_id, sheet, header, row_no, *map(values.get, columns), None, None)
-                for sheet, header, row_no, values in found
-            ]
+            return [as_batch(some) for some in batched(rows, _ROWS_PER_BATCH)]
         except xlsx.DAMAGE as error:
             nothing = [None] * (len(arrow_schema) - 3)
-            return [(workbook_id, *nothing, file_name, f"{type(error).__name__}: {error}")]
+            return [as_batch([(workbook_id, *nothing, file_name, repr(error))])]
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
             for index in range(batch.num_rows):
-                rows += unpack_one(*(column[index].as_py() for column in batch.columns))
-                if rows and (len(rows) >= _ROWS_PER_BATCH or index == batch.num_rows - 1):
-                    yield pa.record_batch(list(zip(*rows, strict=True)), schema=arrow_schema)
-                    rows = []
+                yield from unpack_one(*(column[index].as_py() for column in batch.columns))
 
     files = workbooks.select("workbook_id", "file_name", "content")
     scan = SheetScan(materialize_large(files.mapInArrow(unpack, schema)))

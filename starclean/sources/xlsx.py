@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Collection, Iterator
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import chain
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 
 # What a cut-off, damaged, encrypted or foreign file can raise while it is read.
@@ -40,21 +41,31 @@ def sheet_rows(
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         parts, shared = _index(archive)
         for sheet, part in parts.items():
-            if not re.fullmatch(sheet_pattern, sheet):
-                continue
-            rows = dict(_rows(archive, part, shared))
-            places: dict[str, int] = {}
-            for place, (name, _) in sorted(rows.pop(1, {}).items()):
-                places.setdefault(name, place)
-            header = list(places)
-            yield sheet, header, 1, {}
-            for row_no, cells in rows.items():
-                named = ((name, *cells[place]) for name, place in places.items() if place in cells)
-                values = {
-                    name: _serial_as_text(text) if is_numeric and name in date_columns else text
-                    for name, text, is_numeric in named
-                }
-                yield sheet, header, row_no, values
+            if re.fullmatch(sheet_pattern, sheet):
+                for row in _named_rows(_rows(archive, part, shared), date_columns):
+                    yield sheet, *row
+
+
+def _named_rows(
+    rows: Iterator[tuple[int, _Cells]], date_columns: Collection[str]
+) -> Iterator[tuple[list[str], int, dict[str, str]]]:
+    """Name the cells by row 1. Of two columns with the same name, the first counts."""
+    row_no, cells = next(rows, (1, {}))
+    if row_no != 1:
+        rows, cells = chain([(row_no, cells)], rows), {}
+    places: dict[str, int] = {}
+    for place, (name, _) in sorted(cells.items()):
+        places.setdefault(name, place)
+    header = list(places)
+    yield header, 1, {}
+    for row_no, cells in rows:
+        values = {}
+        for name, place in places.items():
+            if place in cells:
+                text, is_numeric = cells[place]
+                is_serial = is_numeric and name in date_columns
+                values[name] = _serial_as_text(text) if is_serial else text
+        yield header, row_no, values
 
 
 def _index(archive: zipfile.ZipFile) -> tuple[dict[str, str], list[str]]:

@@ -82,6 +82,18 @@ def test_large_and_small_files_are_read_alike(spark, tmp_path, monkeypatch):
     assert read() == expected
 
 
+@pytest.mark.parametrize("whole_file_limit", [1, 1000])
+def test_a_file_with_other_columns_fails_the_job(spark, tmp_path, monkeypatch, whole_file_limit):
+    monkeypatch.setattr(inputs, "WHOLE_FILE_LIMIT_BYTES", whole_file_limit)
+    (tmp_path / "right.csv").write_bytes(MARK + b'"A",b\r\n1,2\r\n')
+    for line_breaks in (True, False):
+        rows = inputs.read_input(spark, str(tmp_path), text_columns("a", "b"), line_breaks)
+        assert rows_of(rows.select("b")) == [("2",)]
+    (tmp_path / "swapped.csv").write_bytes(b"B,A\n2,1\n")
+    with pytest.raises(Exception, match="swapped.csv"):
+        inputs.read_input(spark, str(tmp_path), text_columns("a", "b")).collect()
+
+
 def test_types_are_inferred_over_all_files_by_column_name(spark, tmp_path):
     header = MARK + b"N,Unit.Price,Day,Gap\n"
     (tmp_path / "1.csv").write_bytes(header + b" 1,2,2026-01-01,\nNA,3,x,None\n")

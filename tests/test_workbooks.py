@@ -50,6 +50,15 @@ def test_every_kind_of_cell(spark, tmp_path):
     ]
 
 
+def test_sheets_without_a_header_or_without_rows(spark, tmp_path):
+    sheets = {"empty": "", "late": sheet_xml([[], ["name"], ["x"]]), "bare": sheet_xml([["name"]])}
+    (tmp_path / "a.xlsx").write_bytes(workbook(sheets))
+    scan = scan_sheets(read_workbook_folder(spark, str(tmp_path)), ".*", ["name"])
+    headers = dict(scan.sheets().select("sheet_name", "header").collect())
+    assert headers == {"empty": [], "late": [], "bare": ["name"]}
+    assert rows_of(scan.rows().select("row_no", "name")) == [(2, None), (3, None)]
+
+
 def test_unreadable_files_are_reported_and_give_no_rows(spark, tmp_path, caplog):
     good_sheet = sheet_xml([["order_id"], ["R1"]])
     good = workbook({"orders_batch_1": good_sheet})
