@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starclean.catalog import QUERIES
 from starclean.operators import profile
-from starclean.operators.columns import LINE_NO
 from starclean.operators.constraints import ConstraintError, count_violations
 from starclean.plans.orders import audit, inputs, load, masters
 from starclean.plans.orders.policies import ACCEPT_CORRECTIONS, INSERT_ONLY
 from starclean.plans.orders.replay import replay_quarantine
 from starclean.plans.orders.reports import net_sales_by_segment
+from starclean.plans.profiling.overview import profile_source
 from starclean.plans.shop import star as shop
 from starclean.plans.store import reports as store_reports
 from starclean.plans.store import star as store
@@ -53,7 +53,7 @@ SHOWN_ROWS = 100
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the shop or store star in full, unless the new one breaks a constraint."""
-    attempt = REFRESHES[args.star](spark, args.source, args.warehouse, not args.single_line_records)
+    attempt = REFRESHES[args.star](spark, args.source, args.warehouse)
     if not attempt.published:
         raise ConstraintError(attempt.violations)
     _show(profile.row_counts(_open(spark, args.warehouse).tables()))
@@ -61,16 +61,15 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 
 def clean(spark: SparkSession, args: Arguments) -> None:
     """Clean online transactions, and export them and a quality report as CSV."""
-    _show(run_cleaning(spark, args.source, args.output, not args.single_line_records))
+    _show(run_cleaning(spark, args.source, args.output))
 
 
 def describe(spark: SparkSession, args: Arguments) -> None:
-    """Profile a raw source: each column's type, fill and variety, and the repeated rows."""
-    rows = read_input(spark, args.source, FEED_SCHEMAS[args.kind], not args.single_line_records)
-    cells = rows.drop(LINE_NO)
-    variety = profile.distinct_counts(cells, cells.columns)
-    _show(profile.describe_schema(cells).join(variety, "column_name").orderBy("column_no"))
-    _show(profile.repeats(cells, cells.columns).drop("null_key_rows"))
+    """Profile a raw source: its first rows, its columns, its numbers and its repeated rows."""
+    rows = read_input(spark, args.source, FEED_SCHEMAS[args.kind])
+    for title, findings in profile_source(rows).items():
+        print(title)
+        _show(findings)
 
 
 def check_orders(spark: SparkSession, args: Arguments) -> None:
@@ -210,11 +209,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _add_source(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
     sub.add_argument("source", help="a Parquet table, a CSV file or a folder of CSV files")
-    sub.add_argument(
-        "--single-line-records",
-        action="store_true",
-        help="no CSV field holds a line break, so very large files can be split between tasks",
-    )
     return sub
 
 

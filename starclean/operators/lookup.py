@@ -5,6 +5,7 @@ rows of each hot key are spread over many tasks by the hash of a ``spread_by`` c
 may be read twice, so pass stored or materialized data.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from starclean.operators.columns import LINE_NO, quoted
 from starclean.runtime.parallel import for_each
 from starclean.runtime.scratch import materialize
 
+# A session with a higher broadcast threshold raises this limit; a negative one stops broadcasts.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _BYTES_PER_CELL = 16
 
@@ -68,14 +70,20 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured, uncompressed size allows copying it to every executor."""
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    threshold = _in_bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if threshold < 0:
         return False
     cells = (
         f"{_BYTES_PER_CELL}L + coalesce(octet_length(string({quoted(name)})), 0)"
         for name in table.columns
     )
     [(size,)] = table.selectExpr(f"coalesce(sum({' + '.join(cells)}), 0)").collect()
-    return size <= BROADCAST_LIMIT_BYTES
+    return size <= max(BROADCAST_LIMIT_BYTES, threshold)
+
+
+def _in_bytes(setting: str) -> int:
+    number, unit = re.match(r"\s*(-?\d+)([kmgt]?)", setting.lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)
 
 
 def _key_hash(on: Sequence[str]) -> Column:

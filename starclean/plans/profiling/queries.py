@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starclean.functions.numbers import parse_number
 from starclean.operators import profile, sketches
-from starclean.operators.columns import LINE_NO, as_result, data_columns, digest
+from starclean.operators.columns import as_result, data_columns
+from starclean.plans.profiling.overview import duplicate_rows, first_rows
 from starclean.plans.transactions.repairs import NUMBERS
 from starclean.sources.tables import WEB_TRANSACTIONS, read_for_parsing, read_table
 
@@ -22,12 +23,11 @@ DATE_COLUMNS = {
     "web_transactions": "order_date",
     "order_batches": "order_date",
 }
-PREVIEW_ROWS = 5
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five online transactions in file order."""
-    return _transactions(spark, data_dir).orderBy(LINE_NO).limit(PREVIEW_ROWS)
+    return first_rows(_transactions(spark, data_dir))
 
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,14 +84,9 @@ def date_order_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each sales source repeat an earlier one in full."""
-    counts = {}
-    for name in SALES_SOURCES:
-        rows = read_table(spark, data_dir, name)
-        digests = rows.select(digest(data_columns(rows.columns)).alias("digest"))
-        counts[name] = profile.repeats(digests, ["digest"]).selectExpr(
-            "row_count", "repeated_rows AS duplicate_rows", "repeated_sets AS duplicated_sets"
-        )
-    return profile.by_table(counts)
+    return profile.by_table(
+        {name: duplicate_rows(read_table(spark, data_dir, name)) for name in SALES_SOURCES}
+    )
 
 
 def count_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,11 +59,9 @@ def refresh_star(raw_orders: DataFrame, warehouse: Warehouse) -> Refresh:
     return publish(warehouse, Refresh(star, violations))
 
 
-def run_refresh(
-    spark: SparkSession, source: str, warehouse: str, quoted_line_breaks: bool = True
-) -> Refresh:
+def run_refresh(spark: SparkSession, source: str, warehouse: str) -> Refresh:
     """The whole job, from a Parquet table or CSV files at ``source`` to the stored star."""
-    orders = read_input(spark, source, SHOP_ORDERS, quoted_line_breaks)
+    orders = read_input(spark, source, SHOP_ORDERS)
     return refresh_star(orders, Warehouse(spark, warehouse))
 
 

@@ -143,11 +143,9 @@ def refresh_star(logs: DataFrame, warehouse: Warehouse) -> Refresh:
     return publish(warehouse, prepare_refresh(stage_lines(logs)))
 
 
-def run_refresh(
-    spark: SparkSession, source: str, warehouse: str, quoted_line_breaks: bool = True
-) -> Refresh:
+def run_refresh(spark: SparkSession, source: str, warehouse: str) -> Refresh:
     """The whole job, from a Parquet table or CSV files at ``source`` to the stored star."""
-    logs = read_input(spark, source, STORE_LOGS, quoted_line_breaks)
+    logs = read_input(spark, source, STORE_LOGS)
     return refresh_star(logs, Warehouse(spark, warehouse))
 
 

@@ -31,9 +31,7 @@ def export_report(raw: DataFrame, cleaned: DataFrame, output: str) -> DataFrame:
     return report
 
 
-def run_cleaning(
-    spark: SparkSession, source: str, output: str, quoted_line_breaks: bool = True
-) -> DataFrame:
+def run_cleaning(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write both exports from a Parquet table or CSV files at ``source``; return the report."""
-    raw = read_input(spark, source, WEB_TRANSACTIONS, quoted_line_breaks)
+    raw = read_input(spark, source, WEB_TRANSACTIONS)
     return export_report(raw, export_cleaned(raw, output), output)

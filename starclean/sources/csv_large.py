@@ -1,0 +1,118 @@
+"""CSV files too large to hold as one value, read as one log in order of file name and record.
+
+A quoted field may hold line breaks, so Spark's reader has to take each file from its start in one
+task. That is fine for many similar files. A file that would outlast all others is instead read as
+lines by many tasks, and the few records that span several lines are put together again.
+"""
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from starclean.functions.text import matches
+from starclean.operators.columns import LINE_NO, ddl, text_columns
+from starclean.operators.lookup import lookup
+from starclean.runtime.scratch import materialize, materialize_large
+from starclean.sources.csv_text import (
+    CSV_FILES,
+    DOUBLED_QUOTES,
+    name_fields,
+    null_if_missing,
+    split_fields,
+)
+
+log = logging.getLogger(__name__)
+
+# A record in which every quote opens a field, closes it or is doubled inside it.
+_PROPER_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r]*+)'
+_PROPER_RECORD = rf"^{_PROPER_FIELD}(?:,{_PROPER_FIELD})*+\r?\z"
+
+
+def read_file_by_file(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
+    """The records as text, with their ``line_no``. Each file is read by one task."""
+    records = spark.read.options(**DOUBLED_QUOTES).csv(
+        location,
+        schema=ddl(text_columns(*columns)),
+        header=True,
+        enforceSchema=False,
+        multiLine=True,
+        pathGlobFilter=CSV_FILES,
+    )
+    cells = (null_if_missing(F.col(name)).alias(name) for name in columns)
+    return records.select(_position(), *cells)
+
+
+def read_line_by_line(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
+    """The same records, with many tasks sharing each file, at the price of one shuffle.
+
+    This goes by counting quotes. If a stray one makes that unsafe, it reads file by file after all.
+    """
+    text = spark.read.text(location, lineSep="\n", pathGlobFilter=CSV_FILES)
+    lines = materialize_large(_with_quote_state(text.select(_position(), "value")))
+    if not lines.where(~_is_proper(columns)).isEmpty():
+        log.warning("Reading %s file by file, because its lines cannot be joined safely", location)
+        return read_file_by_file(spark, location, columns)
+    record = F.regexp_replace("value", r"\r\z", "")
+    records = _join_broken_records(lines.where("NOT is_header")).where(record != "")
+    return name_fields(records.select(LINE_NO, split_fields(record).alias("fields")), columns)
+
+
+def _position() -> Column:
+    return F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("slot"),
+    ).alias(LINE_NO)
+
+
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """Mark the header, and whether each line ``starts_inside`` and ``ends_inside`` a quoted field.
+
+    A line with an odd number of quotes switches between outside and inside. ``switches`` counts
+    such lines from the start of the file: those of earlier blocks, then those of the line's own.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = lines.select("*", f"{LINE_NO}.*", (quotes % 2).alias("switch"))
+    earlier_blocks = Window.partitionBy("file").orderBy("block")
+    blocks = lines.groupBy("file", "block").agg(F.sum("switch").alias("own"))
+    blocks = blocks.withColumn("before", F.sum("own").over(earlier_blocks) - F.col("own"))
+
+    so_far = Window.partitionBy("file", "block").orderBy("slot")
+    is_filled = ~F.col("value").isin("", "\r")
+    is_first_filled = is_filled & (F.count_if(is_filled).over(so_far) == 1)
+    counted = lookup(lines, materialize(blocks), ["file", "block"], spread_by="slot").withColumns(
+        {
+            "switches": F.col("before") + F.sum("switch").over(so_far),
+            "is_header": (F.col("block") == 0) & is_first_filled,
+        }
+    )
+    return counted.selectExpr(
+        LINE_NO,
+        "value",
+        "is_header",
+        "switches",
+        "(switches - switch) % 2 = 1 AS starts_inside",
+        "switches % 2 = 1 AS ends_inside",
+    )
+
+
+def _is_proper(columns: Sequence[str]) -> Column:
+    """Whether a line's quotes are where they belong and, for a header, it names the columns."""
+    closed = F.expr("""concat(IF(starts_inside, '"', ''), value, IF(ends_inside, '"', ''))""")
+    names_columns = F.lower(F.translate("value", '"\r', "")) == ",".join(columns).lower()
+    # A cluster that grows between the two scans may cut other blocks, which then have no count.
+    is_counted = F.isnotnull("switches")
+    return is_counted & matches(closed, _PROPER_RECORD) & (~F.col("is_header") | names_columns)
+
+
+def _join_broken_records(lines: DataFrame) -> DataFrame:
+    """A file's n-th broken record runs from its switch 2n − 1 to its switch 2n."""
+    is_piece = F.col("starts_inside") | F.col("ends_inside")
+    pieces = lines.where(is_piece).groupBy(f"{LINE_NO}.file", F.expr("(switches + 1) div 2"))
+    in_order = F.sort_array(F.collect_list(F.struct(LINE_NO, "value")))
+    joined = pieces.agg(
+        F.min(LINE_NO).alias(LINE_NO), F.array_join(in_order["value"], "\n").alias("value")
+    )
+    return lines.where(~is_piece).select(LINE_NO, "value").union(joined.select(LINE_NO, "value"))

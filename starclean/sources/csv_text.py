@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starclean.operators.columns import LINE_NO, ddl, text_columns
+from starclean.operators.columns import LINE_NO
 from starclean.sources.folders import read_files
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -81,12 +81,17 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
+def name_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace ``fields`` by the text of ``columns``, by position, with missing values as null."""
+    cells = (f"get(fields, {place}) AS {name}" for place, name in enumerate(columns))
+    known = records.withColumn("fields", F.transform("fields", null_if_missing))
+    return known.selectExpr("*", *cells).drop("fields")
+
+
 def parse_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``file_id``, ``record_no`` and the text of ``columns``, by position, for every record."""
     records = split_records(files.select("file_id", "content")).where("record_no > 0")
-    cells = (f"get(fields, {place}) AS {name}" for place, name in enumerate(columns))
-    known = records.withColumn("fields", F.transform("fields", null_if_missing))
-    return known.selectExpr("file_id", "record_no", *cells)
+    return name_fields(records, columns)
 
 
 def read_csv_folder(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
@@ -110,29 +115,6 @@ def in_file_order(records: DataFrame) -> DataFrame:
     return records.selectExpr(position, "*").drop("file_id", "record_no")
 
 
-def read_large_csv(
-    spark: SparkSession, location: str, columns: Sequence[str], quoted_line_breaks: bool = True
-) -> DataFrame:
-    """Files too large to hold as one value, read by Spark's own reader as one ordered log.
-
-    A file whose fields may hold line breaks has to be read from its start by one task. Switch
-    ``quoted_line_breaks`` off to let many tasks share each file.
-    """
-    records = spark.read.options(**DOUBLED_QUOTES).csv(
-        location,
-        schema=ddl(text_columns(*columns)),
-        header=True,
-        enforceSchema=False,
-        multiLine=quoted_line_breaks,
-        pathGlobFilter=CSV_FILES,
-    )
-    position = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
-    cells = (null_if_missing(F.col(name)).alias(name) for name in columns)
-    return records.select(position.alias(LINE_NO), *cells)
-
-
 def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(field, r'(?s)^"(.*)"\z', "$1")
     is_quoted = F.startswith(field, F.lit('"'))

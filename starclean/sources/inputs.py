@@ -4,37 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starclean.operators.columns import Schema, data_columns
-from starclean.sources.csv_text import (
-    CSV_FILES,
-    in_file_order,
-    parse_csv_files,
-    read_large_csv,
-    require_header,
-)
+from starclean.sources.csv_large import read_file_by_file, read_line_by_line
+from starclean.sources.csv_text import CSV_FILES, in_file_order, parse_csv_files, require_header
 from starclean.sources.folders import list_files, read_files
 from starclean.sources.tables import FEED_SCHEMAS, read_for_parsing, read_parquet, use_idle_cores
 
 # The largest CSV file that a task takes into memory whole.
 WHOLE_FILE_LIMIT_BYTES = 64 * 1024 * 1024
+# A larger file than this is shared between tasks, if it is also more than one core's share.
+ONE_TASK_LIMIT_BYTES = 1024 * 1024 * 1024
 
 
-def read_input(
-    spark: SparkSession, location: str, schema: Schema, quoted_line_breaks: bool = True
-) -> DataFrame:
+def read_input(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     """The rows at ``location`` with their position in ``line_no``.
 
     If there are ``.csv`` files, they are read in order of name, with all of the schema's data
     columns as text; a header that names others fails the job. Otherwise the location is a Parquet
     table of that schema.
     """
-    [(largest,)] = list_files(spark, location, CSV_FILES).select(F.max("length")).collect()
+    sizes = list_files(spark, location, CSV_FILES).select(F.max("length"), F.sum("length"))
+    [(largest, total)] = sizes.collect()
     if largest is None:
         return use_idle_cores(read_parquet(spark, location, schema))
     columns = data_columns(schema)
-    if largest > WHOLE_FILE_LIMIT_BYTES:
-        return read_large_csv(spark, location, columns, quoted_line_breaks)
-    files = require_header(read_files(spark, location, CSV_FILES, "file_id"), columns)
-    return in_file_order(parse_csv_files(files, columns))
+    if largest <= WHOLE_FILE_LIMIT_BYTES:
+        files = require_header(read_files(spark, location, CSV_FILES, "file_id"), columns)
+        return in_file_order(parse_csv_files(files, columns))
+    if largest <= max(ONE_TASK_LIMIT_BYTES, total / spark.sparkContext.defaultParallelism):
+        return read_file_by_file(spark, location, columns)
+    return read_line_by_line(spark, location, columns)
 
 
 def feed_files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -12,7 +12,8 @@ from starclean.operators.columns import text_columns
 from starclean.sources import inputs
 from starclean.sources.csv_export import current_export, export_csv, read_export
 from starclean.sources.csv_inference import read_csv_inferred
-from starclean.sources.csv_text import MISSING_TOKENS, read_csv_folder, read_large_csv
+from starclean.sources.csv_large import read_line_by_line
+from starclean.sources.csv_text import MISSING_TOKENS, read_csv_folder
 from tests.support import in_order, rows_of, settings, table
 
 MARK = b"\xef\xbb\xbf"
@@ -60,12 +61,34 @@ def test_odd_files_and_lines(spark, tmp_path):
     ]
 
 
-def test_a_split_file_keeps_its_order(spark, tmp_path):
+def test_a_split_file_keeps_its_order(spark, tmp_path, as_if_large):
     (tmp_path / "log.csv").write_text("A\n" + "".join(f"{n}\n" for n in range(5000)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
-        rows = read_large_csv(spark, str(tmp_path), ["a"], quoted_line_breaks=False)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        rows = read_line_by_line(spark, str(tmp_path), ["a"])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
         assert rows.select(F.spark_partition_id()).distinct().count() > 5
-        assert [int(row.a) for row in rows.orderBy("line_no").collect()] == list(range(5000))
+    assert [int(row.a) for row in rows.orderBy("line_no").collect()] == list(range(5000))
+
+
+def test_records_are_joined_again_across_lines_and_blocks(spark, tmp_path, caplog):
+    records = [*random_records(3, 300), ["long", "line\n" * 900, "end"], *random_records(4, 300)]
+    for name, some in (("1.csv", records[:400]), ("2.csv", records[400:])):
+        text = io.StringIO()
+        csv.writer(text).writerows([[], "ABC", *some, []])
+        (tmp_path / name).write_bytes(text.getvalue().encode("utf-8-sig"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        rows = read_line_by_line(spark, str(tmp_path), list("abc"))
+    assert "file by file" not in caplog.text
+    assert [list(row[1:]) for row in rows.orderBy("line_no").collect()] == [
+        [None if cell in MISSING_TOKENS else cell for cell in record] for record in records
+    ]
+
+
+def test_stray_quotes_are_not_taken_for_a_broken_record(spark, tmp_path, caplog):
+    (tmp_path / "1.csv").write_bytes(b'A,B\n12" pan,x\nplain,y\n9" lid,"two\nlines"\n')
+    rows = read_line_by_line(spark, str(tmp_path), ["a", "b"]).orderBy("line_no").collect()
+    assert [row[1:] for row in rows] == [('12" pan', "x"), ("plain", "y"), ('9" lid', "two\nlines")]
+    assert "file by file" in caplog.text
 
 
 def test_large_and_small_files_are_read_alike(spark, tmp_path, monkeypatch):
@@ -80,15 +103,17 @@ def test_large_and_small_files_are_read_alike(spark, tmp_path, monkeypatch):
     assert read() == expected
     monkeypatch.setattr(inputs, "WHOLE_FILE_LIMIT_BYTES", 1)
     assert read() == expected
+    monkeypatch.setattr(inputs, "ONE_TASK_LIMIT_BYTES", 1)
+    assert read() == expected
 
 
-@pytest.mark.parametrize("whole_file_limit", [1, 1000])
-def test_a_file_with_other_columns_fails_the_job(spark, tmp_path, monkeypatch, whole_file_limit):
-    monkeypatch.setattr(inputs, "WHOLE_FILE_LIMIT_BYTES", whole_file_limit)
+@pytest.mark.parametrize("limits", [(1000, 1000), (1, 1000), (1, 1)])
+def test_a_file_with_other_columns_fails_the_job(spark, tmp_path, monkeypatch, limits):
+    monkeypatch.setattr(inputs, "WHOLE_FILE_LIMIT_BYTES", limits[0])
+    monkeypatch.setattr(inputs, "ONE_TASK_LIMIT_BYTES", limits[1])
     (tmp_path / "right.csv").write_bytes(MARK + b'"A",b\r\n1,2\r\n')
-    for line_breaks in (True, False):
-        rows = inputs.read_input(spark, str(tmp_path), text_columns("a", "b"), line_breaks)
-        assert rows_of(rows.select("b")) == [("2",)]
+    rows = inputs.read_input(spark, str(tmp_path), text_columns("a", "b"))
+    assert rows_of(rows.select("b")) == [("2",)]
     (tmp_path / "swapped.csv").write_bytes(b"B,A\n2,1\n")
     with pytest.raises(Exception, match="swapped.csv"):
         inputs.read_input(spark, str(tmp_path), text_columns("a", "b")).collect()

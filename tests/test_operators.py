@@ -17,7 +17,7 @@ from starclean.operators.dimensions import coded_dimension
 from starclean.operators.impute import fill_from_history, last_known_values
 from starclean.operators.numbering import number_rows
 from starclean.operators.quantiles import distribution, quartiles
-from tests.support import in_order, rows_of, table
+from tests.support import in_order, rows_of, settings, table
 
 AMOUNT = "decimal(30,2)"
 
@@ -82,9 +82,14 @@ def test_lookup_spreads_hot_and_null_keys_and_loses_nothing(spark, as_if_large):
 
 def test_lookup_broadcasts_only_what_it_measured_as_small(spark, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 10_000)
-    assert lookup.fits_broadcast(spark.range(10).selectExpr("id", "'short' AS name"))
-    assert not lookup.fits_broadcast(spark.range(10).selectExpr("id", "repeat('x', 2000) AS name"))
-    assert not lookup.fits_broadcast(spark.range(10_000))
+    short, long = (spark.range(10).withColumn("name", F.lit("x" * n)) for n in (5, 2000))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "0"}):
+        assert lookup.fits_broadcast(short)
+        assert not lookup.fits_broadcast(long)
+        assert not lookup.fits_broadcast(spark.range(10_000))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "30KB"}):
+        assert lookup.fits_broadcast(long)
+        assert not lookup.fits_broadcast(spark.range(10_000))
 
 
 def test_history_is_the_last_value_even_from_a_later_row(spark, as_if_large):
