@@ -17,7 +17,7 @@ MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
 WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
-SECONDS_PER_HOUR = 3600
+MICROSECONDS_PER_HOUR = 3_600_000_000
 
 # The ways to write a date, as patterns in which Y, M and D stand for the year, month and day.
 _YEAR_FIRST = "Y[-/]M[-/]D"
@@ -92,7 +92,7 @@ def hours_since_midnight_of(day: Column, moment: Column) -> Column:
     This subtracts, because ``timestamp_diff`` would first move both into the session's time zone.
     """
     seconds = (moment - day.cast("timestamp_ntz")).cast("decimal(18,6)")
-    return seconds.cast("double") / SECONDS_PER_HOUR
+    return (seconds * 1_000_000).cast("bigint") / MICROSECONDS_PER_HOUR
 
 
 def date_key(day: Column) -> Column:

@@ -6,7 +6,7 @@ sorted into ranges across the cluster, and only the few ranges that hold a quart
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starclean.operators.numbering import RANGE, sort_into_ranges
@@ -47,18 +47,18 @@ def quartiles(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "rank_after", F.col("rank_before") + F.sum("frequency").over(in_range)
     )
     scale = values.schema["value"].dataType.scale
-    neighbours, interpolated = [], []
-    for name, quarters in QUARTILES.items():
-        position = f"((value_count - 1) * {quarters})"
-        for side, rank in (("below", f"{position} div 4"), ("above", f"({position} + 3) div 4")):
-            neighbours.append(F.expr(f"min(IF(rank_after > {rank}, value, NULL)) AS {name}_{side}"))
-        gap = f"CAST({name}_above - {name}_below AS {decimal_with_scale(scale)})"
-        weight = f"CAST({position} % 4 * 0.25 AS decimal(2,2))"
-        interpolated.append(
-            f"CAST({name}_below + {gap} * {weight} AS {decimal_with_scale(scale + 2)}) AS {name}"
-        )
-    total = F.expr("coalesce(max(value_count), 0) AS value_count")
-    return ranked.groupBy(*by).agg(total, *neighbours).selectExpr(*by, "value_count", *interpolated)
+    figures = [_quartile(quarters, scale).alias(name) for name, quarters in QUARTILES.items()]
+    return ranked.groupBy(*by).agg(F.expr("coalesce(max(value_count), 0) AS value_count"), *figures)
+
+
+def _quartile(quarters: int, scale: int) -> Column:
+    """An aggregate over ranked values. Positions are counted in quarters, so they stay whole."""
+    position = f"((value_count - 1) * {quarters})"
+    below = F.expr(f"min(value) FILTER (WHERE rank_after > {position} div 4)")
+    above = F.expr(f"min(value) FILTER (WHERE rank_after > ({position} + 3) div 4)")
+    weight = F.expr(f"max({position}) % 4 * 0.25").cast("decimal(2,2)")
+    gap = (above - below).cast(decimal_with_scale(scale))
+    return (below + gap * weight).cast(decimal_with_scale(scale + 2))
 
 
 def _ranges_with_quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:

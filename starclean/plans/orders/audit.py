@@ -84,16 +84,16 @@ def orphan_keys(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     Ids are counted before the join, so the busiest customer joins as a single row.
     """
     key = ["dimension", "missing_id"]
-    used = orders.selectExpr("stack(2, 'customer', customer_id, 'product', product_id)", "batch_no")
-    uses = used.toDF(*key, "batch_no").groupBy(*key)
-    known = customers.selectExpr("'customer'", "customer_id").union(
-        products.selectExpr("'product'", "product_id")
-    )
-    return uses.agg(
+    both_ids = "stack(2, 'customer', customer_id, 'product', product_id) AS (dimension, missing_id)"
+    used = orders.selectExpr(both_ids, "batch_no").groupBy(*key)
+    uses = used.agg(
         F.count("*").alias("row_count"),
         F.min("batch_no").alias("first_batch_no"),
         F.max("batch_no").alias("last_batch_no"),
-    ).join(known.toDF(*key), key, "left_anti")
+    )
+    known_customers = customers.selectExpr("'customer'", "customer_id")
+    known = known_customers.union(products.selectExpr("'product'", "product_id")).toDF(*key)
+    return uses.join(known, key, "left_anti")
 
 
 def reject_rates(checked: DataFrame) -> DataFrame:

@@ -10,19 +10,17 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import batched
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starclean.plans.orders import inputs, masters, rules, staging
+from starclean.plans.orders import inputs, masters
+from starclean.plans.orders.passes import stage_batches
 from starclean.plans.orders.policies import INSERT_ONLY, FactPolicy
-from starclean.plans.orders.run_log import BatchSummary, stage_entries, utc_now
-from starclean.plans.orders.schema import BATCH_PREFIX, TABLES
-from starclean.runtime.parallel import together
-from starclean.runtime.scratch import materialize_large
+from starclean.plans.orders.run_log import BatchSummary
+from starclean.plans.orders.schema import TABLES
+from starclean.runtime.parallel import for_each
 from starclean.sources.csv_export import export_csv
-from starclean.sources.warehouse import Change, Warehouse
+from starclean.sources.warehouse import Warehouse
 from starclean.sources.workbooks import read_workbook_folder
 
 log = logging.getLogger(__name__)
@@ -52,14 +50,6 @@ class LoadStopped(RuntimeError):
     """A gate stopped the load. Starting it again resumes with the unfinished batch."""
 
 
-class _StagedBatch(NamedTuple):
-    """One batch whose output is written but not yet committed."""
-
-    batch_no: int
-    summary: BatchSummary
-    changes: Mapping[str, Change]
-
-
 def run_load(
     spark: SparkSession, source: str, warehouse: str, options: LoadOptions = DEFAULT_OPTIONS
 ) -> Warehouse:
@@ -117,7 +107,7 @@ def load_batches(
     pending = sorted(batch_sizes.keys() - finished)
     for in_pass in batched(pending, options.batches_per_pass):
         sizes = {batch_no: batch_sizes[batch_no] for batch_no in in_pass}
-        for batch in _stage(warehouse, rows, sizes, options.policy):
+        for batch in stage_batches(warehouse, rows, sizes, options.policy):
             if options.gate:
                 options.gate(batch.summary)
             finished = [*finished, batch.batch_no]
@@ -128,13 +118,15 @@ def load_batches(
 
 def export_audit_tables(warehouse: Warehouse) -> None:
     """Replace the CSV exports of the quarantine and the run log, which has one row per batch."""
-    quarantine = warehouse.read("quarantine").sortWithinPartitions("quarantine_id")
-    run_log = warehouse.read("run_log").coalesce(1).sortWithinPartitions("run_id")
-    together(
-        warehouse.spark,
-        lambda: export_csv(quarantine, export_location(warehouse, "quarantine"), False),
-        lambda: export_csv(run_log, export_location(warehouse, "run_log"), False),
-    )
+    tables = {
+        "quarantine": warehouse.read("quarantine").sortWithinPartitions("quarantine_id"),
+        "run_log": warehouse.read("run_log").coalesce(1).sortWithinPartitions("run_id"),
+    }
+
+    def export(table: str, rows: DataFrame) -> None:
+        export_csv(rows, export_location(warehouse, table), byte_order_mark=False)
+
+    for_each(warehouse.spark, export, tables)
 
 
 def export_location(warehouse: Warehouse, table: str) -> str:
@@ -152,47 +144,3 @@ def reject_rate_gate(max_percent: float) -> Callable[[BatchSummary], None]:
             )
 
     return gate
-
-
-def _stage(
-    warehouse: Warehouse, rows: DataFrame, batch_sizes: Mapping[int, int], policy: FactPolicy
-) -> list[_StagedBatch]:
-    """Validate the batches against the stored dimensions and write what each one changes."""
-    spark, started_at = warehouse.spark, utc_now()
-    due = rows.where(F.col("batch_no").isin(*batch_sizes))
-    dimensions = warehouse.read("dim_customer"), warehouse.read("dim_product")
-    checked = materialize_large(rules.check_orders(due, *dimensions))
-    valid, rejected = rules.split_by_verdict(checked)
-    priced = rules.price_orders(valid)
-    facts, rejects, days, last_run_id = together(
-        spark,
-        lambda: policy.stage(warehouse, priced),
-        lambda: staging.stage_rejects(warehouse, rejected),
-        lambda: staging.orders_per_day(priced),
-        lambda: masters.highest_key(warehouse, "run_log"),
-    )
-    dates, valid_orders, folder_rows = together(
-        spark,
-        lambda: staging.stage_new_dates(warehouse, days),
-        lambda: staging.orders_per_batch(days),
-        lambda: warehouse.folder_rows(staging.folders_in(facts, rejects)),
-    )
-    summaries = [
-        BatchSummary(
-            run_id=run_id,
-            batch_name=f"{BATCH_PREFIX}{batch_no}",
-            started_at=started_at,
-            ended_at=utc_now(),
-            rows_extracted=batch_sizes[batch_no],
-            rows_valid=valid_orders[batch_no],
-            rows_rejected=rejects.get(batch_no, Change()).growth(folder_rows),
-            rows_loaded=facts.get(batch_no, Change()).growth(folder_rows),
-        )
-        for run_id, batch_no in enumerate(batch_sizes, last_run_id + 1)
-    ]
-    entries = dict(zip(batch_sizes, stage_entries(warehouse, summaries), strict=True))
-    tables = {"fact_sales": facts, "dim_date": dates, "quarantine": rejects, "run_log": entries}
-    return [
-        _StagedBatch(number, summary, {name: tables[name].get(number, Change()) for name in tables})
-        for number, summary in zip(batch_sizes, summaries, strict=True)
-    ]

@@ -6,11 +6,10 @@ Unlike Spark's ``inferSchema`` this knows the usual missing-value words and leav
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starclean.functions.numbers import is_written_whole, parse_number
-from starclean.operators.columns import quoted
 from starclean.sources.csv_text import CSV_FILES, header_fields, null_if_missing, split_records
 from starclean.sources.folders import read_files
 
@@ -27,32 +26,30 @@ def infer_columns(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A column is ``bigint`` if all its values are numbers written without point or exponent, else
     ``double`` if all are numbers or it has none, else ``string``.
     """
-    cells = _records_with_header(files.select(*by, "content")).selectExpr(
-        *by,
-        "record_no",
-        "posexplode(arrays_zip(header, slice(fields, 1, IF(record_no > 0, size(header), 0))))",
-    )
-    cells = cells.withColumns(
-        {"column_name": F.col("col.header"), "cell": null_if_missing(F.col("col.1"))}
+    records = _records_with_header(files.select(*by, "content"))
+    is_record, cell = F.col("record_no") > 0, F.col("cell")
+    cells = (
+        records.select("*", F.posexplode("header").alias("place", "column_name"))
+        .withColumn("cell", F.when(is_record, null_if_missing(F.get("fields", "place"))))
+        .withColumns({"number": parse_number(cell), "is_whole": is_written_whole(cell)})
     )
-    cell = F.col("cell")
-    typed = cells.withColumns({"number": parse_number(cell), "is_whole": is_written_whole(cell)})
-    columns = typed.groupBy(*by, "column_name").agg(
+    columns = cells.groupBy(*by, "column_name").agg(
         F.expr(f"{_INFERRED_TYPE} AS inferred_type"),
-        F.expr("min(pos) + 1 AS column_no"),
-        F.expr("count_if(record_no > 0 AND pos = 0) AS records_led"),
-        F.expr("count(cell) AS non_null_count"),
-        F.expr("sum(number) AS total"),
+        (F.min("place") + 1).alias("column_no"),
+        F.count_if(is_record & (F.col("place") == 0)).alias("first_cells"),
+        F.count(cell).alias("non_null_count"),
+        F.sum("number").alias("total"),
     )
-    group = f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
-    return columns.selectExpr(
+    # Every record has exactly one first cell, whichever column its file puts there.
+    row_count = F.sum("first_cells").over(Window.partitionBy(*by))
+    return columns.select(
         *by,
         "column_name",
         "column_no",
         "inferred_type",
-        f"sum(records_led) OVER ({group}) AS row_count",
+        row_count.alias("row_count"),
         "non_null_count",
-        "IF(inferred_type = 'string', NULL, total) AS value_sum",
+        F.when(F.col("inferred_type") != "string", F.col("total")).alias("value_sum"),
     )
 
 

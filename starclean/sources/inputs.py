@@ -11,8 +11,10 @@ from starclean.sources.tables import FEED_SCHEMAS, read_for_parsing, read_parque
 
 # The largest CSV file that a task takes into memory whole.
 WHOLE_FILE_LIMIT_BYTES = 64 * 1024 * 1024
-# A larger file than this is shared between tasks, if it is also more than one core's share.
+# A file up to this size is never shared between tasks.
 ONE_TASK_LIMIT_BYTES = 1024 * 1024 * 1024
+# Sharing files between tasks takes about this many times the work.
+_SHARING_COST = 5
 
 
 def read_input(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
@@ -30,7 +32,8 @@ def read_input(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     if largest <= WHOLE_FILE_LIMIT_BYTES:
         files = require_header(read_files(spark, location, CSV_FILES, "file_id"), columns)
         return in_file_order(parse_csv_files(files, columns))
-    if largest <= max(ONE_TASK_LIMIT_BYTES, total / spark.sparkContext.defaultParallelism):
+    work_per_core_if_shared = _SHARING_COST * total / spark.sparkContext.defaultParallelism
+    if largest <= max(ONE_TASK_LIMIT_BYTES, work_per_core_if_shared):
         return read_file_by_file(spark, location, columns)
     return read_line_by_line(spark, location, columns)
 
