@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starclean.catalog import QUERIES
@@ -27,8 +28,14 @@ from starclean.runtime.session import start_session
 from starclean.sources import maintenance
 from starclean.sources.csv_export import export_csv
 from starclean.sources.inputs import read_input
-from starclean.sources.tables import FEED_SCHEMAS, ORDER_BATCHES, RAW_SCHEMAS, read_table
-from starclean.sources.warehouse import Warehouse
+from starclean.sources.tables import (
+    FEED_SCHEMAS,
+    ORDER_BATCHES,
+    RAW_SCHEMAS,
+    WrongSource,
+    read_table,
+)
+from starclean.sources.warehouse import Warehouse, WrongWarehouse
 from starclean.streaming import orders as order_streams
 from starclean.streaming.arrivals import run_stream, watch_csv_files, watch_parquet
 from starclean.streaming.store_logs import ingest_csv_files, keep_first_sales
@@ -39,12 +46,14 @@ log = logging.getLogger(__name__)
 Arguments = argparse.Namespace
 
 REFRESHES = {"shop": shop.run_refresh, "store": store.run_refresh}
+# Each report with the dimensions that a warehouse must have to answer it.
 REPORTS = {
-    "row-counts": profile.row_counts,
-    "top-spenders": shop.top_spenders,
-    "top-branch-products": store_reports.top_branch_products,
-    "sales-by-month": store_reports.sales_by_month,
-    "sales-by-segment": net_sales_by_segment,
+    "row-counts": (profile.row_counts, []),
+    "top-spenders": (shop.top_spenders, ["dim_customer"]),
+    "top-branch-products": (store_reports.top_branch_products, ["dim_location"]),
+    "sales-by-month": (store_reports.sales_by_month, ["dim_location"]),
+    "sales-detail": (store_reports.sales_in_detail, ["dim_location"]),
+    "sales-by-segment": (net_sales_by_segment, ["dim_customer", "dim_date"]),
 }
 # The streams over Parquet files, each with the feed whose columns the files have.
 ROW_STREAMS = {"first-sales": ("store", keep_first_sales), "lateness": ("web", monitor_lateness)}
@@ -110,7 +119,12 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 def report(spark: SparkSession, args: Arguments) -> None:
     """Answer a ready-made report from a stored warehouse alone."""
-    _deliver(REPORTS[args.report](_open(spark, args.warehouse).tables()), args.export)
+    tables = _open(spark, args.warehouse).tables()
+    answer, dimensions = REPORTS[args.report]
+    for name in dimensions:
+        if name not in tables:
+            raise WrongWarehouse(f"{args.warehouse} has no table '{name}' for this report")
+    _deliver(answer(tables), args.export)
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:
@@ -201,7 +215,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except (ConstraintError, load.LoadStopped) as refusal:
         print(refusal, file=sys.stderr)
         return 1
-    except (FileNotFoundError, masters.WrongWarehouse) as mistake:
+    except (FileNotFoundError, WrongSource, WrongWarehouse, AnalysisException) as mistake:
         print(mistake, file=sys.stderr)
         return 2
     return 0

@@ -31,7 +31,7 @@ def cluster_by_shared_value(
     anchors = holdings.groupBy("shared").agg(F.min("node").alias("link"), F.count("*").alias("n"))
     anchors = materialize(anchors.where("n > 1").drop("n"))
     links = lookup(holdings, anchors, ["shared"], spread_by="node").where("link < node")
-    stars = _contract_to_stars(links.select("node", "link"), local_members)
+    stars = _rewire_to_stars(links.select("node", "link"), local_members)
 
     everyone = pairs.select(member, member).union(stars).toDF(member, "link")
     members = materialize(everyone.groupBy(member).agg(F.min("link").alias("cluster_id")))
@@ -40,7 +40,7 @@ def cluster_by_shared_value(
     return sized.fillna({"cluster_size": 1}).select(member, "cluster_id", "cluster_size")
 
 
-def _contract_to_stars(links: DataFrame, local_members: int) -> DataFrame:
+def _rewire_to_stars(links: DataFrame, local_members: int) -> DataFrame:
     """Rewire (``node``, smaller ``link``) pairs until each link is its component's minimum."""
     while True:
         nearby = links.repartitionByRange("node", "link")

@@ -18,6 +18,7 @@ from starclean.sources.tables import (
     CUSTOMER_CELLS,
     ORDER_CELLS,
     PRODUCT_CELLS,
+    WrongSource,
     read_for_parsing,
     read_table,
 )
@@ -92,8 +93,11 @@ def count_batches(rows: DataFrame, sheets: DataFrame | None = None) -> dict[int,
     """The number of rows in each batch. A batch in ``sheets`` is included even without any."""
     tallies = rows.selectExpr("batch_no", "1L AS size")
     if sheets is not None:
-        tallies = tallies.union(sheets.selectExpr("batch_no", "0L AS size"))
-    return dict(tallies.dropna().groupBy("batch_no").sum("size").collect())
+        tallies = tallies.union(sheets.selectExpr("batch_no", "0L AS size").dropna())
+    sizes = dict(tallies.groupBy("batch_no").sum("size").collect())
+    if None in sizes:
+        raise WrongSource(f"{sizes[None]} order rows have no batch_no")
+    return sizes
 
 
 def from_tables(spark: SparkSession, data_dir: str) -> OrderInput:
@@ -114,13 +118,13 @@ def from_workbooks(workbooks: DataFrame) -> OrderInput:
     scan = scan_sheets(workbooks, f"customers|products|{ORDER_SHEETS}", columns, DATE_CELLS)
     rows = scan.rows().withColumn(LINE_NO, F.struct("workbook_id", "row_no"))
     sheet = F.col("sheet_name")
-    is_order_sheet, batch_no = sheet.startswith(BATCH_PREFIX), batch_number(sheet)
+    batch_no = batch_number(sheet)
 
     def master(sheet_name: str, cells: Sequence[str]) -> DataFrame:
         listed = rows.where((sheet == sheet_name) & F.isnotnull(cells[0])).select(LINE_NO, *cells)
         return materialize(first_by_key(listed, cells[0]).drop(COPIES))
 
-    orders = rows.where(is_order_sheet).withColumns(
+    orders = rows.where(F.isnotnull(batch_no)).withColumns(
         {"batch_no": batch_no, "updated_at": parse_timestamp(F.col("updated_at"))}
     )
     sheets = scan.sheets().withColumn("batch_no", batch_no)

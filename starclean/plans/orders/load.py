@@ -17,7 +17,6 @@ from starclean.plans.orders import inputs, masters
 from starclean.plans.orders.passes import stage_batches
 from starclean.plans.orders.policies import INSERT_ONLY, FactPolicy
 from starclean.plans.orders.run_log import BatchSummary
-from starclean.plans.orders.schema import TABLES
 from starclean.runtime.parallel import for_each
 from starclean.sources.csv_export import export_csv
 from starclean.sources.warehouse import Warehouse
@@ -89,7 +88,7 @@ def set_up(
     policy: FactPolicy = INSERT_ONLY,
 ) -> None:
     """Create the absent tables and seed the empty dimensions."""
-    masters.create_tables(warehouse, {**TABLES, "fact_sales": policy.schema})
+    masters.create_tables(warehouse, policy.schema)
     masters.seed_dimensions(warehouse, {"dim_customer": customers, "dim_product": products})
 
 

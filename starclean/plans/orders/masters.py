@@ -10,7 +10,7 @@ from starclean.operators.columns import LINE_NO, Schema, conform
 from starclean.operators.constraints import enforce, primary_key
 from starclean.operators.dedup import first_by_key
 from starclean.operators.numbering import number_rows
-from starclean.plans.orders.schema import PRIMARY_KEYS, TABLES
+from starclean.plans.orders.schema import FACT_SALES, PRIMARY_KEYS, TABLES
 from starclean.runtime.parallel import for_each, together
 from starclean.sources.warehouse import Warehouse
 
@@ -19,16 +19,9 @@ log = logging.getLogger(__name__)
 NATURAL_IDS = {"dim_customer": "customer_id", "dim_product": "product_id"}
 
 
-class WrongWarehouse(ValueError):
-    """A location holds tables of the expected names but with other columns."""
-
-
-def create_tables(warehouse: Warehouse, schemas: Mapping[str, Schema] = TABLES) -> None:
-    """Create the absent tables. Existing ones keep their rows, but must have the same columns."""
-    for table in warehouse.table_names():
-        if table in schemas and warehouse.schema(table) != schemas[table]:
-            raise WrongWarehouse(f"{table} at {warehouse.location} was made by another kind of job")
-    warehouse.create_if_absent(schemas)
+def create_tables(warehouse: Warehouse, fact_schema: Schema = FACT_SALES) -> None:
+    """Create those of the six tables that are absent. Existing ones keep their rows."""
+    warehouse.create_if_absent({**TABLES, "fact_sales": fact_schema})
 
 
 def seed_dimensions(warehouse: Warehouse, masters: Mapping[str, DataFrame]) -> list[str]:

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starclean.operators.columns import Schema, data_columns
+from starclean.operators.columns import LINE_NO, Schema, data_columns
 from starclean.sources.csv_large import read_file_by_file, read_line_by_line
 from starclean.sources.csv_text import CSV_FILES, in_file_order, parse_csv_files, require_header
 from starclean.sources.folders import list_files, read_files
-from starclean.sources.tables import FEED_SCHEMAS, read_for_parsing, read_parquet, use_idle_cores
+from starclean.sources.tables import (
+    FEED_SCHEMAS,
+    WrongSource,
+    read_for_parsing,
+    read_parquet,
+    use_idle_cores,
+)
 
 # The largest CSV file that a task takes into memory whole.
 WHOLE_FILE_LIMIT_BYTES = 64 * 1024 * 1024
@@ -22,12 +28,12 @@ def read_input(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
 
     If there are ``.csv`` files, they are read in order of name, with all of the schema's data
     columns as text; a header that names others fails the job. Otherwise the location is a Parquet
-    table of that schema.
+    table with those columns. If it has no ``line_no``, the order of its files and rows counts.
     """
     sizes = list_files(spark, location, CSV_FILES).select(F.max("length"), F.sum("length"))
     [(largest, total)] = sizes.collect()
     if largest is None:
-        return use_idle_cores(read_parquet(spark, location, schema))
+        return use_idle_cores(_read_checked_parquet(spark, location, schema))
     columns = data_columns(schema)
     if largest <= WHOLE_FILE_LIMIT_BYTES:
         files = require_header(read_files(spark, location, CSV_FILES, "file_id"), columns)
@@ -46,3 +52,16 @@ def feed_files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 def feed_records(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Every record of a feed as text, with its ``file_id`` and ``record_no``."""
     return parse_csv_files(feed_files(spark, data_dir, feed), data_columns(FEED_SCHEMAS[feed]))
+
+
+def _read_checked_parquet(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
+    """A declared schema alone would make absent files an empty table, and absent columns null."""
+    table = read_parquet(spark, location, schema)
+    if not table.inputFiles():
+        raise FileNotFoundError(f"No CSV or Parquet files at {location}")
+    stored = {name.lower() for name in spark.read.parquet(location).columns}
+    if absent := [name for name in data_columns(schema) if name not in stored]:
+        raise WrongSource(f"{location} lacks the columns {', '.join(absent)}")
+    if LINE_NO in stored:
+        return table
+    return table.withColumn(LINE_NO, F.struct("_metadata.file_path", "_metadata.row_index"))

@@ -91,6 +91,10 @@ _MANY_ROWS = 30_000
 _MANY_FILES = 100
 
 
+class WrongSource(ValueError):
+    """A source lacks something without which none of its rows can be used."""
+
+
 def table_location(data_dir: str, name: str) -> str:
     """Where a raw table lies in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

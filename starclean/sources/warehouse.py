@@ -27,6 +27,10 @@ _PART = "part"
 _FOLDER_OF_FILE = rf"/([^/]+/[0-9a-f]{{32}}(?:/{_PART}=[^/]+)?)/[^/]+\z"
 
 
+class WrongWarehouse(ValueError):
+    """A location holds other tables than the job expects."""
+
+
 class Change(NamedTuple):
     """The written folders that a commit adds to a table, and the stored ones that it drops."""
 
@@ -153,6 +157,7 @@ class Warehouse:
 
     def create_if_absent(self, schemas: Mapping[str, Schema]) -> list[str]:
         """Create the tables that don't exist yet, empty, and return their names."""
+        self._require_same_columns(schemas)
         absent = {name: schemas[name] for name in schemas if name not in self.table_names()}
         if absent:
             self.commit(schemas=absent)
@@ -168,10 +173,15 @@ class Warehouse:
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace or create the given tables, all at the same moment."""
-        self.commit(
-            changes=for_each(self.spark, self.stage_replacement, tables),
-            schemas={name: dict(rows.dtypes) for name, rows in tables.items()},
-        )
+        schemas = {name: dict(rows.dtypes) for name, rows in tables.items()}
+        self._require_same_columns(schemas)
+        self.commit(changes=for_each(self.spark, self.stage_replacement, tables), schemas=schemas)
+
+    def _require_same_columns(self, schemas: Mapping[str, Schema]) -> None:
+        """Every star has a ``fact_sales``, so only its columns show a mistaken location."""
+        for table in self.table_names():
+            if table in schemas and list(schemas[table]) != list(self.schema(table)):
+                raise WrongWarehouse(f"{table} at {self.location} was made by another kind of job")
 
     def _commit_file(self, version: int) -> str:
         return self.path(f"_commits/{version:010d}.json")

@@ -1,7 +1,7 @@
 """Streams of order batches. Batches must land whole and in ascending order, any number at a time.
 
 An order id has to be remembered for ever, so the state lives in stored tables and not in a state
-store with a watermark.
+store with a watermark. Batch headers and master lists are taken as they are when a stream starts.
 """
 
 from pyspark.sql import DataFrame

@@ -13,9 +13,10 @@ from starclean.plans.store import expected_sql as store_sql
 from starclean.plans.store import reports
 from starclean.plans.store import star as store_star
 from starclean.sources.csv_export import current_export
+from starclean.sources.tables import STORE_LOGS
 from starclean.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables, csv_file
-from tests.support import assert_frame_matches_sql, rows_of
+from tests.support import assert_frame_matches_sql, rows_of, write_rows
 
 SALE = {"sale_id": "T1", "store_code": "b1", "sale_date": "03/04/2026", "quantity": "1"}
 ORDER = {"customer_name": "ann lee", "product": "pan", "order_date": "Mar 5, 2026", "quantity": 2}
@@ -124,3 +125,25 @@ def test_missing_inputs_are_named(run, tmp_path, capsys):
     assert f"Source not found: {tmp_path / 'absent.csv'}" in capsys.readouterr().err
     assert run("report", "row-counts", tmp_path) == 2
     assert not (tmp_path / "out").exists()
+
+
+def test_a_good_star_survives_mistaken_sources_and_jobs(run, spark, sample_dir, tmp_path, capsys):
+    unnumbered = {name: kind for name, kind in STORE_LOGS.items() if name != "line_no"}
+    write_rows(tmp_path / "logs" / "1.parquet", unnumbered, [SALE, {**SALE, "quantity": "2"}])
+    write_rows(tmp_path / "logs" / "2.parquet", unnumbered, [{**SALE, "quantity": "3"}])
+    (tmp_path / "nothing").mkdir()
+    star, shop_orders = tmp_path / "star", f"{sample_dir}/shop_orders.parquet"
+    assert run("refresh", "store", tmp_path / "logs", star) == 0
+
+    mistakes = {
+        "No CSV or Parquet files": ("refresh", "store", tmp_path / "nothing", star),
+        "lacks the columns sale_id, store_code": ("refresh", "store", shop_orders, star),
+        "another kind of job": ("refresh", "shop", shop_orders, star),
+        "no table 'dim_customer'": ("report", "top-spenders", star),
+        "nonsense": ("sql", star, "SELECT nonsense FROM fact_sales"),
+    }
+    for message, arguments in mistakes.items():
+        assert run(*arguments) == 2
+        assert message in capsys.readouterr().err
+    facts = Warehouse(spark, str(star)).read("fact_sales")
+    assert rows_of(facts.select("sale_id", "quantity")) == [("T1", 1)]

@@ -10,7 +10,7 @@ from starclean.plans.orders.replay import replay_quarantine
 from starclean.plans.orders.reports import net_sales_by_segment
 from starclean.plans.orders.schema import TABLES
 from starclean.sources.csv_export import read_export
-from starclean.sources.tables import RAW_SCHEMAS, read_table
+from starclean.sources.tables import RAW_SCHEMAS, WrongSource, read_table
 from starclean.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import assert_frame_matches_sql, rows_of, table, write_tables
@@ -112,6 +112,12 @@ def test_readers_never_see_a_batch_that_the_gate_stopped(spark, tmp_path, locati
     assert sizes == {**dict.fromkeys(TABLES, 1), "quarantine": 0}
 
 
+def test_rows_without_a_batch_are_not_passed_over(spark, tmp_path, location):
+    source = small_source(tmp_path, [order(1, 1, "A"), order(2, None, "B")])
+    with pytest.raises(WrongSource, match="1 order rows"):
+        load.run_load(spark, source, location)
+
+
 def test_corrections_survive_a_stop_and_a_rerun(spark, source, location):
     def stop(batch):
         if batch.run_id == 2:
