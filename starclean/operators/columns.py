@@ -41,14 +41,14 @@ def pack(names: Iterable[str]) -> Column:
     return F.expr(f"struct({', '.join(map(quoted, names))})")
 
 
-def spell_out(names: Iterable[str]) -> Column:
-    """The named columns as one text, which is equal for two rows only if every column is."""
-    return F.expr(f"to_json(array({', '.join(f'string({quoted(name)})' for name in names)}))")
+def spell_out(names: Iterable[str]) -> str:
+    """SQL for the named columns as one text, which two rows share only if they share them all."""
+    return f"to_json(array({', '.join(f'string({quoted(name)})' for name in names)}))"
 
 
 def digest(names: Iterable[str]) -> Column:
     """The SHA-256 of the named columns: 32 bytes that stand in for them where they are compared."""
-    return F.unhex(F.sha2(spell_out(names), 256))
+    return F.expr(f"unhex(sha2({spell_out(names)}, 256))")
 
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from enum import IntEnum
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starclean.operators.columns import literal_table, quoted, spell_out
@@ -127,14 +127,20 @@ def _entries(tables: Mapping[str, DataFrame], constraints: Sequence[Constraint])
     for number, constraint in enumerate(constraints):
         for tally in constraint:
             by_table[tally.table].append(_entry(number, tally))
-    scans = [tables[name].select(F.inline(F.array(*found))) for name, found in by_table.items()]
+    scans = [
+        tables[table].selectExpr(f"inline(array({', '.join(entries)}))")
+        for table, entries in by_table.items()
+    ]
     return reduce(DataFrame.union, scans).where("number IS NOT NULL")
 
 
-def _entry(number: int, tally: _Tally) -> Column:
-    if len(tally.key) > 1:
-        key = spell_out(tally.key)
-    else:
-        key = F.expr(f"string({quoted(tally.key[0]) if tally.key else 'NULL'})")
-    fields = (f"{number} AS number", f"{tally.rule} AS rule", f"{tally.is_offer} AS is_offer")
-    return F.when(F.expr(tally.condition), F.struct(*map(F.expr, fields), key.alias("key")))
+def _entry(number: int, tally: _Tally) -> str:
+    """SQL for what a row adds to a tally; null if it doesn't meet the condition."""
+    fields = f"{number} AS number, {tally.rule} AS rule, {tally.is_offer} AS is_offer"
+    return f"IF({tally.condition}, struct({fields}, {_as_text(tally.key)} AS key), NULL)"
+
+
+def _as_text(key: Sequence[str]) -> str:
+    if not key:
+        return "''"
+    return f"string({quoted(key[0])})" if len(key) == 1 else spell_out(key)

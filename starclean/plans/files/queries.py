@@ -23,9 +23,9 @@ def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_result(infer_columns(files, by=["feed"]).drop("column_no"))
 
 
-def scan_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The web shop's CSV records as one table, named by the header and typed by inference."""
-    return typed_table(feed_files(spark, data_dir, "shop"))
+def scan_csv_typed(spark: SparkSession, data_dir: str, feed: str = "shop") -> DataFrame:
+    """A feed's CSV records, by default the shop's, named by the header and typed by inference."""
+    return typed_table(feed_files(spark, data_dir, feed))
 
 
 def scan_workbook_sheets(spark: SparkSession, data_dir: str) -> DataFrame:

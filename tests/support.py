@@ -86,11 +86,22 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_scattered_tables(folder, **tables):
+    """Like ``write_tables``, with each table's rows dealt out to several files."""
+    for name, schema in RAW_SCHEMAS.items():
+        for part in range(3):
+            path = Path(folder) / f"{name}.parquet" / f"{part}.parquet"
+            write_rows(path, schema, tables.get(name, [])[part::3])
+    return str(folder)
+
+
 def database(data_dir):
     """An in-process DuckDB with each raw table as a view."""
     connection = duckdb.connect()
     for name in RAW_SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        path = Path(data_dir) / f"{name}.parquet"
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 

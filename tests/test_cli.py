@@ -12,11 +12,20 @@ from starclean.cli import main
 from starclean.plans.store import expected_sql as store_sql
 from starclean.plans.store import reports
 from starclean.plans.store import star as store_star
-from starclean.sources.csv_export import current_export
+from starclean.plans.transactions import expected_sql as transactions_sql
+from starclean.plans.transactions.queries import transactions_clean
+from starclean.sources.csv_export import current_export, read_export
 from starclean.sources.tables import STORE_LOGS
 from starclean.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables, csv_file
-from tests.support import assert_frame_matches_sql, rows_of, write_rows
+from tests.support import (
+    assert_frame_matches_sql,
+    database,
+    in_order,
+    rows_of,
+    write_rows,
+    write_tables,
+)
 
 SALE = {"sale_id": "T1", "store_code": "b1", "sale_date": "03/04/2026", "quantity": "1"}
 ORDER = {"customer_name": "ann lee", "product": "pan", "order_date": "Mar 5, 2026", "quantity": 2}
@@ -89,6 +98,17 @@ def test_cleaning_csv_transactions_exports_the_table_and_its_report(run, spark,
     assert report["Total Rows"]["count_after"] == str(len(cleaned)) == "40"
 
 
+def test_a_second_cleaning_exports_exactly_its_own_result(run, spark, sample_dir, tmp_path):
+    awkward = write_tables(tmp_path / "raw", **awkward_tables(seed=8))
+    for data_dir in (sample_dir, awkward):
+        assert run("clean", f"{data_dir}/web_transactions.parquet", tmp_path) == 0
+    with database(awkward) as connection:
+        cleaned = connection.sql(transactions_sql.TRANSACTIONS_CLEAN).fetchall()
+    schema = dict(transactions_clean(spark, awkward).dtypes)
+    read_back = read_export(spark, str(tmp_path / "transactions_clean"), schema)
+    assert rows_of(read_back) == in_order([None if v == "" else v for v in row] for row in cleaned)
+
+
 def test_order_commands(run, sample_dir, tmp_path, capsys):
     assert run("check-orders", sample_dir) == 1
     assert "order_id_primary_key" in capsys.readouterr().err

@@ -7,7 +7,12 @@ import pytest
 
 from starclean.catalog import QUERIES
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, paths_of_large_tables, write_tables
+from tests.support import (
+    assert_matches_sql,
+    paths_of_large_tables,
+    write_scattered_tables,
+    write_tables,
+)
 
 
 def sql_beside(name):
@@ -28,7 +33,7 @@ def data_dir(request, spark, tmp_path_factory):
         yield write_tables(folder, **awkward_tables(seed=1))
     elif request.param == "awkward_as_if_large":
         with paths_of_large_tables(spark):
-            yield write_tables(folder, **awkward_tables(seed=6))
+            yield write_scattered_tables(folder, **awkward_tables(seed=6))
     else:
         yield write_tables(folder)
 

@@ -9,16 +9,20 @@ from collections import defaultdict
 from contextlib import suppress
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
+
+from starclean.functions.dates import parse_timestamp
 from starclean.plans.files import queries as file_queries
 from starclean.plans.orders import expected_sql
 from starclean.plans.orders.inputs import DATE_CELLS
 from starclean.plans.orders.load import run_workbook_load
 from starclean.plans.orders.queries import incremental_load_workbooks
-from starclean.sources.tables import CUSTOMER_CELLS, ORDER_CELLS, PRODUCT_CELLS, read_table
+from starclean.sources.tables import CUSTOMER_CELLS, ORDER_CELLS, PRODUCT_CELLS
 from starclean.sources.workbooks import read_workbook_folder, scan_sheets
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_frame_matches_sql,
+    evaluate,
     in_order,
     rows_of,
     sheet_xml,
@@ -76,7 +80,7 @@ def test_unreadable_files_are_reported_and_give_no_rows(spark, tmp_path, caplog)
     assert rows_of(failures.select("workbook_id")) == [(1,), (2,), (3,), (4,)]
 
 
-def order_rows_by_text_search(content):
+def rows_by_text_search(content, sheet_pattern):
     """A second, naive reader, which is enough for the sample's regular XML."""
     archive = zipfile.ZipFile(io.BytesIO(content))
 
@@ -88,7 +92,7 @@ def order_rows_by_text_search(content):
 
     shared = [text(item) for item in find("<si>(.*?)</si>", "sharedStrings.xml")]
     members = dict(find('Id="(.*?)".*?Target="(?:/xl/)?(.*?)"', "_rels/workbook.xml.rels"))
-    for sheet, link in find(r'<sheet name="(orders_batch_\d+)".*?id="(.*?)"', "workbook.xml"):
+    for sheet, link in find(f'<sheet name="({sheet_pattern})".*?id="(.*?)"', "workbook.xml"):
         rows = defaultdict(dict)
         cells = find(r'<c r="([A-Z]+)(\d+)"([^/>]*)>(.*?)</c>', members[link])
         for letters, row_no, attributes, xml in cells:
@@ -98,17 +102,49 @@ def order_rows_by_text_search(content):
                 value = str(datetime(1899, 12, 30) + timedelta(seconds=round(float(value) * 86400)))
             if value:
                 rows[row_no][name] = value
-        for row_no in rows.keys() - {"1"}:
-            yield sheet, int(row_no), *map(rows[row_no].get, ORDER_CELLS)
+        header = list(rows.pop("1").values())
+        for row_no, row in rows.items():
+            yield {**row, "sheet_name": sheet, "row_no": int(row_no), "header": header}
 
 
-def test_the_sample_workbooks_against_a_naive_reader(spark, larger_sample_dir):
-    expected = []
-    for book in read_table(spark, larger_sample_dir, "order_workbooks").collect():
+def sample_rows(data_dir, sheet_pattern):
+    """The matching sheets' rows of all readable workbooks, with their position."""
+    rows = []
+    for book in pq.read_table(f"{data_dir}/order_workbooks.parquet").to_pylist():
         with suppress(zipfile.BadZipFile):
-            expected += [(book[0], *row) for row in order_rows_by_text_search(book.content)]
+            found = rows_by_text_search(book["content"], sheet_pattern)
+            rows += [{**row, "workbook_id": book["workbook_id"]} for row in found]
+    return [{**row, "line_no": row["workbook_id"] * 10**7 + row["row_no"]} for row in rows]
+
+
+def test_the_sample_workbooks_against_a_naive_reader(spark, larger_sample_dir):
+    columns = ["workbook_id", "sheet_name", "row_no", *ORDER_CELLS]
+    rows = sample_rows(larger_sample_dir, r"orders_batch_\d+")
     scanned = file_queries.scan_workbook_sheets(spark, larger_sample_dir)
-    assert expected and rows_of(scanned) == in_order(expected)
+    assert rows and rows_of(scanned) == in_order(map(row.get, columns) for row in rows)
+
+
+def test_loading_the_sample_workbooks_against_a_naive_reader(spark, larger_sample_dir, tmp_path):
+    orders = sample_rows(larger_sample_dir, r"orders_batch_\d+")
+    times = evaluate(spark, parse_timestamp, [row.get("updated_at") for row in orders])
+    for row, updated_at in zip(orders, times, strict=True):
+        row |= {"batch_no": int(row["sheet_name"].split("_")[-1]), "updated_at": updated_at}
+        if "discount_pct" not in row["header"]:
+            row["discount_pct"] = "0"
+    as_tables = write_tables(
+        tmp_path,
+        order_batches=orders,
+        customer_master=first_of_each(sample_rows(larger_sample_dir, "customers"), "customer_id"),
+        product_master=first_of_each(sample_rows(larger_sample_dir, "products"), "product_id"),
+    )
+    facts = incremental_load_workbooks(spark, larger_sample_dir)
+    assert not facts.isEmpty()
+    assert_frame_matches_sql(facts, as_tables, expected_sql.INCREMENTAL_LOAD)
+
+
+def first_of_each(rows, key):
+    latest_first = sorted(rows, key=lambda row: -row["line_no"])
+    return list({row[key]: row for row in latest_first if key in row}.values())
 
 
 def as_sheet(rows, columns):
