@@ -30,7 +30,7 @@ def scan_csv_typed(spark: SparkSession, data_dir: str, feed: str = "shop") -> Da
 
 def scan_workbook_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every order sheet in the dealers' workbooks, as text."""
-    return _order_sheets(spark, data_dir).rows().drop("header")
+    return _order_sheets(spark, data_dir).rows()
 
 
 def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,9 @@ ORDER_SHEETS = f"{BATCH_PREFIX}[0-9]+"
 TIME_CELLS = ("order_datetime", "order_date")
 DATE_CELLS = (*TIME_CELLS, "updated_at")
 
+# The discount of every order on a sheet that has no such column.
+NO_DISCOUNT = "0"
+
 
 @dataclass(frozen=True)
 class OrderInput:
@@ -54,7 +57,7 @@ def align_columns(rows: DataFrame, lacks_discount: Column) -> DataFrame:
         {
             "order_time_text": F.coalesce(*times.values()),
             "date_source": first_that_applies({name: F.isnotnull(t) for name, t in times.items()}),
-            "discount_pct": F.when(lacks_discount, "0").otherwise(F.col("discount_pct")),
+            "discount_pct": F.when(lacks_discount, NO_DISCOUNT).otherwise(F.col("discount_pct")),
             "discount_defaulted": lacks_discount,
         }
     )
@@ -115,7 +118,8 @@ def from_workbooks(workbooks: DataFrame) -> OrderInput:
     Like-named order sheets form one batch. The masters hold the first row seen for each id.
     """
     columns = list({**ORDER_CELLS, **CUSTOMER_CELLS, **PRODUCT_CELLS})
-    scan = scan_sheets(workbooks, f"customers|products|{ORDER_SHEETS}", columns, DATE_CELLS)
+    wanted = f"customers|products|{ORDER_SHEETS}"
+    scan = scan_sheets(workbooks, wanted, columns, DATE_CELLS, {"discount_pct": NO_DISCOUNT})
     rows = scan.rows().withColumn(LINE_NO, F.struct("workbook_id", "row_no"))
     sheet = F.col("sheet_name")
     batch_no = batch_number(sheet)
@@ -134,5 +138,5 @@ def from_workbooks(workbooks: DataFrame) -> OrderInput:
         lambda: master("customers", list(CUSTOMER_CELLS)),
         lambda: master("products", list(PRODUCT_CELLS)),
     )
-    aligned = align_columns(orders, ~F.array_contains("header", "discount_pct"))
+    aligned = align_columns(orders, lacks_discount=F.lit(False))
     return OrderInput(aligned, batch_sizes, customers, products)

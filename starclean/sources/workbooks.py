@@ -1,7 +1,7 @@
 """Sheets out of many XLSX workbooks, each workbook unpacked by the task that reads it."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
@@ -21,12 +21,9 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 log = logging.getLogger(__name__)
 
-_PLACE = {
-    "workbook_id": "bigint",
-    "sheet_name": "string",
-    "header": "array<string>",
-    "row_no": "bigint",
-}
+# An unpacked row is a sheet's header, one of its later rows, or a file's failure.
+_PLACE = {"workbook_id": "bigint", "sheet_name": "string", "row_no": "bigint"}
+_HEADER = {"header": "array<string>"}
 _FAILURE = text_columns("file_name", "error")
 _ROWS_PER_BATCH = 10_000
 
@@ -38,8 +35,8 @@ class SheetScan:
     unpacked: DataFrame
 
     def rows(self) -> DataFrame:
-        """Each row below a header that holds any value, with its place and its sheet's header."""
-        return self.unpacked.where("row_no > 1").drop(*_FAILURE)
+        """Each row below a header that holds any value, with its workbook, sheet and number."""
+        return self.unpacked.where("row_no > 1").drop(*_HEADER, *_FAILURE)
 
     def sheets(self) -> DataFrame:
         """Each matching sheet with its ``header``, whether or not it has rows."""
@@ -60,27 +57,32 @@ def scan_sheets(
     sheet_pattern: str,
     columns: Sequence[str],
     date_columns: Sequence[str] = (),
+    defaults: Mapping[str, str] | None = None,
 ) -> SheetScan:
     """Read ``columns``, as text, from the sheets whose whole name matches the regular expression.
 
-    Cells are matched by exact header name. Absent columns and empty cells give null. A numeric cell
-    in one of the ``date_columns`` is a day serial and is given as ``yyyy-MM-dd HH:mm:ss``.
-    Unreadable files are reported in the log and skipped.
+    Cells are matched by exact header name. Empty cells give null, and so do absent columns that
+    have no entry in ``defaults``. A numeric cell in one of the ``date_columns`` is a day serial and
+    is given as ``yyyy-MM-dd HH:mm:ss``. Unreadable files are reported in the log and skipped.
     """
-    schema = StructType.fromDDL(ddl({**_PLACE, **text_columns(*columns), **_FAILURE}))
-    arrow_schema, dates = to_arrow_schema(schema), frozenset(date_columns)
+    schema = StructType.fromDDL(ddl({**_PLACE, **_HEADER, **text_columns(*columns), **_FAILURE}))
+    arrow_schema = to_arrow_schema(schema)
+
+    def flat_rows(workbook_id: int, content: bytes) -> Iterator[tuple]:
+        for sheet, header, rows in xlsx.sheets(content, sheet_pattern, date_columns):
+            yield workbook_id, sheet, 1, header, *[None] * len(columns), None, None
+            fills = {name: text for name, text in (defaults or {}).items() if name not in header}
+            for row_no, values in rows:
+                cells = map((fills | values).get, columns)
+                yield workbook_id, sheet, row_no, None, *cells, None, None
 
     def as_batch(rows: Sequence[tuple]) -> pa.RecordBatch:
         return pa.record_batch(list(zip(*rows, strict=True)), schema=arrow_schema)
 
     def unpack_one(workbook_id: int, file_name: str, content: bytes) -> list[pa.RecordBatch]:
         """A file's rows are held back, in compact form, until it has proved readable to its end."""
-        rows = (
-            (workbook_id, sheet, header, row_no, *map(values.get, columns), None, None)
-            for sheet, header, row_no, values in xlsx.sheet_rows(content, sheet_pattern, dates)
-        )
         try:
-            return [as_batch(some) for some in batched(rows, _ROWS_PER_BATCH)]
+            return list(map(as_batch, batched(flat_rows(workbook_id, content), _ROWS_PER_BATCH)))
         except xlsx.DAMAGE as error:
             nothing = [None] * (len(arrow_schema) - 3)
             return [as_batch([(workbook_id, *nothing, file_name, repr(error))])]

@@ -5,7 +5,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import chain
@@ -29,35 +29,35 @@ SECONDS_PER_DAY = 86_400
 
 # A cell's text and whether the cell is numeric, by column number.
 _Cells = dict[int, tuple[str, bool]]
+# A row's number, and the text of its filled cells by column name.
+_NamedRow = tuple[int, dict[str, str]]
 
 
-def sheet_rows(
+def sheets(
     content: bytes, sheet_pattern: str, date_columns: Collection[str]
-) -> Iterator[tuple[str, list[str], int, dict[str, str]]]:
-    """Yield (sheet name, header, row number, text by column name) for the matching sheets.
+) -> Iterator[tuple[str, list[str], Iterator[_NamedRow]]]:
+    """Yield the name, the header and the later rows of each matching sheet.
 
-    Every sheet first yields row 1 without values, and then each later row that holds any.
+    Row 1 is the header. Of two columns with the same name, the first counts.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         parts, shared = _index(archive)
         for sheet, part in parts.items():
-            if re.fullmatch(sheet_pattern, sheet):
-                for row in _named_rows(_rows(archive, part, shared), date_columns):
-                    yield sheet, *row
+            if not re.fullmatch(sheet_pattern, sheet):
+                continue
+            rows = _rows(archive, part, shared)
+            row_no, header = next(rows, (1, {}))
+            if row_no != 1:
+                rows, header = chain([(row_no, header)], rows), {}
+            places: dict[str, int] = {}
+            for place, (name, _) in sorted(header.items()):
+                places.setdefault(name, place)
+            yield sheet, list(places), _named_rows(rows, places, date_columns)
 
 
 def _named_rows(
-    rows: Iterator[tuple[int, _Cells]], date_columns: Collection[str]
-) -> Iterator[tuple[list[str], int, dict[str, str]]]:
-    """Name the cells by row 1. Of two columns with the same name, the first counts."""
-    row_no, cells = next(rows, (1, {}))
-    if row_no != 1:
-        rows, cells = chain([(row_no, cells)], rows), {}
-    places: dict[str, int] = {}
-    for place, (name, _) in sorted(cells.items()):
-        places.setdefault(name, place)
-    header = list(places)
-    yield header, 1, {}
+    rows: Iterator[tuple[int, _Cells]], places: Mapping[str, int], date_columns: Collection[str]
+) -> Iterator[_NamedRow]:
     for row_no, cells in rows:
         values = {}
         for name, place in places.items():
@@ -65,7 +65,7 @@ def _named_rows(
                 text, is_numeric = cells[place]
                 is_serial = is_numeric and name in date_columns
                 values[name] = _serial_as_text(text) if is_serial else text
-        yield header, row_no, values
+        yield row_no, values
 
 
 def _index(archive: zipfile.ZipFile) -> tuple[dict[str, str], list[str]]:
