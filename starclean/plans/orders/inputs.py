@@ -36,12 +36,16 @@ NO_DISCOUNT = "0"
 
 @dataclass(frozen=True)
 class OrderInput:
-    """What a load needs: aligned order rows, how many each batch has, and both master lists."""
+    """What a load needs: aligned order rows, how many each batch has, and both master lists.
+
+    Input from files also has the ``unreadable`` ones, which the load reports.
+    """
 
     rows: DataFrame
     batch_sizes: Mapping[int, int]
     customers: DataFrame
     products: DataFrame
+    unreadable: DataFrame | None = None
 
 
 def align_columns(rows: DataFrame, lacks_discount: Column) -> DataFrame:
@@ -139,4 +143,4 @@ def from_workbooks(workbooks: DataFrame) -> OrderInput:
         lambda: master("products", list(PRODUCT_CELLS)),
     )
     aligned = align_columns(orders, lacks_discount=F.lit(False))
-    return OrderInput(aligned, batch_sizes, customers, products)
+    return OrderInput(aligned, batch_sizes, customers, products, scan.unreadable())

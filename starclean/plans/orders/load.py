@@ -77,6 +77,8 @@ def load_orders(
     run = unfinished["run"] if unfinished else uuid.uuid4().hex
     load_batches(warehouse, orders.rows, orders.batch_sizes, BATCH_JOB, run, options)
     export_audit_tables(warehouse)
+    if orders.unreadable is not None:
+        export_csv(orders.unreadable, export_location(warehouse, "unreadable_files"))
     warehouse.commit(progress={BATCH_JOB: None})
     return warehouse
 

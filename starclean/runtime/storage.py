@@ -1,6 +1,8 @@
 """Small metadata operations on any file system that Spark can reach. Nothing here deletes."""
 
+import re
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -60,10 +62,19 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(f"Another writer has already created {location}")
 
 
-def row_group_sizes(spark: SparkSession, parquet_file: str) -> list[int]:
-    """The rows in each row group of a Parquet file given by its URI, read from the footer."""
-    jvm = spark._jvm
-    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(parquet_file))
-    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), path)
-    return [group.getRowCount() for group in footer.getBlocks().toArray()]
+def data_files(spark: SparkSession, location: str) -> Iterator[str]:
+    """The files at or below ``location`` that Spark would read, listed only as far as needed."""
+    file_system, path = _resolve(spark, location)
+    root, listing = file_system.makeQualified(path).toString(), file_system.listFiles(path, True)
+    while listing.hasNext():
+        entry = listing.next()
+        file = entry.getPath().toString()
+        if entry.getLen() and not re.search("/[_.]", file.removeprefix(root)):
+            yield file
+
+
+def row_group_sizes(spark: SparkSession, parquet_file: str) -> Iterator[int]:
+    """The rows in each row group of a Parquet file, read from its footer."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _resolve(spark, parquet_file)[1])
+    return (group.getRowCount() for group in footer.getBlocks().toArray())

@@ -20,4 +20,6 @@ def read_files(spark: SparkSession, location: str, pattern: str, id_column: str)
     """
     files = list_files(spark, location, pattern).select("path", "_metadata.file_name", "content")
     ids = number_rows(files.select("path"), ["path"], id_column)
+    if ids.isEmpty():
+        raise FileNotFoundError(f"No {pattern} files at {location}")
     return lookup(files, ids, ["path"], spread_by="path").select(id_column, "file_name", "content")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starclean.operators.columns import LINE_NO, Schema, data_columns
+from starclean.runtime import storage
 from starclean.sources.csv_large import read_file_by_file, read_line_by_line
 from starclean.sources.csv_text import CSV_FILES, in_file_order, parse_csv_files, require_header
 from starclean.sources.folders import list_files, read_files
@@ -33,7 +34,7 @@ def read_input(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     sizes = list_files(spark, location, CSV_FILES).select(F.max("length"), F.sum("length"))
     [(largest, total)] = sizes.collect()
     if largest is None:
-        return use_idle_cores(_read_checked_parquet(spark, location, schema))
+        return use_idle_cores(_read_checked_parquet(spark, location, schema), location)
     columns = data_columns(schema)
     if largest <= WHOLE_FILE_LIMIT_BYTES:
         files = require_header(read_files(spark, location, CSV_FILES, "file_id"), columns)
@@ -57,7 +58,7 @@ def feed_records(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 def _read_checked_parquet(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     """A declared schema alone would make absent files an empty table, and absent columns null."""
     table = read_parquet(spark, location, schema)
-    if not table.inputFiles():
+    if not any(storage.data_files(spark, location)):
         raise FileNotFoundError(f"No CSV or Parquet files at {location}")
     stored = {name.lower() for name in spark.read.parquet(location).columns}
     if absent := [name for name in data_columns(schema) if name not in stored]:

@@ -1,5 +1,7 @@
 """The raw tables: their declared columns, and reading them from Parquet."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starclean.operators.columns import LINE_NO, Schema, ddl, text_columns
@@ -89,6 +91,7 @@ RAW_SCHEMAS: dict[str, Schema] = {
 # A row group with this many rows, or this many whole files, is worth sharing out between cores.
 _MANY_ROWS = 30_000
 _MANY_FILES = 100
+_FEW_ROW_GROUPS = 4
 
 
 class WrongSource(ValueError):
@@ -107,7 +110,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table for work that costs far more per row than reading does."""
-    return use_idle_cores(read_table(spark, data_dir, name))
+    return use_idle_cores(read_table(spark, data_dir, name), table_location(data_dir, name))
 
 
 def read_parquet(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
@@ -116,19 +119,18 @@ def read_parquet(spark: SparkSession, location: str, schema: Schema) -> DataFram
     return spark.read.schema(ddl(schema)).parquet(location)
 
 
-def use_idle_cores(table: DataFrame) -> DataFrame:
+def use_idle_cores(table: DataFrame, location: str) -> DataFrame:
     """Deal a Parquet scan out by its unique first column if a few row groups hold all of it.
 
-    A row group is read by one task. A table with enough of them, which every large table has, is
-    returned as it is and pays no shuffle.
+    A row group is read by one task. A table with more of them, which every large table has, is
+    returned as it is and pays no shuffle. Only the first few footers are ever looked at.
     """
     spark = table.sparkSession
+    files = storage.data_files(spark, location)
+    groups = (size for file in files for size in storage.row_group_sizes(spark, file))
+    sizes = list(islice(groups, _FEW_ROW_GROUPS + 1))
     cores = spark.sparkContext.defaultParallelism
-    files = table.inputFiles()
-    if 2 * len(files) > cores:
-        return table
-    sizes = [size for file in files for size in storage.row_group_sizes(spark, file)]
     many = _MANY_FILES if "content" in table.columns else _MANY_ROWS
-    if 2 * len(sizes) > cores or max(sizes, default=0) < many:
+    if len(sizes) > min(_FEW_ROW_GROUPS, cores // 2) or max(sizes, default=0) < many:
         return table
     return table.repartition(cores, table.columns[0])

@@ -48,7 +48,7 @@ def folder_of(file_path: Column | str) -> Column:
 
 
 class Warehouse:
-    """The tables at a location, as of when it was opened or last committed through this object.
+    """The tables at a location, as of when this object was opened, caught up or last committed.
 
     There must be one writer at a time; a commit on top of an outdated state is refused.
     """
@@ -62,6 +62,12 @@ class Warehouse:
         if self.version:
             self._state = json.loads(storage.read_text(spark, self._commit_file(self.version)))
 
+    def catch_up(self) -> None:
+        """Take in what was committed since, without listing the earlier commits again."""
+        while storage.exists(self.spark, later := self._commit_file(self.version + 1)):
+            self._state = json.loads(storage.read_text(self.spark, later))
+            self.version += 1
+
     def table_names(self) -> list[str]:
         """The tables that exist, empty ones included."""
         return list(self._state["schemas"])

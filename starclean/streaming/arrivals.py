@@ -53,10 +53,14 @@ def each_micro_batch(
 
     After a stop, Spark may call it once more with the last micro-batch under the same number.
     """
-    spark = rows.sparkSession
-    return rows.writeStream.option(
-        "checkpointLocation", checkpoint_location(location, job)
-    ).foreachBatch(lambda batch, number: handle(Warehouse(spark, location), batch, number))
+    warehouse = Warehouse(rows.sparkSession, location)
+
+    def handle_current(batch: DataFrame, number: int) -> None:
+        warehouse.catch_up()
+        handle(warehouse, batch, number)
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint_location(location, job))
+    return writer.foreachBatch(handle_current)
 
 
 def commit_once(

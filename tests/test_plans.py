@@ -100,6 +100,7 @@ def test_filling_a_hot_key_keeps_tasks_even(spark, as_if_large):
 @pytest.mark.parametrize("is_one_file", [True, False])
 def test_only_a_scan_that_would_idle_cores_is_dealt_out(spark, tmp_path, is_one_file):
     cores = spark.sparkContext.defaultParallelism
-    spark.range(0, 40_000, 1, 1 if is_one_file else cores).write.parquet(str(tmp_path / "t"))
-    plan = explained(use_idle_cores(spark.read.parquet(str(tmp_path / "t"))))
+    location = str(tmp_path / "a table")
+    spark.range(0, 40_000, 1, 1 if is_one_file else cores).write.parquet(location)
+    plan = explained(use_idle_cores(spark.read.parquet(location), location))
     assert ("Exchange" in plan) == (is_one_file and cores > 1)

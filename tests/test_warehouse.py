@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from starclean.runtime import scratch
+from starclean.runtime import scratch, storage
 from starclean.sources import maintenance
 from starclean.sources.merge import Merge
 from starclean.sources.warehouse import Change, Warehouse
@@ -54,6 +54,9 @@ def test_readers_keep_their_state_and_an_outdated_writer_is_refused(spark, locat
     with pytest.raises(FileExistsError):
         earlier.append("a", spark.range(1))
     assert Warehouse(spark, location).read("a").count() == 5
+    earlier.catch_up()
+    earlier.append("a", spark.range(1))
+    assert Warehouse(spark, location).read("a").count() == 6
 
 
 def test_merge_rewrites_only_the_folders_that_lose_a_row(spark, location, as_if_large):
@@ -111,6 +114,16 @@ def test_compaction_merges_small_folders_and_changes_no_row(spark, location):
     assert all(Path(folder).is_dir() for folder in unused)
 
 
+def test_markers_hidden_folders_and_empty_files_are_not_data(spark, tmp_path):
+    folder = tmp_path / "_raw tables" / "sales"
+    for name in ("day=1/a.parquet", "day=1/.a.crc", "_SUCCESS", "_spark_metadata/0", "empty"):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("" if name == "empty" else "x")
+    only = [f"file:{folder}/day=1/a.parquet"]
+    assert list(storage.data_files(spark, f"{folder}/")) == only
+    assert list(storage.data_files(spark, only[0])) == only
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert scratch.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -10,13 +10,15 @@ from contextlib import suppress
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
+import pytest
 
 from starclean.functions.dates import parse_timestamp
 from starclean.plans.files import queries as file_queries
 from starclean.plans.orders import expected_sql
 from starclean.plans.orders.inputs import DATE_CELLS
-from starclean.plans.orders.load import run_workbook_load
+from starclean.plans.orders.load import export_location, run_workbook_load
 from starclean.plans.orders.queries import incremental_load_workbooks
+from starclean.sources.csv_export import current_export
 from starclean.sources.tables import CUSTOMER_CELLS, ORDER_CELLS, PRODUCT_CELLS
 from starclean.sources.workbooks import read_workbook_folder, scan_sheets
 from tests.awkward import awkward_tables
@@ -197,3 +199,8 @@ def test_loading_workbooks_equals_loading_the_same_rows_from_tables(spark, tmp_p
     assert_frame_matches_sql(run_log, data_dir, expected_sql.INCREMENTAL_RUN_LOG)
     quarantine = warehouse.read("quarantine")
     assert_frame_matches_sql(quarantine, data_dir, expected_sql.INCREMENTAL_QUARANTINE)
+    exported = current_export(spark, export_location(warehouse, "unreadable_files"))
+    [unreadable] = spark.read.csv(exported, header=True).collect()
+    assert unreadable.file_name == "dealer_3.xlsx"
+    with pytest.raises(FileNotFoundError, match="xlsx"):
+        run_workbook_load(spark, data_dir, warehouse.location)
