@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starclean.functions.flags import holds
 from starclean.operators.lookup import lookup
 from starclean.operators.quantiles import decimal_with_scale, distribution, quartiles
+from starclean.operators.sketches import MAX_SKETCHING_TASKS
 from starclean.runtime.scratch import materialize
 
 FENCE_FACTOR = "1.5"
@@ -40,7 +41,7 @@ def sketched_fences(rows: DataFrame, column: str, accuracy: int = SKETCH_ACCURAC
 
     This reads the rows twice but never shuffles or sorts them.
     """
-    sketch = rows.agg(
+    sketch = rows.coalesce(MAX_SKETCHING_TASKS).agg(
         F.count(column).alias("value_count"),
         F.percentile_approx(column, [0.25, 0.75], accuracy).alias("quartiles"),
     )

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from starclean.operators.profile import per_column
 
+# One task merges all sketches, so a huge scan is shared between no more tasks than this.
+MAX_SKETCHING_TASKS = 10_000
+
 
 def estimate_distinct(rows: DataFrame, columns: Sequence[str], precision: int = 15) -> DataFrame:
     """Each column's exact ``non_null_count`` and an estimate of its different values.
@@ -17,7 +20,10 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str], precision: int =
     """
     sketch = f"hll_sketch_agg(IF({{0}} IS NULL, NULL, xxhash64({{0}})), {precision})"
     return per_column(
-        rows, columns, non_null_count="count({0})", approx_distinct=f"hll_sketch_estimate({sketch})"
+        rows.coalesce(MAX_SKETCHING_TASKS),
+        columns,
+        non_null_count="count({0})",
+        approx_distinct=f"hll_sketch_estimate({sketch})",
     )
 
 
@@ -29,7 +35,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float =
     """
     candidates = math.ceil(2 / min_share)
     sketches = per_column(
-        rows,
+        rows.coalesce(MAX_SKETCHING_TASKS),
         columns,
         total_rows="count(*)",
         frequent=f"approx_top_k(string({{0}}), {candidates}, {10 * candidates})",

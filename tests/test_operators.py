@@ -212,6 +212,7 @@ def test_distinct_estimates_stay_within_five_percent(spark):
         ("no", 0, 0),
         ("some", 300_000, pytest.approx(3000, rel=0.05)),
     ]
+    assert rows_of(sketches.estimate_distinct(rows.where("no = ''"), ["many"])) == [("many", 0, 0)]
 
 
 def test_frequent_values_find_one_percent_and_skip_under_half_of_it(spark):
