@@ -1,6 +1,8 @@
 """Column functions against worked examples and against plain Python. All junk is made up."""
 
 import random
+import re
+from contextlib import suppress
 from datetime import date, datetime
 from decimal import ROUND_HALF_EVEN, Decimal, localcontext
 from functools import partial
@@ -183,6 +185,51 @@ def test_every_day_and_month_pair_falls_back_to_the_other_order(spark, day_first
     assert_examples(spark, partial(dates.parse_date, day_first=day_first), examples)
 
 
+def mutations(seeds, alphabet, count):
+    """The seeds with up to two characters each inserted, replaced or removed."""
+    chance = random.Random(9)
+    for _ in range(count):
+        characters = list(chance.choice(seeds))
+        for _ in range(chance.randrange(3)):
+            place = chance.randrange(len(characters) + 1)
+            inserted = chance.choices(alphabet, k=chance.randrange(2))
+            characters[place : place + chance.randrange(2)] = inserted
+        yield "".join(characters)
+
+
+def timestamp_by_strptime(written, day_first):
+    time = r"(?:[ T](\d\d?:\d\d(?::[0-5]\d(?:\.\d{1,6})?)?))?"
+    parts = re.fullmatch(rf"(\S+?|\w+ \d+, \d+){time}", written.strip(), re.ASCII)
+    orders = ["%d-%m-%Y", "%m-%d-%Y"] if day_first else ["%m-%d-%Y", "%d-%m-%Y"]
+    layouts = [order.replace("-", mark) for order in ("%Y-%m-%d", *orders) for mark in "-/"]
+    for layout in [*layouts, "%b %d, %Y", "%d-%b-%Y"] if parts else []:
+        for clock in ("%H:%M", "%H:%M:%S", "%H:%M:%S.%f"):
+            with suppress(ValueError):
+                return datetime.strptime(f"{parts[1]}|{parts[2] or '0:00'}", f"{layout}|{clock}")
+    return None
+
+
+@pytest.mark.parametrize("day_first", [True, False])
+def test_mutated_dates_agree_with_strptime(spark, day_first):
+    days = ["2024-02-29", "2026/3/4", "03/04/2026", "1-12-2025", "Mar 5, 2026", "30-Sep-2026"]
+    seeds = [day + time for day in days for time in ("", "", " 9:05", "T23:59:01.25")]
+    written = list(mutations(seeds, "0112233459-/ T:.,a\t\n", 6000))
+    parse = partial(dates.parse_timestamp, day_first=day_first)
+    assert_examples(spark, parse, {w: timestamp_by_strptime(w, day_first) for w in written})
+
+
+def test_mutated_numbers_agree_with_decimal(spark):
+    def by_decimal(written):
+        with suppress(ArithmeticError):
+            number = Decimal(written.strip())
+            return number if abs(number) < 10**9 else None
+
+    seeds = ["12", "-3.50", ".75", "5e-2", "1E1", "123456789.123"]
+    read = {w: by_decimal(w) for w in mutations(seeds, "0159+-.eE ,d%\n", 6000)}
+    within_six_decimals = {w: n for w, n in read.items() if n is None or n == round(n, 6)}
+    assert_examples(spark, numbers.parse_number, within_six_decimals)
+
+
 def test_labels(spark):
     genders = {" MALE\xa0": "M", "ผู้หญิง": "F", "female?": "Unknown", None: "Unknown"}
     payments = {"bank account": "Credit Card", "โอนเงิน": "Bank Transfer", "cash": "Unknown"}
