@@ -15,6 +15,9 @@ from starclean.runtime.parallel import together
 from starclean.runtime.scratch import materialize_large
 from starclean.sources.warehouse import Change, Warehouse
 
+# The cells that only the quarantine needs, because a valid row has them as keys or parsed values.
+_RAW_CELLS = ("customer_id", "product_id", "order_time_text", *rules.METRICS)
+
 
 class StagedBatch(NamedTuple):
     """A batch with what became of its rows, and its change to each table."""
@@ -63,8 +66,9 @@ def stage_batches(
 def _validate(warehouse: Warehouse, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The priced valid rows and the rejected ones, judged by the stored dimensions."""
     dimensions = warehouse.read("dim_customer"), warehouse.read("dim_product")
-    checked = materialize_large(rules.check_orders(rows, *dimensions))
-    valid, rejected = rules.split_by_verdict(checked)
+    raw_if_rejected = {name: F.when(F.isnotnull("reason_code"), F.col(name)) for name in _RAW_CELLS}
+    checked = rules.check_orders(rows, *dimensions).withColumns(raw_if_rejected)
+    valid, rejected = rules.split_by_verdict(materialize_large(checked))
     return rules.price_orders(valid), rejected
 
 

@@ -28,10 +28,11 @@ BatchChanges = dict[int, Change]
 def stage_rejects(warehouse: Warehouse, rejected: DataFrame) -> BatchChanges:
     """Write the rejected rows, with quarantine ids that continue the stored ones."""
     after = highest_key(warehouse, "quarantine")
-    entries = number_rows(rejected, ["batch_no", LINE_NO], "quarantine_id", after).withColumns(
-        {"source_batch": batch_name(F.col("batch_no")), "source_line": F.col(LINE_NO)}
-    )
-    return write_by_batch(warehouse, "quarantine", entries, QUARANTINE_IN_FULL)
+    source = {"source_batch": batch_name(F.col("batch_no")), "source_line": F.col(LINE_NO)}
+    cells = [name for name in QUARANTINE_IN_FULL if name != "quarantine_id"]
+    entries = rejected.withColumns(source).selectExpr("batch_no", *cells)
+    numbered = number_rows(entries, ["batch_no", "source_line"], "quarantine_id", after)
+    return write_by_batch(warehouse, "quarantine", numbered, QUARANTINE_IN_FULL)
 
 
 def orders_per_day(priced: DataFrame) -> DataFrame:
