@@ -75,14 +75,10 @@ def _with_quote_state(lines: DataFrame) -> DataFrame:
     """
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     lines = lines.select("*", f"{LINE_NO}.*", (quotes % 2).alias("switch"))
-    earlier_blocks = Window.partitionBy("file").orderBy("block")
-    blocks = lines.groupBy("file", "block").agg(F.sum("switch").alias("own"))
-    blocks = blocks.withColumn("before", F.sum("own").over(earlier_blocks) - F.col("own"))
-
     so_far = Window.partitionBy("file", "block").orderBy("slot")
     is_filled = ~F.col("value").isin("", "\r")
     is_first_filled = is_filled & (F.count_if(is_filled).over(so_far) == 1)
-    counted = lookup(lines, materialize(blocks), ["file", "block"], spread_by="slot").withColumns(
+    counted = lookup(lines, _switches_before(lines), ["file", "block"], "slot").withColumns(
         {
             "switches": F.col("before") + F.sum("switch").over(so_far),
             "is_header": (F.col("block") == 0) & is_first_filled,
@@ -98,11 +94,20 @@ def _with_quote_state(lines: DataFrame) -> DataFrame:
     )
 
 
+def _switches_before(lines: DataFrame) -> DataFrame:
+    """How many switches come ``before`` each block. A file that ends inside a field gets null."""
+    blocks = lines.groupBy("file", "block").agg(F.sum("switch").alias("own"))
+    in_file, own = Window.partitionBy("file"), F.col("own")
+    ends_outside = F.sum(own).over(in_file) % 2 == 0
+    before = F.when(ends_outside, F.sum(own).over(in_file.orderBy("block")) - own)
+    return materialize(blocks.select("file", "block", before.alias("before")))
+
+
 def _is_proper(columns: Sequence[str]) -> Column:
-    """Whether a line's quotes are where they belong and, for a header, it names the columns."""
+    """Whether a line is counted, has its quotes in place and, if a header, names the columns."""
     closed = F.expr("""concat(IF(starts_inside, '"', ''), value, IF(ends_inside, '"', ''))""")
     names_columns = F.lower(F.translate("value", '"\r', "")) == ",".join(columns).lower()
-    # A cluster that grows between the two scans may cut other blocks, which then have no count.
+    # Blocks also lack a count if the cluster grew between the two scans and cut them differently.
     is_counted = F.isnotnull("switches")
     return is_counted & matches(closed, _PROPER_RECORD) & (~F.col("is_header") | names_columns)
 

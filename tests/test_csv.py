@@ -91,6 +91,13 @@ def test_stray_quotes_are_not_taken_for_a_broken_record(spark, tmp_path, caplog)
     assert "file by file" in caplog.text
 
 
+def test_a_quote_that_never_closes_gathers_no_lines(spark, tmp_path, caplog):
+    (tmp_path / "1.csv").write_bytes(b'A,B\nfirst,x\n"cut,y\n' + b"more,z\n" * 100)
+    rows = read_line_by_line(spark, str(tmp_path), ["a", "b"])
+    assert "file by file" in caplog.text
+    assert rows.orderBy("line_no").first()[1:] == ("first", "x")
+
+
 def test_large_and_small_files_are_read_alike(spark, tmp_path, monkeypatch):
     (tmp_path / "1.csv").write_bytes(MARK + b'A,B\r\n" x ""y"",\nz\\",NA\r\n\r\n pad ,""\r\n')
     (tmp_path / "2.csv").write_bytes(b"A,B\nlast,null")
