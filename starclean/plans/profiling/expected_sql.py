@@ -28,8 +28,9 @@ PROFILE_MISSING = _union(
 
 PROFILE_NUMERIC = _union(
     f"""SELECT '{column}' AS column_name, count(x) AS value_count, fsum(x) / count(x) AS mean,
-               stddev_samp(x) AS std_dev, min(x) AS min_value, quantile_cont(x, 0.25) AS q1,
-               quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max_value
+               stddev_samp(x) AS std_dev, min(x) AS min_value,
+               round(quantile_cont(x, 0.25), 8) AS q1, round(quantile_cont(x, 0.5), 8) AS median,
+               round(quantile_cont(x, 0.75), 8) AS q3, max(x) AS max_value
         FROM (SELECT {number(column)}::DOUBLE AS x FROM web_transactions)"""
     for column in _NUMBERS
 )

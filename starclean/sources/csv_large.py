@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starclean.functions.text import matches
-from starclean.operators.columns import LINE_NO, ddl, text_columns
+from starclean.operators.columns import LINE_NO, ddl, quoted, text_columns
 from starclean.operators.lookup import lookup
 from starclean.runtime.scratch import materialize, materialize_large
 from starclean.sources.csv_text import (
@@ -30,33 +30,41 @@ _PROPER_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r]*+)'
 _PROPER_RECORD = rf"^{_PROPER_FIELD}(?:,{_PROPER_FIELD})*+\r?\z"
 
 
-def read_file_by_file(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
-    """The records as text, with their ``line_no``. Each file is read by one task."""
+def read_file_by_file(
+    spark: SparkSession, location: str, columns: Sequence[str], header: Sequence[str] = ()
+) -> DataFrame:
+    """The ``columns`` as text, with ``line_no``. Each file is read by one task.
+
+    Give the files' ``header`` if it is not just those columns.
+    """
     records = spark.read.options(**DOUBLED_QUOTES).csv(
         location,
-        schema=ddl(text_columns(*columns)),
+        schema=ddl(text_columns(*(header or columns))),
         header=True,
         enforceSchema=False,
         multiLine=True,
         pathGlobFilter=CSV_FILES,
     )
-    cells = (null_if_missing(F.col(name)).alias(name) for name in columns)
+    cells = (null_if_missing(F.col(quoted(name))).alias(name) for name in columns)
     return records.select(_position(), *cells)
 
 
-def read_line_by_line(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
+def read_line_by_line(
+    spark: SparkSession, location: str, columns: Sequence[str], header: Sequence[str] = ()
+) -> DataFrame:
     """The same records, with many tasks sharing each file, at the price of one shuffle.
 
     This goes by counting quotes. If a stray one makes that unsafe, it reads file by file after all.
     """
     text = spark.read.text(location, lineSep="\n", pathGlobFilter=CSV_FILES)
     lines = materialize_large(_with_quote_state(text.select(_position(), "value")))
-    if not lines.where(~_is_proper(columns)).isEmpty():
+    if not lines.where(~_is_proper(header or columns)).isEmpty():
         log.warning("Reading %s file by file, because its lines cannot be joined safely", location)
-        return read_file_by_file(spark, location, columns)
+        return read_file_by_file(spark, location, columns, header)
     record = F.regexp_replace("value", r"\r\z", "")
     records = _join_broken_records(lines.where("NOT is_header")).where(record != "")
-    return name_fields(records.select(LINE_NO, split_fields(record).alias("fields")), columns)
+    fields = records.select(LINE_NO, split_fields(record).alias("fields"))
+    return name_fields(fields, columns, header or columns)
 
 
 def _position() -> Column:

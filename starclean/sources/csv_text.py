@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starclean.operators.columns import LINE_NO
+from starclean.operators.columns import LINE_NO, quoted
 from starclean.sources.folders import read_files
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -81,17 +81,22 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
-def name_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace ``fields`` by the text of ``columns``, by position, with missing values as null."""
-    cells = (f"get(fields, {place}) AS {name}" for place, name in enumerate(columns))
+def name_fields(records: DataFrame, columns: Sequence[str], header: Sequence[str]) -> DataFrame:
+    """Replace ``fields`` by the text of ``columns``, which stand where the ``header`` has them."""
+    cells = (f"get(fields, {header.index(name)}) AS {quoted(name)}" for name in columns)
     known = records.withColumn("fields", F.transform("fields", null_if_missing))
     return known.selectExpr("*", *cells).drop("fields")
 
 
-def parse_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``file_id``, ``record_no`` and the text of ``columns``, by position, for every record."""
+def parse_csv_files(
+    files: DataFrame, columns: Sequence[str], header: Sequence[str] = ()
+) -> DataFrame:
+    """``file_id``, ``record_no`` and the text of ``columns`` for every record.
+
+    Fields are taken by position. Give the files' ``header`` if it is not just those columns.
+    """
     records = split_records(files.select("file_id", "content")).where("record_no > 0")
-    return name_fields(records, columns)
+    return name_fields(records, columns, header or columns)
 
 
 def read_csv_folder(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:

@@ -21,28 +21,29 @@ WHOLE_FILE_LIMIT_BYTES = 64 * 1024 * 1024
 # A file up to this size is never shared between tasks.
 ONE_TASK_LIMIT_BYTES = 1024 * 1024 * 1024
 # Sharing files between tasks takes about this many times the work.
-_SHARING_COST = 5
+SHARING_COST = 5
 
 
 def read_input(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
-    """The rows at ``location`` with their position in ``line_no``.
+    """The rows at ``location`` with the schema's columns and their position in ``line_no``.
 
-    If there are ``.csv`` files, they are read in order of name, with all of the schema's data
-    columns as text; a header that names others fails the job. Otherwise the location is a Parquet
-    table with those columns. If it has no ``line_no``, the order of its files and rows counts.
+    If there are ``.csv`` files, they are read as text, in order of name. They must share one header
+    that names the columns, in any order and case. Otherwise the location is a Parquet table; if it
+    has no ``line_no``, the order of its files and rows counts.
     """
     sizes = list_files(spark, location, CSV_FILES).select(F.max("length"), F.sum("length"))
     [(largest, total)] = sizes.collect()
     if largest is None:
         return use_idle_cores(_read_checked_parquet(spark, location, schema), location)
-    columns = data_columns(schema)
+    reader = spark.read.options(header=True, multiLine=True, pathGlobFilter=CSV_FILES)
+    columns, header = data_columns(schema), _checked_columns(reader.csv(location), location, schema)
+    work_per_core_if_shared = SHARING_COST * total / spark.sparkContext.defaultParallelism
     if largest <= WHOLE_FILE_LIMIT_BYTES:
-        files = require_header(read_files(spark, location, CSV_FILES, "file_id"), columns)
-        return in_file_order(parse_csv_files(files, columns))
-    work_per_core_if_shared = _SHARING_COST * total / spark.sparkContext.defaultParallelism
+        files = require_header(read_files(spark, location, CSV_FILES, "file_id"), header)
+        return in_file_order(parse_csv_files(files, columns, header))
     if largest <= max(ONE_TASK_LIMIT_BYTES, work_per_core_if_shared):
-        return read_file_by_file(spark, location, columns)
-    return read_line_by_line(spark, location, columns)
+        return read_file_by_file(spark, location, columns, header)
+    return read_line_by_line(spark, location, columns, header)
 
 
 def feed_files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
@@ -60,9 +61,14 @@ def _read_checked_parquet(spark: SparkSession, location: str, schema: Schema) ->
     table = read_parquet(spark, location, schema)
     if not any(storage.data_files(spark, location)):
         raise FileNotFoundError(f"No CSV or Parquet files at {location}")
-    stored = {name.lower() for name in spark.read.parquet(location).columns}
-    if absent := [name for name in data_columns(schema) if name not in stored]:
-        raise WrongSource(f"{location} lacks the columns {', '.join(absent)}")
-    if LINE_NO in stored:
+    if LINE_NO in _checked_columns(spark.read.parquet(location), location, schema):
         return table
     return table.withColumn(LINE_NO, F.struct("_metadata.file_path", "_metadata.row_index"))
+
+
+def _checked_columns(stored: DataFrame, location: str, schema: Schema) -> list[str]:
+    """A source's own column names in lower case, which must include the schema's data columns."""
+    names = [name.lower() for name in stored.columns]
+    if absent := [name for name in data_columns(schema) if name not in names]:
+        raise WrongSource(f"{location} lacks the columns {', '.join(absent)}")
+    return names

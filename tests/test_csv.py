@@ -14,6 +14,7 @@ from starclean.sources.csv_export import current_export, export_csv, read_export
 from starclean.sources.csv_inference import read_csv_inferred
 from starclean.sources.csv_large import read_line_by_line
 from starclean.sources.csv_text import MISSING_TOKENS, read_csv_folder
+from starclean.sources.tables import WrongSource
 from tests.support import in_order, rows_of, settings, table
 
 MARK = b"\xef\xbb\xbf"
@@ -114,10 +115,23 @@ def test_large_and_small_files_are_read_alike(spark, tmp_path, monkeypatch):
     assert read() == expected
 
 
-@pytest.mark.parametrize("limits", [(1000, 1000), (1, 1000), (1, 1)])
-def test_a_file_with_other_columns_fails_the_job(spark, tmp_path, monkeypatch, limits):
-    monkeypatch.setattr(inputs, "WHOLE_FILE_LIMIT_BYTES", limits[0])
-    monkeypatch.setattr(inputs, "ONE_TASK_LIMIT_BYTES", limits[1])
+@pytest.fixture(params=[(1000, 1000), (1, 1000), (1, 1)], ids=["whole", "by file", "by line"])
+def each_way_to_read(request, monkeypatch):
+    monkeypatch.setattr(inputs, "WHOLE_FILE_LIMIT_BYTES", request.param[0])
+    monkeypatch.setattr(inputs, "ONE_TASK_LIMIT_BYTES", request.param[1])
+    monkeypatch.setattr(inputs, "SHARING_COST", 0)
+
+
+def test_columns_are_found_by_name(spark, tmp_path, each_way_to_read):
+    header = MARK + b"B,Extra no.,Line_No,file_id,A\n"
+    (tmp_path / "1.csv").write_bytes(header + b"2,x,9,9,1\n4,y,8,8,3\n")
+    rows = inputs.read_input(spark, str(tmp_path), text_columns("a", "b"))
+    assert [row[1:] for row in rows.orderBy("line_no").collect()] == [("1", "2"), ("3", "4")]
+    with pytest.raises(WrongSource, match="lacks the columns c"):
+        inputs.read_input(spark, str(tmp_path), text_columns("a", "c"))
+
+
+def test_a_file_with_other_columns_fails_the_job(spark, tmp_path, each_way_to_read):
     (tmp_path / "right.csv").write_bytes(MARK + b'"A",b\r\n1,2\r\n')
     rows = inputs.read_input(spark, str(tmp_path), text_columns("a", "b"))
     assert rows_of(rows.select("b")) == [("2",)]
