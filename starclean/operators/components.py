@@ -6,22 +6,19 @@ member of its component. That takes a logarithmic number of passes in practice,
 No step pairs up the members of a group or gathers a member's neighbours in one task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starclean.operators.lookup import lookup
 from starclean.runtime.scratch import materialize
 
-# The most members a task holds in memory while it shortens the links that it happens to have.
-LOCAL_MERGE_MEMBERS = 1_000_000
+# A left join with the arguments of ``lookup``.
+Join = Callable[..., DataFrame]
 
 
-def cluster_by_shared_value(
-    rows: DataFrame, member: str, shared: str, local_members: int = LOCAL_MERGE_MEMBERS
-) -> DataFrame:
+def cluster_by_shared_value(rows: DataFrame, member: str, shared: str) -> DataFrame:
     """Each non-null ``member`` with its ``cluster_id``, the smallest member, and ``cluster_size``.
 
     A null in ``shared`` links nothing.
@@ -31,7 +28,7 @@ def cluster_by_shared_value(
     anchors = holdings.groupBy("shared").agg(F.min("node").alias("link"), F.count("*").alias("n"))
     anchors = materialize(anchors.where("n > 1").drop("n"))
     links = lookup(holdings, anchors, ["shared"], spread_by="node").where("link < node")
-    stars = _rewire_to_stars(links.select("node", "link"), local_members)
+    stars = connected_components(links.select("node", "link"))
 
     everyone = pairs.select(member, member).union(stars).toDF(member, "link")
     members = materialize(everyone.groupBy(member).agg(F.min("link").alias("cluster_id")))
@@ -40,14 +37,15 @@ def cluster_by_shared_value(
     return sized.fillna({"cluster_size": 1}).select(member, "cluster_id", "cluster_size")
 
 
-def _rewire_to_stars(links: DataFrame, local_members: int) -> DataFrame:
-    """Rewire (``node``, smaller ``link``) pairs until each link is its component's minimum."""
-    while True:
-        nearby = links.repartitionByRange("node", "link")
-        links = materialize(nearby.mapInArrow(_local_merger(local_members), links.schema))
-        if _forms_stars(links):
-            return links
-        links = materialize(_small_star(materialize(_large_star(links))))
+def connected_components(links: DataFrame, join: Join = lookup) -> DataFrame:
+    """Rewire (``node``, smaller ``link``) pairs until each link is its component's minimum.
+
+    The minimum itself gets no row.
+    """
+    links = materialize(links.distinct())
+    while not _forms_stars(links):
+        links = materialize(_small_star(materialize(_large_star(links, join)), join))
+    return links
 
 
 def _forms_stars(links: DataFrame) -> bool:
@@ -61,50 +59,15 @@ def _smallest_links(links: DataFrame) -> DataFrame:
     return materialize(links.groupBy("node").agg(F.min("link").alias("smallest")))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, join: Join) -> DataFrame:
     """Point every node past its link, at that link's own smallest link."""
     onward = _smallest_links(links).toDF("link", "smallest")
-    followed = lookup(links, onward, ["link"], spread_by="node")
+    followed = join(links, onward, ["link"], spread_by="node")
     return followed.selectExpr("node", "coalesce(smallest, link) AS link").distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, join: Join) -> DataFrame:
     """Keep each node's smallest link and point its other links at that one."""
-    compared = lookup(links, _smallest_links(links), ["node"], spread_by="link")
+    compared = join(links, _smallest_links(links), ["node"], spread_by="link")
     rewired = compared.selectExpr("IF(link = smallest, node, link) AS node", "smallest AS link")
     return rewired.distinct()
-
-
-def _local_merger(local_members: int):
-    """A task function that replaces chains among the task's own links by direct ones.
-
-    It changes no component; it only saves passes. Being a closure, it reaches the executors
-    without this package being installed there.
-    """
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node):
-            while (parent := parents.get(node, node)) != node:
-                parents[node] = parents.get(parent, parent)
-                node = parents[node]
-            return node
-
-        def drain(schema: pa.Schema) -> pa.RecordBatch:
-            nodes = list(parents)
-            direct = pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)
-            parents.clear()
-            return direct
-
-        for batch in batches:
-            for ends in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                low, high = sorted(map(root, ends))
-                if low != high:
-                    parents[high] = low
-                if len(parents) >= local_members:
-                    yield drain(batch.schema)
-        if parents:
-            yield drain(batch.schema)
-
-    return merge

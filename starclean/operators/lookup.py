@@ -15,6 +15,7 @@ from starclean.functions.flags import holds
 from starclean.operators.columns import LINE_NO, quoted
 from starclean.runtime.parallel import for_each
 from starclean.runtime.scratch import materialize
+from starclean.runtime.session import shuffle_partitions
 
 # A session with a higher broadcast threshold raises this limit; a negative one stops broadcasts.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -50,9 +51,11 @@ def lookup_each(
 def lookup_where(
     rows: DataFrame, table: DataFrame, on: Sequence[str], needed: Column, spread_by: str = LINE_NO
 ) -> DataFrame:
-    """``lookup`` for the rows where it is ``needed``. The others are kept but never shuffled."""
+    """``lookup`` for the rows where it is ``needed``. The others get nulls and are not shuffled."""
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), "left")
+        offered = F.broadcast(table.withColumn("_needed", F.lit(True)))
+        joined = rows.withColumn("_needed", needed).join(offered, [*on, "_needed"], "left")
+        return joined.drop("_needed")
     seeking = rows.where(needed)
     joined = _salted_join(seeking, table, on, _hot_keys(seeking, on), spread_by)
     return joined.unionByName(rows.where(~holds(needed)), allowMissingColumns=True)
@@ -97,8 +100,7 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """
     sizes = materialize(rows.groupBy(_key_hash(on).alias("_hot_key")).count())
     [(total,)] = sizes.selectExpr("coalesce(sum(count), 0)").collect()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = total // (_PIECES_PER_TASK * tasks) + 1
+    piece = total // (_PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)) + 1
     hot = sizes.where(F.col("count") > piece)
     return hot.select("_hot_key", F.ceil(F.col("count") / piece).alias("_pieces"))
 

@@ -2,11 +2,23 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starclean.runtime import storage
+from starclean.runtime.session import settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Small row groups, measured after every row, bound memory even where one cell holds megabytes.
+_TABLE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": 16 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 1,
+}
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run in one process."""
@@ -48,9 +60,40 @@ def materialize_large(rows: DataFrame) -> DataFrame:
     On a cluster it becomes a Parquet table, which is several times smaller than a checkpoint and
     can be read by column. On a single machine, encoding it would cost more than that saves.
     """
-    spark = rows.sparkSession
-    if is_single_machine(spark):
-        return materialize(rows)
-    location = new_folder(spark, "scratch")
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return materialize(rows) if is_single_machine(rows.sparkSession) else store(rows)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, and free the shuffle files that led to it."""
+    return _write_table(rows, new_folder(rows.sparkSession, "scratch"))
+
+
+def _write_table(rows: DataFrame, folder: str) -> DataFrame:
+    with settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        rows.write.options(**_TABLE_OPTIONS).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class Workspace:
+    """Stored tables that a job needs only for a while. They go when its ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like the function ``store``, for a table that lasts no longer than the workspace."""
+        folder = new_folder(rows.sparkSession, "work")
+        table = _write_table(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that this workspace stored and that nothing will read again."""
+        for table in tables:
+            storage.remove_own(table.sparkSession, self._folders.pop(table))

@@ -1,6 +1,7 @@
-"""The Spark session used by the command line."""
+"""The Spark session used by the command line, and its settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,25 @@ SESSION_SETTINGS = {
 }
 
 
-def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+def start_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and cluster sizing are left to ``spark-submit``."""
-    options = {**SESSION_SETTINGS, **(settings or {})}
+    options = {**SESSION_SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("starclean").config(map=options).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -1,4 +1,4 @@
-"""Small metadata operations on any file system that Spark can reach. Nothing here deletes."""
+"""Small metadata operations on any file system that Spark can reach."""
 
 import re
 import uuid
@@ -62,6 +62,12 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(f"Another writer has already created {location}")
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself named and made in this run."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def data_files(spark: SparkSession, location: str) -> Iterator[str]:
     """The files at or below ``location`` that Spark would read, listed only as far as needed."""
     file_system, path = _resolve(spark, location)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starclean.operators.columns import literal_table
 from starclean.runtime import scratch
+from starclean.runtime.session import settings
 from starclean.sources.tables import RAW_SCHEMAS
 
 ARROW_TYPES = {
@@ -27,19 +28,6 @@ ARROW_TYPES = {
 }
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def paths_of_large_tables(spark):
     """Treat small tables like large ones on a cluster: no broadcasts, and many partitions."""
