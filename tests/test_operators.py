@@ -185,8 +185,7 @@ def clusters_by_brute_force(pairs):
     return in_order((member, min(group), len(group)) for member, group in groups.items())
 
 
-@pytest.mark.parametrize("local_members", [1, 1000])
-def test_clusters_follow_long_chains_and_hubs(spark, as_if_large, local_members):
+def test_clusters_follow_long_chains_and_hubs(spark, as_if_large):
     chance = random.Random(11)
     chain = [f"c{n:03}" for n in chance.sample(range(60), 60)]
     pairs = [(member, f"link{n + step}") for n, member in enumerate(chain) for step in (0, 1)]
@@ -194,7 +193,7 @@ def test_clusters_follow_long_chains_and_hubs(spark, as_if_large, local_members)
     pairs += [(member, f"own{n}") for n in range(30) for member in ("z", f"s{n}")]
     pairs += [("alone", None), ("apart", None), (None, "hub"), (None, "link0")]
     rows = table(spark, pairs, member="string", value="string")
-    clusters = cluster_by_shared_value(rows, "member", "value", local_members)
+    clusters = cluster_by_shared_value(rows, "member", "value")
     assert rows_of(clusters) == clusters_by_brute_force(pairs)
 
 
