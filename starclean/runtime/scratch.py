@@ -68,9 +68,9 @@ def store(rows: DataFrame) -> DataFrame:
     return _write_table(rows, new_folder(rows.sparkSession, "scratch"))
 
 
-def _write_table(rows: DataFrame, folder: str) -> DataFrame:
+def _write_table(rows: DataFrame, folder: str, by: str | None = None) -> DataFrame:
     with settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
-        rows.write.options(**_TABLE_OPTIONS).parquet(folder)
+        rows.write.options(**_TABLE_OPTIONS).parquet(folder, partitionBy=by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -93,6 +93,14 @@ class Workspace:
         self._folders[table] = folder
         return table
 
+    def store_apart(self, rows: DataFrame, condition: str) -> tuple[DataFrame, DataFrame]:
+        """Store the rows that meet a condition and the rest in one pass, to be released apart."""
+        folder = new_folder(rows.sparkSession, "work")
+        table = _write_table(rows.selectExpr("*", f"IF({condition}, 0, 1) AS side"), folder, "side")
+        parts = {table.where(f"side = {n}").drop("side"): f"{folder}/side={n}" for n in (0, 1)}
+        self._folders |= parts
+        return tuple(parts)
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that this workspace stored and that nothing will read again."""
         for table in tables:
