@@ -14,11 +14,11 @@ Token ids travel as one binary cell per document, of little-endian unsigned 32-b
 import os
 import secrets
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, pairwise
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,6 @@ from starclean.llm.shards import (
     Columns,
     Shards,
     chunks,
-    in_key_order,
     merged,
     pack,
     shards_for,
@@ -42,16 +41,18 @@ from starclean.llm.shards import (
     unpack,
 )
 from starclean.llm.texts import WHITE_SPACE, as_bytes, per_text, slices
-from starclean.runtime.scratch import Workspace, store
+from starclean.runtime.scratch import Workspace
 
 ID_TYPE = np.dtype("<u4")
 
-_BLOCK_BYTES = 16 * 1024 * 1024
+_BLOCK_BYTES = 20 * 1024 * 1024
 _BLOCKS = """
     shard int, block bigint, doc_ids array<bigint>, word_counts array<int>,
     positions binary, words binary
 """
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
+# A rare word that stands between others while they are encoded together.
+_SEPARATOR = "\x01"
 _DOCUMENTS_PER_BATCH = 256
 
 
@@ -85,33 +86,54 @@ class Vocabulary:
         return np.dtype("<u2") if self.size <= 1 << 16 else ID_TYPE
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, work: Workspace | None = None) -> DataFrame:
+class Derived(NamedTuple):
+    """A column that tasks compute from cells of ids."""
+
+    name: str
+    kind: str
+    compute: Callable[[pa.Array], pa.Array]
+
+
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    work: Workspace | None = None,
+    derived: Derived | None = None,
+) -> DataFrame:
     """The ``ids`` of each row's whole ``text``, with its ``doc_id``; no special tokens are added.
 
     A null or blank text has no ids. Every row gives one, even with a null or repeated ``doc_id``;
-    other columns are ignored, and an empty table gives no rows. The blocks are stored in ``work``,
-    if one is given, and the result can then be read only while it lasts.
+    other columns are ignored, and an empty table gives no rows. If ``work`` is given, the result
+    can be read only while it lasts. A ``derived`` column is computed by the process that joins the
+    ids, which halves the Python workers that a later step for it would take.
     """
-    shards = shards_for(docs)
+    shards, work = shards_for(docs), work or Workspace()
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    blocks = (work.store if work else store)(texts.mapInArrow(partial(_split, shards), _BLOCKS))
-    words = shards.send(blocks.select("block", "words"), partial(_distinct_words, shards))
-    encoded = shards.address(words, partial(_encode_words, vocabulary))
-    joined = shards.meet(encoded, blocks.drop("words"))
-    return joined.mapInArrow(partial(_join_ids, vocabulary.narrow_type), "doc_id bigint, ids binary")
+    blocks = texts.mapInArrow(partial(_split, shards), _BLOCKS)
+    words, layouts = work.store_apart(blocks, "words IS NOT NULL")
+    by_word = shards.send(words.select("block", "words"), partial(_distinct_words, shards))
+    encoded = work.store(shards.address(by_word, partial(_encode_words, vocabulary)))
+    work.release(words)
+    schema = "doc_id bigint, ids binary" + (f", {derived.name} {derived.kind}" if derived else "")
+    joined = shards.meet(encoded, layouts.drop("words"))
+    return joined.mapInArrow(partial(_join_ids, vocabulary.narrow_type, derived), schema)
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Set ``text`` to the pieces of each row's ``ids``, joined by spaces as the tokenizer does.
+def decoding(spark: SparkSession, vocabulary: Vocabulary) -> Derived:
+    """The ``text`` that ids stand for: their pieces, joined by spaces as the tokenizer does.
 
     The id-to-piece table is no larger than the vocabulary, so it is broadcast and joined to the ids
-    where they lie. Null ids give the empty text, and an id without a piece is passed over. Rows and
-    their other columns stay as they are.
+    where they lie. Null ids give the empty text, and an id without a piece is passed over.
     """
     tokenizer = Tokenizer.from_str(vocabulary.definition.value)
     by_id = pa.array([tokenizer.id_to_token(token_id) for token_id in range(vocabulary.size + 1)])
-    pieces = encoded.sparkSession.sparkContext.broadcast(by_id)
-    return encoded.withColumn("text", per_text(partial(_join_pieces, pieces), "string")("ids"))
+    return Derived("text", "string", partial(_join_pieces, spark.sparkContext.broadcast(by_id)))
+
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Set ``text`` to the ``decoding`` of each row's ``ids``. Rows and other columns stay."""
+    name, kind, compute = decoding(encoded.sparkSession, vocabulary)
+    return encoded.withColumn(name, per_text(compute, kind)("ids"))
 
 
 def token_count(ids: Column) -> Column:
@@ -144,27 +166,31 @@ def _unpack_column(cell: pa.Scalar) -> np.ndarray:
 
 
 def _split(shards: Shards, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """One row per block. Its frequent words get the lowest numbers, which compress best."""
     for batch in batches:
         for part in slices(batch["text"], _BLOCK_BYTES):
-            split = pc.ascii_split_whitespace(batch["text"][part].fill_null(""))
-            coded = split.flatten().cast(pa.binary()).dictionary_encode()
-            words, positions = coded.dictionary.to_numpy(False), coded.indices.to_numpy()
-            _, magnitudes = np.frexp(np.bincount(positions))
-            order = np.lexsort((_shard_keys(shards, words), -magnitudes))
-            numbers = np.empty(len(order), np.uint32)
-            numbers[order] = np.arange(len(order))
-            block = np.array([secrets.randbits(64)], np.uint64)
-            yield pa.record_batch(
-                {
-                    "shard": shards.of(block),
-                    "block": block.view(np.int64),
-                    "doc_ids": pa.ListArray.from_arrays([0, len(split)], batch["doc_id"][part]),
-                    "word_counts": pa.ListArray.from_arrays([0, len(split)], split.value_lengths()),
-                    "positions": [_pack_column(numbers[positions])],
-                    "words": [_pack_column(words[order])],
-                }
-            )
+            yield _block(shards, batch[part])
+
+
+def _block(shards: Shards, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """A row with a block's layout and one with its words, numbered from the most frequent."""
+    split = pc.ascii_split_whitespace(rows["text"].fill_null(""))
+    coded = split.flatten().cast(pa.binary()).dictionary_encode()
+    words, positions = coded.dictionary.to_numpy(False), coded.indices.to_numpy()
+    _, magnitudes = np.frexp(np.bincount(positions))
+    order = np.lexsort((_shard_keys(shards, words), -magnitudes))
+    numbers = np.empty(len(order), np.uint32)
+    numbers[order] = np.arange(len(order))
+    block, in_first_row = np.full(2, secrets.randbits(64), np.uint64), [0, len(rows), len(rows)]
+    return pa.record_batch(
+        {
+            "shard": shards.of(block),
+            "block": block.view(np.int64),
+            "doc_ids": pa.ListArray.from_arrays(in_first_row, rows["doc_id"]),
+            "word_counts": pa.ListArray.from_arrays(in_first_row, split.value_lengths()),
+            "positions": [_pack_column(numbers[positions]), None],
+            "words": [None, _pack_column(words[order])],
+        }
+    )
 
 
 def _distinct_words(shards: Shards, batches: Batches) -> Iterator[Columns]:
@@ -181,31 +207,58 @@ def _encode_words(vocabulary: Vocabulary, batches: Batches) -> Iterator[Columns]
     # Spark already runs one task on each core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer, table = Tokenizer.from_str(vocabulary.definition.value), {}
-    narrow = vocabulary.narrow_type
     for _, blocks, numbers, words in chunks(batches):
         for new in batched(set(words).difference(table), _WORDS_PER_CALL):
-            spelled = [word.decode(errors="replace") for word in new]
-            encodings = tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
-            cells = (np.array(encoding.ids, narrow).tobytes() for encoding in encodings)
-            table.update(zip(new, cells, strict=True))
+            table.update(zip(new, _word_ids(tokenizer, new, vocabulary.narrow_type), strict=True))
         order = np.argsort(blocks.view(np.uint64), kind="stable")
         ids = np.fromiter(map(table.get, words[order]), object, len(words))
         yield blocks[order].view(np.uint64), numbers[order], ids
 
 
-def _join_ids(narrow: np.dtype, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _word_ids(tokenizer: Tokenizer, words: tuple[bytes, ...], narrow: np.dtype) -> list[bytes]:
+    """Each word's ids. Encoding them as one text is faster, if the separators can be found again."""
+
+    def encode_each(*texts: str) -> list[np.ndarray]:
+        encodings = tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+        return [np.array(encoding.ids, narrow) for encoding in encodings]
+
+    spelled = b" ".join(words).decode(errors="replace")
+    separator, ids = encode_each(_SEPARATOR, spelled.replace(" ", f" {_SEPARATOR} "))
+    cuts = np.flatnonzero(ids == separator[0]).tolist() if len(separator) == 1 else []
+    if len(cuts) != len(words) - 1:
+        return [own.tobytes() for own in encode_each(*spelled.split(" "))]
+    content, width = ids.tobytes(), narrow.itemsize
+    return [content[(a + 1) * width : b * width] for a, b in pairwise([-1, *cuts, len(ids)])]
+
+
+def _join_ids(
+    narrow: np.dtype, derived: Derived | None, batches: Batches
+) -> Iterator[pa.RecordBatch]:
     encoded, layouts = sides(batches)
-    for blocks, numbers, ids in merged(encoded, in_key_order):
-        for row in (row for batch in layouts for row in batch.to_struct_array()):
-            own = blocks.view(np.int64) == row["block"].as_py()
-            by_number = ids[own][np.argsort(numbers[own])]
-            positions, doc_ids = _unpack_column(row["positions"]), row["doc_ids"].values
-            edges = bounds(row["word_counts"].values.to_numpy()).tolist()
-            for first in range(0, len(doc_ids), _DOCUMENTS_PER_BATCH):
-                texts = pairwise(edges[first : first + _DOCUMENTS_PER_BATCH + 1])
-                joined = (b"".join(by_number[positions[start:end]].tolist()) for start, end in texts)
-                cells = [np.frombuffer(cell, narrow).astype(ID_TYPE).tobytes() for cell in joined]
-                yield pa.record_batch({"doc_id": doc_ids.slice(first, len(cells)), "ids": cells})
+    for blocks, numbers, ids in merged(encoded, lambda *columns: columns):
+        for layout in (row for batch in layouts for row in batch.to_struct_array()):
+            own = np.flatnonzero(blocks.view(np.int64) == layout["block"].as_py())
+            by_number = np.empty(len(own), object)
+            by_number[numbers[own]] = ids[own]
+            for rows in _documents(layout, by_number, narrow):
+                if derived:
+                    rows = rows.append_column(derived.name, derived.compute(rows["ids"]))
+                yield rows
+
+
+def _documents(
+    layout: pa.StructScalar, word_ids: np.ndarray, narrow: np.dtype
+) -> Iterator[pa.RecordBatch]:
+    """The documents of a block, each with the ids of the words at its positions."""
+    positions, doc_ids = _unpack_column(layout["positions"]), layout["doc_ids"].values
+    counts, table = layout["word_counts"].values.to_numpy(), pa.array(word_ids, pa.binary())
+    starts = bounds(counts)
+    for first in range(0, len(doc_ids), _DOCUMENTS_PER_BATCH):
+        edges = bounds(counts[first : first + _DOCUMENTS_PER_BATCH])
+        in_order = table.take(positions[starts[first] :][: edges[-1]])
+        joined = as_bytes(pc.binary_join(pa.ListArray.from_arrays(edges, in_order), b""))
+        cells = [np.frombuffer(cell, narrow).astype(ID_TYPE).tobytes() for cell in joined]
+        yield pa.record_batch({"doc_id": doc_ids.slice(first, len(cells)), "ids": cells})
 
 
 def _flat_ids(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -91,8 +91,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded text."""
     vocabulary = word_vocabulary(spark)
-    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    decoding = bpe.decoding(spark, vocabulary)
+    return bpe.encode(read_documents(spark, data_dir), vocabulary, derived=decoding).select(
         "doc_id",
         bpe.token_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

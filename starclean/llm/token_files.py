@@ -29,10 +29,10 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starclean.llm.bpe import ID_TYPE, Vocabulary, encode
+from starclean.llm.bpe import ID_TYPE, Derived, Vocabulary, encode
 from starclean.llm.ranges import IdRanges
 from starclean.llm.shards import Batches
-from starclean.llm.texts import as_bytes, per_text
+from starclean.llm.texts import as_bytes
 from starclean.runtime.scratch import Workspace
 from starclean.runtime.session import shuffle_partitions
 
@@ -86,9 +86,8 @@ def write_token_files(
     _write_whole(folder, DICTIONARY, [dictionary])
     with Workspace() as work:
         with Workspace() as encoding:
-            frame = per_text(compress, "binary")("ids").alias("frame")
-            compressed = encode(docs, vocabulary, encoding).select("doc_id", frame)
-            frames = work.store(compressed.withColumn("size", F.octet_length("frame")))
+            encoded = encode(docs, vocabulary, encoding, Derived("frame", "binary", compress))
+            frames = work.store(encoded.selectExpr("doc_id", "frame", "length(frame) AS size"))
         [(size,)] = frames.selectExpr("coalesce(sum(size), 0)").collect()
         ranges = IdRanges.of(frames, max(shuffle_partitions(docs.sparkSession), size // file_bytes))
         numbered = frames.select(ranges.number(F.col("doc_id")).alias("number"), "doc_id", "frame")

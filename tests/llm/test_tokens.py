@@ -19,6 +19,7 @@ ROWS = [
     *((n * 7 % 300, prose(n, n, "eo")) for n in range(300)),
     *((1000 + n, "".join(random.Random(n).choices(TRICKY, k=30))) for n in range(300)),
     *ODD_ROWS,
+    (2000, "the separator \x01 as a word"),
 ]
 
 
@@ -34,6 +35,11 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, vocabulary, tokenizer,
     assert bag(decoded.select("doc_id", bpe.id_array("ids"), "text").collect()) == bag(expected)
 
 
+def test_decoding_while_encoding_gives_the_same_texts(spark, vocabulary):
+    both = bpe.encode(documents(spark, ROWS), vocabulary, derived=bpe.decoding(spark, vocabulary))
+    assert bag(both.collect()) == bag(bpe.decode(both, vocabulary).collect())
+
+
 def test_unknown_and_null_ids_decode_to_nothing(spark, vocabulary, tokenizer):
     ids = [320, 49_408, 4_000_000_000, 321]
     cells = spark.createDataFrame([(np.array(ids, "<u4").tobytes(),), (None,)], "ids binary")
