@@ -11,13 +11,15 @@ A corpus repeats its words dozens of times, so the tokenizer is shown each word
 Token ids travel as one binary cell per document, of little-endian unsigned 32-bit numbers.
 """
 
-import os
+import re
 import secrets
+import string
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, pairwise
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -50,9 +52,8 @@ _BLOCKS = """
     shard int, block bigint, doc_ids array<bigint>, word_counts array<int>,
     positions binary, words binary
 """
-_WORDS_PER_CALL = 256
-# A rare word that stands between others while they are encoded together.
-_SEPARATOR = "\x01"
+# The Latin, Greek and Cyrillic alphabets end below this code point.
+_ALPHABETS_END = 0x530
 _DOCUMENTS_PER_BATCH = 256
 
 
@@ -111,7 +112,7 @@ def encode(
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     blocks = texts.mapInArrow(partial(_split, shards), _BLOCKS)
     words, layouts = work.store_apart(blocks, "words IS NOT NULL")
-    by_word = shards.send(words.select("block", "words"), partial(_distinct_words, shards))
+    by_word = shards.send(words.select("block", "words"), _distinct_words)
     encoded = work.store(shards.address(by_word, partial(_encode_words, vocabulary)))
     work.release(words)
     schema = "doc_id bigint, ids binary" + (f", {derived.name} {derived.kind}" if derived else "")
@@ -151,20 +152,6 @@ def id_array(ids: Column) -> Column:
     return per_text(as_lists, "array<bigint>")(ids)
 
 
-def _shard_keys(shards: Shards, words: np.ndarray) -> np.ndarray:
-    """A key that sends each word to its shard. Words of one shard share it, so it packs to nothing."""
-    hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words)) << 32
-    return shards.first_key(shards.of(hashes))
-
-
-def _pack_column(values: np.ndarray) -> bytes:
-    return pack(np.zeros(len(values), np.uint64), values)
-
-
-def _unpack_column(cell: pa.Scalar) -> np.ndarray:
-    return unpack(cell.as_py())[1]
-
-
 def _split(shards: Shards, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"], _BLOCK_BYTES):
@@ -177,7 +164,8 @@ def _block(shards: Shards, rows: pa.RecordBatch) -> pa.RecordBatch:
     coded = split.flatten().cast(pa.binary()).dictionary_encode()
     words, positions = coded.dictionary.to_numpy(False), coded.indices.to_numpy()
     _, magnitudes = np.frexp(np.bincount(positions))
-    order = np.lexsort((_shard_keys(shards, words), -magnitudes))
+    homes = shards.of(np.fromiter(map(zlib.crc32, words), np.uint64, len(words)) << 32)
+    order = np.argsort(homes - magnitudes * shards.count)
     numbers = np.empty(len(order), np.uint32)
     numbers[order] = np.arange(len(order))
     block, in_first_row = np.full(2, secrets.randbits(64), np.uint64), [0, len(rows), len(rows)]
@@ -187,48 +175,71 @@ def _block(shards: Shards, rows: pa.RecordBatch) -> pa.RecordBatch:
             "block": block.view(np.int64),
             "doc_ids": pa.ListArray.from_arrays(in_first_row, rows["doc_id"]),
             "word_counts": pa.ListArray.from_arrays(in_first_row, split.value_lengths()),
-            "positions": [_pack_column(numbers[positions]), None],
-            "words": [None, _pack_column(words[order])],
+            "positions": [pack(np.zeros(len(positions), np.uint64), numbers[positions]), None],
+            "words": [None, pack(shards.first_key(homes[order]), words[order])],
         }
     )
 
 
-def _distinct_words(shards: Shards, batches: Batches) -> Iterator[Columns]:
+def _distinct_words(batches: Batches) -> Iterator[Columns]:
+    """(key, block, number, word). All words of a shard have one key, which packs to nothing."""
     for batch in batches:
         for block, cell in zip(batch["block"].to_pylist(), batch["words"], strict=True):
-            words = _unpack_column(cell)
-            keys = _shard_keys(shards, words)
+            keys, words = unpack(cell.as_py())
             numbers = np.argsort(keys, kind="stable").astype(np.uint32)
             yield keys[numbers], np.full(len(words), block), numbers, words[numbers]
 
 
 def _encode_words(vocabulary: Vocabulary, batches: Batches) -> Iterator[Columns]:
     """(block, number, ids) for every word that reaches this shard of the distinct-word table."""
-    # Spark already runs one task on each core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer, table = Tokenizer.from_str(vocabulary.definition.value), {}
+    encoder, table = _WordEncoder(vocabulary), {}
     for _, blocks, numbers, words in chunks(batches):
-        for new in batched(set(words).difference(table), _WORDS_PER_CALL):
-            table.update(zip(new, _word_ids(tokenizer, new, vocabulary.narrow_type), strict=True))
+        table.update((word, encoder.ids(word)) for word in set(words).difference(table))
         order = np.argsort(blocks.view(np.uint64), kind="stable")
         ids = np.fromiter(map(table.get, words[order]), object, len(words))
         yield blocks[order].view(np.uint64), numbers[order], ids
 
 
-def _word_ids(tokenizer: Tokenizer, words: tuple[bytes, ...], narrow: np.dtype) -> list[bytes]:
-    """Each word's ids. Encoding them as one text is faster, if the separators can be found again."""
+class _WordEncoder:
+    """Encodes single words.
 
-    def encode_each(*texts: str) -> list[np.ndarray]:
-        encodings = tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return [np.array(encoding.ids, narrow) for encoding in encodings]
+    Normalizing and splitting cost a tokenizer more than merging does. For a run of letters with
+    trailing punctuation they can be done letter by letter, from a table that the tokenizer fills.
+    """
 
-    spelled = b" ".join(words).decode(errors="replace")
-    separator, ids = encode_each(_SEPARATOR, spelled.replace(" ", f" {_SEPARATOR} "))
-    cuts = np.flatnonzero(ids == separator[0]).tolist() if len(separator) == 1 else []
-    if len(cuts) != len(words) - 1:
-        return [own.tobytes() for own in encode_each(*spelled.split(" "))]
-    content, width = ids.tobytes(), narrow.itemsize
-    return [content[(a + 1) * width : b * width] for a, b in pairwise([-1, *cuts, len(ids)])]
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._tokenizer = Tokenizer.from_str(vocabulary.definition.value)
+        self._merge, self._kind = self._tokenizer.model.tokenize, vocabulary.narrow_type.char
+        self._letters, self._endings = dict(self._prepared_letters()), {}
+        letters = "".join(map(chr, self._letters))
+        self._plain = re.compile(f"([{letters} ]+)([{re.escape(string.punctuation)}]*)")
+        probes = [f"{letters}{ending}" for ending in ("", ".", "'", string.punctuation)]
+        if any(self.ids(probe.encode()) != self._in_full(probe) for probe in probes):
+            self._plain = re.compile("(?!)")
+
+    def ids(self, word: bytes) -> bytes:
+        """The word's ids, in the vocabulary's narrow type."""
+        text = word.decode(errors="replace")
+        if not (plain := self._plain.fullmatch(text)):
+            return self._in_full(text)
+        stem, ending = plain.groups()
+        if ending not in self._endings:
+            self._endings[ending] = self._in_full(ending)
+        tokens = self._merge(stem.translate(self._letters))
+        return array(self._kind, [token.id for token in tokens]).tobytes() + self._endings[ending]
+
+    def _in_full(self, text: str) -> bytes:
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        return array(self._kind, encoding.ids).tobytes()
+
+    def _prepared_letters(self) -> Iterator[tuple[int, str]]:
+        """What each letter becomes before merging; none if an added token might hide in a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if normalizer and splitter and all(re.search(r"\W[a-z]", one.content) for one in added):
+            for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+                if len(normal := normalizer.normalize_str(letter)) == 1:
+                    yield ord(letter), splitter.pre_tokenize_str(normal)[0][0]
 
 
 def _join_ids(
@@ -250,7 +261,7 @@ def _documents(
     layout: pa.StructScalar, word_ids: np.ndarray, narrow: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     """The documents of a block, each with the ids of the words at its positions."""
-    positions, doc_ids = _unpack_column(layout["positions"]), layout["doc_ids"].values
+    positions, doc_ids = unpack(layout["positions"].as_py())[1], layout["doc_ids"].values
     counts, table = layout["word_counts"].values.to_numpy(), pa.array(word_ids, pa.binary())
     starts = bounds(counts)
     for first in range(0, len(doc_ids), _DOCUMENTS_PER_BATCH):

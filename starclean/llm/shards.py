@@ -201,7 +201,7 @@ def pack(keys: np.ndarray, *values: np.ndarray) -> bytes:
     for column in values:
         if column.dtype == object:
             lengths = np.fromiter(map(len, column), np.uint32, len(column))
-            parts += [_byte_planes(lengths), zstandard.compress(b"".join(column), 5)]
+            parts += [_byte_planes(lengths), zstandard.compress(b"".join(column.tolist()), 3)]
         elif column.dtype == np.uint64:
             distinct, places = np.unique(column, return_inverse=True)
             parts += [pack(distinct), _byte_planes(places.astype(np.uint32))]

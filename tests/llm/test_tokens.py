@@ -19,7 +19,7 @@ ROWS = [
     *((n * 7 % 300, prose(n, n, "eo")) for n in range(300)),
     *((1000 + n, "".join(random.Random(n).choices(TRICKY, k=30))) for n in range(300)),
     *ODD_ROWS,
-    (2000, "the separator \x01 as a word"),
+    (2000, " ".join(f"{chr(code)} a{chr(code) * 2}z'. x{chr(code)}" for code in range(0x600))),
 ]
 
 
