@@ -87,7 +87,7 @@ def jaccard_join(
         sets = work.store(
             rows.where("n_shingles > 0")
             .groupBy("set_key", "n_shingles")
-            .agg(F.min("doc_id").alias("first_id"), F.expr("min(struct(doc_id, text_key)) AS row"))
+            .agg(F.min("doc_id").alias("first_id"), F.min(_row_key()).alias("row"))
         )
         shingles, neighbours = _neighbourhoods(texts, sets, width, percent, work)
         links, components = _link(shingles, neighbours, percent, tile_load, work)
@@ -103,14 +103,18 @@ def jaccard_join(
 
 def keep_first_of_each_group(docs: DataFrame, members: DataFrame) -> DataFrame:
     """One row of ``docs``, unchanged, for each component: the one with its smallest ``doc_id``."""
-    firsts = members.where("doc_id <=> component_id").selectExpr("struct(doc_id, text_key) AS row")
+    firsts = members.where("doc_id <=> component_id").select(_row_key().alias("row"))
     return _one_row_each(docs).join(firsts, "row", "left_semi").select("content.*")
 
 
+def _row_key(text_key: Column | str = "text_key") -> Column:
+    """A key that only repeats of a row share. Being plain text, one shuffle serves all its uses."""
+    return F.concat_ws(":", "doc_id", text_key)
+
+
 def _one_row_each(docs: DataFrame) -> DataFrame:
     """Each row as its ``content`` under its ``row`` key; repeats go before they are shuffled."""
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
-    rows = docs.select(key.alias("row"), F.struct("*").alias("content"))
+    rows = docs.select(_row_key(F.xxhash64("text")).alias("row"), F.struct("*").alias("content"))
     copy = F.row_number().over(Window.partitionBy("row").orderBy("row"))
     return rows.withColumn("copy", copy).where("copy = 1").drop("copy")
 
@@ -126,7 +130,8 @@ def _neighbourhoods(
     # How many of its shared shingles belong to a set's prefix, in which the private ones come first.
     reach = F.expr(f"n_shingles - (n_shingles * {percent} + 99) DIV 100 + 1 - private")
     measured = sets.join(private, "set_key", "left").fillna({"private": 0})
-    suspects = work.store(measured.withColumn("reach", reach).where("reach > 0"))
+    # These two tables grow with the corpus, so they are joined by shuffle at every size.
+    suspects = work.store(measured.withColumn("reach", reach).where("reach > 0")).hint("merge")
 
     listed = per_text(partial(_list_shingles, width), "array<bigint>")(F.col("content.text"))
     fetched = _one_row_each(texts).join(suspects, "row")
@@ -138,7 +143,7 @@ def _neighbourhoods(
     in_prefix = ranked.join(suspects, "set_key").where("rarer - count < reach")
     neighbours = work.store(in_prefix.select("anchor", "set_key", "n_shingles", "private").distinct())
     work.release(counted)
-    return shingles, neighbours
+    return shingles.hint("merge"), neighbours
 
 
 def _link(
