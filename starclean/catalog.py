@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starclean.plans.files import queries as files
 from starclean.plans.orders import queries as orders
+from starclean.plans.products import queries as products
 from starclean.plans.profiling import queries as profiling
 from starclean.plans.shop import queries as shop
 from starclean.plans.store import queries as store
@@ -18,7 +19,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (shop, store, transactions, orders, profiling, files, streaming)
+    for module in (shop, store, transactions, orders, products, profiling, files, streaming)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -15,11 +15,14 @@ from starclean.catalog import QUERIES
 from starclean.operators import profile
 from starclean.operators.constraints import ConstraintError, count_violations
 from starclean.plans.orders import audit, inputs, load, masters
+from starclean.plans.orders import repair as repairs
 from starclean.plans.orders.policies import ACCEPT_CORRECTIONS, INSERT_ONLY
 from starclean.plans.orders.replay import replay_quarantine
-from starclean.plans.orders.reports import net_sales_by_segment
+from starclean.plans.orders.reports import load_times, net_sales_by_segment
+from starclean.plans.products import conform
 from starclean.plans.profiling.overview import profile_source
 from starclean.plans.shop import star as shop
+from starclean.plans.store import history
 from starclean.plans.store import reports as store_reports
 from starclean.plans.store import star as store
 from starclean.plans.transactions.job import run_cleaning
@@ -36,8 +39,8 @@ from starclean.sources.tables import (
     read_table,
 )
 from starclean.sources.warehouse import Warehouse, WrongWarehouse
+from starclean.streaming import arrivals
 from starclean.streaming import orders as order_streams
-from starclean.streaming.arrivals import run_stream, watch_csv_files, watch_parquet
 from starclean.streaming.store_logs import ingest_csv_files, keep_first_sales
 from starclean.streaming.transactions import monitor_lateness
 
@@ -46,7 +49,7 @@ log = logging.getLogger(__name__)
 Arguments = argparse.Namespace
 
 REFRESHES = {"shop": shop.run_refresh, "store": store.run_refresh}
-# Each report with the dimensions that a warehouse must have to answer it.
+# Each report with the tables that a warehouse must have to answer it.
 REPORTS = {
     "row-counts": (profile.row_counts, []),
     "top-spenders": (shop.top_spenders, ["dim_customer"]),
@@ -54,6 +57,8 @@ REPORTS = {
     "sales-by-month": (store_reports.sales_by_month, ["dim_location"]),
     "sales-detail": (store_reports.sales_in_detail, ["dim_location"]),
     "sales-by-segment": (net_sales_by_segment, ["dim_customer", "dim_date"]),
+    "sales-as-of": (history.sales_as_of, ["dim_location", history.HISTORY]),
+    "load-times": (load_times, ["run_log"]),
 }
 # The streams over Parquet files, each with the feed whose columns the files have.
 ROW_STREAMS = {"first-sales": ("store", keep_first_sales), "lateness": ("web", monitor_lateness)}
@@ -68,6 +73,20 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
     _show(profile.row_counts(_open(spark, args.warehouse).tables()))
 
 
+def store_history(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the history of the stores' names, beside the store star."""
+    history.run_history(spark, args.source, args.warehouse)
+    _show(_open(spark, args.warehouse).read(history.HISTORY).orderBy("store_code", "version_no"))
+
+
+def conform_products(spark: SparkSession, args: Arguments) -> None:
+    """Store one product dimension for three stored stars, and report sales across them."""
+    stars = {name: _open(spark, getattr(args, name)).tables() for name in conform.STARS}
+    shared = Warehouse(spark, args.warehouse)
+    conform.conform_products(stars, shared)
+    _deliver(conform.product_sales(stars, shared.tables()), args.export)
+
+
 def clean(spark: SparkSession, args: Arguments) -> None:
     """Clean online transactions, and export them and a quality report as CSV."""
     _show(run_cleaning(spark, args.source, args.output))
@@ -104,6 +123,15 @@ def replay(spark: SparkSession, args: Arguments) -> None:
     _show(profile.value_counts(replay_quarantine(warehouse), "outcome"))
 
 
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Apply corrections to quarantined orders, and load those that then pass."""
+    warehouse = _open(spark, args.warehouse)
+    corrections = read_input(spark, args.source, RAW_SCHEMAS["order_repairs"])
+    repairs.repair_quarantine(warehouse, corrections)
+    _show(profile.value_counts(warehouse.read(repairs.OUTCOMES), "outcome"))
+    _show(profile.value_counts(warehouse.read(repairs.IGNORED), "why"))
+
+
 def verify(spark: SparkSession, args: Arguments) -> None:
     """Check an order warehouse's keys, and reconcile its tables with its run log."""
     _show_verdict(audit.warehouse_integrity(_open(spark, args.warehouse).tables()))
@@ -140,26 +168,31 @@ def query(spark: SparkSession, args: Arguments) -> None:
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Keep staged store records, first sales or daily lateness current as files land."""
     if args.stream == "store-csv":
-        files = watch_csv_files(spark, args.landing, args.files_per_trigger)
+        files = arrivals.watch_csv_files(spark, args.landing, args.files_per_trigger)
         sink = ingest_csv_files(files, args.warehouse)
     else:
         feed, job = ROW_STREAMS[args.stream]
-        rows = watch_parquet(spark, args.landing, FEED_SCHEMAS[feed], args.files_per_trigger)
+        schema = FEED_SCHEMAS[feed]
+        rows = arrivals.watch_parquet(spark, args.landing, schema, args.files_per_trigger)
         sink = job(rows, args.warehouse)
-    run_stream(sink, args.every)
+    arrivals.run_stream(sink, args.every)
 
 
 def watch_orders(spark: SparkSession, args: Arguments) -> None:
     """Load order batches as they land, or only keep their daily sales totals current."""
-    rows = watch_parquet(spark, args.landing, ORDER_BATCHES, args.files_per_trigger)
+    if args.markers or args.batches_per_trigger:
+        limit = args.batches_per_trigger
+        feed = arrivals.watch_marked_batches(spark, args.landing, ORDER_BATCHES, limit)
+    else:
+        feed = arrivals.watch_batches(spark, args.landing, ORDER_BATCHES)
     sheets = read_table(spark, args.masters, "batch_sheets")
     if args.daily_sales:
         dimensions = inputs.keyed_masters(spark, args.masters)
-        sink = order_streams.track_daily_sales(rows, sheets, *dimensions, args.warehouse)
+        sink = order_streams.track_daily_sales(feed, sheets, *dimensions, args.warehouse)
     else:
         lists, options = inputs.read_masters(spark, args.masters), _load_options(args)
-        sink = order_streams.load_arriving_batches(rows, sheets, *lists, args.warehouse, options)
-    run_stream(sink, args.every)
+        sink = order_streams.load_arriving_batches(feed, sheets, *lists, args.warehouse, options)
+    arrivals.run_stream(sink, args.every)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -176,6 +209,11 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     _add_warehouse(_add_source(command(refresh, star=list(REFRESHES))))
+    _add_warehouse(_add_source(command(store_history)))
+    sub = command(conform_products)
+    for star in conform.STARS:
+        sub.add_argument(star, help=f"location of the stored {star} star")
+    _add_export(_add_warehouse(sub))
     _add_source(command(clean)).add_argument("output", help="folder for the two CSV exports")
     _add_source(command(describe, kind=list(FEED_SCHEMAS)))
 
@@ -187,6 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = _add_warehouse(command(replay))
     sub.add_argument("--customers", help="late customer records, as Parquet or CSV")
+    _add_warehouse(_add_source(command(repair)))
     _add_warehouse(command(verify))
     _add_warehouse(command(compact))
     _add_export(_add_warehouse(command(report, report=list(REPORTS))))
@@ -198,9 +237,12 @@ def build_parser() -> argparse.ArgumentParser:
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
     sub.epilog = "\n".join(f"{name}: {QUERIES[name].__doc__.splitlines()[0]}" for name in QUERIES)
 
-    _add_landing(command(watch, stream=["store-csv", *ROW_STREAMS]))
+    sub = _add_landing(command(watch, stream=["store-csv", *ROW_STREAMS]))
+    sub.add_argument("--files-per-trigger", type=int, help="the most files to take in at once")
     sub = _add_load_options(_add_landing(command(watch_orders)))
     sub.add_argument("masters", help="folder with batch_sheets and both master tables")
+    sub.add_argument("--markers", action="store_true", help="a .ready file names each batch folder")
+    sub.add_argument("--batches-per-trigger", type=int, help="the most markers to take in at once")
     sub.add_argument("--daily-sales", action="store_true", help="keep totals instead of a star")
     return parser
 
@@ -239,7 +281,6 @@ def _add_export(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
 def _add_landing(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
     sub.add_argument("landing", help="folder in which files arrive")
     sub.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
-    sub.add_argument("--files-per-trigger", type=int, help="the most files to take in at once")
     return _add_warehouse(sub)
 
 

@@ -3,9 +3,12 @@
 Accepted are ``2026-03-05``, ``2026/3/5``, ``05/03/2026``, ``5-3-2026``, ``Mar 5, 2026`` and
 ``5-Mar-2026``, each with an optional time after a space or ``T``. Text is rearranged to ISO order
 and cast to a zone-less timestamp, so neither the session's time zone nor its locale matters.
+
+Callers may add formats. Each is a function that rewrites its own way of writing into one of the
+above and leaves other text alone, so that added formats combine.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,11 +57,46 @@ def _named_month_in_iso_order(text: Column) -> Column:
     return F.replace(_in_iso_order(text, _NAMED_MONTH, _MONTH_NAME), name, number)
 
 
-def parse_timestamp(text: Column, day_first: bool = False, strict: bool = False) -> Column:
+AddedFormat = Callable[[Column], Column]
+
+
+def rewriting(pattern: str, replacement: str) -> AddedFormat:
+    """The format that replaces matches of a Java regular expression; ``$1`` is its first group."""
+    return lambda text: F.regexp_replace(text, pattern, replacement)
+
+
+def full_month_names(text: Column) -> Column:
+    """The added format of ``March 5, 2026`` and ``5-march-2026``."""
+    return F.regexp_replace(text, rf"(?i)\b(?=(?:{'|'.join(MONTHS)})\b)(...)[a-z]*", "$1")
+
+
+def two_digit_years(text: Column) -> Column:
+    """The added format of dates that end in a year from ``69``, 1969, to ``68``, 2068."""
+    before = rf"^({SPACE}*+(?:{_DAY}[-/](?:{_DAY}|[A-Za-z]++)[-/]|[A-Za-z]++ {_DAY}, ))"
+    last_century = F.regexp_replace(text, rf"{before}(?=(?:69|[7-9]\d)(?!\d))", r"$1\19")
+    return F.regexp_replace(last_century, rf"{before}(?=\d\d(?!\d))", r"$1\20")
+
+
+def twelve_hour_times(text: Column) -> Column:
+    """The added format of ``2:30 PM``, in which ``12:00 AM`` is midnight."""
+    pattern = rf"(?<=[ T])(0?[1-9]|1[0-2])(:[\d:.]++) ([AaPp])[Mm](?={SPACE}*+\z)"
+    hour = F.regexp_extract(text, pattern, 1).try_cast("int") % 12
+    hour += F.when(F.regexp_extract(text, pattern, 3).isin("P", "p"), 12).otherwise(0)
+    replacement = F.concat(hour.cast("string"), F.lit("$2"))
+    return F.coalesce(F.regexp_replace(text, F.lit(pattern), replacement), text)
+
+
+HAND_TYPED = (full_month_names, two_digit_years, twelve_hour_times)
+
+
+def parse_timestamp(
+    text: Column, day_first: bool = False, strict: bool = False, added: Sequence[AddedFormat] = ()
+) -> Column:
     """Read a zone-less timestamp. Junk gives null, or fails the job if ``strict``.
 
     ``day_first`` only settles text that can be read both ways: ``25/04/2026`` is always 25 April,
-    and text that starts with the year is never swapped.
+    and text that starts with the year is never swapped. The ``added`` formats are applied in turn
+    to text that cannot be read without them.
     """
     year_last = (_DAY_FIRST, _MONTH_FIRST) if day_first else (_MONTH_FIRST, _DAY_FIRST)
     iso = F.coalesce(
@@ -67,12 +105,20 @@ def parse_timestamp(text: Column, day_first: bool = False, strict: bool = False)
         _named_month_in_iso_order(text),
     )
     moment = iso.try_cast("timestamp_ntz")
+    if added:
+        # Passed along in an array of one, each rewriting is computed once however often it is used.
+        reading = F.array(text)
+        for step in (*added, lambda usual: parse_timestamp(usual, day_first)):
+            reading = F.transform(reading, step)
+        moment = F.coalesce(moment, reading[0])
     return fail_if_unreadable(text, moment, "date") if strict else moment
 
 
-def parse_date(text: Column, day_first: bool = False, strict: bool = False) -> Column:
+def parse_date(
+    text: Column, day_first: bool = False, strict: bool = False, added: Sequence[AddedFormat] = ()
+) -> Column:
     """Like ``parse_timestamp``, without the time of day."""
-    return F.to_date(parse_timestamp(text, day_first, strict))
+    return F.to_date(parse_timestamp(text, day_first, strict, added))
 
 
 def parse_year_last(text: Column, day_first: bool) -> Column:

@@ -1,8 +1,8 @@
 """Database-style constraints, checked by a Spark job because Parquet tables enforce none.
 
-Every constraint is a statement about how often a key is used and whether it is offered. So all of
-them, over all tables, come down to one scan per table and one aggregation. There is no join, and a
-hot key is combined inside each task before the shuffle.
+Rules about single rows are counted by one plain aggregate per table. Every other constraint is a
+statement about how often a key is used and whether it is offered, so all of those come down to one
+aggregation. There is no join, and a hot key is combined inside each task before the shuffle.
 """
 
 from collections import defaultdict
@@ -81,21 +81,29 @@ def count_violations(
     tables: Mapping[str, DataFrame], constraints: Mapping[str, Constraint]
 ) -> DataFrame:
     """One row per ``constraint_name`` with its ``violations`` and whether it ``passed``."""
-    violations = f"""CASE rule WHEN {_Rule.ALL_BUT_FIRST} THEN uses - 1
-                               WHEN {_Rule.ALL_UNLESS_OFFERED} THEN IF(offers = 0, uses, 0)
-                               ELSE uses END AS violations"""
-    per_key = (
-        _entries(tables, list(constraints.values()))
-        .groupBy("number", "rule", "key")
-        .agg(F.expr("count_if(NOT is_offer) AS uses"), F.expr("count_if(is_offer) AS offers"))
-        .selectExpr("number", violations)
-    )
+    row_rules, key_rules = defaultdict(list), defaultdict(list)
+    kinds = {name: dict(rows.dtypes) for name, rows in tables.items()}
+    for number, constraint in enumerate(constraints.values()):
+        key_kinds = [kinds[tally.table].get(name) for tally in constraint for name in tally.key]
+        is_whole = all(kind in ("int", "bigint") for kind in key_kinds)
+        for tally in constraint:
+            if tally.key:
+                key_rules[tally.table].append(_entry(number, tally, is_whole))
+            else:
+                row_rules[tally.table].append(f"{number}, count_if({tally.condition})")
     zeros = literal_table(
-        per_key.sparkSession,
+        next(iter(tables.values())).sparkSession,
         {"number": "int", "violations": "bigint"},
         [(number, 0) for number in range(len(constraints))],
     )
-    totals = per_key.union(zeros).groupBy("number").agg(F.sum("violations").alias("violations"))
+    counts = [
+        tables[table].selectExpr(f"stack({len(rules)}, {', '.join(rules)})")
+        for table, rules in row_rules.items()
+    ]
+    if key_rules:
+        counts.append(_key_violations(tables, key_rules))
+    by_number = reduce(DataFrame.union, counts, zeros).groupBy("number")
+    totals = by_number.agg(F.sum("violations").alias("violations"))
     return totals.select(
         F.get(F.lit(list(constraints)), "number").alias("constraint_name"),
         "violations",
@@ -121,26 +129,27 @@ def _all_known(columns: Sequence[str]) -> str:
     return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)
 
 
-def _entries(tables: Mapping[str, DataFrame], constraints: Sequence[Constraint]) -> DataFrame:
-    """One row for each use or offer of a key, under the ``number`` of its constraint."""
-    by_table = defaultdict(list)
-    for number, constraint in enumerate(constraints):
-        for tally in constraint:
-            by_table[tally.table].append(_entry(number, tally))
+def _key_violations(tables: Mapping[str, DataFrame], entries: Mapping[str, list[str]]) -> DataFrame:
+    """The violations of each key, under the ``number`` of its constraint."""
     scans = [
-        tables[table].selectExpr(f"inline(array({', '.join(entries)}))")
-        for table, entries in by_table.items()
+        tables[table].selectExpr(f"inline(array({', '.join(own)}))") for table, own in entries.items()
     ]
-    return reduce(DataFrame.union, scans).where("number IS NOT NULL")
+    return (
+        reduce(DataFrame.union, scans)
+        .where("number IS NOT NULL")
+        .groupBy("number", "rule", "whole_key", "text_key")
+        .agg(F.expr("count_if(NOT is_offer) AS uses"), F.expr("count_if(is_offer) AS offers"))
+        .selectExpr("number", f"IF(rule = {_Rule.ALL_BUT_FIRST}, uses - 1, IF(offers = 0, uses, 0))")
+    )
 
 
-def _entry(number: int, tally: _Tally) -> str:
-    """SQL for what a row adds to a tally; null if it doesn't meet the condition."""
+def _entry(number: int, tally: _Tally, is_whole: bool) -> str:
+    """SQL for a row's use or offer of a key; null if it doesn't meet the condition."""
+    if len(tally.key) > 1:
+        whole, text = "0L", spell_out(tally.key)
+    elif is_whole:
+        whole, text = f"bigint({quoted(tally.key[0])})", "''"
+    else:
+        whole, text = "0L", f"string({quoted(tally.key[0])})"
     fields = f"{number} AS number, {tally.rule} AS rule, {tally.is_offer} AS is_offer"
-    return f"IF({tally.condition}, struct({fields}, {_as_text(tally.key)} AS key), NULL)"
-
-
-def _as_text(key: Sequence[str]) -> str:
-    if not key:
-        return "''"
-    return f"string({quoted(key[0])})" if len(key) == 1 else spell_out(key)
+    return f"IF({tally.condition}, struct({fields}, {whole} whole_key, {text} text_key), NULL)"

@@ -24,6 +24,9 @@ _BYTES_PER_CELL = 16
 # A hot key is cut into pieces so small that this many of them make an average task's load.
 _PIECES_PER_TASK = 16
 
+# The most keys that are spelled out in a filter.
+_LISTED_KEYS = 200
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str = LINE_NO
@@ -71,6 +74,21 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(wanted, keys.columns, "left_semi")
 
 
+def near_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``table`` without most rows whose ``key`` the batch lacks, by a filter that reaches the scan.
+
+    The filter lists a small batch's keys and gives a larger one's range. Files that are sorted by
+    the key are then skipped, or read only in part. Null is a key too.
+    """
+    column = F.col(quoted(key))
+    figures = F.min(column), F.max(column), F.count(column), F.count("*")
+    [(lowest, highest, known, rows)] = batch.select(*figures).collect()
+    near = column.between(lowest, highest)
+    if known <= _LISTED_KEYS:
+        near = column.isin([value for (value,) in batch.select(column).dropna().collect()])
+    return table.where(near | column.isNull() if rows > known else near)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured, uncompressed size allows copying it to every executor."""
     threshold = _in_bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))

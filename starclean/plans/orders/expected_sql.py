@@ -1,6 +1,7 @@
 """What the order warehouse's queries must return, in DuckDB SQL."""
 
 from starclean.functions.expected_sql import cents, date_key, number, percent, strip, timestamp
+from starclean.sources.tables import ORDER_CELLS
 
 _VERSIONED = (
     "customer_id product_id order_ts quantity unit_price discount_pct gross_amount net_amount"
@@ -246,3 +247,29 @@ FROM facts GROUP BY 2
 UNION ALL SELECT 'rejected', reason_code, count(*), NULL FROM rejects GROUP BY reason_code
 UNION ALL SELECT 'loaded', batch_name, rows_loaded, NULL FROM run_log
 """
+
+_REPAIRABLE = [name for name, kind in ORDER_CELLS.items() if kind == "string"]
+_CORRECTED = ", ".join(
+    f"IF(map_contains(cells, '{name}'), cells['{name}'], {name}) AS {name}" for name in _REPAIRABLE
+)
+
+QUARANTINE_REPAIR = f"""
+WITH loaded AS ({INCREMENTAL_LOAD}), verdicts AS ({VALIDATE_ORDERS}), changes AS (
+    SELECT order_line_no AS line_no, map(list(column_name), list(new_value)) AS cells
+    FROM (SELECT DISTINCT ON (order_line_no, column_name) * FROM order_repairs ORDER BY line_no DESC)
+    WHERE column_name IN {tuple(_REPAIRABLE)} GROUP BY order_line_no
+), corrected AS (
+    SELECT * EXCLUDE (cells) REPLACE ({_CORRECTED}) FROM order_batches JOIN changes USING (line_no)
+    WHERE line_no IN (SELECT line_no FROM verdicts WHERE NOT is_valid)
+), passing AS ({INCREMENTAL_LOAD.replace("FROM order_batches", "FROM corrected")})
+SELECT *, false AS is_recovered FROM loaded
+UNION ALL SELECT *, true FROM passing ANTI JOIN loaded USING (order_id)
+"""
+
+PUBLISH_AUDIT_EXPORTS = f"""{STEPS}, sizes(batch_no, export_name, row_count) AS (
+    SELECT batch_no, 'run_log', run_id FROM batches
+    UNION ALL SELECT batch_no, 'quarantine', (sum(rows_rejected) OVER (ORDER BY batch_no))::BIGINT
+    FROM batches
+)
+SELECT *, row_count AS distinct_ids FROM sizes
+"""

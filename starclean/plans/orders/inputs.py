@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starclean.functions.dates import parse_timestamp
 from starclean.functions.flags import first_that_applies, holds
-from starclean.operators.columns import LINE_NO, add_absent
+from starclean.operators.columns import LINE_NO, add_absent, spell_out
 from starclean.operators.dedup import COPIES, first_by_key
 from starclean.operators.lookup import lookup
 from starclean.plans.orders.schema import BATCH_PREFIX, batch_number
@@ -107,6 +107,12 @@ def count_batches(rows: DataFrame, sheets: DataFrame | None = None) -> dict[int,
     return sizes
 
 
+def fingerprint_batches(rows: DataFrame) -> dict[int, str]:
+    """For each batch with rows, a value that changes if any of its cells or positions does."""
+    hashes = F.xxhash64(F.expr(spell_out([LINE_NO, *ORDER_CELLS]))).cast("decimal(38)")
+    return dict(rows.groupBy("batch_no").agg(F.sum(hashes).cast("string")).collect())
+
+
 def from_tables(spark: SparkSession, data_dir: str) -> OrderInput:
     """The ``order_batches``, ``batch_sheets`` and master tables of a data folder."""
     stored = (read_table(spark, data_dir, name) for name in ("order_batches", "batch_sheets"))

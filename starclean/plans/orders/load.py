@@ -8,41 +8,50 @@ therefore be started again from the warehouse alone, and loses and repeats nothi
 import logging
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starclean.plans.orders import inputs, masters
 from starclean.plans.orders.passes import stage_batches
 from starclean.plans.orders.policies import INSERT_ONLY, FactPolicy
 from starclean.plans.orders.run_log import BatchSummary
+from starclean.plans.orders.schema import PRIMARY_KEYS
 from starclean.runtime.parallel import for_each
-from starclean.sources.csv_export import export_csv
+from starclean.sources.csv_export import export_csv, extend_export
 from starclean.sources.warehouse import Warehouse
 from starclean.sources.workbooks import read_workbook_folder
 
 log = logging.getLogger(__name__)
 
 BATCH_JOB = "order_load"
+AUDIT_TABLES = ("quarantine", "run_log")
+_EXPORT_PATHS = "export_paths"
 
 
 @dataclass(frozen=True)
 class LoadOptions:
     """How to load.
 
-    ``policy`` decides about later versions of stored orders. ``batches_per_pass`` batches are
-    worked out together before each is committed in turn: more saves scans of the stored facts,
-    fewer loses less work in a stop. ``gate`` is shown each batch after its rows are written and
-    before it is logged; by raising it stops the load with that batch unfinished.
+    ``policy`` decides about later versions of stored orders. ``gate`` is shown each batch after its
+    rows are written and before it is logged; by raising it stops the load with that batch
+    unfinished. ``export_paths`` may name where the ``quarantine`` and ``run_log`` are published.
+
+    By default each batch is loaded and timed alone. With more ``batches_per_pass``, those of a pass
+    share one scan and shuffle before each is committed, and their log rows show the pass's times.
     """
 
     policy: FactPolicy = INSERT_ONLY
-    batches_per_pass: int = 16
+    batches_per_pass: int = 1
     gate: Callable[[BatchSummary], None] | None = None
+    export_paths: Mapping[str, str] = field(default_factory=dict)
 
 
 DEFAULT_OPTIONS = LoadOptions()
+# For many batches at once, where speed matters more than the time of each.
+BACKFILL = LoadOptions(batches_per_pass=16)
 
 
 class LoadStopped(RuntimeError):
@@ -69,10 +78,14 @@ def load_orders(
 ) -> Warehouse:
     """Set up, load every batch and export the audit tables.
 
-    If the warehouse's last run was stopped, this finishes it. Otherwise it is a new run, which adds
-    no fact twice but quarantines and logs again.
+    If the warehouse's last run was stopped, this finishes it, skipping only the batches that it
+    finished with the very same rows. Any other batch adds no fact twice, but is quarantined and
+    logged again. Export paths need to be named only once; the warehouse remembers them.
     """
     set_up(warehouse, orders.customers, orders.products, options.policy)
+    if paths := options.export_paths:
+        named = warehouse.progress(_EXPORT_PATHS) or {}
+        warehouse.commit(progress={_EXPORT_PATHS: {**named, **paths}})
     unfinished = warehouse.progress(BATCH_JOB)
     run = unfinished["run"] if unfinished else uuid.uuid4().hex
     load_batches(warehouse, orders.rows, orders.batch_sizes, BATCH_JOB, run, options)
@@ -104,35 +117,40 @@ def load_batches(
 ) -> None:
     """Commit the batches one by one, ascending, skipping those this ``run`` of ``job`` finished."""
     progress = warehouse.progress(job)
-    finished = list(progress["finished"]) if progress and progress["run"] == run else []
-    pending = sorted(batch_sizes.keys() - finished)
+    finished = dict(progress["finished"]) if progress and progress["run"] == run else {}
+    if finished:
+        now = inputs.fingerprint_batches(rows.where(F.col("batch_no").isin(*finished)))
+        finished = {batch_no: then for batch_no, then in finished.items() if then == now.get(batch_no)}
+    pending = sorted(batch_sizes.keys() - finished.keys())
     for in_pass in batched(pending, options.batches_per_pass):
         sizes = {batch_no: batch_sizes[batch_no] for batch_no in in_pass}
         for batch in stage_batches(warehouse, rows, sizes, options.policy):
             if options.gate:
                 options.gate(batch.summary)
-            finished = [*finished, batch.batch_no]
-            progress = {"run": run, "finished": finished}
+            finished[batch.batch_no] = batch.fingerprint
+            progress = {"run": run, "finished": list(finished.items())}
             warehouse.commit(changes=batch.changes, progress={job: progress})
             log.info("Finished %s", batch.summary)
 
 
 def export_audit_tables(warehouse: Warehouse) -> None:
-    """Replace the CSV exports of the quarantine and the run log, which has one row per batch."""
+    """Add to the CSV exports of the quarantine and the run log the rows that they still lack."""
     tables = {
-        "quarantine": warehouse.read("quarantine").sortWithinPartitions("quarantine_id"),
-        "run_log": warehouse.read("run_log").coalesce(1).sortWithinPartitions("run_id"),
+        "quarantine": warehouse.read("quarantine"),
+        "run_log": warehouse.read("run_log").coalesce(1),
     }
 
     def export(table: str, rows: DataFrame) -> None:
-        export_csv(rows, export_location(warehouse, table), byte_order_mark=False)
+        highest = masters.highest_key(warehouse, table)
+        extend_export(rows, PRIMARY_KEYS[table], highest, export_location(warehouse, table))
 
     for_each(warehouse.spark, export, tables)
 
 
 def export_location(warehouse: Warehouse, table: str) -> str:
-    """Where the CSV exports of an audit table go."""
-    return f"{warehouse.location}/exports/{table}"
+    """The fixed path under which an audit table is published as CSV."""
+    named = warehouse.progress(_EXPORT_PATHS) or {}
+    return named.get(table, f"{warehouse.location}/exports/{table}")
 
 
 def reject_rate_gate(max_percent: float) -> Callable[[BatchSummary], None]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starclean.plans.orders import rules, staging
+from starclean.plans.orders.inputs import TIME_CELLS, fingerprint_batches
 from starclean.plans.orders.masters import highest_key
 from starclean.plans.orders.policies import FactPolicy
 from starclean.plans.orders.run_log import BatchSummary, stage_entries, utc_now
@@ -16,13 +17,14 @@ from starclean.runtime.scratch import materialize_large
 from starclean.sources.warehouse import Change, Warehouse
 
 # The cells that only the quarantine needs, because a valid row has them as keys or parsed values.
-_RAW_CELLS = ("customer_id", "product_id", "order_time_text", *rules.METRICS)
+_RAW_CELLS = ("customer_id", "product_id", "order_time_text", *TIME_CELLS, *rules.METRICS)
 
 
 class StagedBatch(NamedTuple):
-    """A batch with what became of its rows, and its change to each table."""
+    """A batch with the fingerprint of its input, what became of its rows, and its change to each table."""
 
     batch_no: int
+    fingerprint: str | None
     summary: BatchSummary
     changes: Mapping[str, Change]
 
@@ -32,13 +34,15 @@ def stage_batches(
 ) -> list[StagedBatch]:
     """Write the facts, rejects, dates and log row of each given batch, to commit in order."""
     started_at = utc_now()
-    priced, rejected = _validate(warehouse, rows.where(F.col("batch_no").isin(*batch_sizes)))
-    facts, rejects, days, last_run_id = together(
+    rows = rows.where(F.col("batch_no").isin(*batch_sizes))
+    priced, rejected = _validate(warehouse, rows)
+    facts, rejects, days, last_run_id, fingerprints = together(
         warehouse.spark,
         lambda: policy.stage(warehouse, priced),
         lambda: staging.stage_rejects(warehouse, rejected),
         lambda: staging.orders_per_day(priced),
         lambda: highest_key(warehouse, "run_log"),
+        lambda: fingerprint_batches(rows),
     )
     dates, valid_orders, folder_rows = together(
         warehouse.spark,
@@ -59,7 +63,7 @@ def stage_batches(
             rows_rejected=changes["quarantine"].growth(folder_rows),
             rows_loaded=changes["fact_sales"].growth(folder_rows),
         )
-        batches.append(StagedBatch(batch_no, summary, changes))
+        batches.append(StagedBatch(batch_no, fingerprints.get(batch_no), summary, changes))
     return _with_log_entries(warehouse, batches)
 
 
@@ -67,8 +71,8 @@ def _validate(warehouse: Warehouse, rows: DataFrame) -> tuple[DataFrame, DataFra
     """The priced valid rows and the rejected ones, judged by the stored dimensions."""
     dimensions = warehouse.read("dim_customer"), warehouse.read("dim_product")
     raw_if_rejected = {name: F.when(F.isnotnull("reason_code"), F.col(name)) for name in _RAW_CELLS}
-    checked = rules.check_orders(rows, *dimensions).withColumns(raw_if_rejected)
-    valid, rejected = rules.split_by_verdict(materialize_large(checked))
+    checked = rules.check_orders(rows, *dimensions, keep=[*TIME_CELLS, "discount_defaulted"])
+    valid, rejected = rules.split_by_verdict(materialize_large(checked.withColumns(raw_if_rejected)))
     return rules.price_orders(valid), rejected
 
 

@@ -4,22 +4,34 @@ Those that store anything do so in a new warehouse in the cluster's shared folde
 """
 
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starclean.operators.columns import LINE_NO, as_result
+from starclean.functions.dates import HAND_TYPED, parse_timestamp
+from starclean.functions.flags import first_that_applies
+from starclean.operators.columns import LINE_NO, as_result, literal_table
 from starclean.operators.constraints import count_violations
 from starclean.operators.profile import by_table, row_counts
-from starclean.plans.orders import audit, inputs, load, masters, reports, rules
+from starclean.plans.orders import audit, inputs, load, masters, repair, reports, rules
 from starclean.plans.orders.policies import ACCEPT_CORRECTIONS
 from starclean.plans.orders.replay import replay_quarantine
 from starclean.plans.orders.run_log import BatchSummary
-from starclean.plans.orders.schema import PRIMARY_KEYS
+from starclean.plans.orders.schema import PRIMARY_KEYS, TABLES
+from starclean.runtime.parallel import for_each
 from starclean.runtime.scratch import materialize_large, new_folder
+from starclean.sources.csv_export import read_export
 from starclean.sources.tables import read_for_parsing, read_table
 from starclean.sources.warehouse import Warehouse
 
+_EXPORT_COUNTS = {
+    "batch_no": "bigint",
+    "export_name": "string",
+    "row_count": "bigint",
+    "distinct_ids": "bigint",
+}
+
 
 def align_batch_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order row's time and discount text, once absent columns are told from empty cells."""
@@ -146,12 +158,13 @@ def incremental_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_load_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after seeding and loading from the dealers' workbooks alone."""
     orders = inputs.from_workbooks(read_for_parsing(spark, data_dir, "order_workbooks"))
-    return as_result(load.load_orders(_new_warehouse(spark), orders).read("fact_sales"))
+    warehouse = load.load_orders(_new_warehouse(spark), orders, load.BACKFILL)
+    return as_result(warehouse.read("fact_sales"))
 
 
 def incremental_load_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log, without its times, after loading the same batches twice."""
-    warehouse = load.run_load(spark, data_dir, _loaded(spark, data_dir).location)
+    warehouse = load.run_load(spark, data_dir, _loaded(spark, data_dir).location, load.BACKFILL)
     return warehouse.read("run_log").drop("started_at", "ended_at")
 
 
@@ -167,7 +180,7 @@ def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         options = load.LoadOptions(batches_per_pass=2, gate=stop_in_second_batch)
         load.load_orders(warehouse, orders, options)
     after_stop = dict(row_counts(_reopen(warehouse).tables()).collect())
-    restarted = load.load_orders(_reopen(warehouse), orders)
+    restarted = load.load_orders(_reopen(warehouse), orders, load.BACKFILL)
     counts = {
         table: rows.selectExpr(
             f"{after_stop[table]}L AS rows_after_stop",
@@ -181,7 +194,7 @@ def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts of a load in which later batches may correct earlier orders."""
-    options = load.LoadOptions(policy=ACCEPT_CORRECTIONS)
+    options = replace(load.BACKFILL, policy=ACCEPT_CORRECTIONS)
     warehouse = load.run_load(spark, data_dir, new_folder(spark, "orders"), options)
     return as_result(warehouse.read("fact_sales"))
 
@@ -195,6 +208,50 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.drop("quarantine_id", "source_line")
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts after the clerks' corrections were applied, marking those ``recovered``."""
+    warehouse = _loaded(spark, data_dir)
+    repair.repair_quarantine(warehouse, read_table(spark, data_dir, "order_repairs"))
+    added = warehouse.read(repair.OUTCOMES).where("outcome = 'recovered'")
+    marks = added.selectExpr("order_id", "true AS is_recovered").distinct()
+    facts = warehouse.read("fact_sales").join(marks, "order_id", "left")
+    return as_result(facts.fillna({"is_recovered": False}))
+
+
+def parse_date_added_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates that clerks typed, and whether reading each took the formats of hand-typed dates."""
+    typed = read_table(spark, data_dir, "order_repairs")
+    text = F.col("new_value")
+    read = typed.where(F.col("column_name").isin(*inputs.TIME_CELLS)).withColumns(
+        {"usual": parse_timestamp(text), "order_ts": parse_timestamp(text, added=HAND_TYPED)}
+    )
+    ways = {"default": "usual IS NOT NULL", "added": "order_ts IS NOT NULL", "none": "true"}
+    return read.select(LINE_NO, "order_ts", first_that_applies(ways).alias("read_by"))
+
+
+def batch_load_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the batches one at a time, and report from the run log how long each took."""
+    warehouse = load.run_load(spark, data_dir, new_folder(spark, "orders"))
+    return as_result(reports.load_times(warehouse.tables()))
+
+
+def publish_audit_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each batch in a run of its own, and count after each what the two export paths hold."""
+    location, orders = new_folder(spark, "orders"), inputs.from_tables(spark, data_dir)
+    paths = {table: new_folder(spark, table) for table in load.AUDIT_TABLES}
+
+    def count(table: str, path: str) -> tuple[int, int]:
+        exported = read_export(spark, path, TABLES[table])
+        return exported.select(F.count("*"), F.count_distinct(PRIMARY_KEYS[table])).first()
+
+    counts = []
+    for batch_no, size in sorted(orders.batch_sizes.items()):
+        own = replace(orders, batch_sizes={batch_no: size})
+        load.load_orders(Warehouse(spark, location), own, load.LoadOptions(export_paths=paths))
+        counts += [(batch_no, name, *found) for name, found in for_each(spark, count, paths).items()]
+    return literal_table(spark, _EXPORT_COUNTS, counts)
+
+
 def warehouse_sql(
     spark: SparkSession, data_dir: str, statement: str = reports.WAREHOUSE_OVERVIEW_SQL
 ) -> DataFrame:
@@ -226,4 +283,4 @@ def _reopen(warehouse: Warehouse) -> Warehouse:
 
 
 def _loaded(spark: SparkSession, data_dir: str) -> Warehouse:
-    return load.run_load(spark, data_dir, new_folder(spark, "orders"))
+    return load.run_load(spark, data_dir, new_folder(spark, "orders"), load.BACKFILL)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starclean.functions.flags import first_that_applies
 from starclean.operators.columns import LINE_NO
-from starclean.operators.lookup import lookup, rows_with_keys
+from starclean.operators.lookup import lookup
 from starclean.plans.orders import masters, rules, staging
 from starclean.plans.orders.load import export_audit_tables
 from starclean.plans.orders.run_log import BatchSummary, stage_entries, utc_now
@@ -27,8 +27,15 @@ OUTCOMES = {
 
 
 def quarantined_rows(warehouse: Warehouse) -> DataFrame:
-    """The quarantine with all cells of each rejected row."""
-    return warehouse.read_folders(warehouse.folders("quarantine"), QUARANTINE_IN_FULL)
+    """The quarantine as aligned order rows, each with its ``old_reason`` and ``source_line``.
+
+    Quarantine ids follow the order of the source, so they stand in for its positions.
+    """
+    masters.create_tables(warehouse)
+    rows = warehouse.read_folders(warehouse.folders("quarantine"), QUARANTINE_IN_FULL)
+    return rows.withColumnRenamed("reason_code", "old_reason").withColumns(
+        {LINE_NO: F.col("quarantine_id"), "batch_no": batch_number(F.col("source_batch"))}
+    )
 
 
 def replay_quarantine(warehouse: Warehouse) -> DataFrame:
@@ -38,20 +45,20 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     facts never change, and the quarantine stays as it is, as the audit trail. This is for
     insert-only warehouses; one that accepts corrections takes them by loading the batches again.
     """
-    masters.create_tables(warehouse)
-    # Quarantine ids follow the order of the source, so they can stand in for its positions.
-    rows = quarantined_rows(warehouse).withColumnRenamed("reason_code", "old_reason")
-    rows = rows.withColumns(
-        {LINE_NO: F.col("quarantine_id"), "batch_no": batch_number(F.col("source_batch"))}
-    )
-    stored = rows_with_keys(warehouse.read("fact_sales"), rows.select("order_id"))
+    return load_again(warehouse, quarantined_rows(warehouse), REPLAY)
+
+
+def load_again(warehouse: Warehouse, rows: DataFrame, job: str) -> DataFrame:
+    """``replay_quarantine`` for some ``quarantined_rows``, logged under the name of the ``job``."""
+    stored = staging.stored_ids(warehouse, "fact_sales", rows)
     dimensions = warehouse.read("dim_customer"), warehouse.read("dim_product")
     checked = rules.check_orders(rows, *dimensions, keep=["source_line", "old_reason"])
     marked = lookup(
         checked, materialize(stored.selectExpr("order_id", "true AS is_stored")), ["order_id"]
     )
     judged = materialize(marked.withColumn("outcome", first_that_applies(OUTCOMES)))
-    _load_recovered(warehouse, judged.where("outcome = 'recovered'"))
+    _load_recovered(warehouse, judged.where("outcome = 'recovered'"), job)
+    export_audit_tables(warehouse)
     return judged.selectExpr(
         f"{LINE_NO} AS quarantine_id",
         "source_line",
@@ -63,7 +70,7 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _load_recovered(warehouse: Warehouse, recovered: DataFrame) -> None:
+def _load_recovered(warehouse: Warehouse, recovered: DataFrame, job: str) -> None:
     """Append the recovered orders, their unseen dates and one log row in a single commit."""
     started_at = utc_now()
     [(rows, orders)] = recovered.selectExpr("count(*)", "count(DISTINCT order_id)").collect()
@@ -78,7 +85,7 @@ def _load_recovered(warehouse: Warehouse, recovered: DataFrame) -> None:
     )
     summary = BatchSummary(
         run_id=last_run_id + 1,
-        batch_name=REPLAY,
+        batch_name=job,
         started_at=started_at,
         ended_at=utc_now(),
         rows_extracted=rows,
@@ -94,4 +101,3 @@ def _load_recovered(warehouse: Warehouse, recovered: DataFrame) -> None:
             "run_log": entry,
         }
     )
-    export_audit_tables(warehouse)

@@ -1,9 +1,10 @@
-"""Sales reports from the order star."""
+"""Reports from the order warehouse."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starclean.operators.dimensions import star_join
+from starclean.operators.numbering import number_rows
 from starclean.plans.refresh import Star
 
 # An example for ``Warehouse.sql`` that touches all six tables: what is stored, and what it cost.
@@ -47,3 +48,13 @@ def net_sales_by_segment(star: Star) -> DataFrame:
         F.sum("gross_amount").alias("gross_sales"),
         F.sum("net_amount").alias("net_sales"),
     )
+
+
+def load_times(star: Star) -> DataFrame:
+    """How long each logged batch took, ranked from the slowest."""
+    timed = star["run_log"].selectExpr(
+        *"run_id batch_name rows_extracted rows_loaded started_at ended_at".split(),
+        "CAST(ended_at - started_at AS decimal(18, 6)) AS elapsed_seconds",
+    )
+    ranked = number_rows(timed, [F.desc("elapsed_seconds"), "run_id"], "slowness_rank")
+    return ranked.withColumn("slowness_rank", F.col("slowness_rank").cast("int"))

@@ -69,10 +69,13 @@ PRIMARY_KEYS = {table: next(iter(schema)) for table, schema in TABLES.items()}
 QUARANTINE_IN_FULL = {
     **QUARANTINE,
     "source_line": "string",
+    "order_datetime": "string",
+    "order_date": "string",
     "order_time_text": "string",
     "quantity": "string",
     "unit_price": "string",
     "discount_pct": "string",
+    "discount_defaulted": "boolean",
     "payment_method": "string",
     "sales_channel": "string",
     "updated_at": "timestamp_ntz",

@@ -1,6 +1,6 @@
 """Working out and writing what each of several batches adds to the warehouse.
 
-What a batch adds depends on earlier batches only through "first one wins". So all pending batches
+What a batch adds depends on earlier batches only through "first one wins". So pending batches can
 share one scan, one shuffle and one comparison with the stored facts, instead of one each. Every
 batch's rows go to folders of its own, which stay invisible until that batch is committed.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starclean.operators.columns import LINE_NO, Schema, conform
 from starclean.operators.dimensions import with_calendar
-from starclean.operators.lookup import rows_with_keys
+from starclean.operators.lookup import near_keys, rows_with_keys
 from starclean.operators.numbering import number_rows
 from starclean.plans.orders import rules
 from starclean.plans.orders.masters import highest_key
@@ -59,13 +59,18 @@ def new_orders(
 ) -> DataFrame:
     """The first version of each order that a stored table lacks, with its ``date_key``.
 
-    Of the stored table only the ids are read, and they are shuffled only for a large batch.
+    Only stored ids near the batch's are read, and they are shuffled only for a large batch.
     """
     orders = rules.with_date_key(rules.first_versions(priced, columns))
     if not warehouse.folders(table):
         return orders
-    stored = rows_with_keys(warehouse.read(table).select("order_id"), priced.select("order_id"))
-    return orders.join(stored, "order_id", "left_anti")
+    return orders.join(stored_ids(warehouse, table, priced), "order_id", "left_anti")
+
+
+def stored_ids(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Those ``order_id`` values of the rows that a stored table has."""
+    ids = rows.select("order_id").dropna()
+    return rows_with_keys(near_keys(warehouse.read(table).select("order_id"), ids, "order_id"), ids)
 
 
 def stage_new_facts(warehouse: Warehouse, priced: DataFrame) -> BatchChanges:
@@ -77,8 +82,9 @@ def stage_new_facts(warehouse: Warehouse, priced: DataFrame) -> BatchChanges:
 def write_by_batch(
     warehouse: Warehouse, table: str, rows: DataFrame, schema: Schema
 ) -> BatchChanges:
-    """Write the schema's columns, with a folder for each ``batch_no`` that has rows."""
+    """Write the schema's columns, with a folder for each ``batch_no``, sorted by the first."""
     typed = conform(rows, {**schema, "batch_no": "bigint"})
+    typed = typed.sortWithinPartitions("batch_no", next(iter(schema)))
     folders = warehouse.write_split(table, typed, "batch_no")
     return {int(batch_no): Change([folder]) for batch_no, folder in folders.items()}
 

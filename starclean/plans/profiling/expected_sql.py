@@ -64,6 +64,7 @@ DATE_ORDER_EVIDENCE = _union(
         ("shop_orders", "order_date"),
         ("store_logs", "sale_date"),
         ("web_transactions", "order_date"),
+        ("order_batches", "order_datetime"),
         ("order_batches", "order_date"),
     ]
 )

@@ -1,5 +1,7 @@
 """Profiles of the raw tables of a data folder."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from starclean.operators import profile, sketches
 from starclean.operators.columns import as_result, data_columns
 from starclean.plans.profiling.overview import duplicate_rows, first_rows
 from starclean.plans.transactions.repairs import NUMBERS
-from starclean.sources.tables import WEB_TRANSACTIONS, read_for_parsing, read_table
+from starclean.sources.tables import WEB_TRANSACTIONS, read_as_stored, read_for_parsing, read_table
 
 SALES_SOURCES = ("shop_orders", "store_logs", "web_transactions")
 BUSINESS_KEYS = {
@@ -17,12 +19,13 @@ BUSINESS_KEYS = {
     "web_transactions": "transaction_id",
     "order_batches": "order_id",
 }
-DATE_COLUMNS = {
-    "shop_orders": "order_date",
-    "store_logs": "sale_date",
-    "web_transactions": "order_date",
-    "order_batches": "order_date",
-}
+DATE_COLUMNS = (
+    ("shop_orders", "order_date"),
+    ("store_logs", "sale_date"),
+    ("web_transactions", "order_date"),
+    ("order_batches", "order_datetime"),
+    ("order_batches", "order_date"),
+)
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +34,9 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column of the three sales sources, with its type and how full it is."""
-    return profile.by_table(
-        {name: profile.describe_schema(read_table(spark, data_dir, name)) for name in SALES_SOURCES}
-    )
+    """Every stored column of the three sales sources, with its type and how full it is."""
+    stored = {name: read_as_stored(spark, data_dir, name) for name in SALES_SOURCES}
+    return profile.by_table({name: profile.describe_schema(rows) for name, rows in stored.items()})
 
 
 def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +77,11 @@ def profile_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_order_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each source writes the day or the month first, and how many dates depend on it."""
-    evidence = {}
-    for name, column in DATE_COLUMNS.items():
+    evidence = []
+    for name, column in DATE_COLUMNS:
         counts = profile.date_order_evidence(read_table(spark, data_dir, name), column)
-        evidence[name] = counts.selectExpr(f"'{column}' AS column_name", "*")
-    return profile.by_table(evidence)
+        evidence.append(profile.by_table({name: counts.selectExpr(f"'{column}' column_name", "*")}))
+    return reduce(DataFrame.union, evidence)
 
 
 def count_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

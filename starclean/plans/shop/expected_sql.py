@@ -2,7 +2,7 @@
 
 from starclean.functions.expected_sql import cents, money, strip, timestamp, title
 
-_STEPS = f"""
+STEPS = f"""
 WITH different AS (
     SELECT min(line_no) AS line_no, * EXCLUDE (line_no) FROM shop_orders GROUP BY ALL
 ), typed AS (
@@ -28,7 +28,7 @@ WITH different AS (
 )
 """
 
-SHOP_ORDERS_CLEAN = f"""{_STEPS}
+SHOP_ORDERS_CLEAN = f"""{STEPS}
 SELECT * REPLACE (unit_price::DOUBLE AS unit_price, amount::DOUBLE AS amount) FROM cleaned
 """
 
@@ -48,18 +48,18 @@ SELECT line_no, day AS order_date, typed.order_date IS NOT NULL AND day IS NULL
 FROM typed
 """
 
-SHOP_DIM_CUSTOMER = f"{_STEPS} SELECT * FROM customers"
+SHOP_DIM_CUSTOMER = f"{STEPS} SELECT * FROM customers"
 
-SHOP_DIM_PRODUCT = f"{_STEPS} SELECT * FROM products"
+SHOP_DIM_PRODUCT = f"{STEPS} SELECT * FROM products"
 
-SHOP_STAR_REFRESH = f"""{_STEPS}
+SHOP_STAR_REFRESH = f"""{STEPS}
 SELECT row_number() OVER (ORDER BY line_no) AS transaction_id, customer_id, product_id,
        amount::DOUBLE AS amount, customer_name, email, product, category,
        NOT bool_or(unreadable) OVER () AS published
 FROM cleaned JOIN customers USING (customer_name, email) JOIN products USING (product, category)
 """
 
-SHOP_TOP_SPENDERS = f"""{_STEPS}, totals AS (
+SHOP_TOP_SPENDERS = f"""{STEPS}, totals AS (
     SELECT customer_name, sum(amount) AS total FROM cleaned GROUP BY customer_name
 )
 SELECT row_number() OVER (ORDER BY total DESC NULLS LAST, customer_name)::INT AS place,
@@ -68,7 +68,7 @@ SELECT row_number() OVER (ORDER BY total DESC NULLS LAST, customer_name)::INT AS
 FROM totals QUALIFY place <= 3
 """
 
-SHOP_AMOUNT_AUDIT = f"""{_STEPS}, amounts AS (
+SHOP_AMOUNT_AUDIT = f"""{STEPS}, amounts AS (
     SELECT amount AS written, {money("amount")} AS stated, quantity * price AS computed FROM typed
 )
 SELECT CASE WHEN stated = computed THEN 'agrees' WHEN stated > computed THEN 'overstated'

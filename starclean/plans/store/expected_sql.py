@@ -5,7 +5,7 @@ from starclean.plans.files.expected_sql import over_feed
 
 _TOTAL = cents("quantity * unit_price * (100 - discount_percent) * 0.01")
 
-_STEPS = f"""
+STEPS = f"""
 WITH typed AS (
     SELECT line_no, sale_id, upper({strip("store_code")}) AS store_code,
            {tidy("branch")} AS branch, {tidy("province")} AS province,
@@ -48,23 +48,23 @@ SELECT row_number() OVER (ORDER BY category NULLS LAST, product_name NULLS LAST,
 FROM store_logs
 """
 
-CLEAN_TEXT = f"""{_STEPS}
+CLEAN_TEXT = f"""{STEPS}
 SELECT line_no, branch, province, own_region AS region, product_name, category FROM typed
 """
 
-PARSE_DATE_DAYFIRST = f"{_STEPS} SELECT line_no, sale_date FROM typed"
+PARSE_DATE_DAYFIRST = f"{STEPS} SELECT line_no, sale_date FROM typed"
 
-PROPAGATE_STORE_REGION = f"{_STEPS} SELECT line_no, store_code, own_region, region FROM firsts"
+PROPAGATE_STORE_REGION = f"{STEPS} SELECT line_no, store_code, own_region, region FROM firsts"
 
-STORE_LOGS_CLEAN = f"""{_STEPS}
+STORE_LOGS_CLEAN = f"""{STEPS}
 SELECT line_no, sale_id, store_code, branch, province, region, product_name, category, sale_date,
        quantity, unit_price::DOUBLE AS unit_price, discount_percent::DOUBLE AS discount_percent
 FROM sales
 """
 
-STORE_DIM_LOCATION = f"{_STEPS} SELECT * FROM locations"
+STORE_DIM_LOCATION = f"{STEPS} SELECT * FROM locations"
 
-STORE_DIM_PRODUCT = f"{_STEPS} SELECT * FROM products"
+STORE_DIM_PRODUCT = f"{STEPS} SELECT * FROM products"
 
 _CALENDAR = """
     sale_date AS full_date, year(sale_date)::INT AS year, quarter(sale_date)::INT AS quarter,
@@ -72,11 +72,11 @@ _CALENDAR = """
     dayname(sale_date) AS day_of_week
 """
 
-STORE_DIM_DATE = f"""{_STEPS}
+STORE_DIM_DATE = f"""{STEPS}
 SELECT DISTINCT {date_key("sale_date")} AS date_id, {_CALENDAR} FROM sales
 """
 
-STORE_STAR_REFRESH = f"""{_STEPS}
+STORE_STAR_REFRESH = f"""{STEPS}
 SELECT sale_id, {date_key("sale_date")} AS date_id, store_code, product_id, quantity,
        unit_price::DOUBLE AS unit_price, discount_percent::DOUBLE AS discount_percent,
        total_amount::DOUBLE AS total_amount,
@@ -87,7 +87,7 @@ FROM sales JOIN products USING (product_name)
 
 STORE_STAR_FROM_CSV = over_feed("store", "store_logs", STORE_STAR_REFRESH)
 
-GUARDED_REFRESH = f"""{_STEPS}, candidates AS (
+GUARDED_REFRESH = f"""{STEPS}, candidates AS (
     SELECT 1 AS attempt, * FROM sales
     UNION ALL SELECT 2, * FROM firsts WHERE sale_date IS NOT NULL
     UNION ALL SELECT 3, * FROM sales
@@ -105,7 +105,7 @@ SELECT attempt, facts AS candidate_facts, violating AS violating_facts, violatin
 FROM attempts WINDOW so_far AS (ORDER BY attempt)
 """
 
-STORE_CONSTRAINT_REPORT = f"""{_STEPS}, broken AS (
+STORE_CONSTRAINT_REPORT = f"""{STEPS}, broken AS (
     SELECT least(count(*) - count(store_code), 1) AS location_primary_key,
            count(*) - count(sale_id) AS sale_id_not_null,
            count(*) - count(store_code) AS store_code_not_null,
@@ -124,7 +124,7 @@ STORE_CONSTRAINT_REPORT = f"""{_STEPS}, broken AS (
 SELECT *, violations = 0 AS passed FROM counts
 """
 
-STORE_SALES_DETAIL = f"""{_STEPS}
+STORE_SALES_DETAIL = f"""{STEPS}
 SELECT sale_id, {date_key("sale_date")} AS date_id, store_code, product_id, quantity,
        unit_price::DOUBLE AS unit_price, discount_percent::DOUBLE AS discount_percent,
        total_amount::DOUBLE AS total_amount, branch, province, region, product_name, category,
@@ -132,14 +132,14 @@ SELECT sale_id, {date_key("sale_date")} AS date_id, store_code, product_id, quan
 FROM described
 """
 
-STORE_STAR_ROW_COUNTS = f"""{_STEPS}
+STORE_STAR_ROW_COUNTS = f"""{STEPS}
 SELECT 'dim_location' AS table_name, count(*) AS row_count FROM locations
 UNION ALL SELECT 'dim_product', count(*) FROM products
 UNION ALL SELECT 'dim_date', count(DISTINCT sale_date) FROM sales
 UNION ALL SELECT 'fact_sales', count(*) FROM sales
 """
 
-STORE_TOP_BRANCH_PRODUCTS = f"""{_STEPS}
+STORE_TOP_BRANCH_PRODUCTS = f"""{STEPS}
 SELECT row_number() OVER (ORDER BY sum(total_amount) DESC, region, branch, category, product_name)
            ::INT AS place,
        region, branch, category, product_name,
@@ -147,14 +147,14 @@ SELECT row_number() OVER (ORDER BY sum(total_amount) DESC, region, branch, categ
 FROM described GROUP BY region, branch, category, product_name QUALIFY place <= 10
 """
 
-STORE_SALES_BY_MONTH = f"""{_STEPS}
+STORE_SALES_BY_MONTH = f"""{STEPS}
 SELECT region, category, year(sale_date)::INT AS year, month(sale_date)::INT AS month,
        count(*) AS sale_count, count(DISTINCT store_code) AS store_count,
        sum(quantity)::BIGINT AS total_quantity, sum(total_amount)::DOUBLE AS total_sales
 FROM described GROUP BY ALL
 """
 
-STORE_ROW_FUNNEL = f"""{_STEPS}
+STORE_ROW_FUNNEL = f"""{STEPS}
 SELECT store_code,
        CASE WHEN NOT is_first THEN 'repeated_sale_id' WHEN sale_date IS NULL THEN 'bad_date'
             WHEN quantity <= 0 THEN 'bad_quantity' WHEN unit_price < 0 THEN 'negative_price'
@@ -163,7 +163,7 @@ SELECT store_code,
 FROM typed GROUP BY ALL
 """
 
-STORE_HIDDEN_CORRECTIONS = f"""{_STEPS}, lost AS (
+STORE_HIDDEN_CORRECTIONS = f"""{STEPS}, lost AS (
     SELECT sale_id, line_no AS first_line_no,
            CASE WHEN sale_date IS NULL THEN 'bad_date' WHEN quantity <= 0 THEN 'bad_quantity'
                 ELSE 'negative_price' END AS defect
@@ -176,7 +176,7 @@ FROM lost JOIN typed USING (sale_id)
 WHERE sale_date IS NOT NULL AND quantity > 0 AND unit_price >= 0 ORDER BY line_no
 """
 
-DIMENSION_CONFLICTS = f"""{_STEPS}, claims(attribute, natural_key, value, line_no) AS (
+DIMENSION_CONFLICTS = f"""{STEPS}, claims(attribute, natural_key, value, line_no) AS (
     SELECT 'branch', store_code, branch, line_no FROM firsts
     UNION ALL SELECT 'province', store_code, province, line_no FROM firsts
     UNION ALL SELECT 'region', store_code, own_region, line_no FROM firsts
@@ -190,3 +190,39 @@ SELECT attribute, natural_key, count(*) AS value_count, sum(uses)::BIGINT AS row
        first(value ORDER BY uses DESC, value) AS commonest_value, max(uses) AS commonest_rows
 FROM tallies GROUP BY ALL HAVING count(*) > 1
 """
+
+_HISTORY = f"""{STEPS}, days AS (
+    SELECT store_code, sale_date, branch FROM sales WHERE branch <> 'Unknown' GROUP BY 1, 2, 3
+    QUALIFY row_number()
+        OVER (PARTITION BY store_code, sale_date ORDER BY count(*) DESC, min(line_no)) = 1
+), steady AS (
+    SELECT * FROM days WINDOW in_turn AS (PARTITION BY store_code ORDER BY sale_date)
+    QUALIFY branch IN (lag(branch) OVER in_turn, lead(branch) OVER in_turn)
+), runs AS (
+    SELECT store_code, branch, min(sale_date) AS since
+    FROM (SELECT *, row_number() OVER (PARTITION BY store_code ORDER BY sale_date)
+                    - row_number() OVER (PARTITION BY store_code, branch ORDER BY sale_date) AS run
+          FROM steady)
+    GROUP BY store_code, branch, run
+), history AS (
+    SELECT store_code, (row_number() OVER in_turn)::INT AS version_no,
+           coalesce(r.branch, l.branch) AS branch, province, region,
+           IF(row_number() OVER in_turn = 1, opened, since) AS valid_from,
+           lead(since) OVER in_turn AS valid_to, lead(since) OVER in_turn IS NULL AS is_current
+    FROM locations l
+    JOIN (SELECT store_code, min(sale_date) AS opened FROM sales GROUP BY 1) USING (store_code)
+    LEFT JOIN runs r USING (store_code)
+    WINDOW in_turn AS (PARTITION BY store_code ORDER BY since)
+)
+"""
+
+STORE_ATTRIBUTE_HISTORY = f"{_HISTORY} SELECT * FROM history"
+
+STORE_SALES_AS_OF = f"""{_HISTORY}
+SELECT sale_id, s.store_code, sale_date, h.version_no, h.branch, c.branch AS current_branch,
+       total_amount::DOUBLE AS total_amount
+FROM sales s
+LEFT JOIN history h ON h.store_code = s.store_code AND h.valid_from <= sale_date
+    AND sale_date < coalesce(h.valid_to, 'infinity')
+LEFT JOIN (FROM history WHERE is_current) c ON c.store_code = s.store_code
+"""

@@ -13,7 +13,7 @@ from starclean.operators.dedup import COPIES, first_by_key
 from starclean.operators.numbering import number_rows
 from starclean.operators.profile import row_counts
 from starclean.plans.refresh import Refresh, Star, publish
-from starclean.plans.store import audit, cleaning, reports, star
+from starclean.plans.store import audit, cleaning, history, reports, star
 from starclean.runtime.parallel import together
 from starclean.runtime.scratch import materialize_large, new_folder
 from starclean.sources.csv_text import in_file_order
@@ -102,19 +102,29 @@ def guarded_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second keeps lines with a bad quantity or price. Its refusal leaves the first star readable.
     """
-    staged = star.stage_lines(_logs(spark, data_dir))
-    usual, unfiltered = together(
-        spark,
-        lambda: _with_fact_counts(star.prepare_refresh(staged)),
-        lambda: _with_fact_counts(star.prepare_refresh(staged, drop_for=["bad_date"])),
-    )
     warehouse, attempts = Warehouse(spark, new_folder(spark, "store-star")), []
-    for attempt, (refresh, *fact_counts) in enumerate([usual, unfiltered, usual], 1):
-        published = publish(warehouse, refresh).published
-        attempts.append((attempt, *fact_counts, published, *_stored_figures(warehouse)))
+    for attempt, drop_for in enumerate([cleaning.DEFECTS, ["bad_date"], cleaning.DEFECTS], 1):
+        staged = star.stage_lines(_logs(spark, data_dir))
+        refresh = publish(warehouse, star.prepare_refresh(staged, drop_for))
+        figures = *_fact_counts(refresh), refresh.published, *_stored_figures(warehouse)
+        attempts.append((attempt, *figures))
     return as_result(literal_table(spark, _ATTEMPT, attempts))
 
 
+def store_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that each store has had, with the dates between which each was valid."""
+    warehouse = Warehouse(spark, new_folder(spark, "store-history"))
+    history.refresh_history(_logs(spark, data_dir), warehouse)
+    return warehouse.read(history.HISTORY)
+
+
+def store_sales_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale with the name that its store had on that day, and the name that it has now."""
+    staged = star.stage_lines(_logs(spark, data_dir))
+    tables = {**star.build_star(staged), history.HISTORY: history.name_history(staged)}
+    return as_result(history.sales_as_of(tables))
+
+
 def store_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each constraint of the star would be broken if no dated line were dropped."""
     unfiltered = star.build_star(star.stage_lines(_logs(spark, data_dir)), drop_for=["bad_date"])
@@ -177,11 +187,11 @@ def _refreshed_facts(logs: DataFrame) -> DataFrame:
     return as_result(facts.withColumn("published", F.lit(refresh.published)))
 
 
-def _with_fact_counts(refresh: Refresh) -> tuple[Refresh, int, int]:
-    """A refresh with the number of its facts, and of those that break any rule."""
+def _fact_counts(refresh: Refresh) -> tuple[int, int]:
+    """The number of a refresh's facts, and of those that break any rule."""
     is_sound = " AND ".join(star.FACT_RULES.values())
     counts = refresh.star["fact_sales"].selectExpr("count(*)", f"count_if(NOT ({is_sound}))")
-    return refresh, *counts.first()
+    return tuple(counts.first())
 
 
 def _stored_figures(warehouse: Warehouse) -> tuple[int, Decimal]:

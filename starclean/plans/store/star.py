@@ -130,6 +130,8 @@ def prepare_refresh(staged: DataFrame, drop_for: Collection[str] = tuple(DEFECTS
     A defect left out of ``drop_for`` refuses the whole refresh instead of costing one line.
     """
     star = build_star(staged, drop_for)
+    # The facts are checked, counted and written, so they are joined only once.
+    star = {**star, "fact_sales": materialize_large(star["fact_sales"])}
     violations, sizes = together(
         staged.sparkSession,
         lambda: broken_constraints(star, CONSTRAINTS),

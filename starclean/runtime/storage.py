@@ -62,6 +62,14 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(f"Another writer has already created {location}")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new location, at which nothing may be yet."""
+    file_system, path = _resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(_resolve(spark, source)[1], path):
+        raise FileExistsError(f"Could not move {source} to {target}")
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller itself named and made in this run."""
     file_system, path = _resolve(spark, folder)
@@ -81,6 +89,15 @@ def data_files(spark: SparkSession, location: str) -> Iterator[str]:
 
 def row_group_sizes(spark: SparkSession, parquet_file: str) -> Iterator[int]:
     """The rows in each row group of a Parquet file, read from its footer."""
+    return (group.getRowCount() for group in _footer(spark, parquet_file).getBlocks().toArray())
+
+
+def column_names(spark: SparkSession, parquet_file: str) -> list[str]:
+    """The columns of a Parquet file, read from its footer."""
+    fields = _footer(spark, parquet_file).getFileMetaData().getSchema().getFields()
+    return [field.getName() for field in fields.toArray()]
+
+
+def _footer(spark: SparkSession, parquet_file: str) -> JavaObject:
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _resolve(spark, parquet_file)[1])
-    return (group.getRowCount() for group in footer.getBlocks().toArray())
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), _resolve(spark, parquet_file)[1])

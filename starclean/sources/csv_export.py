@@ -1,23 +1,28 @@
 """CSV that spreadsheet programs open correctly, written in parallel without damaging a value.
 
-Each export to a location goes into the next numbered folder and replaces the one before at the
-moment it is complete. So a failed export leaves the last good one in place, and nothing at the
-caller's location is ever deleted.
+The CSV files under an export's location are always exactly its current rows, so a reader needs to
+know nothing but that location. Files are written beside it, in ``<location>.history``, and moved in
+once they are complete. A replaced export is moved there in turn; nothing is ever deleted.
 """
 
 import re
+import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starclean.operators.columns import Schema, ddl
+from starclean.operators.columns import LINE_NO, Schema
+from starclean.operators.lookup import lookup
 from starclean.runtime import storage
-from starclean.sources.csv_text import BYTE_ORDER_MARK, DOUBLED_QUOTES
+from starclean.sources.csv_files import file_headers, read_records
+from starclean.sources.csv_text import BYTE_ORDER_MARK
 
 # What fits on one spreadsheet below the header.
 MAX_ROWS_PER_FILE = 1_048_575
 
-_EDITION = re.compile(r"export-(\d{6})")
-_COMPLETE = "_COMPLETE"
+_CURRENT = "current"
+_INSTALMENT = re.compile(r"up-to-(\d+)")
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -27,39 +32,57 @@ _DIALECT = {
 
 
 def export_csv(rows: DataFrame, location: str, byte_order_mark: bool = True) -> str:
-    """Write headed UTF-8 files as the current export at ``location`` and return their folder.
+    """Replace the export at ``location`` by headed UTF-8 files, and return their fixed folder.
 
     Without the byte order mark, Excel reads Thai text in the machine's legacy encoding.
     """
-    spark = rows.sparkSession
-    folder = _folder(location, max(_editions(spark, location), default=0) + 1)
-    if byte_order_mark:
-        rows = rows.toDF(BYTE_ORDER_MARK + rows.columns[0], *rows.columns[1:])
-    rows.write.options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(
-        folder, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-    storage.create_text(spark, f"{folder}/{_COMPLETE}", "")
-    return folder
+    spark, current = rows.sparkSession, f"{location.rstrip('/')}/{_CURRENT}"
+    draft = _write_draft(rows, location, byte_order_mark)
+    if storage.exists(spark, current):
+        storage.move(spark, current, _beside(location, "replaced"))
+    storage.move(spark, draft, current)
+    return current
 
 
-def current_export(spark: SparkSession, location: str) -> str:
-    """The folder of the newest complete export at ``location``."""
-    for edition in reversed(_editions(spark, location)):
-        if storage.exists(spark, f"{_folder(location, edition)}/{_COMPLETE}"):
-            return _folder(location, edition)
-    raise FileNotFoundError(f"No complete export at {location}")
+def extend_export(rows: DataFrame, key: str, highest: int, location: str) -> None:
+    """Bring the export of a table that only grows up to its ``highest`` running ``key``.
+
+    Only the new rows are written, as one more folder whose name says how far the export has got.
+    The first call writes a header even if there are no rows.
+    """
+    names = storage.list_names(rows.sparkSession, location)
+    done = max((int(match[1]) for match in map(_INSTALMENT.fullmatch, names) if match), default=-1)
+    if done > highest:
+        raise FileExistsError(f"{location} holds the export of another, longer table")
+    if done < highest:
+        new = rows.where(F.col(key) > done).sortWithinPartitions(key)
+        draft = _write_draft(new, location, byte_order_mark=False)
+        storage.move(rows.sparkSession, draft, f"{location.rstrip('/')}/up-to-{highest:012d}")
 
 
 def read_export(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
-    """The current export. Empty fields give null; words such as ``nan`` stay text."""
-    reader = spark.read.schema(ddl(schema)).options(**_DIALECT).options(**DOUBLED_QUOTES)
-    return reader.csv(current_export(spark, location), multiLine=True, mode="FAILFAST")
+    """All CSV files under ``location``. Empty fields give null; words such as ``nan`` stay text."""
+    if not storage.list_names(spark, location):
+        raise FileNotFoundError(f"No export at {location}")
+    records = read_records(spark, f"{location.rstrip('/')}/*")
+    rows = lookup(records, file_headers(records), ["file"]).where(f"{LINE_NO} > header_position")
+    cells = (
+        F.nullif(F.get("fields", place), F.lit("")).cast(kind).alias(name)
+        for place, (name, kind) in enumerate(schema.items())
+    )
+    return rows.select(*cells)
 
 
-def _editions(spark: SparkSession, location: str) -> list[int]:
-    names = storage.list_names(spark, location)
-    return [int(match[1]) for match in map(_EDITION.fullmatch, names) if match]
+def _write_draft(rows: DataFrame, location: str, byte_order_mark: bool) -> str:
+    folder = _beside(location, "draft")
+    if byte_order_mark:
+        rows = rows.toDF(BYTE_ORDER_MARK + rows.columns[0], *rows.columns[1:])
+    rows.write.options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(
+        folder, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+    return folder
 
 
-def _folder(location: str, edition: int) -> str:
-    return f"{location.rstrip('/')}/export-{edition:06d}"
+def _beside(location: str, state: str) -> str:
+    name = f"{state}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return f"{location.rstrip('/')}.history/{name}"

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starclean.functions.numbers import is_written_whole, parse_number
-from starclean.sources.csv_text import CSV_FILES, header_fields, null_if_missing, split_records
-from starclean.sources.folders import read_files
+from starclean.sources.csv_files import folder_records
+from starclean.sources.csv_text import header_fields, null_if_missing, split_records
 
 _INFERRED_TYPE = """
     CASE WHEN count(number) < count(cell) THEN 'string'
@@ -26,7 +26,10 @@ def infer_columns(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A column is ``bigint`` if all its values are numbers written without point or exponent, else
     ``double`` if all are numbers or it has none, else ``string``.
     """
-    records = _records_with_header(files.select(*by, "content"))
+    return _infer(_records_with_header(files.select(*by, "content")), by)
+
+
+def _infer(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     is_record, cell = F.col("record_no") > 0, F.col("cell")
     cells = (
         records.select("*", F.posexplode("header").alias("place", "column_name"))
@@ -55,19 +58,22 @@ def infer_columns(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def typed_table(files: DataFrame) -> DataFrame:
     """All records of the files, with ``file_id`` and ``record_no``, in their inferred types."""
-    columns = infer_columns(files).select("column_no", "column_name", "inferred_type").collect()
+    return _typed(_records_with_header(files.select("file_id", "content")))
+
+
+def _typed(records: DataFrame) -> DataFrame:
+    columns = _infer(records).select("column_no", "column_name", "inferred_type").collect()
     cells = []
     for _, name, kind in sorted(columns):
         place = F.array_position("header", name).cast("int") - 1
         text = null_if_missing(F.get("fields", place))
         cells.append((text if kind == "string" else parse_number(text).cast(kind)).alias(name))
-    records = _records_with_header(files.select("file_id", "content")).where("record_no > 0")
-    return records.select("file_id", "record_no", *cells)
+    return records.where("record_no > 0").select("file_id", "record_no", *cells)
 
 
 def read_csv_inferred(spark: SparkSession, location: str) -> DataFrame:
-    """``typed_table`` over a folder of CSV files, or one file."""
-    return typed_table(read_files(spark, location, CSV_FILES, "file_id"))
+    """``typed_table`` over a folder of CSV files, or one file, of any size."""
+    return _typed(folder_records(spark, location))
 
 
 def _records_with_header(files: DataFrame) -> DataFrame:

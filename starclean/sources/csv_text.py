@@ -4,16 +4,16 @@ Files may have a byte order mark and LF or CRLF line ends. Quoted fields may hol
 breaks and doubled quotes; a backslash is an ordinary character.
 
 Spark's CSV reader cannot number records, knows one missing-value word and only reads paths. Files
-held as rows of bytes are therefore split by expressions, which also works on a stream.
+are therefore split by expressions. This grammar is the only one: it serves files held in the cells
+of a table here, and files of any size on storage in ``csv_files``.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starclean.operators.columns import LINE_NO, quoted
-from starclean.sources.folders import read_files
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 CSV_FILES = "*.csv"
@@ -49,7 +49,18 @@ MISSING_TOKENS = (
 # takes linear time and no stack, however long a field is.
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _FIELD = rf"{_QUOTED}[^,\r\n]*+"
-_RECORD = rf"(?:^{BYTE_ORDER_MARK})?+(?=[^\r\n])({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"(?=[^\r\n])({_FIELD}(?:,{_FIELD})*+)"
+_UNCLOSED = r'"(?:[^"]++|"")*+\z'
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether text that starts with a record ends within a quoted field."""
+    return text.rlike(rf"^(?:(?!{_UNCLOSED}){_FIELD}[,\r\n])*+{_UNCLOSED}")
+
+
+def find_records(text: Column) -> Column:
+    """The non-empty records of a text, as written. A quote that never closes is ordinary text."""
+    return F.regexp_extract_all(text, F.lit(_RECORD))
 
 
 def split_fields(record: Column) -> Column:
@@ -61,7 +72,7 @@ def split_fields(record: Column) -> Column:
 
 def header_fields(content: Column) -> Column:
     """The column names of a file, spelled as in its header; null for a file without one."""
-    return split_fields(F.nullif(F.regexp_extract(content.cast("string"), _RECORD, 1), F.lit("")))
+    return split_fields(F.nullif(F.regexp_extract(_decoded(content), _RECORD, 1), F.lit("")))
 
 
 def null_if_missing(field: Column) -> Column:
@@ -74,44 +85,23 @@ def split_records(files: DataFrame) -> DataFrame:
 
     The header has ``record_no`` 0. Other columns of ``files`` are repeated on every record.
     """
-    records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD))
+    records = find_records(_decoded(F.col("content")))
     numbered = files.select("*", F.posexplode(records).alias("record_no", "fields")).drop("content")
     return numbered.withColumns(
         {"record_no": F.expr("bigint(record_no)"), "fields": split_fields(F.col("fields"))}
     )
 
 
-def name_fields(records: DataFrame, columns: Sequence[str], header: Sequence[str]) -> DataFrame:
-    """Replace ``fields`` by the text of ``columns``, which stand where the ``header`` has them."""
-    cells = (f"get(fields, {header.index(name)}) AS {quoted(name)}" for name in columns)
-    known = records.withColumn("fields", F.transform("fields", null_if_missing))
-    return known.selectExpr("*", *cells).drop("fields")
-
+def parse_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``file_id``, ``record_no`` and the text of ``columns``, by position, for every record."""
+    return name_fields(split_records(files.select("file_id", "content")), columns)
 
-def parse_csv_files(
-    files: DataFrame, columns: Sequence[str], header: Sequence[str] = ()
-) -> DataFrame:
-    """``file_id``, ``record_no`` and the text of ``columns`` for every record.
-
-    Fields are taken by position. Give the files' ``header`` if it is not just those columns.
-    """
-    records = split_records(files.select("file_id", "content")).where("record_no > 0")
-    return name_fields(records, columns, header or columns)
 
-
-def read_csv_folder(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
-    """``parse_csv_files`` over a folder or one file. File ids follow the order of the names."""
-    return parse_csv_files(read_files(spark, location, CSV_FILES, "file_id"), columns)
-
-
-def require_header(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fail the job at a file that doesn't name these columns, in this order and in any case."""
-    header = F.array_join(header_fields(F.col("content")), ",")
-    complaint = F.format_string(
-        "%s has the header '%s' instead of '%s'", "file_name", header, F.lit(",".join(columns))
-    )
-    checked = F.when(F.lower(header) != ",".join(columns).lower(), F.raise_error(complaint))
-    return files.withColumn("content", checked.otherwise(F.col("content")))
+def name_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The numbered records below the headers, with their ``fields`` as ``columns`` by position."""
+    cells = (f"get(fields, {place}) AS {quoted(name)}" for place, name in enumerate(columns))
+    known = records.withColumn("fields", F.transform("fields", null_if_missing))
+    return known.where("record_no > 0").selectExpr("file_id", "record_no", *cells)
 
 
 def in_file_order(records: DataFrame) -> DataFrame:
@@ -120,6 +110,10 @@ def in_file_order(records: DataFrame) -> DataFrame:
     return records.selectExpr(position, "*").drop("file_id", "record_no")
 
 
+def _decoded(content: Column) -> Column:
+    return F.regexp_replace(content.cast("string"), rf"\A{BYTE_ORDER_MARK}", "")
+
+
 def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(field, r'(?s)^"(.*)"\z', "$1")
     is_quoted = F.startswith(field, F.lit('"'))

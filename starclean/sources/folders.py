@@ -1,25 +1,52 @@
 """A folder of files as a table with one row per file."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starclean.operators.lookup import lookup
 from starclean.operators.numbering import number_rows
 from starclean.runtime import storage
 
+log = logging.getLogger(__name__)
+
+
+def any_case(ending: str) -> str:
+    """The file name pattern for an ending such as ``csv``, in upper, lower or mixed case."""
+    return "*." + "".join(f"[{letter}{letter.upper()}]" for letter in ending)
+
 
-def list_files(spark: SparkSession, location: str, pattern: str) -> DataFrame:
-    """The matching files at ``location``. Their ``content`` is read only if it is selected."""
+def count_files(spark: SparkSession, location: str, ending: str) -> int:
+    """How many files have the ending. If there are any, the others are reported as passed over."""
     storage.require_source(spark, location)
-    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(location)
+    names = spark.read.format("binaryFile").load(location).select("_metadata.file_name")
+    wanted = F.lower("file_name").endswith(f".{ending}")
+    counts = F.count_if(wanted), F.count_if(~wanted), F.min(F.when(~wanted, F.col("file_name")))
+    [(found, others, example)] = names.select(*counts).collect()
+    if found and others:
+        log.warning("Passed over %d other file(s) at %s, such as %s", others, location, example)
+    return found
 
 
-def read_files(spark: SparkSession, location: str, pattern: str, id_column: str) -> DataFrame:
-    """The ``file_name`` and ``content`` of the matching files, numbered 1..n in order of path.
+def number_files(spark: SparkSession, location: str, ending: str, id_column: str) -> DataFrame:
+    """Each ``file`` with the ending, numbered 1..n in order of path.
 
     Like every Spark file source, this passes over files of zero bytes.
     """
-    files = list_files(spark, location, pattern).select("path", "_metadata.file_name", "content")
-    ids = number_rows(files.select("path"), ["path"], id_column)
-    if ids.isEmpty():
-        raise FileNotFoundError(f"No {pattern} files at {location}")
-    return lookup(files, ids, ["path"], spread_by="path").select(id_column, "file_name", "content")
+    if not count_files(spark, location, ending):
+        raise FileNotFoundError(f"No .{ending} files at {location}")
+    names = _list_files(spark, location, ending).select("path", "file")
+    return number_rows(names, ["path"], id_column).drop("path")
+
+
+def read_files(spark: SparkSession, location: str, ending: str, id_column: str) -> DataFrame:
+    """The id from ``number_files``, the ``file_name`` and the whole ``content`` of each file."""
+    ids = number_files(spark, location, ending, id_column)
+    files = lookup(_list_files(spark, location, ending), ids, ["file"], spread_by="file")
+    return files.select(id_column, "file_name", "content")
+
+
+def _list_files(spark: SparkSession, location: str, ending: str) -> DataFrame:
+    files = spark.read.format("binaryFile").load(location, pathGlobFilter=any_case(ending))
+    return files.selectExpr("*", "_metadata.file_path AS file", "_metadata.file_name")

@@ -4,46 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starclean.operators.columns import LINE_NO, Schema, data_columns
+from starclean.operators.lookup import lookup
 from starclean.runtime import storage
-from starclean.sources.csv_large import read_file_by_file, read_line_by_line
-from starclean.sources.csv_text import CSV_FILES, in_file_order, parse_csv_files, require_header
-from starclean.sources.folders import list_files, read_files
+from starclean.sources import csv_files
+from starclean.sources.csv_text import parse_csv_files
+from starclean.sources.folders import count_files
 from starclean.sources.tables import (
     FEED_SCHEMAS,
-    WrongSource,
     read_for_parsing,
     read_parquet,
+    require_columns,
     use_idle_cores,
 )
 
-# The largest CSV file that a task takes into memory whole.
-WHOLE_FILE_LIMIT_BYTES = 64 * 1024 * 1024
-# A file up to this size is never shared between tasks.
-ONE_TASK_LIMIT_BYTES = 1024 * 1024 * 1024
-# Sharing files between tasks takes about this many times the work.
-SHARING_COST = 5
-
 
 def read_input(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     """The rows at ``location`` with the schema's columns and their position in ``line_no``.
 
-    If there are ``.csv`` files, they are read as text, in order of name. They must share one header
-    that names the columns, in any order and case. Otherwise the location is a Parquet table; if it
-    has no ``line_no``, the order of its files and rows counts.
+    If there are ``.csv`` files, they are read as text, in order of name. The header of each must
+    name the columns, in any order and case. Otherwise the location is a Parquet table; if it has no
+    ``line_no``, the order of its files and rows counts.
     """
-    sizes = list_files(spark, location, CSV_FILES).select(F.max("length"), F.sum("length"))
-    [(largest, total)] = sizes.collect()
-    if largest is None:
+    if not count_files(spark, location, csv_files.CSV):
         return use_idle_cores(_read_checked_parquet(spark, location, schema), location)
-    reader = spark.read.options(header=True, multiLine=True, pathGlobFilter=CSV_FILES)
-    columns, header = data_columns(schema), _checked_columns(reader.csv(location), location, schema)
-    work_per_core_if_shared = SHARING_COST * total / spark.sparkContext.defaultParallelism
-    if largest <= WHOLE_FILE_LIMIT_BYTES:
-        files = require_header(read_files(spark, location, CSV_FILES, "file_id"), header)
-        return in_file_order(parse_csv_files(files, columns, header))
-    if largest <= max(ONE_TASK_LIMIT_BYTES, work_per_core_if_shared):
-        return read_file_by_file(spark, location, columns, header)
-    return read_line_by_line(spark, location, columns, header)
+    columns, records = data_columns(schema), csv_files.read_records(spark, location)
+    headers = csv_files.file_headers(records)
+    for wrong in headers.where(F.size(csv_files.absent_columns(columns)) > 0).take(1):
+        require_columns(wrong.file, wrong.header, columns)
+    if headers.isEmpty():
+        require_columns(location, [], columns)
+    rows = lookup(records, headers, ["file"]).where(f"{LINE_NO} > header_position")
+    return rows.select(LINE_NO, *csv_files.cells_by_name(columns))
 
 
 def feed_files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
@@ -61,14 +52,8 @@ def _read_checked_parquet(spark: SparkSession, location: str, schema: Schema) ->
     table = read_parquet(spark, location, schema)
     if not any(storage.data_files(spark, location)):
         raise FileNotFoundError(f"No CSV or Parquet files at {location}")
-    if LINE_NO in _checked_columns(spark.read.parquet(location), location, schema):
+    stored = [name.lower() for name in spark.read.parquet(location).columns]
+    require_columns(location, stored, data_columns(schema))
+    if LINE_NO in stored:
         return table
     return table.withColumn(LINE_NO, F.struct("_metadata.file_path", "_metadata.row_index"))
-
-
-def _checked_columns(stored: DataFrame, location: str, schema: Schema) -> list[str]:
-    """A source's own column names in lower case, which must include the schema's data columns."""
-    names = [name.lower() for name in stored.columns]
-    if absent := [name for name in data_columns(schema) if name not in names]:
-        raise WrongSource(f"{location} lacks the columns {', '.join(absent)}")
-    return names

@@ -9,15 +9,14 @@ folders.
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starclean.operators.columns import conform, pack
-from starclean.operators.lookup import lookup, rows_with_keys
-from starclean.runtime.parallel import for_each, together
+from starclean.operators.lookup import lookup, lookup_each, near_keys, rows_with_keys
+from starclean.runtime.parallel import together
 from starclean.runtime.scratch import materialize, materialize_large
 from starclean.sources.warehouse import Change, Warehouse, folder_of
 
@@ -35,8 +34,8 @@ class Merge:
     """Takes each offer whose ``key`` is new, or whose ``rank`` is higher than the current row's.
 
     Null is a key too, and no rank may be null. Merging the same offers again changes nothing. A
-    replaced row passes on its ``keep_lowest`` columns where they are lower. Only stored folders
-    that lose a row are written again.
+    replaced row passes on its ``keep_lowest`` columns where they are lower. Rows are written in key
+    ranges of at most ``folder_rows``, and only the folders that lose a row are written again.
     """
 
     warehouse: Warehouse
@@ -44,6 +43,7 @@ class Merge:
     key: str
     rank: Column
     keep_lowest: Sequence[str] = ()
+    folder_rows: int = 250_000
 
     def stage(self, offers: DataFrame) -> Change:
         """Write what offers with one row per key change, ready to be committed."""
@@ -76,7 +76,7 @@ class Merge:
     def _contest(self, offers: DataFrame) -> list[_Span]:
         """Write the offers that no stored row outranks, and the folders that lose rows to them."""
         offers = materialize_large(self._keyed(offers))
-        stored = self.warehouse.read(self.table).select(
+        stored = near_keys(self.warehouse.read(self.table), offers, self.key).select(
             pack([self.key]).alias("_key"),
             self.rank.alias("_to_beat"),
             pack(self.keep_lowest).alias("_kept"),
@@ -98,25 +98,28 @@ class Merge:
         """Split each stored folder that loses rows by the step at which it loses them."""
         replacing = taken.where("_folder IS NOT NULL").groupBy("_folder", "_key")
         beaten = materialize(replacing.agg(F.min("_since").alias("_until")))
-
-        def split(folder: str, first_loss: int) -> list[_Span]:
-            rows = self.warehouse.read_folders([folder], self.warehouse.schema(self.table))
-            losses = beaten.where(F.col("_folder") == folder).drop("_folder")
-            marked = lookup(self._keyed(rows), losses, ["_key"], spread_by="_key")
-            staying = marked.withColumn("_since", F.lit(first_loss)).where("NOT _until <=> _since")
-            return [_Span(folder, None, first_loss), *self._write(staying)]
-
-        first_losses = dict(beaten.groupBy("_folder").min("_until").collect())
-        return list(chain(*for_each(self.warehouse.spark, split, first_losses).values()))
+        first_losses = materialize(beaten.groupBy("_folder").agg(F.min("_until").alias("_since")))
+        dropped = [_Span(folder, None, step) for folder, step in first_losses.collect()]
+        if not dropped:
+            return []
+        folders, schema = [span.folder for span in dropped], self.warehouse.schema(self.table)
+        rows = self.warehouse.read_folders(folders, schema)
+        rows = self._keyed(rows.withColumn("_folder", folder_of("_metadata.file_path")))
+        losses = {("_folder",): first_losses, ("_key",): beaten.drop("_folder")}
+        staying = lookup_each(rows, losses, spread_by="_key").where("NOT _until <=> _since")
+        return dropped + self._write(staying)
 
     def _write(self, rows: DataFrame) -> list[_Span]:
-        named = rows.withColumn("_span", F.concat_ws("_", "_since", "_until"))
+        # Slots are consecutive within a task, whose keys are a range after sorting.
+        piece = F.expr(f"monotonically_increasing_id() DIV {self.folder_rows}")
+        ordered = rows.orderBy("_since", "_until", self.key)
+        named = ordered.withColumn("_span", F.concat_ws("_", piece, "_since", "_until"))
         columns = {**self.warehouse.schema(self.table), "_span": "string"}
-        folders = self.warehouse.write_split(self.table, conform(named, columns), "_span")
+        typed = conform(named, columns).sortWithinPartitions("_span", self.key)
         spans = []
-        for name, folder in folders.items():
-            since, _, until = name.partition("_")
-            spans.append(_Span(folder, int(since), int(until) if until else None))
+        for name, folder in self.warehouse.write_split(self.table, typed, "_span").items():
+            _, since, *until = map(int, name.split("_"))
+            spans.append(_Span(folder, since, until[0] if until else None))
         return spans
 
     def _keyed(self, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The raw tables: their declared columns, and reading them from Parquet."""
 
+from collections.abc import Iterable
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,10 +85,22 @@ RAW_SCHEMAS: dict[str, Schema] = {
     "customer_master": {**CUSTOMER_CELLS, LINE_NO: "bigint"},
     "product_master": {**PRODUCT_CELLS, LINE_NO: "bigint"},
     "customer_additions": {LINE_NO: "bigint", **CUSTOMER_CELLS},
+    "order_repairs": {
+        LINE_NO: "bigint",
+        "order_line_no": "bigint",
+        **text_columns("column_name", "new_value"),
+    },
     "csv_exports": CSV_EXPORTS,
     "order_workbooks": {"workbook_id": "bigint", "file_name": "string", "content": "binary"},
 }
 
+# The columns that a table may lack, because order sheets differ in which they have.
+_OPTIONAL = {
+    "order_batches": (
+        "order_datetime order_date discount_pct payment_method sales_channel updated_at".split()
+    )
+}
+
 # A row group with this many rows, or this many whole files, is worth sharing out between cores.
 _MANY_ROWS = 30_000
 _MANY_FILES = 100
@@ -104,8 +117,26 @@ def table_location(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table as it is stored."""
-    return read_parquet(spark, table_location(data_dir, name), RAW_SCHEMAS[name])
+    """A raw table with its declared columns. One that lacks a required column is refused."""
+    location = table_location(data_dir, name)
+    table = read_parquet(spark, location, RAW_SCHEMAS[name])
+    required = [column for column in RAW_SCHEMAS[name] if column not in _OPTIONAL.get(name, ())]
+    for file in islice(storage.data_files(spark, location), 1):
+        require_columns(location, storage.column_names(spark, file), required)
+    return table
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table with whatever columns and types its files have."""
+    storage.require_source(spark, table_location(data_dir, name))
+    return spark.read.parquet(table_location(data_dir, name))
+
+
+def require_columns(source: str, present: Iterable[str], required: Iterable[str]) -> None:
+    """Raise ``WrongSource`` unless the source has all required columns, in any case."""
+    names = {name.lower() for name in present}
+    if absent := [name for name in required if name not in names]:
+        raise WrongSource(f"{source} lacks the columns {', '.join(absent)}")
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

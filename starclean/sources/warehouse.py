@@ -8,9 +8,11 @@ changed all its tables or none. No file is ever overwritten or deleted.
 
 import json
 import re
+import threading
 import uuid
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +28,9 @@ _COMMIT = re.compile(r"(\d{10})\.json")
 _PART = "part"
 _FOLDER_OF_FILE = rf"/([^/]+/[0-9a-f]{{32}}(?:/{_PART}=[^/]+)?)/[^/]+\z"
 
+# Temporary views belong to the whole session, so one statement at a time may use their names.
+_VIEW_NAMES = threading.Lock()
+
 
 class WrongWarehouse(ValueError):
     """A location holds other tables than the job expects."""
@@ -116,10 +121,15 @@ class Warehouse:
         return {table: self.read(table) for table in self.table_names()}
 
     def sql(self, statement: str) -> DataFrame:
-        """Answer Spark SQL in which the tables are temporary views under their own names."""
-        for table, rows in self.tables().items():
-            rows.createOrReplaceTempView(table)
-        return self.spark.sql(statement)
+        """Answer Spark SQL in which the tables go by their own names, for this statement only."""
+        catalog = self.spark.catalog
+        with _VIEW_NAMES, ExitStack() as views:
+            for table, rows in self.tables().items():
+                if catalog.tableExists(table) and catalog.getTable(table).isTemporary:
+                    views.callback(self.spark.table(table).createTempView, table)
+                rows.createOrReplaceTempView(table)
+                views.callback(catalog.dropTempView, table)
+            return self.spark.sql(statement)
 
     def write(self, table: str, rows: DataFrame) -> str:
         """Write rows for a table and return their folder, ready to be committed."""

@@ -49,7 +49,7 @@ class SheetScan:
 
 def read_workbook_folder(spark: SparkSession, location: str) -> DataFrame:
     """The workbooks of a folder, or one workbook, with ids in order of name."""
-    return read_files(spark, location, "*.xlsx", "workbook_id")
+    return read_files(spark, location, "xlsx", "workbook_id")
 
 
 def scan_sheets(

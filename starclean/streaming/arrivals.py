@@ -2,15 +2,15 @@
 
 import re
 from collections.abc import Callable, Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from starclean.operators.columns import Schema, ddl
 from starclean.runtime import storage
-from starclean.sources.csv_text import CSV_FILES
+from starclean.sources.csv_files import CSV
+from starclean.sources.folders import any_case
 from starclean.sources.warehouse import Change, Warehouse
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -30,15 +30,44 @@ def watch_parquet(
 def watch_csv_files(
     spark: SparkSession, folder: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The ``file_id`` and ``content`` of each CSV file that lands in a folder.
+    """The ``path`` of each CSV file that lands in a folder. No content is read yet."""
+    storage.require_source(spark, folder)
+    reader = _reader(spark, files_per_trigger).format("binaryFile").schema(_FILE_LISTING)
+    return reader.option("pathGlobFilter", any_case(CSV)).load(folder).select("path")
+
+
+class BatchFeed(NamedTuple):
+    """A stream whose micro-batches never split a batch, and how to get a micro-batch's rows."""
+
+    arrivals: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame]
+
+
+def watch_batches(spark: SparkSession, location: str, schema: Schema) -> BatchFeed:
+    """Batches whose Parquet files land all at once. Each trigger takes every file that is there."""
+    return BatchFeed(watch_parquet(spark, location, schema), lambda rows: rows)
 
-    A name such as ``store_0042.csv`` gives its number as the id; any other name gives a hash.
+
+def watch_marked_batches(
+    spark: SparkSession, folder: str, schema: Schema, batches_per_trigger: int | None = None
+) -> BatchFeed:
+    """Batches that fill a subfolder each, at any pace, and are then announced by a marker.
+
+    A marker is a file in ``folder`` that ends in ``.ready`` and holds the name of the subfolder.
     """
     storage.require_source(spark, folder)
-    reader = _reader(spark, files_per_trigger).format("binaryFile").schema(_FILE_LISTING)
-    number = F.regexp_substr("path", F.lit(r"(?<=_)\d{1,18}(?=\.csv\z)")).cast("bigint")
-    file_id = F.coalesce(number, F.xxhash64("path")).alias("file_id")
-    return reader.option("pathGlobFilter", CSV_FILES).load(folder).select(file_id, "content")
+
+    def rows_of(markers: DataFrame) -> DataFrame:
+        locations = named_paths(markers, within=f"{folder.rstrip('/')}/")
+        return spark.read.schema(ddl(schema)).parquet(*locations)
+
+    return BatchFeed(_reader(spark, batches_per_trigger).text(f"{folder}/*.ready"), rows_of)
+
+
+def named_paths(arrived: DataFrame, within: str = "") -> list[str]:
+    """The paths in a micro-batch's only column, each once, as patterns that match nothing else."""
+    names = sorted({name.strip() for (name,) in arrived.collect()} - {""})
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", within + name) for name in names]
 
 
 def checkpoint_location(location: str, job: str) -> str:

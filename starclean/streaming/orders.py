@@ -1,4 +1,4 @@
-"""Streams of order batches. Batches must land whole and in ascending order, any number at a time.
+"""Streams of order batches. Batches must arrive in ascending order, any number at a time.
 
 An order id has to be remembered for ever, so the state lives in stored tables and not in a state
 store with a watermark. Batch headers and master lists are taken as they are when a stream starts.
@@ -14,7 +14,7 @@ from starclean.plans.orders.inputs import align_batches, count_batches
 from starclean.plans.orders.schema import FACT_SALES
 from starclean.runtime.scratch import materialize_large
 from starclean.sources.warehouse import Change, Warehouse
-from starclean.streaming.arrivals import commit_once, each_micro_batch
+from starclean.streaming.arrivals import BatchFeed, commit_once, each_micro_batch
 
 STREAM_JOB = "order_stream"
 
@@ -34,42 +34,44 @@ _COUNTED = {name: FACT_SALES[name] for name in ("order_id", "date_key", *_ADDED)
 
 
 def load_arriving_batches(
-    rows: DataFrame,
+    feed: BatchFeed,
     sheets: DataFrame,
     customers: DataFrame,
     products: DataFrame,
     location: str,
     options: load.LoadOptions = load.DEFAULT_OPTIONS,
 ) -> DataStreamWriter:
-    """Load a stream of order rows, reaching the same warehouse as the batch job.
+    """Load a feed of order batches, reaching the same warehouse as the batch job.
 
     Each micro-batch is a run of its own. If Spark repeats it after a stop, the batches it had
     already committed are skipped.
     """
-    load.set_up(Warehouse(rows.sparkSession, location), customers, products, options.policy)
+    load.set_up(Warehouse(sheets.sparkSession, location), customers, products, options.policy)
 
     def handle(warehouse: Warehouse, arrived: DataFrame, number: int) -> None:
-        aligned, batch_sizes = align_batches(arrived, sheets), count_batches(arrived)
+        rows = feed.rows_of(arrived)
+        aligned, batch_sizes = align_batches(rows, sheets), count_batches(rows)
         load.load_batches(warehouse, aligned, batch_sizes, STREAM_JOB, str(number), options)
 
-    return each_micro_batch(rows, location, STREAM_JOB, handle)
+    return each_micro_batch(feed.arrivals, location, STREAM_JOB, handle)
 
 
 def track_daily_sales(
-    rows: DataFrame, sheets: DataFrame, customers: DataFrame, products: DataFrame, location: str
+    feed: BatchFeed, sheets: DataFrame, customers: DataFrame, products: DataFrame, location: str
 ) -> DataStreamWriter:
-    """Keep the table ``daily_sales`` current, per day and channel, from a stream of order rows.
+    """Keep the table ``daily_sales`` current, per day and channel, from a feed of order batches.
 
     Each order counts once, on its own date, as the insert-only load would store it. ``customers``
     and ``products`` are keyed dimensions.
     """
     summary = {**_DAY_AND_CHANNEL, **_TOTALS}
-    Warehouse(rows.sparkSession, location).create_if_absent(
+    Warehouse(sheets.sparkSession, location).create_if_absent(
         {DAILY_SALES: summary, COUNTED_ORDERS: _COUNTED}
     )
 
     def stage(warehouse: Warehouse, arrived: DataFrame) -> dict[str, Change]:
-        checked = rules.check_orders(align_batches(arrived, sheets), customers, products)
+        aligned = align_batches(feed.rows_of(arrived), sheets)
+        checked = rules.check_orders(aligned, customers, products)
         valid, _ = rules.split_by_verdict(checked)
         columns = ["order_ts", *_ADDED]
         priced = materialize_large(rules.price_orders(valid).select(*rules.VERSION, *columns))
@@ -83,7 +85,7 @@ def track_daily_sales(
             DAILY_SALES: warehouse.stage_replacement(DAILY_SALES, conform(totals, summary)),
         }
 
-    return commit_once(rows, location, DAILY_SALES, stage)
+    return commit_once(feed.arrivals, location, DAILY_SALES, stage)
 
 
 def _add_to_totals(totals: DataFrame, orders: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starclean.operators.columns import as_result
 from starclean.plans.orders.inputs import keyed_masters, read_masters
+from starclean.plans.orders.load import BACKFILL
 from starclean.runtime.scratch import new_folder
-from starclean.sources.tables import RAW_SCHEMAS, read_table, table_location
+from starclean.sources.tables import ORDER_BATCHES, RAW_SCHEMAS, read_table, table_location
 from starclean.sources.warehouse import Warehouse
 from starclean.streaming import orders, store_logs, transactions
-from starclean.streaming.arrivals import run_stream, watch_parquet
+from starclean.streaming.arrivals import BatchFeed, run_stream, watch_batches, watch_parquet
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,16 +40,17 @@ def stream_lateness_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after all order batches have arrived."""
     location = new_folder(spark, "orders")
-    rows, sheets = _arriving_orders(spark, data_dir)
-    run_stream(orders.load_arriving_batches(rows, sheets, *read_masters(spark, data_dir), location))
+    feed, sheets = _arriving_orders(spark, data_dir)
+    masters = read_masters(spark, data_dir)
+    run_stream(orders.load_arriving_batches(feed, sheets, *masters, location, BACKFILL))
     return as_result(Warehouse(spark, location).read("fact_sales"))
 
 
 def stream_daily_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales per day and channel after all order batches have arrived."""
     location = new_folder(spark, "daily-sales")
-    rows, sheets = _arriving_orders(spark, data_dir)
-    run_stream(orders.track_daily_sales(rows, sheets, *keyed_masters(spark, data_dir), location))
+    feed, sheets = _arriving_orders(spark, data_dir)
+    run_stream(orders.track_daily_sales(feed, sheets, *keyed_masters(spark, data_dir), location))
     return as_result(Warehouse(spark, location).read(orders.DAILY_SALES))
 
 
@@ -56,5 +58,6 @@ def _watch(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return watch_parquet(spark, table_location(data_dir, table), RAW_SCHEMAS[table])
 
 
-def _arriving_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _watch(spark, data_dir, "order_batches"), read_table(spark, data_dir, "batch_sheets")
+def _arriving_orders(spark: SparkSession, data_dir: str) -> tuple[BatchFeed, DataFrame]:
+    feed = watch_batches(spark, table_location(data_dir, "order_batches"), ORDER_BATCHES)
+    return feed, read_table(spark, data_dir, "batch_sheets")

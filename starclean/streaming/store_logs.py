@@ -1,36 +1,53 @@
 """Streams of till lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starclean.functions.numbers import in_reverse_order
 from starclean.operators.columns import LINE_NO, data_columns, text_columns
 from starclean.operators.dedup import first_by_key
+from starclean.sources import csv_files
 from starclean.sources.csv_text import parse_csv_files
 from starclean.sources.merge import Merge
-from starclean.sources.tables import STORE_LOGS, read_parquet
+from starclean.sources.tables import STORE_LOGS
 from starclean.sources.warehouse import Change, Warehouse
-from starclean.streaming.arrivals import checkpoint_location, commit_once
+from starclean.streaming.arrivals import commit_once, named_paths
+
+log = logging.getLogger(__name__)
 
-FIRST_SALES = "first_sales"
+FIRST_SALES, STAGED, REFUSED = "first_sales", "staged_store_logs", "refused_files"
 
 _FIELDS = data_columns(STORE_LOGS)
-STAGED_RECORDS = {"file_id": "bigint", "record_no": "bigint", **text_columns(*_FIELDS)}
+_STAGING_TABLES = {
+    STAGED: {"file_id": "bigint", "record_no": "bigint", **text_columns(*_FIELDS)},
+    REFUSED: {"file": "string", "absent_columns": "array<string>"},
+}
 
 
 def ingest_csv_files(files: DataFrame, location: str) -> DataStreamWriter:
-    """Append the records of arriving CSV files to a staging table, each file exactly once."""
-    return (
-        parse_csv_files(files, _FIELDS)
-        .writeStream.format("parquet")
-        .option("path", _staging_folder(location))
-        .option("checkpointLocation", checkpoint_location(location, "csv_ingest"))
-    )
+    """Append the records of arriving CSV files to a staging table, each file exactly once.
+
+    Files arrive as rows of ``file_id`` and ``content``, or by ``path``. The latter are read by the
+    names in their header; one that lacks a column is listed in ``refused_files`` instead.
+    """
+    Warehouse(files.sparkSession, location).create_if_absent(_STAGING_TABLES)
+
+    def stage(warehouse: Warehouse, arrived: DataFrame) -> dict[str, Change]:
+        if "content" in arrived.columns:
+            tables = {STAGED: parse_csv_files(arrived, _FIELDS)}
+        else:
+            tables = _read_landed(warehouse.spark, named_paths(arrived))
+        return {name: Change([warehouse.write(name, rows)]) for name, rows in tables.items()}
+
+    return commit_once(files, location, "csv_ingest", stage)
 
 
 def read_staged_records(spark: SparkSession, location: str) -> DataFrame:
     """What ``ingest_csv_files`` has appended so far."""
-    return read_parquet(spark, _staging_folder(location), STAGED_RECORDS)
+    return Warehouse(spark, location).read(STAGED)
 
 
 def keep_first_sales(logs: DataFrame, location: str) -> DataStreamWriter:
@@ -48,5 +65,22 @@ def keep_first_sales(logs: DataFrame, location: str) -> DataStreamWriter:
     return commit_once(logs, location, FIRST_SALES, stage)
 
 
-def _staging_folder(location: str) -> str:
-    return f"{location.rstrip('/')}/staged_store_logs"
+def _read_landed(spark: SparkSession, paths: list[str]) -> dict[str, DataFrame]:
+    if not paths:
+        return {}
+    records = csv_files.number_records(csv_files.read_records(spark, paths))
+    judged = records.withColumn("absent_columns", csv_files.absent_columns(_FIELDS))
+    accepted = judged.where("record_no > 0 AND size(absent_columns) = 0")
+    tables = {STAGED: accepted.select(_file_id(), "record_no", *csv_files.cells_by_name(_FIELDS))}
+    refused = judged.where("record_no = 0 AND size(absent_columns) > 0")
+    for example in refused.take(1):
+        log.warning("Refused files without the store log's columns, such as %s", example.file)
+        tables[REFUSED] = refused.select(*_STAGING_TABLES[REFUSED])
+    return tables
+
+
+def _file_id() -> Column:
+    """The number of a file named exactly like ``store_0042.csv``; else a negative hash of its name."""
+    name = F.substring_index("file", "/", -1)
+    number = F.regexp_substr(name, F.lit(r"(?<=^store_)\d{1,18}(?=\.csv\z)")).cast("bigint")
+    return F.coalesce(number, F.xxhash64(name).bitwiseOR(-(2**63))).alias("file_id")

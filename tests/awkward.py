@@ -120,6 +120,12 @@ def awkward_tables(seed: int, size: int = 400) -> dict[str, list[dict]]:
             12, customer_id=[None, "K0", "K20", "K21", "K22", " K1"], customer_name=TEXTS
         ),
     }
+    tables["order_repairs"] = rows(
+        4 * size,
+        order_line_no=[None, *(row["line_no"] for row in tables["order_batches"])],
+        column_name=[None, "Quantity", *ORDER_CELLS],
+        new_value=[None, "", "2", "2", "K1", "P1", "R7", "2026-03-04"],
+    )
     feeds = {"shop": "shop_orders", "store": "store_logs", "web": "web_transactions"}
     pieces = [(feed, tables[name][a:b]) for feed, name in feeds.items() for a, b in _FILE_SPANS]
     tables["csv_exports"] = [

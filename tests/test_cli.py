@@ -9,12 +9,13 @@ from pathlib import Path
 import pytest
 
 from starclean.cli import main
+from starclean.plans.products.expected_sql import CONFORMED_PRODUCT_SALES
 from starclean.plans.store import expected_sql as store_sql
-from starclean.plans.store import reports
+from starclean.plans.store import history, reports
 from starclean.plans.store import star as store_star
 from starclean.plans.transactions import expected_sql as transactions_sql
 from starclean.plans.transactions.queries import transactions_clean
-from starclean.sources.csv_export import current_export, read_export
+from starclean.sources.csv_export import read_export
 from starclean.sources.tables import STORE_LOGS
 from starclean.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables, csv_file
@@ -36,9 +37,9 @@ def run(spark):
     return lambda *arguments: main([str(argument) for argument in arguments], spark)
 
 
-def exported(spark, location):
+def exported(location):
     records = []
-    for file in Path(current_export(spark, str(location))).glob("*.csv"):
+    for file in Path(location).rglob("*.csv"):
         assert file.read_bytes().startswith(b"\xef\xbb\xbf")
         with file.open(encoding="utf-8-sig", newline="") as lines:
             records += csv.DictReader(lines)
@@ -56,7 +57,7 @@ def test_shop_star_from_csv_is_kept_when_a_later_export_is_unreadable(run, spark
     facts = Warehouse(spark, str(warehouse)).read("fact_sales")
     assert rows_of(facts) == [(1, 1, 1, 2501.0), (2, 1, 1, 2501.0)]
     assert run("report", "top-spenders", warehouse, "--export", tmp_path / "top") == 0
-    [best] = exported(spark, tmp_path / "top")
+    [best] = exported(tmp_path / "top")
     assert (best["customer_name"], best["total_spend_text"]) == ("Ann Lee", "5,002.00")
 
 
@@ -85,14 +86,32 @@ def test_store_reports_from_the_stored_star_alone(run, spark, sample_dir, tmp_pa
     assert_frame_matches_sql(top, sample_dir, store_sql.STORE_TOP_BRANCH_PRODUCTS)
     monthly = reports.sales_by_month(star)
     assert_frame_matches_sql(monthly, sample_dir, store_sql.STORE_SALES_BY_MONTH)
+    assert run("store-history", f"{sample_dir}/store_logs.parquet", tmp_path) == 0
+    named = history.sales_as_of(Warehouse(spark, str(tmp_path)).tables())
+    assert_frame_matches_sql(named, sample_dir, store_sql.STORE_SALES_AS_OF)
+
+
+def test_products_are_conformed_from_three_stored_stars_alone(run, sample_dir, tmp_path):
+    stars = [tmp_path / name for name in ("shop", "store", "order")]
+    assert run("refresh", "shop", f"{sample_dir}/shop_orders.parquet", stars[0]) == 0
+    assert run("refresh", "store", f"{sample_dir}/store_logs.parquet", stars[1]) == 0
+    assert run("load-orders", sample_dir, stars[2], "--batches-per-pass", "16") == 0
+    for _ in range(2):
+        assert run("conform-products", *stars, tmp_path / "all", "--export", tmp_path / "out") == 0
+    with database(sample_dir) as connection:
+        expected = {row[0]: row[3] for row in connection.sql(CONFORMED_PRODUCT_SALES).fetchall()}
+    rows = exported(tmp_path / "out")
+    assert sorted((int(row["conformed_key"]), int(row["sale_count"])) for row in rows) == sorted(
+        expected.items()
+    )
 
 
 def test_cleaning_csv_transactions_exports_the_table_and_its_report(run, spark, tmp_path):
     raw = awkward_tables(seed=5, size=40)["web_transactions"]
     (tmp_path / "raw.csv").write_bytes(csv_file("web", raw))
     assert run("clean", tmp_path / "raw.csv", tmp_path / "out") == 0
-    cleaned = exported(spark, tmp_path / "out" / "transactions_clean")
-    report = {row["metric"]: row for row in exported(spark, tmp_path / "out" / "quality_report")}
+    cleaned = exported(tmp_path / "out" / "transactions_clean")
+    report = {row["metric"]: row for row in exported(tmp_path / "out" / "quality_report")}
     assert len(report) == 8
     assert report["Total Rows"]["count_before"] == "44"
     assert report["Total Rows"]["count_after"] == str(len(cleaned)) == "40"
@@ -113,7 +132,9 @@ def test_order_commands(run, sample_dir, tmp_path, capsys):
     assert run("check-orders", sample_dir) == 1
     assert "order_id_primary_key" in capsys.readouterr().err
     assert run("load-orders", sample_dir, tmp_path, "--max-reject-pct", "0") == 1
-    assert run("load-orders", sample_dir, tmp_path) == 0
+    assert run("load-orders", sample_dir, tmp_path, "--batches-per-pass", "4") == 0
+    assert run("repair", f"{sample_dir}/order_repairs.parquet", tmp_path) == 0
+    assert run("report", "load-times", tmp_path) == 0
     assert run("replay", tmp_path, "--customers", f"{sample_dir}/customer_additions.parquet") == 0
     capsys.readouterr()
     assert run("compact", tmp_path) == 0
@@ -137,7 +158,7 @@ def test_watch_and_describe_commands(run, spark, sample_dir, tmp_path, capsys):
 
 def test_any_query_can_be_exported(run, spark, sample_dir, tmp_path):
     assert run("query", "profile_missing", sample_dir, "--export", tmp_path) == 0
-    assert len(exported(spark, tmp_path)) == 15
+    assert len(exported(tmp_path)) == 15
 
 
 def test_missing_inputs_are_named(run, tmp_path, capsys):

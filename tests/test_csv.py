@@ -3,22 +3,25 @@
 import csv
 import io
 import random
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from starclean.operators.columns import text_columns
+from starclean.plans.files.queries import scan_csv_typed
 from starclean.sources import inputs
-from starclean.sources.csv_export import current_export, export_csv, read_export
+from starclean.sources.csv_export import export_csv, extend_export, read_export
+from starclean.sources.csv_files import read_csv_folder, read_records
 from starclean.sources.csv_inference import read_csv_inferred
-from starclean.sources.csv_large import read_line_by_line
-from starclean.sources.csv_text import MISSING_TOKENS, read_csv_folder
+from starclean.sources.csv_text import MISSING_TOKENS, parse_csv_files
 from starclean.sources.tables import WrongSource
 from tests.support import in_order, rows_of, settings, table
 
 MARK = b"\xef\xbb\xbf"
 PIECES = ["a", " ", ",", '"', "\n", "\r\n", "\r", "\\", "\t", "#", "ก", "NA", "nan", "'", "\0"]
+PIECES += [chr(0xFDD0), "\N{ZERO WIDTH NO-BREAK SPACE}"]
 
 
 def random_records(seed, count):
@@ -62,67 +65,65 @@ def test_odd_files_and_lines(spark, tmp_path):
     ]
 
 
+def read_in_order(spark, folder, columns, block_bytes="1m"):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        rows = inputs.read_input(spark, str(folder), text_columns(*columns))
+    return [row[1:] for row in rows.orderBy("line_no").collect()]
+
+
 def test_a_split_file_keeps_its_order(spark, tmp_path, as_if_large):
     (tmp_path / "log.csv").write_text("A\n" + "".join(f"{n}\n" for n in range(5000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
-        rows = read_line_by_line(spark, str(tmp_path), ["a"])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
-        assert rows.select(F.spark_partition_id()).distinct().count() > 5
-    assert [int(row.a) for row in rows.orderBy("line_no").collect()] == list(range(5000))
+        records = read_records(spark, str(tmp_path))
+    assert len(records.inputFiles()) > 5
+    assert read_in_order(spark, tmp_path, "a", "400") == [(str(n),) for n in range(5000)]
 
 
-def test_records_are_joined_again_across_lines_and_blocks(spark, tmp_path, caplog):
+@pytest.mark.parametrize("block_bytes", ["300", "2000", "1m"])
+def test_records_are_joined_again_across_lines_and_blocks(spark, tmp_path, block_bytes):
     records = [*random_records(3, 300), ["long", "line\n" * 900, "end"], *random_records(4, 300)]
-    for name, some in (("1.csv", records[:400]), ("2.csv", records[400:])):
-        text = io.StringIO()
-        csv.writer(text).writerows([[], "ABC", *some, []])
+    for name, some in (("1.csv", records[:400]), ("2.CSV", records[400:])):
+        text, chance = io.StringIO(), random.Random(name)
+        for record in [[], "ABC", *some, []]:
+            csv.writer(text, lineterminator=chance.choice(["\n", "\r\n"])).writerow(record)
         (tmp_path / name).write_bytes(text.getvalue().encode("utf-8-sig"))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        rows = read_line_by_line(spark, str(tmp_path), list("abc"))
-    assert "file by file" not in caplog.text
-    assert [list(row[1:]) for row in rows.orderBy("line_no").collect()] == [
-        [None if cell in MISSING_TOKENS else cell for cell in record] for record in records
+    assert read_in_order(spark, tmp_path, "abc", block_bytes) == [
+        tuple(None if cell in MISSING_TOKENS else cell for cell in record) for record in records
     ]
 
 
-def test_stray_quotes_are_not_taken_for_a_broken_record(spark, tmp_path, caplog):
-    (tmp_path / "1.csv").write_bytes(b'A,B\n12" pan,x\nplain,y\n9" lid,"two\nlines"\n')
-    rows = read_line_by_line(spark, str(tmp_path), ["a", "b"]).orderBy("line_no").collect()
-    assert [row[1:] for row in rows] == [('12" pan', "x"), ("plain", "y"), ('9" lid', "two\nlines")]
-    assert "file by file" in caplog.text
-
-
-def test_a_quote_that_never_closes_gathers_no_lines(spark, tmp_path, caplog):
-    (tmp_path / "1.csv").write_bytes(b'A,B\nfirst,x\n"cut,y\n' + b"more,z\n" * 100)
-    rows = read_line_by_line(spark, str(tmp_path), ["a", "b"])
-    assert "file by file" in caplog.text
-    assert rows.orderBy("line_no").first()[1:] == ("first", "x")
+AWKWARD_FILES = {
+    b'A,B\r\n"a\r\nb",k\r\n1,k\n2,k\n3,k\r\n': [("a\r\nb", "k"), ("1", "k"), ("2", "k"), ("3", "k")],
+    b"A,B\nx,NA\r\nNA,x\r\n": [("x", None), (None, "x")],
+    b'A,B\n12" pan,x\nz,y\n9" lid,"2\nlines"\n': [('12" pan', "x"), ("z", "y"), ('9" lid', "2\nlines")],
+    b'A,B\nfirst,x\n"cut,y\n' + b"z,z\n" * 30: [("first", "x"), ('"cut', "y"), *[("z", "z")] * 30],
+    MARK + b'A,B\r\n" ""y"",\nz\\",NA\r\n\r\n pad ,""\r\n': [(' "y",\nz\\', None), (" pad ", None)],
+    b"A,B\nlast,null": [("last", None)],
+}
 
 
-def test_large_and_small_files_are_read_alike(spark, tmp_path, monkeypatch):
-    (tmp_path / "1.csv").write_bytes(MARK + b'A,B\r\n" x ""y"",\nz\\",NA\r\n\r\n pad ,""\r\n')
-    (tmp_path / "2.csv").write_bytes(b"A,B\nlast,null")
+@pytest.mark.parametrize("block_bytes", ["7", "1m"])
+def test_awkward_files_are_read_alike_however_they_are_split(spark, tmp_path, block_bytes, caplog):
+    for number, content in enumerate(AWKWARD_FILES):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    (tmp_path / "7.csv.bak").write_bytes(b"A,B\nold,copy")
+    expected = [record for records in AWKWARD_FILES.values() for record in records]
+    assert read_in_order(spark, tmp_path, "ab", block_bytes) == expected
+    assert "7.csv.bak" in caplog.text
 
-    def read():
-        rows = inputs.read_input(spark, str(tmp_path), text_columns("a", "b"))
-        return [(row.a, row.b) for row in rows.orderBy("line_no").collect()]
 
-    expected = [(' x "y",\nz\\', None), (" pad ", None), ("last", None)]
-    assert read() == expected
-    monkeypatch.setattr(inputs, "WHOLE_FILE_LIMIT_BYTES", 1)
-    assert read() == expected
-    monkeypatch.setattr(inputs, "ONE_TASK_LIMIT_BYTES", 1)
-    assert read() == expected
+def test_files_on_storage_and_in_cells_agree_on_any_content(spark, tmp_path):
+    pieces = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "x", MARK.decode()]
+    files = [(n, "".join(random.Random(n).choices(pieces, k=70)).encode()) for n in range(1, 41)]
+    for number, content in files:
+        (tmp_path / f"{number:02}.csv").write_bytes(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "30"}):
+        stored = read_csv_folder(spark, str(tmp_path), list("abcd"))
+    cells = spark.createDataFrame(files, "file_id bigint, content binary")
+    assert rows_of(stored) == rows_of(parse_csv_files(cells, list("abcd")))
 
 
-@pytest.fixture(params=[(1000, 1000), (1, 1000), (1, 1)], ids=["whole", "by file", "by line"])
-def each_way_to_read(request, monkeypatch):
-    monkeypatch.setattr(inputs, "WHOLE_FILE_LIMIT_BYTES", request.param[0])
-    monkeypatch.setattr(inputs, "ONE_TASK_LIMIT_BYTES", request.param[1])
-    monkeypatch.setattr(inputs, "SHARING_COST", 0)
-
-
-def test_columns_are_found_by_name(spark, tmp_path, each_way_to_read):
+def test_columns_are_found_by_name(spark, tmp_path):
     header = MARK + b"B,Extra no.,Line_No,file_id,A\n"
     (tmp_path / "1.csv").write_bytes(header + b"2,x,9,9,1\n4,y,8,8,3\n")
     rows = inputs.read_input(spark, str(tmp_path), text_columns("a", "b"))
@@ -131,12 +132,14 @@ def test_columns_are_found_by_name(spark, tmp_path, each_way_to_read):
         inputs.read_input(spark, str(tmp_path), text_columns("a", "c"))
 
 
-def test_a_file_with_other_columns_fails_the_job(spark, tmp_path, each_way_to_read):
+def test_a_file_with_other_columns_fails_the_job(spark, tmp_path):
     (tmp_path / "right.csv").write_bytes(MARK + b'"A",b\r\n1,2\r\n')
     rows = inputs.read_input(spark, str(tmp_path), text_columns("a", "b"))
     assert rows_of(rows.select("b")) == [("2",)]
     (tmp_path / "swapped.csv").write_bytes(b"B,A\n2,1\n")
-    with pytest.raises(Exception, match="swapped.csv"):
+    assert read_in_order(spark, tmp_path, "ab") == [("1", "2")] * 2
+    (tmp_path / "other.csv").write_bytes(b"A,C\n1,3\n")
+    with pytest.raises(WrongSource, match="other.csv lacks the columns b"):
         inputs.read_input(spark, str(tmp_path), text_columns("a", "b")).collect()
 
 
@@ -171,10 +174,47 @@ def test_export_damages_no_value(spark, tmp_path, mark):
 def test_a_second_export_replaces_the_first_only_once_complete(spark, tmp_path):
     location, schema = str(tmp_path), {"id": "bigint"}
     with pytest.raises(FileNotFoundError):
-        current_export(spark, location)
+        read_export(spark, location, schema)
     export_csv(spark.range(3), location)
     with pytest.raises(Exception, match="disk full"):
         export_csv(spark.range(3).select(F.raise_error("disk full").cast("bigint")), location)
     assert rows_of(read_export(spark, location, schema)) == [(0,), (1,), (2,)]
     export_csv(spark.range(7, 8), location)
     assert rows_of(read_export(spark, location, schema)) == [(7,)]
+    assert seen_from_outside(tmp_path) == [7]
+
+
+def seen_from_outside(location):
+    lines = (file.read_text("utf-8-sig").splitlines() for file in location.rglob("*.csv"))
+    return sorted(int(row["id"]) for own in lines for row in csv.DictReader(own))
+
+
+def test_a_growing_export_gets_each_row_once_and_keeps_its_files(spark, tmp_path):
+    extend_export(spark.range(1, 1), "id", 0, str(tmp_path))
+    [first] = tmp_path.rglob("*.csv")
+    for highest in (3, 3, 5):
+        extend_export(spark.range(1, highest + 1), "id", highest, str(tmp_path))
+        assert seen_from_outside(tmp_path) == list(range(1, highest + 1))
+    assert first.read_text() == "id\n"
+    with pytest.raises(FileExistsError):
+        extend_export(spark.range(1, 3), "id", 2, str(tmp_path))
+
+
+@pytest.mark.parametrize("feed", ["shop", "store", "web"])
+def test_each_sample_feed_is_typed_like_plain_python(spark, sample_dir, feed):
+    expected = []
+    for file in inputs.feed_files(spark, sample_dir, feed).collect():
+        text = io.StringIO(bytes(file.content).decode("utf-8-sig"), newline="")
+        header, *records = filter(None, csv.reader(text))
+        known = ([None if cell in MISSING_TOKENS else cell for cell in one] for one in records)
+        expected += [(file.file_id, number, *cells) for number, cells in enumerate(known, 1)]
+    columns, kinds = list(zip(*expected)), []
+    for place, cells in enumerate(columns[2:], 2):
+        for kind, convert in (("bigint", int), ("double", float), ("string", str)):
+            with suppress(ValueError):
+                columns[place] = [cell and convert(cell) for cell in cells]
+                kinds.append(kind)
+                break
+    typed = scan_csv_typed(spark, sample_dir, feed)
+    assert typed.dtypes[2:] == list(zip(header, kinds))
+    assert rows_of(typed) == in_order(zip(*columns))

@@ -1,19 +1,22 @@
 """The incremental load under reruns, stops, corrections and replays."""
 
+import time
+from itertools import pairwise
+
 import pytest
 
 from starclean.operators.constraints import ConstraintError
-from starclean.plans.orders import expected_sql, load, masters
+from starclean.plans.orders import expected_sql, load, masters, repair, staging
 from starclean.plans.orders.audit import warehouse_integrity
-from starclean.plans.orders.policies import ACCEPT_CORRECTIONS
+from starclean.plans.orders.policies import ACCEPT_CORRECTIONS, INSERT_ONLY
 from starclean.plans.orders.replay import replay_quarantine
-from starclean.plans.orders.reports import net_sales_by_segment
+from starclean.plans.orders.reports import load_times, net_sales_by_segment
 from starclean.plans.orders.schema import TABLES
 from starclean.sources.csv_export import read_export
 from starclean.sources.tables import RAW_SCHEMAS, WrongSource, read_table
 from starclean.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import assert_frame_matches_sql, rows_of, table, write_tables
+from tests.support import assert_frame_matches_sql, explained, rows_of, table, write_tables
 
 EXPECTED = {
     "fact_sales": expected_sql.INCREMENTAL_LOAD,
@@ -68,8 +71,8 @@ def test_one_batch_per_pass_without_broadcasts(spark, source, location, as_if_la
 
 
 def test_a_rerun_adds_only_audit_rows_and_exports_both_runs(spark, source, location):
-    first = load.run_load(spark, source, location)
-    second = load.run_load(spark, source, location)
+    first = load.run_load(spark, source, location, load.BACKFILL)
+    second = load.run_load(spark, source, location, load.BACKFILL)
     for name in ("dim_customer", "dim_product", "dim_date", "fact_sales"):
         assert second.folders(name) == first.folders(name)
     rejects = first.read("quarantine").count()
@@ -124,10 +127,10 @@ def test_corrections_survive_a_stop_and_a_rerun(spark, source, location):
             raise load.LoadStopped
 
     with pytest.raises(load.LoadStopped):
-        load.run_load(spark, source, location, load.LoadOptions(ACCEPT_CORRECTIONS, gate=stop))
-    finished = load.run_load(spark, source, location, load.LoadOptions(ACCEPT_CORRECTIONS))
+        load.run_load(spark, source, location, load.LoadOptions(ACCEPT_CORRECTIONS, 16, stop))
+    finished = load.run_load(spark, source, location, load.LoadOptions(ACCEPT_CORRECTIONS, 16))
     assert_as_expected(finished, source, fact_sales=expected_sql.ORDER_CORRECTIONS_UPSERT)
-    again = load.run_load(spark, source, location, load.LoadOptions(ACCEPT_CORRECTIONS))
+    again = load.run_load(spark, source, location, load.LoadOptions(ACCEPT_CORRECTIONS, 16))
     assert rows_of(again.read("fact_sales")) == rows_of(finished.read("fact_sales"))
     with pytest.raises(ValueError, match="another kind of job"):
         load.run_load(spark, source, location)
@@ -183,3 +186,78 @@ def test_each_dimension_is_seeded_only_while_it_is_empty(spark, source, location
     masters.seed_dimensions(warehouse, {"dim_customer": customers.where("customer_id = 'K3'")})
     assert masters.seed_dimensions(warehouse, both) == ["dim_product"]
     assert warehouse.read("dim_customer").count() == 1
+
+
+def test_a_stopped_run_does_not_swallow_other_input(spark, tmp_path, location):
+    first = small_source(tmp_path / "a", [order(1, 1, "A1"), order(2, 2, "A2", quantity="0")])
+    with pytest.raises(load.LoadStopped):
+        load.run_load(spark, first, location, load.LoadOptions(gate=load.reject_rate_gate(0)))
+    other = small_source(tmp_path / "b", [order(1, 1, "B1"), order(2, 2, "B2")])
+    facts = load.run_load(spark, other, location).read("fact_sales")
+    assert rows_of(facts.select("order_id")) == [("A1",), ("B1",), ("B2",)]
+
+
+def test_a_delay_lengthens_only_its_own_batch_in_the_log(spark, tmp_path, location):
+    pauses = iter([0, 4, 0])
+
+    def stage_slowly(warehouse, priced):
+        time.sleep(next(pauses))
+        return INSERT_ONLY.stage(warehouse, priced)
+
+    source = small_source(tmp_path, [order(number, number, f"A{number}") for number in (1, 2, 3)])
+    options = load.LoadOptions(INSERT_ONLY._replace(stage=stage_slowly))
+    times = sorted(load_times(load.run_load(spark, source, location, options).tables()).collect())
+    moments = [moment for row in times for moment in (row.started_at, row.ended_at)]
+    assert all(earlier < later for earlier, later in pairwise(moments))
+    assert times[1].elapsed_seconds > 4 and times[1].slowness_rank < times[2].slowness_rank
+
+
+@pytest.mark.parametrize("size, pushed", [(3, "In(order_id"), (500, "LessThanOrEqual(order_id")])
+def test_a_batchs_ids_reach_the_scan_of_the_stored_facts(spark, location, size, pushed):
+    warehouse = Warehouse(spark, location)
+    warehouse.replace({"facts": spark.range(1000, 5000, 2).selectExpr("string(id) AS order_id")})
+    batch = spark.range(2000, 2000 + size).selectExpr("string(id) AS order_id")
+    stored = staging.stored_ids(warehouse, "facts", batch)
+    assert pushed in explained(stored, "formatted") and stored.count() == (size + 1) // 2
+
+
+def test_repairs_load_what_they_mend_once_and_report_the_rest(spark, tmp_path, location):
+    orders = [
+        order(1, 1, "fine"),
+        order(2, 1, "dated", order_datetime="junk", order_date="2026-05-05"),
+        order(3, 2, "plain", quantity="0", discount_pct=None),
+        order(4, 1, "renamed", quantity="0"),
+        order(5, 1, "worse", quantity="0"),
+    ]
+    typed = [
+        (1, "quantity", "9"),
+        (2, "order_datetime", None),
+        (3, "quantity", "2"),
+        (3, "discount_pct", "50"),
+        (3, "updated_at", "2026-01-01"),
+        (4, "quantity", "7"),
+        (4, "order_id", "fine"),
+        (5, "quantity", "1"),
+        (5, "quantity", "junk"),
+    ]
+    sheets = [{"batch_no": 2, "column_names": ["order_id"]}]
+    warehouse = load.run_load(spark, small_source(tmp_path, orders, batch_sheets=sheets), location)
+    quarantine = rows_of(warehouse.read("quarantine"))
+    numbered = [(number, *cells) for number, cells in enumerate(typed)]
+    corrections = table(spark, numbered, **RAW_SCHEMAS["order_repairs"])
+    repair.repair_quarantine(warehouse, corrections)
+    assert rows_of(warehouse.read(repair.OUTCOMES).select("source_line", "outcome")) == [
+        ("2", "recovered"),
+        ("3", "recovered"),
+        ("4", "already_loaded"),
+        ("5", "rejected"),
+    ]
+    repair.repair_quarantine(warehouse, corrections)
+    assert rows_of(warehouse.read("fact_sales").select("order_id", "date_key", "net_amount")) == [
+        ("dated", 20260505, 10.0),
+        ("fine", 20260101, 10.0),
+        ("plain", 20260101, 20.0),
+    ]
+    ignored = rows_of(warehouse.read(repair.IGNORED).select("line_no", "why"))
+    assert ignored == [(0, "no_rejected_row"), (4, "unknown_column"), (7, "superseded")]
+    assert rows_of(warehouse.read("quarantine")) == quarantine and broken(warehouse) == {}

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starclean.catalog import QUERIES
+from starclean.operators.constraints import check, count_violations, not_null
 from starclean.operators.dedup import drop_copies, first_by_key
 from starclean.operators.impute import fill_from_history, last_known_values
-from starclean.operators.lookup import rows_with_keys
+from starclean.operators.lookup import lookup_where, rows_with_keys
 from starclean.sources.tables import use_idle_cores
 from tests.support import explained, settings
 
@@ -104,3 +105,19 @@ def test_only_a_scan_that_would_idle_cores_is_dealt_out(spark, tmp_path, is_one_
     spark.range(0, 40_000, 1, 1 if is_one_file else cores).write.parquet(location)
     plan = explained(use_idle_cores(spark.read.parquet(location), location))
     assert ("Exchange" in plan) == (is_one_file and cores > 1)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_conditional_lookup_fills_the_same_rows_with_and_without_a_broadcast(spark, threshold):
+    rows = spark.range(3).selectExpr("id AS line_no", "0L AS key")
+    known, needed = spark.range(1).selectExpr("id AS key", "'x' AS value"), "nullif(line_no, 2) = 0"
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        filled = lookup_where(rows, known, ["key"], F.expr(needed)).collect()
+    assert {row.line_no: row.value for row in filled} == {0: "x", 1: None, 2: None}
+
+
+def test_rules_about_single_rows_multiply_no_rows(spark):
+    rules = {"small": check("t", "id < 5"), "known": not_null("t", "id")}
+    counts = count_violations({"t": spark.range(7)}, rules)
+    assert "inline(array" not in explained(counts)
+    assert {row.constraint_name: row.violations for row in counts.collect()} == {"small": 2, "known": 0}

@@ -11,8 +11,14 @@ from starclean.plans.orders import inputs
 from starclean.sources.tables import ORDER_BATCHES, STORE_LOGS, WEB_TRANSACTIONS, read_table
 from starclean.sources.warehouse import Warehouse
 from starclean.streaming import expected_sql, orders, store_logs, transactions
-from starclean.streaming.arrivals import run_stream, watch_csv_files, watch_parquet
-from tests.awkward import awkward_tables
+from starclean.streaming.arrivals import (
+    run_stream,
+    watch_batches,
+    watch_csv_files,
+    watch_marked_batches,
+    watch_parquet,
+)
+from tests.awkward import awkward_tables, csv_file
 from tests.support import assert_frame_matches_sql, write_rows, write_tables
 
 TABLES = awkward_tables(seed=3)
@@ -107,8 +113,8 @@ def land_batches(land, *numbers):
 
 
 def arriving_orders(spark, source, landing):
-    rows = watch_parquet(spark, str(landing), ORDER_BATCHES)
-    return rows, read_table(spark, source, "batch_sheets")
+    feed = watch_batches(spark, str(landing), ORDER_BATCHES)
+    return feed, read_table(spark, source, "batch_sheets")
 
 
 def test_streamed_batches_reach_the_same_warehouse(spark, source, landing, land, location):
@@ -144,3 +150,39 @@ def test_daily_sales_count_no_order_twice(spark, source, landing, land, location
     run_stream(sink())
     stored = Warehouse(spark, location).read(orders.DAILY_SALES)
     assert_frame_matches_sql(stored, source, expected_sql.STREAM_DAILY_NET_SALES)
+
+
+def test_a_trigger_limit_never_splits_a_batch_of_several_files(spark, source, landing, location):
+    def run_both():
+        feed = watch_marked_batches(spark, str(landing), ORDER_BATCHES, batches_per_trigger=1)
+        given = feed, read_table(spark, source, "batch_sheets")
+        lists, keyed = inputs.read_masters(spark, source), inputs.keyed_masters(spark, source)
+        run_stream(orders.load_arriving_batches(*given, *lists, location))
+        run_stream(orders.track_daily_sales(*given, *keyed, location))
+
+    for number in (2, 3, 10, 11):
+        rows = [row for row in TABLES["order_batches"] if row["batch_no"] == number]
+        write_rows(landing / f"batch {number}" / "a.parquet", ORDER_BATCHES, rows[::2])
+        if number == 3:
+            run_both()
+        write_rows(landing / f"batch {number}" / "b.parquet", ORDER_BATCHES, rows[1::2])
+        (landing / f"{number}.ready").write_text(f"batch {number}\n")
+        os.utime(landing / f"{number}.ready", (1_700_000_000 + number,) * 2)
+    run_both()
+    stored = Warehouse(spark, location).tables()
+    assert_frame_matches_sql(stored["fact_sales"], source, expected_sql.INCREMENTAL_LOAD_STREAM)
+    assert_frame_matches_sql(stored["quarantine"], source, orders_sql.INCREMENTAL_QUARANTINE)
+    assert_frame_matches_sql(stored["daily_sales"], source, expected_sql.STREAM_DAILY_NET_SALES)
+    assert stored["run_log"].count() == 4
+
+
+def test_landed_files_keep_their_keys_apart_and_need_the_right_header(spark, landing, location):
+    for name in ("store_2025_01.csv", "store_2026_01.csv", "store_1.csv", "copy [1].CSV"):
+        (landing / name).write_bytes(csv_file("store", [{"sale_id": name}]))
+    (landing / "store_2.csv").write_bytes(csv_file("shop", [{"order_id": "A"}]))
+    run_stream(store_logs.ingest_csv_files(watch_csv_files(spark, str(landing)), location))
+    staged = store_logs.read_staged_records(spark, location).collect()
+    names = {(row.file_id, row.record_no): row.sale_id for row in staged}
+    assert len(staged) == len(names) == 4 and names[1, 1] == "store_1.csv"
+    [refused] = Warehouse(spark, location).read(store_logs.REFUSED).collect()
+    assert refused.file.endswith("store_2.csv") and "sale_id" in refused.absent_columns

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starclean.runtime import scratch, storage
@@ -133,3 +134,36 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_sql_sees_only_its_own_warehouse_and_leaves_the_sessions_views(spark, location):
+    spark.range(7).createTempView("mine")
+    first, other = Warehouse(spark, location), Warehouse(spark, f"{location} 2")
+    first.replace({"mine": spark.range(1), "only_here": spark.range(2)})
+    other.replace({"mine": spark.range(3)})
+    answers = [warehouse.sql("SELECT * FROM mine") for warehouse in (first, other)]
+    with pytest.raises(AnalysisException, match="only_here"):
+        other.sql("SELECT * FROM only_here")
+    assert [rows.count() for rows in (*answers, spark.table("mine"))] == [1, 3, 7]
+    spark.catalog.dropTempView("mine")
+
+
+def test_one_correction_rewrites_one_bounded_folder(spark, location):
+    warehouse = Warehouse(spark, location)
+    warehouse.create_if_absent({"t": {"id": "bigint", "version": "int"}})
+    merge = Merge(warehouse, "t", "id", F.col("version"), folder_rows=1000)
+    for rows in (spark.range(20_000), spark.range(7777, 7778)):
+        change = merge.stage(rows.withColumn("version", F.lit(warehouse.version)))
+        warehouse.commit(changes={"t": change})
+    assert len(change.dropped) == 1 and warehouse.folder_rows(change.added).total() <= 1000
+    assert rows_of(warehouse.read("t").groupBy("version").count()) == [(1, 19_999), (2, 1)]
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    lasting = scratch.store(spark.range(2))
+    with scratch.Workspace() as work:
+        small, large = work.store_apart(spark.range(5), "id < 2")
+        files = [*small.inputFiles(), *work.store(lasting).inputFiles()]
+        work.release(small)
+        assert large.count() == 3
+    assert not any(storage.exists(spark, file) for file in files) and lasting.count() == 2

@@ -18,7 +18,6 @@ from starclean.plans.orders import expected_sql
 from starclean.plans.orders.inputs import DATE_CELLS
 from starclean.plans.orders.load import export_location, run_workbook_load
 from starclean.plans.orders.queries import incremental_load_workbooks
-from starclean.sources.csv_export import current_export
 from starclean.sources.tables import CUSTOMER_CELLS, ORDER_CELLS, PRODUCT_CELLS
 from starclean.sources.workbooks import read_workbook_folder, scan_sheets
 from tests.awkward import awkward_tables
@@ -192,15 +191,15 @@ def test_loading_workbooks_equals_loading_the_same_rows_from_tables(spark, tmp_p
 
     (tmp_path / "books").mkdir()
     for number, content in enumerate(books):
-        (tmp_path / "books" / f"dealer_{number}.xlsx").write_bytes(content)
+        (tmp_path / "books" / f"dealer_{number}.XLSX").write_bytes(content)
     warehouse = run_workbook_load(spark, str(tmp_path / "books"), str(tmp_path / "warehouse"))
     run_log = warehouse.read("run_log").drop("started_at", "ended_at")
     assert rows_of(warehouse.read("fact_sales")) == rows_of(facts)
     assert_frame_matches_sql(run_log, data_dir, expected_sql.INCREMENTAL_RUN_LOG)
     quarantine = warehouse.read("quarantine")
     assert_frame_matches_sql(quarantine, data_dir, expected_sql.INCREMENTAL_QUARANTINE)
-    exported = current_export(spark, export_location(warehouse, "unreadable_files"))
+    exported = export_location(warehouse, "unreadable_files") + "/current"
     [unreadable] = spark.read.csv(exported, header=True).collect()
-    assert unreadable.file_name == "dealer_3.xlsx"
+    assert unreadable.file_name == "dealer_3.XLSX"
     with pytest.raises(FileNotFoundError, match="xlsx"):
         run_workbook_load(spark, data_dir, warehouse.location)
