@@ -36,11 +36,12 @@ from starclean.llm.shards import (
     Columns,
     Shards,
     chunks,
-    merged,
     pack,
+    pack_numbers,
     shards_for,
     sides,
     unpack,
+    unpack_numbers,
 )
 from starclean.llm.texts import WHITE_SPACE, as_bytes, per_text, slices
 from starclean.runtime.scratch import Workspace
@@ -156,6 +157,7 @@ def _split(shards: Shards, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"], _BLOCK_BYTES):
             yield _block(shards, batch[part])
+            pa.default_memory_pool().release_unused()
 
 
 def _block(shards: Shards, rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -175,7 +177,7 @@ def _block(shards: Shards, rows: pa.RecordBatch) -> pa.RecordBatch:
             "block": block.view(np.int64),
             "doc_ids": pa.ListArray.from_arrays(in_first_row, rows["doc_id"]),
             "word_counts": pa.ListArray.from_arrays(in_first_row, split.value_lengths()),
-            "positions": [pack(np.zeros(len(positions), np.uint64), numbers[positions]), None],
+            "positions": [pack_numbers(numbers[positions]), None],
             "words": [None, pack(shards.first_key(homes[order]), words[order])],
         }
     )
@@ -246,27 +248,30 @@ def _join_ids(
     narrow: np.dtype, derived: Derived | None, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
     encoded, layouts = sides(batches)
-    for blocks, numbers, ids in merged(encoded, lambda *columns: columns):
-        for layout in (row for batch in layouts for row in batch.to_struct_array()):
-            own = np.flatnonzero(blocks.view(np.int64) == layout["block"].as_py())
-            by_number = np.empty(len(own), object)
-            by_number[numbers[own]] = ids[own]
-            for rows in _documents(layout, by_number, narrow):
-                if derived:
-                    rows = rows.append_column(derived.name, derived.compute(rows["ids"]))
-                yield rows
+    for layout in (row for batch in layouts for row in batch.to_struct_array()):
+        for rows in _documents(layout, _word_ids(layout["block"].as_py(), encoded), narrow):
+            yield rows.append_column(derived.name, derived.compute(rows["ids"])) if derived else rows
+
+
+def _word_ids(block: int, encoded: Batches) -> pa.Array:
+    """The ids of one block's words by number. The other blocks of the task stay compressed."""
+    parts = []
+    for blocks, numbers, ids in chunks(encoded):
+        own = blocks.view(np.int64) == block
+        parts.append(pa.table({"number": numbers[own], "ids": pa.array(ids[own], pa.binary())}))
+    return pa.concat_tables(parts).sort_by("number")["ids"].combine_chunks()
 
 
 def _documents(
-    layout: pa.StructScalar, word_ids: np.ndarray, narrow: np.dtype
+    layout: pa.StructScalar, word_ids: pa.Array, narrow: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     """The documents of a block, each with the ids of the words at its positions."""
-    positions, doc_ids = unpack(layout["positions"].as_py())[1], layout["doc_ids"].values
-    counts, table = layout["word_counts"].values.to_numpy(), pa.array(word_ids, pa.binary())
-    starts = bounds(counts)
+    counts = layout["word_counts"].values.to_numpy()
+    starts, doc_ids = bounds(counts), layout["doc_ids"].values
+    positions = unpack_numbers(layout["positions"].as_py(), starts[-1], np.uint32)
     for first in range(0, len(doc_ids), _DOCUMENTS_PER_BATCH):
         edges = bounds(counts[first : first + _DOCUMENTS_PER_BATCH])
-        in_order = table.take(positions[starts[first] :][: edges[-1]])
+        in_order = word_ids.take(positions[starts[first] :][: edges[-1]])
         joined = as_bytes(pc.binary_join(pa.ListArray.from_arrays(edges, in_order), b""))
         cells = [np.frombuffer(cell, narrow).astype(ID_TYPE).tobytes() for cell in joined]
         yield pa.record_batch({"doc_id": doc_ids.slice(first, len(cells)), "ids": cells})

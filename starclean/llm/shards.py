@@ -197,16 +197,16 @@ def collect_sums(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def pack(keys: np.ndarray, *values: np.ndarray) -> bytes:
     """Compress records: keys as differences, hashes through a dictionary, bytes end to end."""
-    parts = [_byte_planes(np.diff(keys, prepend=np.uint64(0)))]
+    parts = [pack_numbers(np.diff(keys, prepend=np.uint64(0)))]
     for column in values:
         if column.dtype == object:
             lengths = np.fromiter(map(len, column), np.uint32, len(column))
-            parts += [_byte_planes(lengths), zstandard.compress(b"".join(column.tolist()), 3)]
+            parts += [pack_numbers(lengths), zstandard.compress(b"".join(column.tolist()), 3)]
         elif column.dtype == np.uint64:
             distinct, places = np.unique(column, return_inverse=True)
-            parts += [pack(distinct), _byte_planes(places.astype(np.uint32))]
+            parts += [pack(distinct), pack_numbers(places.astype(np.uint32))]
         else:
-            parts.append(_byte_planes(column))
+            parts.append(pack_numbers(column))
     kinds = "".join(column.dtype.char for column in values)
     return _frame([len(keys).to_bytes(_SIZE_BYTES), kinds.encode(), *parts])
 
@@ -215,22 +215,22 @@ def unpack(payload: bytes) -> Columns:
     """The records that ``pack`` was given."""
     parts = _unframe(payload)
     size, kinds = int.from_bytes(next(parts)), next(parts).decode()
-    columns = [np.cumsum(_from_byte_planes(next(parts), size, np.uint64))]
+    columns = [np.cumsum(unpack_numbers(next(parts), size, np.uint64))]
     for kind in map(np.dtype, kinds):
         if kind == object:
-            edges = pa.py_buffer(bounds(_from_byte_planes(next(parts), size, np.uint32)))
+            edges = pa.py_buffer(bounds(unpack_numbers(next(parts), size, np.uint32)))
             content = pa.py_buffer(zstandard.decompress(next(parts)))
             cells = pa.Array.from_buffers(pa.large_binary(), size, [None, edges, content])
             columns.append(cells.to_numpy(zero_copy_only=False))
         elif kind == np.uint64:
             [distinct] = unpack(next(parts))
-            columns.append(distinct[_from_byte_planes(next(parts), size, np.uint32)])
+            columns.append(distinct[unpack_numbers(next(parts), size, np.uint32)])
         else:
-            columns.append(_from_byte_planes(next(parts), size, kind))
+            columns.append(unpack_numbers(next(parts), size, kind))
     return tuple(columns)
 
 
-def _byte_planes(numbers: np.ndarray) -> bytes:
+def pack_numbers(numbers: np.ndarray) -> bytes:
     """The first bytes of all numbers, then the second bytes and so on, each compressed apart."""
     planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
     used = np.bitwise_or.reduce(numbers.view(f"u{numbers.itemsize}")).tobytes()
@@ -240,7 +240,8 @@ def _byte_planes(numbers: np.ndarray) -> bytes:
     )
 
 
-def _from_byte_planes(content: bytes, size: int, kind: np.dtype) -> np.ndarray:
+def unpack_numbers(content: bytes, size: int, kind: np.dtype) -> np.ndarray:
+    """The ``size`` numbers that ``pack_numbers`` was given."""
     numbers = np.zeros(size, kind)
     for place, plane in enumerate(_unframe(content)):
         if plane:
