@@ -19,7 +19,6 @@ from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -250,7 +249,9 @@ def _join_ids(
     encoded, layouts = sides(batches)
     for layout in (row for batch in layouts for row in batch.to_struct_array()):
         for rows in _documents(layout, _word_ids(layout["block"].as_py(), encoded), narrow):
-            yield rows.append_column(derived.name, derived.compute(rows["ids"])) if derived else rows
+            if derived:
+                rows = rows.append_column(derived.name, derived.compute(rows["ids"]))
+            yield rows
 
 
 def _word_ids(block: int, encoded: Batches) -> pa.Array:

@@ -163,8 +163,8 @@ class _Page:
             if in_code[at] or not (tag in ("form", "header") or words & _FURNITURE_WORDS):
                 yield False
                 continue
-            may_wrap = titles[at] or not words & _DISCUSSION_WORDS and (articles[at] or tag == "form")
-            wraps = may_wrap and self.chars[at] - self.link_chars[at] > most
+            is_frame = (articles[at] or tag == "form") and not words & _DISCUSSION_WORDS
+            wraps = (titles[at] or is_frame) and self.chars[at] - self.link_chars[at] > most
             yield not (wraps or in_article[at] and titles[at])
 
     def _link_density(self, at: int) -> float:
@@ -201,7 +201,7 @@ class _Page:
         return self.tags[at] in ("article", "main") or bool(self.words[at] & _ARTICLE_WORDS)
 
     def _widen(self, best: int) -> int:
-        """The ``article`` around the best container, else its outermost wrapper without more text."""
+        """The ``article`` around the best container, else its widest wrapper of equal text."""
         at = widest = best
         while at and self.tags[at] != "article":
             at = self.elements[at].parent

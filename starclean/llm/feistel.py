@@ -53,7 +53,7 @@ class Cipher:
         return let(radices, run)
 
     def permute_below(self, number: Column, size: int) -> Column:
-        """Permute the numbers from 0 to a small ``size``, by walking the cycle of a larger square."""
+        """Permute the numbers below a small ``size``, by walking cycles in a larger square."""
         width = round(size**0.5)
         height = -(-size // width)
 

@@ -126,8 +126,9 @@ def _neighbourhoods(
     shards = shards_for(texts)
     sent = shards.send(texts.select("text"), partial(_holdings, width))
     counted = work.store(sent.mapInArrow(_split_by_holders, "payload binary, shared boolean"))
-    private = as_rows(shards.send(counted.where("NOT shared"), chunks), merged, "set_key", "private")
-    # How many of its shared shingles belong to a set's prefix, in which the private ones come first.
+    by_set = shards.send(counted.where("NOT shared"), chunks)
+    private = as_rows(by_set, merged, "set_key", "private")
+    # How many shared shingles belong to a set's prefix, in which the private ones come first.
     reach = F.expr(f"n_shingles - (n_shingles * {percent} + 99) DIV 100 + 1 - private")
     measured = sets.join(private, "set_key", "left").fillna({"private": 0})
     # These two tables grow with the corpus, so they are joined by shuffle at every size.
@@ -137,11 +138,13 @@ def _neighbourhoods(
     fetched = _one_row_each(texts).join(suspects, "row")
     shingles = work.store(fetched.select("set_key", listed.alias("shingles")))
     shared = as_rows(counted.where("shared"), chunks, "shingle", "anchor", "holders")
-    held = shingles.select("set_key", F.explode("shingles").alias("shingle")).join(shared, "shingle")
+    held = shingles.select("set_key", F.explode("shingles").alias("shingle"))
+    held = held.join(shared, "shingle")
     rarer = F.sum("count").over(Window.partitionBy("set_key").orderBy("holders", "anchor"))
     ranked = held.groupBy("set_key", "holders", "anchor").count().withColumn("rarer", rarer)
     in_prefix = ranked.join(suspects, "set_key").where("rarer - count < reach")
-    neighbours = work.store(in_prefix.select("anchor", "set_key", "n_shingles", "private").distinct())
+    anchors = in_prefix.select("anchor", "set_key", "n_shingles", "private").distinct()
+    neighbours = work.store(anchors)
     work.release(counted)
     return shingles.hint("merge"), neighbours
 
@@ -174,10 +177,9 @@ def _link(
     hubs = divided.where("set_key = hub").select("anchor", "label")
     strays = work.store(divided.join(hubs, ["anchor", "label"], "left_anti"))
     stray_parts = work.store(strays.groupBy("anchor").agg(parts.alias("stray_parts")))
-    across = _tiles(
-        strays.join(stray_parts, "anchor"), _every("parts"), _one_of("stray_parts"), stray=True
-    ).union(
-        _tiles(divided.join(stray_parts, "anchor"), _one_of("parts"), _every("stray_parts"), stray=False)
+    strays, others = (sets.join(stray_parts, "anchor") for sets in (strays, divided))
+    across = _tiles(strays, _every("parts"), _one_of("stray_parts"), stray=True).union(
+        _tiles(others, _one_of("parts"), _every("stray_parts"), stray=False)
     )
     links = links.union(store(_search_tiles(across, shingles, percent, across=True)))
     return links, _components(links)

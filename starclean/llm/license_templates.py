@@ -83,4 +83,7 @@ _NOTICES = (
     ),
 )
 
-TEMPLATES = (*(Template(label, name) for label, names in _NAMES.items() for name in names), *_NOTICES)
+TEMPLATES = (
+    *(Template(label, name) for label, names in _NAMES.items() for name in names),
+    *_NOTICES,
+)

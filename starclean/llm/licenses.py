@@ -26,7 +26,7 @@ SLACK = 3
 
 _SCAN = """
     n_words bigint,
-    matches array<struct<label: string, template: bigint, start: bigint, size: bigint, score: double>>
+    matches array<struct<label string, template bigint, start bigint, size bigint, score double>>
 """
 _MATCH = pa.struct(
     {

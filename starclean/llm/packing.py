@@ -44,7 +44,7 @@ def pack_documents(
     ``offset`` in the sequence ``sequence_id`` of length ``capacity``. Sequence ids are unique but
     not consecutive. The result depends on the rows alone: pieces of equal length go by ``doc_id``.
 
-    A row with null, zero or negative ``n_tokens`` has nothing to place. Rows with a null or repeated
+    A row without a positive ``n_tokens`` has nothing to place. Rows with a null or repeated
     ``doc_id`` are each placed. Other columns are ignored, and an empty table gives no rows.
     """
     if not costs or min(costs) < 1:
@@ -67,7 +67,8 @@ def pack_documents(
             "capacity": capacities[bins],
             "offset": offsets,
         }
-        return pa.table({name: rows[name] for name in ("doc_id", "first_token", "n_tokens")} | places)
+        given = {name: rows[name] for name in ("doc_id", "first_token", "n_tokens")}
+        return pa.table(given | places)
 
     return pieces.withColumn("pool", pool).groupBy("pool").applyInArrow(pack_pool, _PLACES)
 

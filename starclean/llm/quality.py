@@ -62,8 +62,8 @@ def judge_quality(
     each relative to its own median: copying neither condemns prose nor redeems junk.
 
     A null text has no words and fails. Documents without ``lang`` share a band of their own. Each
-    distinct text counts once towards a median; repeated rows each get the same verdict. ``text_key``
-    is the ``xxhash64`` of the text. An empty table gives no rows.
+    distinct text counts once towards a median; repeated rows each get the same verdict.
+    ``text_key`` is the ``xxhash64`` of the text. An empty table gives no rows.
     """
     model = kneser_ney.train(docs, order)
     fields = ", ".join(f"{name} bigint" for name in (*COUNTS, "n_real_words"))
@@ -123,7 +123,8 @@ def _limits(band: Band, language_bands: Mapping[str, Band]) -> tuple[Column, Col
 
 def _medians(scored: DataFrame) -> DataFrame:
     """Each language's two median entropies to 0.01, from a histogram of all its distinct texts."""
-    texts = scored.where("NOT base_failed").select("language", "text_key", "entropy", "word_entropy")
+    judged = scored.where("NOT base_failed")
+    texts = judged.select("language", "text_key", "entropy", "word_entropy")
     values = texts.distinct().unpivot("language", ["entropy", "word_entropy"], "kind", "value")
     bins = values.groupBy("language", "kind", F.expr("greatest(round(value, 2), 0.01D) AS bin"))
     histogram = Window.partitionBy("language", "kind")

@@ -25,7 +25,7 @@ def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language. A third are ``held_out`` of training, to measure it by."""
+    """Each document's predicted language. A third are ``held_out`` of training, to test it."""
     held_out = F.expr("crc32(string(doc_id)) % 3 <=> 1")
     docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
     identified = language.identify(docs, language.train(docs.where("NOT held_out")))
@@ -33,7 +33,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document with its personal data replaced, and how many values of which kinds that were."""
+    """Each document with its personal data replaced, and the number and kinds of the values."""
     return pseudonymize(read_documents(spark, data_dir), pseudonym_secret(spark)).selectExpr(
         "doc_id",
         "text",

@@ -21,7 +21,7 @@ class IdRanges:
 
     @classmethod
     def of(cls, docs: DataFrame, wanted: int) -> Self:
-        """About ``wanted`` ranges, from twenty ids drawn for each. Every limit is an id of ``docs``."""
+        """About ``wanted`` ranges, from twenty ids drawn for each. Every limit is a real id."""
         [(size, highest)] = docs.agg(F.count("doc_id"), F.max("doc_id")).collect()
         if not size:
             return cls([])

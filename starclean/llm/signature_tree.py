@@ -46,7 +46,9 @@ def leaves(tokens: np.ndarray, sizes: np.ndarray) -> list[Node]:
 
 def build_tree(nodes: Sequence[Node]) -> Node:
     """A balanced tree in which leaves of like size and content are neighbours."""
-    level = sorted(nodes, key=lambda leaf: (leaf.min_size.bit_length(), leaf.min_private, leaf.bitmap))
+    level = sorted(
+        nodes, key=lambda leaf: (leaf.min_size.bit_length(), leaf.min_private, leaf.bitmap)
+    )
     while len(level) > 1:
         paired = len(level) // 2 * 2
         level = [*map(_parent, level[:paired:2], level[1:paired:2]), *level[paired:]]

@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms, keeping every row and bringing ``n_chars`` up to date."""
+    """Replace personal data by pseudonyms, keeping every row and updating ``n_chars``."""
     rows = docs.select("text", F.struct("*").alias("row"))
     row = F.col("row").withField("text", F.col("text"))
     if kind := dict(docs.dtypes).get("n_chars"):
@@ -50,9 +50,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
         return packing.pack_documents(encoded.withColumn("n_tokens", bpe.token_count("ids") + 1))
 
 
-def run_stages(
-    docs: DataFrame, stages: Sequence[tuple[str, Stage]], data_dir: str
-) -> DataFrame:
+def run_stages(docs: DataFrame, stages: Sequence[tuple[str, Stage]], data_dir: str) -> DataFrame:
     """Apply the stages in turn. Each result is written as Parquet and read again for the next."""
     *earlier, (_, last) = stages
     with Workspace() as work:

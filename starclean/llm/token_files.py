@@ -104,7 +104,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of a folder: ``doc_id``, the ``start`` of its tokens among all, and ``ids``."""
+    """Every document of a folder: ``doc_id``, its ``start`` among all tokens, and ``ids``."""
     reader = TokenReader(folder)
     listed = [(file["name"], file["start"]) for file in reader.files]
     tasks = spark.createDataFrame(listed, "name string, start bigint").repartition(len(listed) or 1)
@@ -217,7 +217,8 @@ def _write_file(
         nonlocal tokens
         offset = 0
         for batch in chain([first], batches):
-            for doc_id, frame in zip(batch["doc_id"].to_pylist(), as_bytes(batch["frame"]), strict=True):
+            frames = as_bytes(batch["frame"])
+            for doc_id, frame in zip(batch["doc_id"].to_pylist(), frames, strict=True):
                 entries.append((doc_id is not None, doc_id or 0, offset, len(frame), tokens))
                 offset += len(frame)
                 tokens += zstandard.frame_content_size(frame) // id_bytes
@@ -228,7 +229,7 @@ def _write_file(
     name = f"tokens-{first['number'][0].as_py():06d}.bin"
     _write_whole(folder, name, content())
     ids = [doc_id for has_id, doc_id, *_ in entries if has_id] or [None]
-    figures = {"first_id": ids[0], "last_id": ids[-1], "n_documents": len(entries), "n_tokens": tokens}
+    figures = dict(first_id=ids[0], last_id=ids[-1], n_documents=len(entries), n_tokens=tokens)
     columns = {key: pa.array([value], pa.int64()) for key, value in figures.items()}
     yield pa.record_batch({"name": [name], **columns})
 

@@ -36,13 +36,13 @@ LAYOUTS = {
         </div><script>a = "<p>no</p>"</script><style>p {{}}</style><!-- <p>no</p> -->{LINKS}
         <form><p>Your address</p></form><p hidden>no</p><p style="display: none">no</p>{HALVES[1]}
         <div class="share"><a href="#">Share</a></div></article>""",
-    "sections": f"{LINKS}<div>{HEADING}<section>{HALVES[0]}</section><section>{HALVES[1]}</section>",
-    "heading beside": f"<div class='cookie-notice'>{TALK}</div><div>{HEADING}<div>{PROSE}</div></div>",
+    "sections": f"{LINKS}<div>{HEADING}<section>{HALVES[0]}</section><section>{HALVES[1]}",
+    "title beside": f"<div class='cookie-notice'>{TALK}</div><div>{HEADING}<div>{PROSE}</div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{HEADING}{PROSE}<tr><td>Contact us</table>",
     "boxes for paragraphs": f"<div>{LINKS}</div><div>{HEADING}{tagged('div', PARAGRAPHS)}</div>",
     "line breaks": f"{LINKS}<div>{HEADING}{'<br> <br/>'.join(PARAGRAPHS)}</div><div>© Us</div>",
     "unclosed": f"<head><title>No</title><article>{HEADING}<p><b>{'<br><p><i>'.join(PARAGRAPHS)}",
-    "wrapped in a form": f"<form><div class='has-sidebar'>{LINKS}<div>{HEADING}{PROSE}</div></form>",
+    "inside a form": f"<form><div class='has-sidebar'>{LINKS}<div>{HEADING}{PROSE}</div></form>",
     "misnamed wrapper": f"<div class='sidebar-layout'><main>{HEADING}{PROSE}</main></div>",
     "very deep": "<div>" * 20_000 + HEADING + PROSE + "</span>" * 20_000,
 }

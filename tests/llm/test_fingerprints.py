@@ -26,7 +26,8 @@ def compare(spark):
     def likenesses(pairs):
         rows = documents(spark, [(at, *pair) for at, pair in enumerate(pairs)])
         both = (fingerprint(F.col(name), lexicon).alias(name) for name in ("text", "lang"))
-        alike = rows.select("doc_id", *both).select("doc_id", likeness(F.col("text"), F.col("lang")))
+        printed = rows.select("doc_id", *both)
+        alike = printed.select("doc_id", likeness(F.col("text"), F.col("lang")))
         return [value for _, value in sorted(alike.collect())]
 
     return likenesses

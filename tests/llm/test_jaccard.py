@@ -82,7 +82,9 @@ def tangled_corpus():
     return [*enumerate(texts), *ODD_ROWS, (None, texts[0])]
 
 
-@pytest.mark.parametrize("width, percent, tile_load", [(5, 80, 500_000), (5, 80, 4000), (2, 65, 9000)])
+@pytest.mark.parametrize(
+    "width, percent, tile_load", [(5, 80, 500_000), (5, 80, 4000), (2, 65, 9000)]
+)
 def test_components_equal_those_of_all_pairs(spark, as_if_large, width, percent, tile_load):
     rows = tangled_corpus()
     members, links = jaccard_join(documents(spark, rows), width, percent, tile_load)

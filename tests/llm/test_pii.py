@@ -43,7 +43,9 @@ INVALID = [
     "commit 0123456789abcdef0123456789abcdef01234567",
 ]
 TOKEN = 'token = "0123456789abcdef0123456789abcdef01234567"'
-MIXED = f"nul\x00 {TOKEN}!! 4111111111111111 4111111111111112 192.0.2.17, (jo.doe42@mail7.example.com)."
+MIXED = (
+    f"nul\x00 {TOKEN}!! 4111111111111111 4111111111111112 192.0.2.17, (jo.doe42@mail7.example.com)."
+)
 TEXTS = [*VALID, *INVALID, TOKEN, MIXED]
 
 

@@ -60,7 +60,8 @@ def test_records_reach_their_shard_in_one_shuffle_or_several(spark, fan_out):
     shards = Shards(5, fan_out)
     counted = as_rows(shards.send(rows, records), merged, "key", "count")
     result = counted.withColumn("partition", F.spark_partition_id()).collect()
-    assert sorted(row[:2] for row in result) == sorted(Counter(k for (k,) in rows.collect()).items())
+    expected = Counter(key for (key,) in rows.collect())
+    assert sorted(row[:2] for row in result) == sorted(expected.items())
     keys = np.array([row.key for row in result]).view(np.uint64)
     assert shards.of(keys).tolist() == [row.partition for row in result]
 
