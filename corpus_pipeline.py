@@ -15,5 +15,5 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the folder's documents, each to the Parquet table that the last one left."""
+    """Apply ``STAGES`` to the folder's documents, each to the Parquet table of the one before."""
     return stages.run_stages(read_documents(spark, sf_dir), STAGES, sf_dir)
