@@ -132,14 +132,16 @@ def _all_known(columns: Sequence[str]) -> str:
 def _key_violations(tables: Mapping[str, DataFrame], entries: Mapping[str, list[str]]) -> DataFrame:
     """The violations of each key, under the ``number`` of its constraint."""
     scans = [
-        tables[table].selectExpr(f"inline(array({', '.join(own)}))") for table, own in entries.items()
+        tables[table].selectExpr(f"inline(array({', '.join(own)}))")
+        for table, own in entries.items()
     ]
+    violations = f"IF(rule = {_Rule.ALL_BUT_FIRST}, uses - 1, IF(offers = 0, uses, 0))"
     return (
         reduce(DataFrame.union, scans)
         .where("number IS NOT NULL")
         .groupBy("number", "rule", "whole_key", "text_key")
         .agg(F.expr("count_if(NOT is_offer) AS uses"), F.expr("count_if(is_offer) AS offers"))
-        .selectExpr("number", f"IF(rule = {_Rule.ALL_BUT_FIRST}, uses - 1, IF(offers = 0, uses, 0))")
+        .selectExpr("number", violations)
     )
 
 

@@ -256,7 +256,8 @@ _CORRECTED = ", ".join(
 QUARANTINE_REPAIR = f"""
 WITH loaded AS ({INCREMENTAL_LOAD}), verdicts AS ({VALIDATE_ORDERS}), changes AS (
     SELECT order_line_no AS line_no, map(list(column_name), list(new_value)) AS cells
-    FROM (SELECT DISTINCT ON (order_line_no, column_name) * FROM order_repairs ORDER BY line_no DESC)
+    FROM (SELECT DISTINCT ON (order_line_no, column_name) *
+          FROM order_repairs ORDER BY line_no DESC)
     WHERE column_name IN {tuple(_REPAIRABLE)} GROUP BY order_line_no
 ), corrected AS (
     SELECT * EXCLUDE (cells) REPLACE ({_CORRECTED}) FROM order_batches JOIN changes USING (line_no)

@@ -120,7 +120,7 @@ def load_batches(
     finished = dict(progress["finished"]) if progress and progress["run"] == run else {}
     if finished:
         now = inputs.fingerprint_batches(rows.where(F.col("batch_no").isin(*finished)))
-        finished = {batch_no: then for batch_no, then in finished.items() if then == now.get(batch_no)}
+        finished = {number: then for number, then in finished.items() if then == now.get(number)}
     pending = sorted(batch_sizes.keys() - finished.keys())
     for in_pass in batched(pending, options.batches_per_pass):
         sizes = {batch_no: batch_sizes[batch_no] for batch_no in in_pass}

@@ -21,7 +21,7 @@ _RAW_CELLS = ("customer_id", "product_id", "order_time_text", *TIME_CELLS, *rule
 
 
 class StagedBatch(NamedTuple):
-    """A batch with the fingerprint of its input, what became of its rows, and its change to each table."""
+    """A batch with its input's fingerprint, what became of its rows, and its changes by table."""
 
     batch_no: int
     fingerprint: str | None
@@ -72,7 +72,8 @@ def _validate(warehouse: Warehouse, rows: DataFrame) -> tuple[DataFrame, DataFra
     dimensions = warehouse.read("dim_customer"), warehouse.read("dim_product")
     raw_if_rejected = {name: F.when(F.isnotnull("reason_code"), F.col(name)) for name in _RAW_CELLS}
     checked = rules.check_orders(rows, *dimensions, keep=[*TIME_CELLS, "discount_defaulted"])
-    valid, rejected = rules.split_by_verdict(materialize_large(checked.withColumns(raw_if_rejected)))
+    checked = materialize_large(checked.withColumns(raw_if_rejected))
+    valid, rejected = rules.split_by_verdict(checked)
     return rules.price_orders(valid), rejected
 
 

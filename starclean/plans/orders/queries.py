@@ -219,7 +219,7 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_date_added_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates that clerks typed, and whether reading each took the formats of hand-typed dates."""
+    """The dates that clerks typed, and whether each needed the added formats to be read."""
     typed = read_table(spark, data_dir, "order_repairs")
     text = F.col("new_value")
     read = typed.where(F.col("column_name").isin(*inputs.TIME_CELLS)).withColumns(
@@ -248,7 +248,8 @@ def publish_audit_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch_no, size in sorted(orders.batch_sizes.items()):
         own = replace(orders, batch_sizes={batch_no: size})
         load.load_orders(Warehouse(spark, location), own, load.LoadOptions(export_paths=paths))
-        counts += [(batch_no, name, *found) for name, found in for_each(spark, count, paths).items()]
+        found = for_each(spark, count, paths)
+        counts += [(batch_no, table, *found[table]) for table in paths]
     return literal_table(spark, _EXPORT_COUNTS, counts)
 
 

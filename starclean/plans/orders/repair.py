@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starclean.functions.flags import first_that_applies, holds
 from starclean.operators.columns import LINE_NO
-from starclean.operators.lookup import lookup_each
+from starclean.operators.lookup import lookup
 from starclean.plans.orders.inputs import align_columns
 from starclean.plans.orders.replay import load_again, quarantined_rows
 from starclean.runtime.scratch import materialize
@@ -59,7 +59,6 @@ def _ignored(corrections: DataFrame, latest: DataFrame) -> DataFrame:
         "no_rejected_row": F.isnull("last_line"),
         "superseded": F.col(LINE_NO) < F.col("last_line"),
     }
-    judged = lookup_each(corrections, {_CELL: latest.drop("value")}).select(
-        LINE_NO, "order_line_no", "column_name", "new_value", first_that_applies(reasons).alias("why")
-    )
-    return judged.where("why IS NOT NULL")
+    matched = lookup(corrections, latest.drop("value"), _CELL)
+    ignored = matched.withColumn("why", first_that_applies(reasons)).where("why IS NOT NULL")
+    return ignored.select(LINE_NO, "order_line_no", "column_name", "new_value", "why")

@@ -43,7 +43,8 @@ def conform_products(stars: Mapping[str, Star], warehouse: Warehouse) -> None:
         for star, layout in STARS.items()
     )
     members = materialize(reduce(DataFrame.union, listed))
-    names = number_rows(members.select("product_name").distinct(), ["product_name"], "conformed_key")
+    names = members.select("product_name").distinct()
+    names = number_rows(names, ["product_name"], "conformed_key")
     keys = lookup(members, names, ["product_name"], spread_by="product_key").drop("product_name")
     warehouse.replace({DIMENSION: names.select("conformed_key", "product_name"), KEY_MAP: keys})
 
@@ -53,7 +54,8 @@ def product_sales(stars: Mapping[str, Star], shared: Star) -> DataFrame:
     sums = (
         stars[star]["fact_sales"]
         .groupBy(F.col(layout.key).alias("key"))
-        .agg(F.count("*").alias("facts"), F.sum(layout.amount).cast("decimal(35,6)").alias("amount"))
+        .agg(F.count("*").alias("facts"), F.sum(layout.amount).alias("amount"))
+        .withColumn("amount", F.col("amount").cast("decimal(35,6)"))
         .selectExpr(f"'{star}' AS star", "string(key) AS product_key", "facts", "amount")
         for star, layout in STARS.items()
     )

@@ -23,7 +23,7 @@ HISTORY = "dim_location_history"
 
 
 def name_history(staged: DataFrame) -> DataFrame:
-    """One row per store and period with one ``branch`` name, from ``valid_from`` up to ``valid_to``.
+    """One row per store and period with one ``branch``, from ``valid_from`` up to ``valid_to``.
 
     A store's periods cover all its sales without overlap. One that never kept a name for two
     trading days has a single period, under its name in the location dimension.
@@ -31,7 +31,8 @@ def name_history(staged: DataFrame) -> DataFrame:
     lines = mark_sales(staged).where("store_code IS NOT NULL")
     sales = lines.where("is_sale").select(LINE_NO, "store_code", "sale_date", "branch")
     opened = sales.groupBy("store_code").agg(F.min("sale_date").alias("opened"))
-    stores = dim_location(lines).withColumnRenamed("branch", "first_branch").join(opened, "store_code")
+    stores = dim_location(lines).join(opened, "store_code")
+    stores = stores.withColumnRenamed("branch", "first_branch")
     in_turn = Window.partitionBy("store_code").orderBy("sale_date")
     periods = stores.join(_renamings(sales), "store_code", "left").withColumns(
         {"version_no": F.row_number().over(in_turn), "valid_to": F.lead("sale_date").over(in_turn)}
@@ -60,7 +61,8 @@ def _renamings(sales: DataFrame) -> DataFrame:
         .groupBy("store_code", "sale_date", "branch")
         .agg(F.struct(-F.sum(COPIES), F.min(LINE_NO)).alias("standing"))
     )
-    days = names.groupBy("store_code", "sale_date").agg(F.expr("min_by(branch, standing) AS branch"))
+    commonest = F.expr("min_by(branch, standing) AS branch")
+    days = names.groupBy("store_code", "sale_date").agg(commonest)
     in_turn, name = Window.partitionBy("store_code").orderBy("sale_date"), F.col("branch")
     before, after = F.lag(name).over(in_turn), F.lead(name).over(in_turn)
     steady = days.withColumn("keep", (name == before) | (name == after)).where("keep")
@@ -80,7 +82,7 @@ def run_history(spark: SparkSession, source: str, warehouse: str) -> None:
 def sales_as_of(star: Star) -> DataFrame:
     """Each fact with its store's name on the day of the sale, and the store's current name.
 
-    Periods are matched to the distinct days of each store, so the facts only need an equal-key join.
+    Periods are matched to each store's distinct days, so the facts only need an equal-key join.
     """
     facts, history = star["fact_sales"], materialize(star[HISTORY])
     calendar = star["dim_date"].selectExpr("date_id", "full_date AS sale_date")

@@ -14,7 +14,6 @@ from starclean.operators.numbering import number_rows
 from starclean.operators.profile import row_counts
 from starclean.plans.refresh import Refresh, Star, publish
 from starclean.plans.store import audit, cleaning, history, reports, star
-from starclean.runtime.parallel import together
 from starclean.runtime.scratch import materialize_large, new_folder
 from starclean.sources.csv_text import in_file_order
 from starclean.sources.inputs import feed_records

@@ -66,7 +66,8 @@ def number_records(records: DataFrame) -> DataFrame:
     """Add each record's file's ``header``, and its ``record_no``, which is 0 for the header."""
     counted = number_rows(records, [LINE_NO], "number").withColumn(LINE_NO, F.col("number"))
     placed = lookup(counted, file_headers(counted), ["file"])
-    return placed.selectExpr("file", f"{LINE_NO} - header_position AS record_no", "header", "fields")
+    record_no = f"{LINE_NO} - header_position AS record_no"
+    return placed.selectExpr("file", record_no, "header", "fields")
 
 
 def folder_records(spark: SparkSession, location: str) -> DataFrame:
@@ -119,7 +120,8 @@ def _with_quote_state(lines: DataFrame) -> DataFrame:
         "before_from_outside": F.lag("from_outside", default=False).over(_in_block()),
         "before_from_inside": F.lag("from_inside", default=True).over(_in_block()),
     }
-    lines = materialize_large(_chained(judged.withColumns(outcomes), _in_block()).withColumns(before))
+    chained = _chained(judged.withColumns(outcomes), _in_block())
+    lines = materialize_large(chained.withColumns(before))
     blocks = lines.groupBy("file", "block").agg(
         *(F.max_by(name, "slot").alias(name) for name in outcomes),
         F.expr("max(IF(matters, slot, NULL)) AS slot"),
@@ -139,7 +141,7 @@ def _with_quote_state(lines: DataFrame) -> DataFrame:
 
 
 def _join_broken_records(lines: DataFrame) -> DataFrame:
-    """Gather the lines of each broken record at the line that begins it, in this block or before."""
+    """Gather the lines of each broken record at its first, in this block or an earlier one."""
     is_piece = F.col("starts_inside") | F.col("ends_inside")
     pieces = lines.where(is_piece).withColumn("here", F.struct("block", "slot"))
     beginning = F.max(F.when(~F.col("starts_inside"), F.col("here")))

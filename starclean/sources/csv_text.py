@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 from starclean.operators.columns import LINE_NO, quoted
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-CSV_FILES = "*.csv"
-
-# Reader options for quotes that are escaped by doubling. Spark's reader also wants a character that
-# escapes the escape. It takes NUL by default and then loses it, so it gets a Unicode noncharacter.
-DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": chr(0xFDD0)}
 
 # The words that spreadsheets and data frame tools commonly write for a missing value.
 MISSING_TOKENS = (

@@ -80,7 +80,7 @@ def _read_landed(spark: SparkSession, paths: list[str]) -> dict[str, DataFrame]:
 
 
 def _file_id() -> Column:
-    """The number of a file named exactly like ``store_0042.csv``; else a negative hash of its name."""
+    """The number of a file named exactly like ``store_0042.csv``; else a negative name hash."""
     name = F.substring_index("file", "/", -1)
     number = F.regexp_substr(name, F.lit(r"(?<=^store_)\d{1,18}(?=\.csv\z)")).cast("bigint")
     return F.coalesce(number, F.xxhash64(name).bitwiseOR(-(2**63))).alias("file_id")

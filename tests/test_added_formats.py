@@ -3,7 +3,7 @@
 from datetime import date, datetime
 from functools import partial
 
-from starclean.functions.dates import HAND_TYPED, parse_date, parse_timestamp, rewriting
+from starclean.functions.dates import HAND_TYPED, parse_date, rewriting
 from starclean.plans.orders.queries import parse_date_added_formats
 from tests.support import evaluate, write_tables
 

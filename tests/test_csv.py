@@ -93,9 +93,13 @@ def test_records_are_joined_again_across_lines_and_blocks(spark, tmp_path, block
 
 
 AWKWARD_FILES = {
-    b'A,B\r\n"a\r\nb",k\r\n1,k\n2,k\n3,k\r\n': [("a\r\nb", "k"), ("1", "k"), ("2", "k"), ("3", "k")],
+    b'A,B\r\n"a\r\nb",k\r\n1,k\n2,k\n3,k\r\n': [(cell, "k") for cell in ("a\r\nb", *"123")],
     b"A,B\nx,NA\r\nNA,x\r\n": [("x", None), (None, "x")],
-    b'A,B\n12" pan,x\nz,y\n9" lid,"2\nlines"\n': [('12" pan', "x"), ("z", "y"), ('9" lid', "2\nlines")],
+    b'A,B\n12" pan,x\nz,y\n9" lid,"2\nlines"\n': [
+        ('12" pan', "x"),
+        ("z", "y"),
+        ('9" lid', "2\nlines"),
+    ],
     b'A,B\nfirst,x\n"cut,y\n' + b"z,z\n" * 30: [("first", "x"), ('"cut', "y"), *[("z", "z")] * 30],
     MARK + b'A,B\r\n" ""y"",\nz\\",NA\r\n\r\n pad ,""\r\n': [(' "y",\nz\\', None), (" pad ", None)],
     b"A,B\nlast,null": [("last", None)],

@@ -120,4 +120,4 @@ def test_rules_about_single_rows_multiply_no_rows(spark):
     rules = {"small": check("t", "id < 5"), "known": not_null("t", "id")}
     counts = count_violations({"t": spark.range(7)}, rules)
     assert "inline(array" not in explained(counts)
-    assert {row.constraint_name: row.violations for row in counts.collect()} == {"small": 2, "known": 0}
+    assert dict(counts.drop("passed").collect()) == {"small": 2, "known": 0}
