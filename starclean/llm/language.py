@@ -47,17 +47,25 @@ def train(
 ) -> LanguageModel:
     """Build an automaton for each ``lang`` from a sample of its ``text``.
 
-    The sample is the ``sample_documents`` rows of the language with the lowest hashes of ``doc_id``,
-    of which up to ``reference_bytes`` are used in all. Rows without a language or a letter teach
+    The sample is at most ``sample_documents`` rows per language, drawn by a hash of ``doc_id``, of
+    which up to ``reference_bytes`` are used in all. Rows without a language or a letter teach
     nothing. An automaton takes under 27 bytes per byte of reference, and more than
     ``max_languages`` labels are refused, which bounds the model.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    excerpts = usable.select(
-        "lang", F.xxhash64("doc_id").alias("draw"), F.right("text", F.lit(_EXCERPT_CHARS)).alias("text")
+    sizes = usable.groupBy("lang").count().take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"The labels name more than {max_languages} languages.")
+    # Only about twice the sample is shuffled, however many rows a language has.
+    one_in = [(lang, max(size // (2 * sample_documents), 1)) for lang, size in sizes]
+    strides = F.create_map(*map(F.lit, chain(*one_in))).cast("map<string, bigint>")
+    draw = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text"))
+    excerpts = usable.where(draw % strides[F.col("lang")] == 0).select(
+        "lang", draw.alias("draw"), F.right("text", F.lit(_EXCERPT_CHARS)).alias("text")
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
-    sample = excerpts.withColumn("place", place).where(F.col("place") <= sample_documents)
+    ranked = excerpts.distinct().withColumn("place", place)
+    sample = ranked.where(F.col("place") <= sample_documents)
 
     def build(rows: pa.Table) -> pa.Table:
         reference = _reference(rows.sort_by("place")["text"].combine_chunks(), reference_bytes)
@@ -65,9 +73,7 @@ def train(
         return pa.table({"lang": rows["lang"][:1], "size": [len(reference)], "edges": [edges]})
 
     built = sample.groupBy("lang").applyInArrow(build, "lang string, size bigint, edges binary")
-    rows = built.orderBy("lang").take(max_languages + 1)
-    if len(rows) > max_languages:
-        raise ValueError(f"The labels name more than {max_languages} languages.")
+    rows = sorted(built.collect())
     automata = labelled.sparkSession.sparkContext.broadcast([bytes(row.edges) for row in rows])
     return LanguageModel([row.lang for row in rows], [row.size for row in rows], automata)
 

@@ -37,7 +37,7 @@ LAYOUTS = {
         <form><p>Your address</p></form><p hidden>no</p><p style="display: none">no</p>{HALVES[1]}
         <div class="share"><a href="#">Share</a></div></article>""",
     "sections": f"{LINKS}<div>{HEADING}<section>{HALVES[0]}</section><section>{HALVES[1]}",
-    "title beside": f"<div class='cookie-notice'>{TALK}</div><div>{HEADING}<div>{PROSE}</div></div>",
+    "title apart": f"<div class='cookie-notice'>{TALK}</div><div>{HEADING}<div>{PROSE}</div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{HEADING}{PROSE}<tr><td>Contact us</table>",
     "boxes for paragraphs": f"<div>{LINKS}</div><div>{HEADING}{tagged('div', PARAGRAPHS)}</div>",
     "line breaks": f"{LINKS}<div>{HEADING}{'<br> <br/>'.join(PARAGRAPHS)}</div><div>© Us</div>",

@@ -32,11 +32,12 @@ def test_the_automaton_finds_the_longest_matches(reference, texts):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return language.train(documents(spark, LABELLED + ODD_ROWS))
+    return language.train(documents(spark, LABELLED + ODD_ROWS), sample_documents=20)
 
 
 def test_short_unseen_texts_are_told_apart_though_one_language_dominates(spark, model):
-    unseen = [(n, prose(-n, 8, lang).upper(), lang) for n, lang in enumerate([*SYLLABLES] * 40, 500)]
+    languages = enumerate([*SYLLABLES] * 40, 500)
+    unseen = [(n, prose(-n, 8, lang).upper(), lang) for n, lang in languages]
     rows = language.identify(documents(spark, unseen), model).collect()
     assert sum(row.lang_pred == row.lang for row in rows) >= 119
     assert all(1 / 3 <= row.score <= 1 for row in rows)
@@ -56,8 +57,8 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 
 def test_filtering_drops_unknown_scripts_and_fills_missing_labels(spark, model):
-    rows = [(1, prose(-1, lang="ur")), (2, prose(-2), "own"), (3, "чужой язык"), (4, None), (5, "7")]
-    docs = documents(spark, rows)
+    rows = [(1, prose(-1, lang="ur")), (2, prose(-2), "own"), (3, "чужой язык")]
+    docs = documents(spark, [*rows, (4, None), (5, "7")])
     kept = language.keep_identified(docs, model)
     assert kept.columns == docs.columns
     found = kept.select("doc_id", "lang", "found").collect()
