@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starclean.llm.arrays import bounds, find, run_sums, sorted_sets
@@ -26,6 +26,7 @@ SLACK = 3
 
 _SCAN = """
     n_words bigint,
+    labels array<string>,
     matches array<struct<label string, template bigint, start bigint, size bigint, score double>>
 """
 _MATCH = pa.struct(
@@ -70,24 +71,9 @@ def scan_licenses(
     patterns = [_compile(template, min_percent) for template in templates]
     postings = _index(patterns, _document_frequencies(docs, patterns))
     scan = per_text(partial(_scan, patterns, postings), _SCAN)
-    found = F.col("matches")
     scanned = docs.withColumn("matches", scan("text"))
-    scanned = scanned.withColumns({"n_words": found.n_words, "matches": found.matches})
-    return scanned.withColumn("labels", _outer_labels(F.col("matches")))
-
-
-def _outer_labels(matches: Column) -> Column:
-    def is_outer(one: Column) -> Column:
-        def encloses(other: Column) -> Column:
-            ends_later = other.start + other.size >= one.start + one.size
-            return (other.size > one.size) & (other.start <= one.start) & ends_later
-
-        return ~F.exists(matches, encloses)
-
-    def has_outer_match(label: Column) -> Column:
-        return F.exists(matches, lambda one: (one.label == label) & is_outer(one))
-
-    return F.filter(F.array_sort(F.array_distinct(matches.label)), has_outer_match)
+    names = ("n_words", "matches", "labels")
+    return scanned.withColumns({name: F.col("matches")[name] for name in names})
 
 
 def _hashed(text: str) -> list[int]:
@@ -152,7 +138,22 @@ def _scan(patterns: list[_Pattern], postings: _Postings, texts: pa.Array) -> pa.
             if score := _verify(pattern, words, start):
                 first, end = max(start, 0), min(start + len(pattern.words), len(words))
                 matches[text].append((pattern.label, number, first, end - first, score))
-    return struct_of(n_words=counts, matches=pa.array(matches, pa.list_(_MATCH)))
+    return struct_of(
+        n_words=counts,
+        labels=pa.array(map(_outer_labels, matches), pa.list_(pa.string())),
+        matches=pa.array(matches, pa.list_(_MATCH)),
+    )
+
+
+def _outer_labels(matches: list[tuple[str, int, int, int, float]]) -> list[str]:
+    """The labels of the matches that lie in no longer one, from one sweep over the text."""
+    spans = {(start, size) for _, _, start, size, _ in matches}
+    outer, reach = set(), 0
+    for start, size in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if start + size > reach:
+            outer.add((start, size))
+            reach = start + size
+    return sorted({label for label, _, start, size, _ in matches if (start, size) in outer})
 
 
 def _verify(pattern: _Pattern, words: list[int], start: int) -> float:

@@ -63,6 +63,13 @@ def test_labels_name_the_most_specific_licence(spark):
     assert {row.text: row.labels for row in scanned} == expected
 
 
+def test_a_text_of_nothing_but_nested_names_is_labelled_by_the_outer_ones(spark):
+    nested = "Lesser General Public License " * 60_000
+    rows = [(1, nested), (2, nested + "or General Public License")]
+    scanned = scan_licenses(documents(spark, rows)).select("doc_id", "labels")
+    assert dict(scanned.collect()) == {1: ["lgpl"], 2: ["gpl", "lgpl"]}
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [*ODD_ROWS, (1, prose(1, 50_000) + " MIT License" * 2000)]
     scanned = scan_licenses(documents(spark, rows)).selectExpr("doc_id", "n_words", "size(matches)")
