@@ -2,11 +2,12 @@
 
 Paragraphs pass points for their length and commas to their ancestors. A container's points are
 discounted by the share of its text that lies in links. The best container is kept, with those of
-its siblings that continue it.
+its siblings that continue it. A thread of comments or teasers earns less than one of its entries
+would, so that it does not outweigh the article however long it is.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -33,15 +34,27 @@ _FURNITURE_WORDS = _DISCUSSION_WORDS | frozenset(
     nav navbar navigation newsletter notice overlay pager pagination popup promo rail share sharing
     side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-_ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+_STORY_WORDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = _STORY_WORDS | frozenset("body content main text".split())
+# Those of them that are unmistakable even within a longer name, such as "commentlist".
+_GLUED_WORD = re.compile(
+    r"comment(?!ary)|advert|breadcrumb|cookie|footer|newsletter|sidebar|\bads(?=by|ense|lot)"
+)
 # Classes such as "has-sidebar" describe an element's surroundings or topic, not the element.
 _MODIFIER = re.compile(r"(?<![a-z])(?:has|with|no|category|tag)[-_]\S+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Headings above readers' comments, in English, French, German and Spanish.
+_DISCUSSION_HEADING = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments?|replies|responses|commentaires|kommentare|comentarios)"
+    r"(?: \(\d+\))?:?|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 
 # Elements that are a piece of prose, as opposed to a container of such pieces.
 _PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 _LINK_LIST_TAGS = frozenset("div dl ol section table ul".split())
+_ENTRY_TAGS = frozenset("article div li section".split())
 _COMMAS = ",，、،"
 # The share of a paragraph's points that its container and each further ancestor receive.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -49,6 +62,7 @@ _ARTICLE_BONUS = 25
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 _MAX_LINK_DENSITY = 0.5
 _WRAPPER_CHARS = 200
+_BYLINE_CHARS = 40
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -83,7 +97,8 @@ def _points(text: str) -> float:
 
 def _name_words(element: Element) -> set[str]:
     names = " ".join(element.attributes.get(key) or "" for key in ("class", "id", "itemprop"))
-    return {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
+    names = _MODIFIER.sub("", names)
+    return {*map(str.lower, _NAME_WORD.findall(names)), *_GLUED_WORD.findall(names.lower())}
 
 
 def _is_never_content(element: Element) -> bool:
@@ -105,18 +120,23 @@ class _Page:
         self.tags = [element.tag for element in self.elements]
         self.words = [_name_words(one) if one.attributes else set() for one in self.elements]
         self.in_link = self._inherited(tag == "a" for tag in self.tags)
+        self.titles = self._totals(tag in ("h1", "main") for tag in self.tags)
         self._drop(map(_is_never_content, self.elements))
         self._drop(self._furniture())
+        self.openers = self._openers()
+        self.thread_sizes = self._thread_sizes()
+        if any(self.thread_sizes):
+            self._drop(self._discussions())
 
     def article(self) -> list[bool]:
         """Whether each element belongs to the article."""
         scores = self._scores()
         best = max(range(len(scores)), key=lambda at: scores[at] and scores[at] + self._bonus(at))
-        enough = max(_SIBLING_POINTS, _SIBLING_SHARE * scores[best])
+        enough, peaks = _SIBLING_SHARE * scores[best], self._unwrapped(scores)
         best = self._widen(best)
         parent = self.elements[best].parent
         chosen = [
-            element.parent == parent and self._continues(best, at, scores[at] >= enough)
+            element.parent == parent and self._continues(best, at, peaks[at], enough)
             for at, element in enumerate(self.elements)
         ]
         chosen[best] = True
@@ -127,8 +147,8 @@ class _Page:
         )
         return [kept and not menu for kept, menu in zip(inside, in_menu, strict=True)]
 
-    def _inherited(self, flags: Iterable[bool]) -> list[bool]:
-        """Whether each element or any of its ancestors is flagged."""
+    def _inherited(self, flags: Iterable[int]) -> list[int]:
+        """Each element's own flag, or else that of its nearest flagged ancestor."""
         flags = list(flags)
         for at, element in enumerate(self.elements):
             flags[at] = flags[at] or flags[element.parent]
@@ -154,9 +174,8 @@ class _Page:
 
     def _furniture(self) -> Iterable[bool]:
         """Forms, page headers and elements named as furniture, unless they wrap the whole page."""
-        in_article = self._inherited(tag == "article" for tag in self.tags)
+        in_article = self._inherited(tag in ("article", "main") for tag in self.tags)
         in_code = self._inherited(tag in ("pre", "code") for tag in self.tags)
-        titles = self._totals(tag in ("h1", "main") for tag in self.tags)
         articles = self._totals(tag == "article" for tag in self.tags)
         most = max(_WRAPPER_CHARS, (self.chars[0] - self.link_chars[0]) / 2)
         for at, (tag, words) in enumerate(zip(self.tags, self.words, strict=True)):
@@ -164,8 +183,59 @@ class _Page:
                 yield False
                 continue
             is_frame = (articles[at] or tag == "form") and not words & _DISCUSSION_WORDS
-            wraps = (titles[at] or is_frame) and self.chars[at] - self.link_chars[at] > most
-            yield not (wraps or in_article[at] and titles[at])
+            wraps = (self.titles[at] or is_frame) and self.chars[at] - self.link_chars[at] > most
+            heads_article = self.titles[at] and (in_article[at] or words & _STORY_WORDS)
+            yield not (wraps or heads_article)
+
+    def _openers(self) -> list[int | None]:
+        """For each element with any text, the element that directly holds the first of it."""
+        openers = [None] * len(self.elements)
+        for holder in (at for block in self.blocks for at, text in block if text.strip()):
+            at = holder
+            while openers[at] is None:
+                openers[at], at = holder, self.elements[at].parent
+        return openers
+
+    def _opens_with_heading(self, at: int) -> bool:
+        return self.tags[self.elements[self.openers[at] or 0].block] in HEADINGS
+
+    def _thread_sizes(self) -> list[int]:
+        """For each element, the number of entries in the thread that it lies in, or 0.
+
+        A thread is two or more like siblings without a title, which all open with a byline or link.
+        """
+        threads = defaultdict(list)
+        for at, opener in enumerate(self.openers):
+            if self.tags[at] in _ENTRY_TAGS and opener and self._is_entry(at, opener):
+                threads[self.elements[at].parent, self._style(at), self._style(opener)].append(at)
+        sizes = {at: len(thread) for thread in threads.values() if len(thread) > 1 for at in thread}
+        return self._inherited(sizes.get(at, 0) for at in range(len(self.elements)))
+
+    def _is_entry(self, at: int, opener: int) -> bool:
+        if self.titles[at] or self._is_mostly_links(at) or self.chars[opener] == self.chars[at]:
+            return False
+        is_prose = self._opens_with_heading(at) or self._style(opener) == ("p", None)
+        return self.in_link[opener] or not is_prose and self.chars[opener] <= _BYLINE_CHARS
+
+    def _discussions(self) -> Iterable[bool]:
+        """Threads of articles within an article, and all from a heading that announces a thread."""
+        entries = self._totals(self.thread_sizes)
+        in_article = self._inherited(tag == "article" for tag in self.tags)
+        last_thread = {one.parent: at for at, one in enumerate(self.elements) if entries[at]}
+        announced = {}
+        for block in filter(None, self.blocks):
+            at = self.elements[block[0][0]].block
+            parent = self.elements[at].parent
+            if self.tags[at] in HEADINGS and at < last_thread.get(parent, 0):
+                if _DISCUSSION_HEADING.fullmatch("".join(text for _, text in block).strip()):
+                    announced.setdefault(parent, at)
+        for at, element in enumerate(self.elements):
+            is_nested = element.tag == "article" and in_article[element.parent]
+            is_announced = announced.get(element.parent, at + 1) <= at
+            yield is_announced or is_nested and self.thread_sizes[at] > 0
+
+    def _style(self, at: int) -> tuple[str, str | None]:
+        return self.tags[at], self.elements[at].attributes.get("class")
 
     def _link_density(self, at: int) -> float:
         return self.link_chars[at] / max(self.chars[at], 1)
@@ -183,6 +253,7 @@ class _Page:
         blocks = self._totals(held[at] for at in range(len(self.elements)))
         points = [0.0] * len(self.elements)
         for at, earned in paragraphs:
+            earned /= 2 * self.thread_sizes[at] or 1
             if blocks[at] == 1 and not self._is_named_article(at):
                 at = self.elements[at].parent
             while self.tags[at] in _PROSE_TAGS:
@@ -194,8 +265,18 @@ class _Page:
                 at = self.elements[at].parent
         return [own * (1 - self._link_density(at)) for at, own in enumerate(points)]
 
+    def _unwrapped(self, scores: list[float]) -> list[float]:
+        """The scores, with each mere wrapper's raised to that of the container inside it."""
+        peaks = list(scores)
+        for at in range(len(peaks) - 1, 0, -1):
+            parent = self.elements[at].parent
+            if self.chars[at] == self.chars[parent]:
+                peaks[parent] = max(peaks[parent], peaks[at])
+        return peaks
+
     def _bonus(self, at: int) -> float:
-        return _ARTICLE_BONUS * self._is_named_article(at) * (1 - self._link_density(at))
+        is_article = self._is_named_article(at) and not self.thread_sizes[at]
+        return _ARTICLE_BONUS * is_article * (1 - self._link_density(at))
 
     def _is_named_article(self, at: int) -> bool:
         return self.tags[at] in ("article", "main") or bool(self.words[at] & _ARTICLE_WORDS)
@@ -209,12 +290,17 @@ class _Page:
                 widest = at
         return at or widest
 
-    def _continues(self, best: int, at: int, scores_well: bool) -> bool:
-        """Whether a sibling of the best container is more of the same text."""
+    def _continues(self, best: int, at: int, score: float, enough: float) -> bool:
+        """Whether a sibling of the best container is its title or more of the same text."""
         if at == 0 or self.tags[at] not in BLOCK_TAGS or self._is_mostly_links(at):
             return False
-        is_twin = (self.tags[at], self.words[at]) == (self.tags[best], self.words[best])
+        tag, is_title = self.tags[at], at < best and self.titles[at] > 0
+        if tag == "h1" or is_title and not self._opens_with_heading(best):
+            return True
+        is_twin = (tag, self.words[at]) == (self.tags[best], self.words[best])
+        scores_well = score >= max(enough, _SIBLING_POINTS)
         if self.tags[best] in ("article", "main"):
-            return is_twin and scores_well or self.tags[at] == "h1"
-        is_next_part = is_twin and (self.tags[at] == "section" or self._is_named_article(at))
-        return scores_well or is_next_part or self.tags[at] in _PROSE_TAGS
+            return is_twin and scores_well
+        is_next_part = is_twin and (tag == "section" or self._is_named_article(at))
+        shares_class = all(self._style(at)) and self._style(at) == self._style(best)
+        return scores_well or is_next_part or shares_class and score >= enough or tag in _PROSE_TAGS

@@ -36,6 +36,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
+# Python refuses to read thousands of digits. Eight are enough to lie beyond every code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True)
 class Element:
@@ -56,7 +59,7 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     builder = _Builder()
     for piece in _MARKUP.finditer(html):
         if text := piece["text"]:
-            builder.add_text(unescape(text))
+            builder.add_text(_decoded(text))
         elif piece["end"]:
             builder.close(piece["tag"].lower())
         elif tag := piece["tag"]:
@@ -67,6 +70,10 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     return builder.elements, [block for block in builder.blocks if block]
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 class _Builder:
     def __init__(self) -> None:
         self.elements = [Element("body", {}, 0, 0)]

@@ -23,7 +23,10 @@ def tagged(tag, texts):
 
 HEADING, PROSE = f"<h1>{TITLE}</h1>", tagged("p", PARAGRAPHS)
 LINKS = "<ul>" + "<li><a href='/'>Another story, with commas, that links away</a>" * 8 + "</ul>"
-TALK = tagged("p", ["Well, I, for one, think, truly, that this, too, is wrong, all wrong."] * 20)
+REMARK = "<p>Well, I, for one, think, truly, that this, too, is wrong, all wrong.</p>"
+TALK = REMARK * 20
+SIGNED = f"<div class='k7'><span>Jo</span> <time>May</time>{REMARK}<a href='#'>Reply</a></div>"
+TEASER = f"<article><h2><a href='/'>Another story</a></h2>{REMARK}</article>"
 HALVES = tagged("p", PARAGRAPHS[:2]), tagged("p", PARAGRAPHS[2:])
 
 LAYOUTS = {
@@ -44,6 +47,20 @@ LAYOUTS = {
     "unclosed": f"<head><title>No</title><article>{HEADING}<p><b>{'<br><p><i>'.join(PARAGRAPHS)}",
     "inside a form": f"<form><div class='has-sidebar'>{LINKS}<div>{HEADING}{PROSE}</div></form>",
     "misnamed wrapper": f"<div class='sidebar-layout'><main>{HEADING}{PROSE}</main></div>",
+    "nameless comments": f"<div class='k1'>{HEADING}{PROSE}</div><div class='k2'>{SIGNED * 500}",
+    "comments beside": f"<div><div>{HEADING}{PROSE}</div>{SIGNED * 9}</div>",
+    "announced comments": f"<div>{HEADING}{PROSE}<h3>Comments (2)</h3><div>{SIGNED * 2}</div>",
+    "nested articles": f"<article>{HEADING}{PROSE}{SIGNED.replace('div', 'article') * 4}",
+    "teasers": f"<main><article>{HEADING}{PROSE}</article><div>{TEASER * 6}</div></main>",
+    "split by an advert": f"""<div class="k1">{HEADING}{HALVES[0]}</div><div class="ad">Buy</div>
+        <div class="k1">{HALVES[1]}</div><div class="k1"><p>© Us</p></div>""",
+    "wrapped parts": f"""<div class="row"><div>{HEADING}{HALVES[0]}</div></div>
+        <div class="row"><div>{HALVES[1]}</div></div>""",
+    "named title box": f"""<div class="top-header"><h1>Site</h1></div><div><div class="post-header">
+        {HEADING}</div><div class="post-body">{PROSE}</div></div>""",
+    "header in main": f"{LINKS}<main><header>{HEADING}</header>{PROSE}</main>",
+    "glued names": f"""<div id="cookiebar">{TALK}</div><div class="commentary">{HEADING}{PROSE}
+        <ins class="adslot">Buy</ins><ol class="commentlist"><li>{TALK}</ol></div>""",
     "very deep": "<div>" * 20_000 + HEADING + PROSE + "</span>" * 20_000,
 }
 
@@ -53,11 +70,23 @@ def test_the_article_is_found(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+def test_steps_and_a_section_about_comments_stay_in_their_article():
+    steps = "".join(f"<li><b>Step</b> {text}" for text in PARAGRAPHS[:3])
+    html = f"{LINKS}<div>{HEADING}{PROSE}<ol>{steps}</ol><h2>Comments</h2>{HALVES[0]}</div>"
+    more = [*(f"Step {text}" for text in PARAGRAPHS[:3]), "Comments", *PARAGRAPHS[:2]]
+    assert main_text(html) == "\n\n".join([ARTICLE, *more])
+
+
 def test_references_are_decoded_once_and_white_space_is_folded():
     html = "<p> a\n\tb<b>c</b> &amp;lt; &#233;&#x41;&copy;<br>d <a href=x>link</a> 1 < 2</p>"
     assert main_text(html) == "a bc &lt; éA© d link 1 < 2"
 
 
+def test_references_of_thousands_of_digits_are_decoded():
+    html = f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};</p>"
+    assert main_text(html) == "\N{REPLACEMENT CHARACTER} A \N{REPLACEMENT CHARACTER}"
+
+
 def test_of_two_equal_containers_the_first_wins():
     assert main_text("<article><p>first</p></article><article><p>other</p></article>") == "first"
 
