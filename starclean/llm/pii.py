@@ -5,8 +5,10 @@ through a keyed permutation. Equal values therefore stay equal across documents
 ones stay different, and no table of values is built, shuffled or kept.
 """
 
+import string
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,8 +35,18 @@ _DATE_FORMS = (
     "d MMMM yyyy",
     "d MMM yyyy",
 )
-# A value is not part of a longer word or of a longer dotted number.
-_BEFORE, _AFTER = r"(?<![A-Za-z0-9])(?<!\d\.)", r"(?![A-Za-z0-9]|\.\d)"
+# A value is not part of a longer word or of a longer dotted number, but an ISO time may follow it.
+_BEFORE, _AFTER = r"(?<![A-Za-z0-9])(?<!\d\.)", r"(?!(?!T\d\d:)[A-Za-z0-9]|\.\d)"
+# The plain and the accented Latin, the Greek and the Cyrillic small letters.
+_SMALL_LETTERS = (
+    string.ascii_lowercase,
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+)
+_ALPHABETS = (string.digits, *_SMALL_LETTERS, *map(str.upper, _SMALL_LETTERS))
+_IN_AN_ALPHABET = f"[{''.join(_ALPHABETS)}]"
+_USUAL_CARD_DIGITS = 16
 
 
 class Kind(NamedTuple):
@@ -67,19 +79,20 @@ def _permute_decimal(digits: Column, cipher: Cipher) -> Column:
 
 
 def _permute_characters(value: Column, cipher: Cipher) -> Column:
-    """Digits become digits and ASCII letters become letters of the same case; the rest stays."""
+    """Each character becomes another of its own alphabet and case; one of no alphabet stays."""
+
+    def alphabet(character: Column) -> Column:
+        return F.filter(F.lit(list(_ALPHABETS)), lambda one: one.contains(character))[0]
 
-    def rewrite(codes: Column) -> Column:
-        def lowest(code: Column) -> Column:
-            return F.array_max(F.filter(F.lit([*b"0Aa"]), lambda first: first <= code))
+    def write(character: Column, place: Column) -> Column:
+        return F.substring(alphabet(character), place.cast("int") + 1, 1)
 
-        places = F.transform(codes, lambda code: code - lowest(code))
-        radices = F.transform(codes, lambda code: F.when(code <= ord("9"), 10).otherwise(26))
-        permuted = cipher.permute(places, radices)
-        return F.zip_with(codes, permuted, lambda code, place: F.char(lowest(code) + place))
+    def rewrite(characters: Column) -> Column:
+        places = F.transform(characters, lambda one: F.position(one, alphabet(one)) - 1)
+        radices = F.transform(characters, lambda one: F.length(alphabet(one)))
+        return F.zip_with(characters, cipher.permute(places, radices), write)
 
-    codes = F.transform(_matches(value, "[A-Za-z0-9]"), lambda character: F.ascii(character))
-    return _splice(value, "[A-Za-z0-9]", let(codes, rewrite))
+    return _splice(value, _IN_AN_ALPHABET, let(_matches(value, _IN_AN_ALPHABET), rewrite))
 
 
 def _email(value: Column, cipher: Cipher) -> Column:
@@ -88,22 +101,28 @@ def _email(value: Column, cipher: Cipher) -> Column:
     return F.concat_ws(".", name, F.substring_index(value, ".", -1))
 
 
-def _with_luhn_digit(digits: Column) -> Column:
+def _luhn_digit(digits: Column) -> Column:
     def weigh(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 1, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
 
     weighed = F.transform(F.reverse(digits), weigh)
     total = F.aggregate(weighed, F.lit(0).cast("bigint"), lambda total, one: total + one)
-    return F.array_append(digits, F.pmod(-total, F.lit(10)))
+    return F.pmod(-total, F.lit(10))
 
 
-def _card(value: Column, cipher: Cipher) -> Column:
-    """The Luhn check must hold, and holds again. The first digit, the card's network, stays."""
+def _card(value: Column, cipher: Cipher, mistyped: bool = False) -> Column:
+    """The first digit, the card's network, stays, and so does the outcome of the Luhn check."""
 
     def rewrite(digits: Column) -> Column:
-        account = _permute_decimal(F.slice(digits, 2, F.size(digits) - 2), cipher)
-        number = let(F.array_prepend(account, digits[0]), _with_luhn_digit)
-        valid = _with_luhn_digit(F.slice(digits, 1, F.size(digits) - 1)) == digits
+        size = F.size(digits)
+        error = F.element_at(digits, -1) - _luhn_digit(F.slice(digits, 1, size - 1))
+
+        def with_check_digit(body: Column) -> Column:
+            return F.array_append(body, F.pmod(_luhn_digit(body) + error, F.lit(10)))
+
+        account = _permute_decimal(F.slice(digits, 2, size - 2), cipher)
+        number = let(F.array_prepend(account, digits[0]), with_check_digit)
+        valid = (error == 0) | (F.lit(mistyped) & (size == _USUAL_CARD_DIGITS))
         return F.when(valid, _splice(value, r"\d", number))
 
     return let(_numbers(value), rewrite)
@@ -150,7 +169,7 @@ def _social_security(value: Column, cipher: Cipher) -> Column:
 
 
 def _ip_address(value: Column, cipher: Cipher) -> Column:
-    """Each part must be at most 255, and keeps its number of digits."""
+    """Each part must be at most 255, and keeps its number of digits and its leading zeros."""
 
     def lowest(part: Column) -> Column:
         return F.when(part < 10, 0).when(part < 100, 10).otherwise(100)
@@ -162,7 +181,7 @@ def _ip_address(value: Column, cipher: Cipher) -> Column:
         ranks = F.transform(parts, lambda part: part - lowest(part))
         permuted = cipher.permute(ranks, F.transform(parts, choices))
         address = F.zip_with(parts, permuted, lambda part, rank: lowest(part) + rank)
-        return F.when(F.array_max(parts) <= 255, _splice(value, r"\d+", address))
+        return F.when(F.array_max(parts) <= 255, _splice(value, r"[1-9]\d*|0\b", address))
 
     return let(_numbers(value, r"\d+"), rewrite)
 
@@ -216,13 +235,20 @@ KINDS = {
 
 
 def pseudonymize(
-    docs: DataFrame, secret: str, kinds: Collection[str] = tuple(KINDS), restore: bool = False
+    docs: DataFrame,
+    secret: str,
+    kinds: Collection[str] = tuple(KINDS),
+    restore: bool = False,
+    mistyped_cards: bool = False,
 ) -> DataFrame:
     """Rewrite ``text``, and list in ``pii_kinds`` the kind of each replaced value, in order.
 
     Values that fail validation, such as sixteen digits without a Luhn check digit, stay as they
-    are. With ``restore`` the same ``secret`` gives the original values back, except for dates that
-    can be read in several forms. Keys derived from the secret are part of the query plan, so guard
+    are. But one wrong digit hardly hides a card, so with ``mistyped_cards`` such sixteen digits
+    become others that fail the check too, and no valid number shares their pseudonym.
+
+    With ``restore`` the same ``secret`` gives the original values back, except for dates that can
+    be read in several forms. Keys derived from the secret are part of the query plan, so guard
     Spark's logs as you guard the secret.
 
     A null text stays null and has no kinds. Every row is kept, repeated or not, with all its other
@@ -231,6 +257,8 @@ def pseudonymize(
     if not secret or not kinds or not set(kinds) <= KINDS.keys():
         raise ValueError(f"Give a secret and one or more of these kinds: {', '.join(KINDS)}.")
     chosen = {name: kind for name, kind in KINDS.items() if name in kinds}
+    if mistyped_cards and "card" in chosen:
+        chosen["card"] = Kind(KINDS["card"].pattern, partial(_card, mistyped=True))
     pattern = f"{_BEFORE}(?:{'|'.join(f'({kind.pattern})' for kind in chosen.values())}){_AFTER}"
     # A secret is known by the words before it, so which kind matched is noted during the search.
     noted = "\0".join(f"${group}" for group in range(1, len(chosen) + 1))

@@ -34,7 +34,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its personal data replaced, and the number and kinds of the values."""
-    return pseudonymize(read_documents(spark, data_dir), pseudonym_secret(spark)).selectExpr(
+    docs = read_documents(spark, data_dir)
+    return pseudonymize(docs, pseudonym_secret(spark), mistyped_cards=True).selectExpr(
         "doc_id",
         "text",
         "bigint(size(pii_kinds)) AS n_replaced",

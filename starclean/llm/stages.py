@@ -40,7 +40,8 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     row = F.col("row").withField("text", F.col("text"))
     if kind := dict(docs.dtypes).get("n_chars"):
         row = row.withField("n_chars", F.length("text").cast(kind))
-    return pii.pseudonymize(rows, pseudonym_secret(spark)).select(row.alias("row")).select("row.*")
+    replaced = pii.pseudonymize(rows, pseudonym_secret(spark), mistyped_cards=True)
+    return replaced.select(row.alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

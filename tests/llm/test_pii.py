@@ -27,7 +27,9 @@ VALID = {
     "+44 20 7946 0958": "phone",
     "123-45-6789": "social_security",
     "192.0.2.17": "ip_address",
+    "192.000.002.017": "ip_address",
     "1987-06-25": "date",
+    "1987-06-25T10:30:00Z": "date",
     "25/06/1987": "date",
     "June 25, 1987": "date",
 }
@@ -68,6 +70,11 @@ def digits(text):
     return re.sub(r"\D", "", text)
 
 
+def luhn_remainder(number):
+    card = [int(digit) for digit in reversed(number)]
+    return (sum(card[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in card[1::2])) % 10
+
+
 def test_valid_values_change_and_keep_their_shape(replaced, new):
     kinds = {row.original: row.pii_kinds for row in replaced.collect()}
     for value, kind in {**VALID, TOKEN: "secret"}.items():
@@ -83,8 +90,7 @@ def test_everything_else_stays_as_it_is(replaced):
 
 
 def test_pseudonyms_are_valid_themselves(new):
-    card = [int(digit) for digit in reversed(new["4111111111111111"])]
-    assert (sum(card[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in card[1::2])) % 10 == 0
+    assert luhn_remainder(new["4111111111111111"]) == 0
     iban = new["GB82 WEST 1234 5698 7654 32"].replace(" ", "")
     assert int("".join(str(int(sign, 36)) for sign in iban[4:] + iban[:4])) % 97 == 1
     assert max(map(int, new["192.0.2.17"].split("."))) <= 255
@@ -108,6 +114,34 @@ def test_only_the_same_secret_restores_the_texts(replaced):
     assert [row.text == row.original for row in guessed if row.pii_kinds] == [False] * 4
 
 
+def test_names_in_other_alphabets_are_replaced_within_them(spark):
+    shapes = {
+        "Иван.Петров@example.com": "[А-ЯЁ][а-яё]{3}[.][А-ЯЁ][а-яё]{5}",
+        "αλεξανδρα@example.com": "[α-ω]{9}",
+        "éèüñçö@example.com": "[à-þ]{6}",
+    }
+    docs = documents(spark, list(enumerate(shapes))).withColumn("original", F.col("text"))
+    replaced = pseudonymize(docs, SECRET, ["email"]).checkpoint()
+    for row in replaced.collect():
+        name = row.text.partition("@")[0]
+        assert re.fullmatch(shapes[row.original], name) and name not in row.original
+    restored = pseudonymize(replaced, SECRET, ["email"], restore=True)
+    assert {row.text for row in restored.collect()} == set(shapes)
+
+
+def test_mistyped_cards_become_other_mistyped_cards_on_request(spark, new):
+    cards = [f"411111111111111{last}" for last in range(10)]
+    texts = [*cards, "1700000000001"]
+    options = {"kinds": ["card"], "mistyped_cards": True}
+    replaced = pseudonymize(documents(spark, list(enumerate(texts))), SECRET, **options)
+    *pseudonyms, shorter = (row.text for row in replaced.orderBy("doc_id").collect())
+    assert list(map(luhn_remainder, pseudonyms)) == list(map(luhn_remainder, cards))
+    assert not set(pseudonyms) & set(cards) and pseudonyms[1] == new[cards[1]]
+    assert shorter == texts[-1]
+    restored = pseudonymize(replaced.checkpoint(), SECRET, restore=True, **options)
+    assert [row.text for row in restored.orderBy("doc_id").collect()] == texts
+
+
 def test_the_cipher_permutes_its_whole_domain(spark):
     cipher, number = Cipher.derived(SECRET, "test"), F.col("id")
     places = F.array(number % 3, F.floor(number / 3) % 7, F.floor(number / 21))
