@@ -56,8 +56,7 @@ class JaccardJoin(NamedTuple):
 
     ``members`` has one row per input row: ``doc_id``, ``n_shingles``, ``component_id``, the
     ``set_key`` that it shares with its copies, and ``text_key``, the ``xxhash64`` of its text.
-    ``links`` holds pairs of set keys, ``node`` and ``link``, with their ``similarity``: enough of
-    them to connect each component, since all pairs of a large one would be too many to list.
+    ``links`` holds pairs of set keys, ``node`` and ``link``, with their ``similarity``.
     """
 
     members: DataFrame
@@ -65,7 +64,11 @@ class JaccardJoin(NamedTuple):
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, percent: int = 80, tile_load: int = 500_000
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    tile_load: int = 500_000,
+    every_link: bool = False,
 ) -> JaccardJoin:
     """Link the rows of (``doc_id``, ``text``) whose shingle sets are at least ``percent`` alike.
 
@@ -73,6 +76,10 @@ def jaccard_join(
     distinct runs of ``width`` words, or its one run of fewer. ``component_id`` is the smallest
     ``doc_id`` that links lead to. A task compares about twice ``tile_load`` shingles at most.
 
+    By default the links are just enough to connect each component, since a crowd of near copies has
+    too many to list. With ``every_link`` they are all similar pairs of different sets, each once,
+    and the members gain ``n_links``: how many other rows, copies included, each is linked with.
+
     A null or blank text has an empty set, links with nothing and keeps its own id. Repeated rows
     are copies like any other. A null ``doc_id`` names no component, so one that has no other id is
     null. Other columns are ignored, and an empty table gives no rows.
@@ -90,7 +97,12 @@ def jaccard_join(
             .agg(F.min("doc_id").alias("first_id"), F.min(_row_key()).alias("row"))
         )
         shingles, neighbours = _neighbourhoods(texts, sets, width, percent, work)
-        links, components = _link(shingles, neighbours, percent, tile_load, work)
+        placed = _cut_into_parts(neighbours, tile_load, work)
+        if every_link:
+            links = _all_links(shingles, placed, percent)
+            components = _components(links)
+        else:
+            links, components = _connect(shingles, placed, percent, tile_load, work)
 
         labelled = work.store(_with_labels(sets.select("set_key", "first_id"), components))
         names = work.store(labelled.groupBy("label").agg(F.min("first_id").alias("component_id")))
@@ -98,6 +110,8 @@ def jaccard_join(
         own_or_named = F.expr("IF(n_shingles = 0, doc_id, component_id) AS component_id")
         members = rows.join(named, "set_key", "left")
         members = members.select("doc_id", "n_shingles", own_or_named, "set_key", "text_key")
+        if every_link:
+            members = _with_link_counts(work.store(members), links)
         return JaccardJoin(store(members), links)
 
 
@@ -149,22 +163,48 @@ def _neighbourhoods(
     return shingles.hint("merge"), neighbours
 
 
-def _link(
-    shingles: DataFrame, neighbours: DataFrame, percent: int, tile_load: int, work: Workspace
-) -> tuple[DataFrame, DataFrame]:
-    """The links within all neighbourhoods, and the components that they form.
+def _parts_needed(tile_load: int) -> Column:
+    return F.least(F.ceil(F.sum(F.col("n_shingles") + _LOAD_PER_SET) / tile_load), F.count("*"))
 
-    A large neighbourhood is cut into parts. Each is first joined with itself and with the ``hub``,
-    the set with the fewest shingles of its own, which connects a crowd of near copies in one pass.
-    Only the sets that are then still apart from the hub are compared with every part.
-    """
-    parts = F.ceil(F.sum(F.col("n_shingles") + _LOAD_PER_SET) / tile_load)
-    parts = F.least(parts, F.count("*"))
-    hub = F.min_by("set_key", F.struct("private", "set_key"))
+
+def _cut_into_parts(neighbours: DataFrame, tile_load: int, work: Workspace) -> DataFrame:
+    """Add each neighbourhood's number of ``parts`` and its ``hub``; one of a single set goes."""
+    parts, hub = _parts_needed(tile_load), F.min_by("set_key", F.struct("private", "set_key"))
     sizes = neighbours.groupBy("anchor").agg(parts.alias("parts"), hub.alias("hub"), F.count("*"))
     sizes = work.store(sizes.where(F.col("count(1)") > 1).select("anchor", "parts", "hub"))
-    placed = work.store(neighbours.join(sizes, "anchor"))
+    return work.store(neighbours.join(sizes, "anchor"))
+
+
+def _all_links(shingles: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Every link, from joining each part of a neighbourhood with itself and with the later ones."""
+    sets = placed.withColumn("label", F.col("set_key"))
+    own, every = _one_of("parts"), _every("parts")
+    within = _tiles(sets, own, own, stray=False)
+    across = _tiles(sets, own, every, stray=False).union(_tiles(sets, every, own, stray=True))
+    search = partial(_search_tiles, shingles=shingles, percent=percent, every_link=True)
+    links = search(within, across=False).union(search(across.where("part < other"), across=True))
+    return store(links.distinct())
 
+
+def _with_link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``n_links``. Copies are counted, so they are never expanded into pairs."""
+    copies = members.where("n_shingles > 0").groupBy("set_key").count()
+    ends = links.selectExpr("stack(2, node, link, link, node) AS (set_key, partner)")
+    of_partners = ends.join(copies.toDF("partner", "count"), "partner").select("set_key", "count")
+    totals = copies.union(of_partners).groupBy("set_key").agg(F.expr("sum(count) - 1 AS n_links"))
+    counted = members.join(totals, "set_key", "left").fillna({"n_links": 0})
+    return counted.select(*members.columns, "n_links")
+
+
+def _connect(
+    shingles: DataFrame, placed: DataFrame, percent: int, tile_load: int, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Enough links within all neighbourhoods to form the components, and these components.
+
+    Each part of a neighbourhood is first joined with itself and with the ``hub``, the set with the
+    fewest shingles of its own, which connects a crowd of near copies in one pass. Only the sets
+    that are then still apart from the hub are compared with every part.
+    """
     own = F.when(F.col("set_key") == F.col("hub"), _every("parts")).otherwise(_one_of("parts"))
     within = _tiles(placed.withColumn("label", F.col("set_key")), own, F.lit([0]), stray=False)
     links = store(_search_tiles(within, shingles, percent, across=False))
@@ -176,7 +216,8 @@ def _link(
     divided = work.store(_with_labels(divided, components))
     hubs = divided.where("set_key = hub").select("anchor", "label")
     strays = work.store(divided.join(hubs, ["anchor", "label"], "left_anti"))
-    stray_parts = work.store(strays.groupBy("anchor").agg(parts.alias("stray_parts")))
+    parts = _parts_needed(tile_load).alias("stray_parts")
+    stray_parts = work.store(strays.groupBy("anchor").agg(parts))
     strays, others = (sets.join(stray_parts, "anchor") for sets in (strays, divided))
     across = _tiles(strays, _every("parts"), _one_of("stray_parts"), stray=True).union(
         _tiles(others, _one_of("parts"), _every("stray_parts"), stray=False)
@@ -199,7 +240,9 @@ def _tiles(sets: DataFrame, parts: Column, stray_parts: Column, stray: bool) ->
     return dealt.select("anchor", "part", "other", "set_key", "label", F.lit(stray).alias("stray"))
 
 
-def _search_tiles(tiles: DataFrame, shingles: DataFrame, percent: int, across: bool) -> DataFrame:
+def _search_tiles(
+    tiles: DataFrame, shingles: DataFrame, percent: int, across: bool, every_link: bool = False
+) -> DataFrame:
     """The links within each tile, or those ``across`` it between the strays and the others."""
 
     def search(tile: pa.Table) -> pa.Table:
@@ -211,7 +254,7 @@ def _search_tiles(tiles: DataFrame, shingles: DataFrame, percent: int, across: b
         trees = [build_tree(side) for side in sides.values()]
         if across and len(trees) < 2:
             return _LINK.empty_table()
-        found = Linker(tile["label"].to_pylist(), percent).links(trees[0], trees[-1])
+        found = Linker(tile["label"].to_pylist(), percent, every_link).links(trees[0], trees[-1])
         links = [
             {"node": max(keys[a], keys[b]), "link": min(keys[a], keys[b]), "similarity": similarity}
             for a, b, similarity in found

@@ -70,13 +70,14 @@ def best_case(one: Node, other: Node) -> tuple[int, int]:
 class Linker:
     """Finds links of at least ``percent`` similarity between sets that are not connected yet.
 
-    Sets with the same label count as connected from the start.
+    Sets with the same label count as connected from the start. With ``every_link`` no others ever
+    do, so that all similar pairs are found.
     """
 
-    def __init__(self, labels: Sequence[int], percent: int) -> None:
+    def __init__(self, labels: Sequence[int], percent: int, every_link: bool = False) -> None:
         firsts = {}
         self._parents = [firsts.setdefault(label, member) for member, label in enumerate(labels)]
-        self._percent = percent
+        self._percent, self._every_link = percent, every_link
 
     def links(self, left: Node, right: Node) -> Iterator[tuple[int, int, float]]:
         """(member, member, similarity) between two trees, or within one that is given twice."""
@@ -96,7 +97,8 @@ class Linker:
             if one.children:
                 pending += [(child, other) for child in reversed(one.children)]
             else:
-                self._parents[self._root(other.member)] = self._root(one.member)
+                if not self._every_link:
+                    self._parents[self._root(other.member)] = self._root(one.member)
                 yield one.member, other.member, overlap / union
 
     def _root(self, member: int) -> int:

@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 from unittest.mock import patch
 
@@ -93,6 +94,20 @@ def test_components_equal_those_of_all_pairs(spark, as_if_large, width, percent,
     assert min(row.similarity for row in links.collect()) >= percent / 100
 
 
+@pytest.mark.parametrize("tile_load", [500_000, 9000])
+def test_every_link_is_listed_once_and_counted_on_request(spark, tile_load):
+    rows = list(enumerate(row[1] for row in tangled_corpus()))
+    pairs = list(all_links([shingles(text) for _, text in rows], 80))
+    joined = jaccard_join(documents(spark, rows), tile_load=tile_load, every_link=True)
+    members = joined.members.orderBy("doc_id").collect()
+    assert bag(row[:3] for row in members) == bag(plain_members(rows))
+    degrees = Counter(member for pair in pairs for member in pair)
+    assert [row.n_links for row in members] == [degrees[doc_id] for doc_id, _ in rows]
+    keyed = {tuple(sorted(members[member].set_key for member in pair)) for pair in pairs}
+    listed = joined.links.select("link", "node").collect()
+    assert bag(listed) == bag((a, b) for a, b in keyed if a != b)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose("original", 200)
     rows = [(5, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (4, text.upper())]
@@ -102,5 +117,6 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert bag(kept.select("doc_id").collect()) == [(3,), (6,), (7,), (8,), (9,), (None,)]
 
 
-def test_an_empty_table_has_no_members(spark):
-    assert jaccard_join(documents(spark, [])).members.collect() == []
+@pytest.mark.parametrize("every_link", [False, True])
+def test_an_empty_table_has_no_members(spark, every_link):
+    assert jaccard_join(documents(spark, []), every_link=every_link).members.collect() == []
