@@ -9,6 +9,7 @@ would, so that it does not outweigh the article however long it is.
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,6 +56,8 @@ _DISCUSSION_HEADING = re.compile(
 _PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 _LINK_LIST_TAGS = frozenset("div dl ol section table ul".split())
 _ENTRY_TAGS = frozenset("article div li section".split())
+_BOX_TAGS = _ENTRY_TAGS | {"ol", "ul"}
+_SENTENCE_ENDS = tuple(".!?。")
 _COMMAS = ",，、،"
 # The share of a paragraph's points that its container and each further ancestor receive.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -123,10 +126,11 @@ class _Page:
         self.titles = self._totals(tag in ("h1", "main") for tag in self.tags)
         self._drop(map(_is_never_content, self.elements))
         self._drop(self._furniture())
+        self._drop(self._announced_comments())
         self.openers = self._openers()
         self.thread_sizes = self._thread_sizes()
         if any(self.thread_sizes):
-            self._drop(self._discussions())
+            self._drop(self._nested_threads())
 
     def article(self) -> list[bool]:
         """Whether each element belongs to the article."""
@@ -204,35 +208,53 @@ class _Page:
 
         A thread is two or more like siblings without a title, which all open with a byline or link.
         """
+        endings = {at: text.rstrip() for block in self.blocks for at, text in block if text.strip()}
+        sentences = {at for at, text in endings.items() if text.endswith(_SENTENCE_ENDS)}
         threads = defaultdict(list)
         for at, opener in enumerate(self.openers):
-            if self.tags[at] in _ENTRY_TAGS and opener and self._is_entry(at, opener):
+            if opener and opener not in sentences and self._is_entry(at, opener):
                 threads[self.elements[at].parent, self._style(at), self._style(opener)].append(at)
-        sizes = {at: len(thread) for thread in threads.values() if len(thread) > 1 for at in thread}
+        sizes = {at: len(one) for one in filter(self._is_thread, threads.values()) for at in one}
         return self._inherited(sizes.get(at, 0) for at in range(len(self.elements)))
 
     def _is_entry(self, at: int, opener: int) -> bool:
-        if self.titles[at] or self._is_mostly_links(at) or self.chars[opener] == self.chars[at]:
+        if self.tags[at] not in _ENTRY_TAGS or self.titles[at] or self._is_mostly_links(at):
             return False
-        is_prose = self._opens_with_heading(at) or self._style(opener) == ("p", None)
-        return self.in_link[opener] or not is_prose and self.chars[opener] <= _BYLINE_CHARS
-
-    def _discussions(self) -> Iterable[bool]:
-        """Threads of articles within an article, and all from a heading that announces a thread."""
-        entries = self._totals(self.thread_sizes)
+        is_byline = self.chars[opener] <= _BYLINE_CHARS and not self._opens_with_heading(at)
+        return (is_byline or self.in_link[opener]) and self.chars[opener] < self.chars[at]
+
+    def _is_thread(self, entries: list[int]) -> bool:
+        """Entries that are nearly all there is under a title are the article itself."""
+        parent = self.elements[entries[0]].parent
+        heading = self.elements[self.openers[parent]].block
+        rest = self.chars[parent] - sum(self.chars[at] for at in (heading, *entries))
+        return len(entries) > 1 and (rest > _BYLINE_CHARS or self.tags[heading] != "h1")
+
+    def _nested_threads(self) -> Iterable[bool]:
+        """Threads of articles within an article, which is how HTML marks up comments."""
         in_article = self._inherited(tag == "article" for tag in self.tags)
-        last_thread = {one.parent: at for at, one in enumerate(self.elements) if entries[at]}
-        announced = {}
-        for block in filter(None, self.blocks):
-            at = self.elements[block[0][0]].block
-            parent = self.elements[at].parent
-            if self.tags[at] in HEADINGS and at < last_thread.get(parent, 0):
-                if _DISCUSSION_HEADING.fullmatch("".join(text for _, text in block).strip()):
-                    announced.setdefault(parent, at)
+        for element, size in zip(self.elements, self.thread_sizes, strict=True):
+            yield size > 0 and element.tag == "article" and in_article[element.parent]
+
+    def _announced_comments(self) -> list[bool]:
+        """Each heading such as "3 comments" that boxes follow, with all up to the next like it."""
+        children, flags = defaultdict(list), [False] * len(self.elements)
         for at, element in enumerate(self.elements):
-            is_nested = element.tag == "article" and in_article[element.parent]
-            is_announced = announced.get(element.parent, at + 1) <= at
-            yield is_announced or is_nested and self.thread_sizes[at] > 0
+            children[element.parent].append(at)
+        announcing = {
+            self.elements[block[0][0]].block
+            for block in self.blocks
+            if _DISCUSSION_HEADING.fullmatch("".join(text for _, text in block).strip())
+        }
+        for parent in {self.elements[at].parent for at in announcing}:
+            level = None
+            for at, after in pairwise([*children[parent], 0]):
+                if at in announcing and self.tags[at] in HEADINGS and self.tags[after] in _BOX_TAGS:
+                    level = self.tags[at]
+                elif self.tags[at] == level:
+                    level = None
+                flags[at] = level is not None
+        return flags
 
     def _style(self, at: int) -> tuple[str, str | None]:
         return self.tags[at], self.elements[at].attributes.get("class")
@@ -303,4 +325,6 @@ class _Page:
             return is_twin and scores_well
         is_next_part = is_twin and (tag == "section" or self._is_named_article(at))
         shares_class = all(self._style(at)) and self._style(at) == self._style(best)
-        return scores_well or is_next_part or shares_class and score >= enough or tag in _PROSE_TAGS
+        runs_on = shares_class and score >= enough and not self._opens_with_heading(at)
+        is_prose = tag in _PROSE_TAGS and not self.thread_sizes[self.openers[at] or 0]
+        return scores_well or is_next_part or runs_on or is_prose

@@ -27,6 +27,9 @@ REMARK = "<p>Well, I, for one, think, truly, that this, too, is wrong, all wrong
 TALK = REMARK * 20
 SIGNED = f"<div class='k7'><span>Jo</span> <time>May</time>{REMARK}<a href='#'>Reply</a></div>"
 TEASER = f"<article><h2><a href='/'>Another story</a></h2>{REMARK}</article>"
+LINK_LED = "".join(
+    f"<div><p><a href='/'>{text[:1]}</a>{text[1:]}</p></div>" for text in PARAGRAPHS
+)
 HALVES = tagged("p", PARAGRAPHS[:2]), tagged("p", PARAGRAPHS[2:])
 
 LAYOUTS = {
@@ -61,6 +64,13 @@ LAYOUTS = {
     "header in main": f"{LINKS}<main><header>{HEADING}</header>{PROSE}</main>",
     "glued names": f"""<div id="cookiebar">{TALK}</div><div class="commentary">{HEADING}{PROSE}
         <ins class="adslot">Buy</ins><ol class="commentlist"><li>{TALK}</ol></div>""",
+    "listed comments": f"<div><div>{HEADING}{PROSE}</div><ul>{f'<li><b>Jo</b>{REMARK}' * 12}",
+    "plain bylines": f"<div>{HEADING}{PROSE}</div><div>{f'<div><p>Jo wrote:{REMARK}</div>' * 12}",
+    "one comment": f"<article>{HEADING}{PROSE}<div><h3>1 comment</h3><div>{REMARK}</div></div>",
+    "paragraphs led by links": f"""<div>{HEADING}{LINK_LED}<div><a href="/">Top</a></div></div>
+        <div>© Us, and them</div>""",
+    "a box like the article's": f"""<div class="box">{HEADING}{PROSE}</div>
+        <div class="box"><h3>About us</h3>{HALVES[0]}</div>""",
     "very deep": "<div>" * 20_000 + HEADING + PROSE + "</span>" * 20_000,
 }
 
