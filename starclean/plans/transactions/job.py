@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from starclean.operators.columns import LINE_NO
 from starclean.plans.transactions.cleaning import clean_transactions
 from starclean.plans.transactions.quality import quality_report
-from starclean.runtime.scratch import materialize
+from starclean.plans.transactions.repairs import with_first_reading
+from starclean.runtime.scratch import materialize, materialize_large
 from starclean.sources.csv_export import export_csv
 from starclean.sources.inputs import read_input
 from starclean.sources.tables import WEB_TRANSACTIONS
@@ -15,6 +16,11 @@ CLEAN_EXPORT = "transactions_clean"
 REPORT_EXPORT = "quality_report"
 
 
+def read_once(raw: DataFrame) -> DataFrame:
+    """The raw rows with their dates parsed, so that cleaning and the report share that work."""
+    return materialize_large(with_first_reading(raw))
+
+
 def export_cleaned(raw: DataFrame, output: str) -> DataFrame:
     """Clean the transactions, replace their CSV export under ``output`` and return them."""
     cleaned = clean_transactions(raw)
@@ -33,5 +39,5 @@ def export_report(raw: DataFrame, cleaned: DataFrame, output: str) -> DataFrame:
 
 def run_cleaning(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write both exports from a Parquet table or CSV files at ``source``; return the report."""
-    raw = read_input(spark, source, WEB_TRANSACTIONS)
+    raw = read_once(read_input(spark, source, WEB_TRANSACTIONS))
     return export_report(raw, export_cleaned(raw, output), output)

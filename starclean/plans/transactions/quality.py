@@ -95,7 +95,8 @@ def scorecard(raw: DataFrame) -> DataFrame:
 
 
 def _with_digest(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_digest", digest(data_columns(rows.columns)))
+    cells = (name for name in data_columns(rows.columns) if name not in repairs.FIRST_READING)
+    return rows.withColumn("_digest", digest(cells))
 
 
 def _sets_of_copies(judged: DataFrame, *verdicts: Column | str) -> DataFrame:

@@ -128,7 +128,7 @@ def transactions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight quality metrics before and after cleaning, also exported as CSV to a new folder."""
-    raw = _raw(spark, data_dir)
+    raw = job.read_once(_raw(spark, data_dir))
     return job.export_report(raw, cleaning.clean_transactions(raw), new_folder(spark, "quality"))
 
 

@@ -25,6 +25,7 @@ LABELLERS = {
     "order_status": partial(label_by_value, vocabulary=ORDER_STATUSES),
 }
 NUMBERS = ("quantity", "unit_price", "discount_rate", "transaction_amount")
+FIRST_READING = ("load_ts", "day_first")
 
 # The limits of a sound transaction: its quantity, how far its amount may be off, and its delay.
 QUANTITY_RANGE = (1, 20)
@@ -73,7 +74,9 @@ def with_reconciled_amount(rows: DataFrame) -> DataFrame:
 
 
 def with_first_reading(rows: DataFrame) -> DataFrame:
-    """Add ``load_ts`` and the ``day_first`` reading of the order date."""
+    """Add ``load_ts`` and the ``day_first`` reading of the order date, unless already there."""
+    if set(FIRST_READING) <= set(rows.columns):
+        return rows
     return rows.withColumns(
         {
             "load_ts": parse_timestamp(F.col("load_timestamp")),

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,6 +13,8 @@ from starclean.operators.constraints import check, count_violations, not_null
 from starclean.operators.dedup import drop_copies, first_by_key
 from starclean.operators.impute import fill_from_history, last_known_values
 from starclean.operators.lookup import lookup_where, rows_with_keys
+from starclean.plans.store import queries as store_queries
+from starclean.plans.store import star
 from starclean.sources.tables import use_idle_cores
 from tests.support import explained, settings
 
@@ -70,6 +73,22 @@ def test_only_the_needed_columns_are_read(spark, sample_dir, name, columns):
     assert set(re.findall(r"(\w+):", read)) == columns
 
 
+def test_the_quality_report_reads_its_source_once(spark, sample_dir, computed):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result = QUERIES["transactions_quality_report"](spark, sample_dir)
+        plans = "".join(explained(frame) for frame in [*computed, result])
+    assert plans.count("FileScan parquet") == 1
+
+
+def test_each_guarded_refresh_is_built_after_the_last_was_judged(spark, sample_dir, monkeypatch):
+    steps = Mock(build=Mock(wraps=star.prepare_refresh), publish=Mock(wraps=store_queries.publish))
+    monkeypatch.setattr(star, "prepare_refresh", steps.build)
+    monkeypatch.setattr(store_queries, "publish", steps.publish)
+    attempts = store_queries.guarded_refresh(spark, sample_dir).orderBy("attempt").collect()
+    assert [name for name, *_ in steps.method_calls] == ["build", "publish"] * 3
+    assert [attempt.published for attempt in attempts] == [True, False, True]
+
+
 def test_the_feed_filter_reaches_the_scan(spark, sample_dir):
     plan = explained(QUERIES["scan_csv_text"](spark, sample_dir), "formatted")
     assert "EqualTo(feed,store)" in plan and "Exchange" not in plan
