@@ -99,8 +99,9 @@ def _points(text: str) -> float:
 
 
 def _name_words(element: Element) -> set[str]:
-    names = " ".join(element.attributes.get(key) or "" for key in ("class", "id", "itemprop"))
-    names = _MODIFIER.sub("", names)
+    """The words that name an element. A heading's id only repeats its text, so it says nothing."""
+    keys = ("class", "itemprop") if element.tag in HEADINGS else ("class", "id", "itemprop")
+    names = _MODIFIER.sub("", " ".join(element.attributes.get(key) or "" for key in keys))
     return {*map(str.lower, _NAME_WORD.findall(names)), *_GLUED_WORD.findall(names.lower())}
 
 

@@ -71,6 +71,7 @@ LAYOUTS = {
         <div>© Us, and them</div>""",
     "a box like the article's": f"""<div class="box">{HEADING}{PROSE}</div>
         <div class="box"><h3>About us</h3>{HALVES[0]}</div>""",
+    "anchored title": f"<div><h2 id='related-work'>{TITLE}</h2>{PROSE}</div>",
     "very deep": "<div>" * 20_000 + HEADING + PROSE + "</span>" * 20_000,
 }
 
