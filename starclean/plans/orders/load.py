@@ -129,7 +129,7 @@ def load_batches(
                 options.gate(batch.summary)
             finished[batch.batch_no] = batch.fingerprint
             progress = {"run": run, "finished": list(finished.items())}
-            warehouse.commit(changes=batch.changes, progress={job: progress})
+            warehouse.commit(changes=batch.changes, progress={**batch.counters, job: progress})
             log.info("Finished %s", batch.summary)
 
 

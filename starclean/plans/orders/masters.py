@@ -12,11 +12,12 @@ from starclean.operators.dedup import first_by_key
 from starclean.operators.numbering import number_rows
 from starclean.plans.orders.schema import FACT_SALES, PRIMARY_KEYS, TABLES
 from starclean.runtime.parallel import for_each, together
-from starclean.sources.warehouse import Warehouse
+from starclean.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
 NATURAL_IDS = {"dim_customer": "customer_id", "dim_product": "product_id"}
+_COUNTER = "last_key_of_{}"
 
 
 def create_tables(warehouse: Warehouse, fact_schema: Schema = FACT_SALES) -> None:
@@ -54,13 +55,27 @@ def append_members(warehouse: Warehouse, table: str, additions: DataFrame) -> in
 
 
 def highest_key(warehouse: Warehouse, table: str) -> int:
-    """The largest stored primary key, after which new rows are numbered; 0 for an empty table."""
-    if not warehouse.folders(table):
+    """The largest stored primary key, after which new rows are numbered; 0 for an empty table.
+
+    The table is read only if its newest folder was committed without a ``key_counter``.
+    """
+    folders = warehouse.folders(table)
+    if not folders:
         return 0
+    counter = warehouse.progress(_COUNTER.format(table))
+    if counter and counter["folder"] == folders[-1]:
+        return counter["key"]
     [(highest,)] = warehouse.read(table).select(F.max(PRIMARY_KEYS[table])).collect()
     return highest or 0
 
 
+def key_counter(table: str, change: Change, last_key: int) -> dict[str, dict]:
+    """The progress to commit with a change that numbers a table's rows up to ``last_key``."""
+    if not change.added:
+        return {}
+    return {_COUNTER.format(table): {"folder": change.added[-1], "key": last_key}}
+
+
 def _keyed(table: str, members: DataFrame, after: int = 0) -> DataFrame:
     order = [LINE_NO, NATURAL_IDS[table]]
     return conform(number_rows(members, order, PRIMARY_KEYS[table], after), TABLES[table])

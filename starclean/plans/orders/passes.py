@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starclean.plans.orders import rules, staging
 from starclean.plans.orders.inputs import TIME_CELLS, fingerprint_batches
-from starclean.plans.orders.masters import highest_key
+from starclean.plans.orders.masters import highest_key, key_counter
 from starclean.plans.orders.policies import FactPolicy
 from starclean.plans.orders.run_log import BatchSummary, stage_entries, utc_now
 from starclean.plans.orders.schema import BATCH_PREFIX
@@ -21,12 +21,13 @@ _RAW_CELLS = ("customer_id", "product_id", "order_time_text", *TIME_CELLS, *rule
 
 
 class StagedBatch(NamedTuple):
-    """A batch with its input's fingerprint, what became of its rows, and its changes by table."""
+    """A batch with its input's fingerprint, what became of its rows, and what it commits."""
 
     batch_no: int
     fingerprint: str | None
     summary: BatchSummary
     changes: Mapping[str, Change]
+    counters: Mapping[str, dict]
 
 
 def stage_batches(
@@ -36,10 +37,11 @@ def stage_batches(
     started_at = utc_now()
     rows = rows.where(F.col("batch_no").isin(*batch_sizes))
     priced, rejected = _validate(warehouse, rows)
+    last_reject_id = highest_key(warehouse, "quarantine")
     facts, rejects, days, last_run_id, fingerprints = together(
         warehouse.spark,
         lambda: policy.stage(warehouse, priced),
-        lambda: staging.stage_rejects(warehouse, rejected),
+        lambda: staging.stage_rejects(warehouse, rejected, last_reject_id),
         lambda: staging.orders_per_day(priced),
         lambda: highest_key(warehouse, "run_log"),
         lambda: fingerprint_batches(rows),
@@ -63,7 +65,9 @@ def stage_batches(
             rows_rejected=changes["quarantine"].growth(folder_rows),
             rows_loaded=changes["fact_sales"].growth(folder_rows),
         )
-        batches.append(StagedBatch(batch_no, fingerprints.get(batch_no), summary, changes))
+        last_reject_id += summary.rows_rejected
+        counter = key_counter("quarantine", changes["quarantine"], last_reject_id)
+        batches.append(StagedBatch(batch_no, fingerprints.get(batch_no), summary, changes, counter))
     return _with_log_entries(warehouse, batches)
 
 
@@ -80,6 +84,9 @@ def _validate(warehouse: Warehouse, rows: DataFrame) -> tuple[DataFrame, DataFra
 def _with_log_entries(warehouse: Warehouse, batches: list[StagedBatch]) -> list[StagedBatch]:
     entries = stage_entries(warehouse, [batch.summary for batch in batches])
     return [
-        batch._replace(changes={**batch.changes, "run_log": entry})
+        batch._replace(
+            changes={**batch.changes, "run_log": entry},
+            counters={**batch.counters, **key_counter("run_log", entry, batch.summary.run_id)},
+        )
         for batch, entry in zip(batches, entries, strict=True)
     ]

@@ -99,5 +99,6 @@ def _load_recovered(warehouse: Warehouse, recovered: DataFrame, job: str) -> Non
             "fact_sales": Change(staging.folders_in(facts)),
             "dim_date": Change(staging.folders_in(dates)),
             "run_log": entry,
-        }
+        },
+        progress=masters.key_counter("run_log", entry, summary.run_id),
     )

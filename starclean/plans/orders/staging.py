@@ -16,7 +16,6 @@ from starclean.operators.dimensions import with_calendar
 from starclean.operators.lookup import near_keys, rows_with_keys
 from starclean.operators.numbering import number_rows
 from starclean.plans.orders import rules
-from starclean.plans.orders.masters import highest_key
 from starclean.plans.orders.schema import DIM_DATE, FACT_SALES, QUARANTINE_IN_FULL, batch_name
 from starclean.runtime.scratch import materialize
 from starclean.sources.warehouse import Change, Warehouse
@@ -25,9 +24,8 @@ from starclean.sources.warehouse import Change, Warehouse
 BatchChanges = dict[int, Change]
 
 
-def stage_rejects(warehouse: Warehouse, rejected: DataFrame) -> BatchChanges:
-    """Write the rejected rows, with quarantine ids that continue the stored ones."""
-    after = highest_key(warehouse, "quarantine")
+def stage_rejects(warehouse: Warehouse, rejected: DataFrame, after: int) -> BatchChanges:
+    """Write the rejected rows, with quarantine ids that continue ``after`` the stored ones."""
     source = {"source_batch": batch_name(F.col("batch_no")), "source_line": F.col(LINE_NO)}
     cells = [name for name in QUARANTINE_IN_FULL if name != "quarantine_id"]
     entries = rejected.withColumns(source).selectExpr("batch_no", *cells)

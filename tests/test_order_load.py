@@ -11,8 +11,9 @@ from starclean.plans.orders.audit import warehouse_integrity
 from starclean.plans.orders.policies import ACCEPT_CORRECTIONS, INSERT_ONLY
 from starclean.plans.orders.replay import replay_quarantine
 from starclean.plans.orders.reports import load_times, net_sales_by_segment
-from starclean.plans.orders.schema import TABLES
+from starclean.plans.orders.schema import PRIMARY_KEYS, TABLES
 from starclean.sources.csv_export import read_export
+from starclean.sources.maintenance import compact
 from starclean.sources.tables import RAW_SCHEMAS, WrongSource, read_table
 from starclean.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -261,3 +262,36 @@ def test_repairs_load_what_they_mend_once_and_report_the_rest(spark, tmp_path, l
     ignored = rows_of(warehouse.read(repair.IGNORED).select("line_no", "why"))
     assert ignored == [(0, "no_rejected_row"), (4, "unknown_column"), (7, "superseded")]
     assert rows_of(warehouse.read("quarantine")) == quarantine and broken(warehouse) == {}
+
+
+def rejecting_source(folder):
+    """Three batches, of which the first has two rejects and the last has one."""
+    rejects = [order(line, batch, "X", quantity="-1") for line, batch in ((1, 1), (2, 1), (4, 3))]
+    return small_source(folder, [*rejects, order(3, 2, "A")])
+
+
+def stored_keys(warehouse, name):
+    return sorted(key for (key,) in warehouse.read(name).select(PRIMARY_KEYS[name]).collect())
+
+
+@pytest.mark.parametrize("options", [load.DEFAULT_OPTIONS, load.BACKFILL])
+def test_audit_ids_continue_without_reading_the_audit_tables(
+    spark, tmp_path, location, monkeypatch, options
+):
+    load.run_load(spark, rejecting_source(tmp_path), location, options)
+    reopened = Warehouse(spark, location)
+    assert [stored_keys(reopened, name) for name in load.AUDIT_TABLES] == [[1, 2, 3]] * 2
+    monkeypatch.setattr(reopened, "read", lambda name: pytest.fail(f"{name} was read"))
+    assert [masters.highest_key(reopened, name) for name in load.AUDIT_TABLES] == [3, 3]
+
+
+def test_audit_ids_continue_after_rows_from_elsewhere_and_compaction(spark, tmp_path, location):
+    source = rejecting_source(tmp_path)
+    warehouse = load.run_load(spark, source, location, load.BACKFILL)
+    last = warehouse.read("quarantine").where("quarantine_id = 3")
+    warehouse.append("quarantine", last.withColumn("quarantine_id", last.quarantine_id + 7))
+    assert masters.highest_key(warehouse, "quarantine") == 10
+    compact(warehouse)
+    again = load.run_load(spark, source, location, load.BACKFILL)
+    assert stored_keys(again, "quarantine") == [1, 2, 3, 10, 11, 12, 13]
+    assert stored_keys(again, "run_log") == [1, 2, 3, 4, 5, 6]
