@@ -41,7 +41,7 @@ from starclean.sources.tables import (
 from starclean.sources.warehouse import Warehouse, WrongWarehouse
 from starclean.streaming import arrivals
 from starclean.streaming import orders as order_streams
-from starclean.streaming.store_logs import ingest_csv_files, keep_first_sales
+from starclean.streaming.store_logs import FIRST_SALES, ingest_csv_files, keep_first_sales
 from starclean.streaming.transactions import monitor_lateness
 
 log = logging.getLogger(__name__)
@@ -140,7 +140,8 @@ def verify(spark: SparkSession, args: Arguments) -> None:
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Merge a warehouse's small folders, and print those that are no longer in use."""
     warehouse = _open(spark, args.warehouse)
-    log.info("Folders merged per table: %s", maintenance.compact(warehouse))
+    merged = maintenance.compact(warehouse, keys={FIRST_SALES: "sale_id"})
+    log.info("Folders merged per table: %s", merged)
     for location in maintenance.unused_folders(warehouse):
         print(location)
 

@@ -1,18 +1,27 @@
 """Keeping a warehouse quick to read although every batch and micro-batch adds folders to it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starclean.operators.columns import quoted
+from starclean.operators.numbering import number_rows
 from starclean.runtime import storage
 from starclean.runtime.parallel import for_each
+from starclean.sources.merge import FULL_FOLDER_ROWS
 from starclean.sources.warehouse import Change, Warehouse
 
-# A folder with at least this many rows is large enough to be left alone.
-FULL_FOLDER_ROWS = 10_000_000
-
 
-def compact(warehouse: Warehouse, full_folder_rows: int = FULL_FOLDER_ROWS) -> dict[str, int]:
-    """Rewrite each table's small folders as one, and return how many were merged per table.
+def compact(
+    warehouse: Warehouse,
+    full_folder_rows: int = FULL_FOLDER_ROWS,
+    keys: Mapping[str, str] | None = None,
+) -> dict[str, int]:
+    """Rewrite each table's small folders as full ones, and return how many were merged per table.
 
+    The new folders are sorted ranges of the table's first column, or of the one named in ``keys``,
+    so later batches still skip most files and a correction still rewrites one bounded folder.
     No row changes, and readers see all tables either before or after.
     """
 
@@ -23,7 +32,9 @@ def compact(warehouse: Warehouse, full_folder_rows: int = FULL_FOLDER_ROWS) -> d
             return Change()
         # The files' own schema also has the columns that are stored beyond the declared ones.
         rows = warehouse.spark.read.parquet(*map(warehouse.path, small))
-        return Change([warehouse.write(table, rows.hint("rebalance"))], small)
+        key = (keys or {}).get(table, next(iter(warehouse.schema(table))))
+        ranges = _in_key_ranges(rows, quoted(key), full_folder_rows)
+        return Change(list(warehouse.write_split(table, ranges, "_folder").values()), small)
 
     tables = {table: warehouse.folders(table) for table in warehouse.table_names()}
     changes = for_each(warehouse.spark, merge_small, tables)
@@ -49,6 +60,14 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
     return unused
 
 
+def _in_key_ranges(stored: DataFrame, key: str, size: int) -> DataFrame:
+    """Give each run of ``size`` rows in key order a ``_folder``. Ties go by their stored place."""
+    place = F.struct(F.xxhash64("_metadata.file_path"), "_metadata.row_index")
+    numbered = number_rows(stored.withColumn("_place", place), [key, "_place"], "_row")
+    ranged = numbered.withColumn("_folder", F.expr(f"(_row - 1) DIV {size}"))
+    return ranged.drop("_place", "_row").sortWithinPartitions("_folder", key)
+
+
 def _subfolders(warehouse: Warehouse, folder: str) -> list[str]:
     names = storage.list_names(warehouse.spark, warehouse.path(folder))
     return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]

@@ -20,6 +20,9 @@ from starclean.runtime.parallel import together
 from starclean.runtime.scratch import materialize, materialize_large
 from starclean.sources.warehouse import Change, Warehouse, folder_of
 
+# The rows of a full folder, and so the most that replacing one row writes again.
+FULL_FOLDER_ROWS = 250_000
+
 
 class _Span(NamedTuple):
     """A folder, the step that adds it unless it is stored, and the step that drops it, if any."""
@@ -43,7 +46,7 @@ class Merge:
     key: str
     rank: Column
     keep_lowest: Sequence[str] = ()
-    folder_rows: int = 250_000
+    folder_rows: int = FULL_FOLDER_ROWS
 
     def stage(self, offers: DataFrame) -> Change:
         """Write what offers with one row per key change, ready to be committed."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starclean.runtime import scratch, storage
 from starclean.sources import maintenance
 from starclean.sources.merge import Merge
-from starclean.sources.warehouse import Change, Warehouse
+from starclean.sources.warehouse import Change, Warehouse, folder_of
 from tests.support import in_order, rows_of, table
 
 
@@ -115,6 +115,36 @@ def test_compaction_merges_small_folders_and_changes_no_row(spark, location):
     assert all(Path(folder).is_dir() for folder in unused)
 
 
+def test_compaction_leaves_key_ranges_that_a_correction_rewrites_singly(spark, location):
+    warehouse = Warehouse(spark, location)
+    warehouse.create_if_absent({"t": {"id": "bigint", "version": "int"}})
+    rows = spark.range(250).selectExpr("id", "1 AS version", "id % 5 AS batch")
+    batches = warehouse.write_split("t", rows, "batch")
+    warehouse.commit(changes={"t": Change(list(batches.values()))})
+
+    assert maintenance.compact(warehouse, full_folder_rows=100) == {"t": 5}
+    by_folder = warehouse.read("t").groupBy(folder_of("_metadata.file_path").alias("folder"))
+    ranges = by_folder.agg(F.min("id"), F.max("id"), F.count("*")).drop("folder")
+    assert sorted(ranges.collect()) == [(0, 99, 100), (100, 199, 100), (200, 249, 50)]
+    assert maintenance.compact(warehouse, full_folder_rows=100) == {}
+    correction = spark.range(222, 223).withColumn("version", F.lit(2))
+    change = Merge(warehouse, "t", "id", F.col("version")).stage(correction)
+    assert warehouse.folder_rows(change.added).total() == 50
+
+
+def test_compaction_by_a_named_key_splits_repeats_and_keeps_nulls(spark, location):
+    warehouse = Warehouse(spark, location)
+    warehouse.create_if_absent({"t": {"id": "bigint", "code": "string"}})
+    rows = spark.range(10).selectExpr("id", "IF(id % 5 = 0, NULL, 'hot') AS code")
+    for _ in range(3):
+        warehouse.append("t", rows)
+    assert maintenance.compact(warehouse, 12, keys={"t": "code"}) == {"t": 3}
+    assert sorted(warehouse.folder_rows(warehouse.folders("t")).values()) == [6, 12, 12]
+    without_code = warehouse.read("t").where("code IS NULL")
+    assert without_code.select(folder_of("_metadata.file_path")).distinct().count() == 1
+    assert rows_of(warehouse.read("t")) == rows_of(rows.union(rows).union(rows))
+
+
 def test_markers_hidden_folders_and_empty_files_are_not_data(spark, tmp_path):
     folder = tmp_path / "_raw tables" / "sales"
     for name in ("day=1/a.parquet", "day=1/.a.crc", "_SUCCESS", "_spark_metadata/0", "empty"):
