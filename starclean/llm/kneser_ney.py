@@ -9,7 +9,7 @@ Probabilities and back-off weights are folded into one weight per n-gram (Heafie
 the plain sum of the weights of its n-grams. Each can therefore be looked up on a different machine.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -88,15 +88,7 @@ def train(
         for size in range(order - 1, 0, -1):
             counts[size] = work.store(shards.sum_by_key(counts[size + 1], _continuations))
         words, tokens = _word_probabilities(counts.pop(1))
-        shares = [
-            shards.address(
-                shards.send(table, partial(_by_context, size)),
-                partial(_shares, size, order, _table_discounts(table), min_count),
-            )
-            for size, table in counts.items()
-        ]
-        by_ending = reduce(DataFrame.union, shares).repartitionById(shards.count, "shard")
-        weights = store(shards.sum_by_key(by_ending, partial(_weights, context.broadcast(words))))
+        weights = store(_estimate(shards, counts, context.broadcast(words), min_count))
 
     # The uses of all longer n-grams, as n-grams and as contexts, add up to this many per token.
     frequent = (2 * order - 3) * tokens // head_size + 1
@@ -141,6 +133,10 @@ def _word(codes: np.ndarray, place: int) -> np.ndarray:
     return (codes >> _shift(place) & _SLOTS - 1).astype(np.int32)
 
 
+def _context(codes: np.ndarray, size: int) -> np.ndarray:
+    return codes >> _shift(size - 2) << _shift(size - 2)
+
+
 def _is_word(hashes: np.ndarray) -> np.ndarray:
     return hashes << _BITS == 0
 
@@ -167,18 +163,21 @@ def _ngrams(slots: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarr
 
 
 def _occurrences(order: int, batches: Batches) -> Iterator[Columns]:
-    """(hash, count, uses) of the longest n-grams, whose count is simply their number of uses."""
+    """(hash, count) of the longest n-grams.
+
+    An n-gram's first tally is its count and its last is its uses. For the longest these are equal,
+    so they are shuffled and stored with only one.
+    """
     for batch in batches:
         for part in slices(batch["text"]):
             slots, lengths = _marked_slots(as_bytes(batch["text"][part]), order)
-            hashes, uses = count_keys(_ngrams(slots, lengths, order)[0])
-            yield hashes, uses, uses
+            yield count_keys(_ngrams(slots, lengths, order)[0])
 
 
 def _continuations(batches: Batches) -> Iterator[Columns]:
     """The n-grams one word shorter, which count the different words that precede them."""
-    for hashes, counts, uses in chunks(batches):
-        yield hashes << _BITS, np.ones_like(counts), uses
+    for hashes, *_, uses in chunks(batches):
+        yield hashes << _BITS, np.ones_like(uses), uses
 
 
 def _discounts(ngrams_by_count: np.ndarray) -> np.ndarray:
@@ -197,7 +196,7 @@ def _count_of_counts(counts: np.ndarray) -> np.ndarray:
 
 def _table_discounts(table: DataFrame) -> np.ndarray:
     def tally(batches: Batches) -> Iterator[Columns]:
-        return ((np.arange(6), _count_of_counts(counts)) for _, counts, _ in chunks(batches))
+        return ((np.arange(6), _count_of_counts(counts)) for _, counts, *_ in chunks(batches))
 
     totals = as_rows(table, tally, "count", "ngrams").groupBy("count").sum("ngrams").collect()
     return _discounts(np.array([dict(totals).get(count, 0) for count in range(6)]))
@@ -219,11 +218,38 @@ def _word_probabilities(table: DataFrame) -> tuple[np.ndarray, int]:
     return np.concatenate((np.ones(_END), mass / mass.sum())), tokens
 
 
-def _by_context(size: int, batches: Batches) -> Iterator[Columns]:
-    for hashes, counts, uses in chunks(batches):
+def _estimate(
+    shards: Shards, counts: Mapping[int, DataFrame], words: Broadcast, min_count: int
+) -> DataFrame:
+    """A packed table of (hash, weight, uses), from the counted n-grams of each size."""
+    order, by_context, shares = max(counts), {}, {}
+    for size, table in counts.items():
+        pool_below = min_count if size == order else 0
+        by_context[size] = shards.send(table, partial(_by_context, size, pool_below))
+        shares[size] = partial(_shares, size, order, _table_discounts(table), min_count)
+    if order == 2:
+        # Pairs back off to words, which every task holds, and no pair is a context as well.
+        # So each weight is complete in the shard of its context.
+        of_pairs = shares[2]
+        return packed(by_context[2], lambda batches: _weights(words, of_pairs(batches)))
+    addressed = (shards.address(by_context[size], shares[size]) for size in counts)
+    by_ending = reduce(DataFrame.union, addressed).repartitionById(shards.count, "shard")
+    return shards.sum_by_key(
+        by_ending, lambda batches: _weights(words, merged(batches, in_key_order))
+    )
+
+
+def _by_context(size: int, pool_below: int, batches: Batches) -> Iterator[Columns]:
+    """(context, last word, tallies) of each n-gram.
+
+    Those with a count under ``pool_below`` get no weight and only add to their context's totals,
+    so they travel as one record per context, without a last word.
+    """
+    for hashes, *tallies in chunks(batches):
         codes = hashes * _UNHASH
-        contexts = codes >> _shift(size - 2) << _shift(size - 2)
-        yield contexts * GOLDEN, _word(codes, size - 1), counts, uses
+        codes = np.where(tallies[0] < pool_below, _context(codes, size), codes)
+        codes, *tallies = add_up(codes, *tallies)
+        yield _context(codes, size) * GOLDEN, _word(codes, size - 1), *tallies
 
 
 def _shares(
@@ -233,9 +259,11 @@ def _shares(
 
     An n-gram is keyed by its last two words, which brings it together with the one it backs off to.
     """
-    for contexts, last_words, counts, uses in merged(batches, in_key_order):
+    for contexts, last_words, *tallies in merged(batches, in_key_order):
+        counts, uses = tallies[0], tallies[-1]
         starts, sizes = equal_runs(contexts)
-        taken = np.where(counts < min_count, counts, discounts[np.minimum(counts, 3)])
+        is_rare = (counts < min_count) | (last_words == 0)
+        taken = np.where(is_rare, counts, discounts[np.minimum(counts, 3)])
         totals = np.add.reduceat(counts, starts)
         back_offs = (np.add.reduceat(taken, starts) / totals).astype(np.float32)
         yield (
@@ -246,7 +274,7 @@ def _shares(
             back_offs,
             np.add.reduceat(uses, starts),
         )
-        kept = np.flatnonzero((counts >= min_count) | (size < order))
+        kept = np.flatnonzero(~is_rare | (size < order))
         context = run_numbers(sizes)[kept]
         codes = contexts[kept] * _UNHASH | last_words[kept].astype(np.uint64) << _shift(size - 1)
         yield (
@@ -259,15 +287,15 @@ def _shares(
         )
 
 
-def _weights(words: Broadcast, batches: Batches) -> Iterator[Columns]:
+def _weights(words: Broadcast, shares: Iterable[Columns]) -> Iterator[Columns]:
     """A context weighs its back-off, and an n-gram what it gains over backing off."""
-    for endings, codes, sizes, own, back_offs, uses in merged(batches, in_key_order):
+    for endings, codes, sizes, own, back_offs, uses in shares:
         lower = words.value[_word(endings * _UNHASH, 1)]
         pairs, triples = sizes == 2, sizes == 3
         of_pairs = own[pairs] + back_offs[pairs] * lower[pairs]
         lower[triples] = of_pairs[np.searchsorted(endings[pairs], endings[triples])]
         weights = np.where(sizes == 0, np.log(back_offs), np.log1p(own / (back_offs * lower)))
-        yield codes.view(np.uint64) * GOLDEN, _in_units(weights), uses
+        yield in_key_order(codes.view(np.uint64) * GOLDEN, _in_units(weights), uses)
 
 
 def _part_of_model(frequent: int, head: bool, batches: Batches) -> Iterator[Columns]:

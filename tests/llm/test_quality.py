@@ -4,14 +4,18 @@ import math
 import re
 import string
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starclean.llm import kneser_ney
 from starclean.llm.quality import COUNTS, Band, judge_quality, keep_good
+from starclean.llm.shards import payload_rows
 from starclean.llm.texts import AS_WRITTEN, hash_words
 from tests.llm.support import ODD_ROWS, bag, documents, edited, prose, words_of
+from tests.support import explained
 
 
 def discounts(counts):
@@ -54,7 +58,9 @@ def textbook_log_probabilities(texts, order, min_count):
     }
 
 
-@pytest.mark.parametrize("order, min_count, head_size", [(2, 2, 500), (3, 1, 10**6), (3, 2, 2000)])
+@pytest.mark.parametrize(
+    "order, min_count, head_size", [(2, 2, 500), (2, 4, 500), (3, 1, 10**6), (3, 2, 2000)]
+)
 def test_scores_equal_the_textbook_model_wherever_the_head_ends(spark, order, min_count, head_size):
     rows = [(seed, prose(seed % 50, lang="eo")) for seed in range(60)] + ODD_ROWS
     docs = documents(spark, rows)
@@ -68,6 +74,25 @@ def test_scores_equal_the_textbook_model_wherever_the_head_ends(spark, order, mi
         assert found == pytest.approx(expected[row.text], rel=1e-4, abs=2e-3)
 
 
+def test_counted_pairs_are_weighed_after_one_shuffle(spark):
+    docs = documents(spark, [(seed, prose(seed)) for seed in range(5)] + ODD_ROWS)
+    with patch.object(kneser_ney, "store", wraps=kneser_ney.store) as stored:
+        kneser_ney.train(docs)
+    [weights] = stored.call_args.args
+    assert explained(weights).count("Exchange") == 1
+
+
+def test_rare_pairs_travel_as_one_count_per_context():
+    texts = pa.record_batch({"text": ["a b"] * 2 + [f"a w{n}" for n in range(50)]})
+    [pairs] = kneser_ney._occurrences(2, [texts])
+    [(contexts, _, counts)] = kneser_ney._by_context(2, 2, payload_rows(*pairs))
+    by_context = defaultdict(list)
+    for context, count in zip(contexts, counts):
+        by_context[context].append(count)
+    assert sorted(max(by_context.values(), key=len)) == [2, 50]
+    assert counts.sum() == 3 * 52
+
+
 def plain_counts(text):
     words, text = words_of(text), text or ""
     lines = [line for line in text.split("\n") if words_of(line)]
