Shuffle less to name each sale's store as of its day

Symptom: store_sales_as_of wrote and read 163 MB of shuffle for 15 MB of logs, and broadcast a 63 MB table that grows with stores times days.
Evidence: lines crossed the deduplication as text (97 MB), the location dimension was built a second time (11 MB), names were counted by spelling and again once tidied (24 MB), and the store-by-day table took two shuffles (8 MB).
Fix: shuffle values once and in their final form: type lines and tidy names before grouping them, reuse the star's locations, and match facts directly to their store's periods, which are broadcast only if measured small and salted otherwise.
Effect: at 1 GB of input CPU 709 -> 559 s, shuffle 2.14 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.47 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 2318 -> 1730 s, shuffle 12.78 -> 7.23 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 3.20 GB, longest task 21 -> 37 s, peak JVM execution memory of a task 671 -> 570 MB; with hot keys, at 1 GB of input CPU 741 -> 556 s, shuffle 2.16 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.46 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -64,6 +64,16 @@ def lookup_where(
     return joined.unionByName(rows.where(~holds(needed)), allowMissingColumns=True)
 
 
+def lookup_matching(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], matches: Column, spread_by: str = LINE_NO
+) -> DataFrame:
+    """``lookup`` in a table with a few rows per key, among which ``matches`` chooses."""
+    if fits_broadcast(table):
+        return _join_matching(rows, F.broadcast(table), on, matches)
+    spread, copied = _with_salt(rows, table, on, _hot_keys(rows, on), spread_by)
+    return _join_matching(spread, copied, [*on, "_salt"], matches).drop("_salt")
+
+
 def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``table`` whose unique key is among ``keys``.
 
@@ -107,6 +117,16 @@ def _in_bytes(setting: str) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)
 
 
+def _join_matching(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], matches: Column
+) -> DataFrame:
+    """A left join on equal keys and a further condition, with each key column only once."""
+    offered = {name: f"_offered_{place}" for place, name in enumerate(on)}
+    same_keys = [F.col(quoted(name)) == F.col(other) for name, other in offered.items()]
+    joined = rows.join(table.withColumnsRenamed(offered), [*same_keys, matches], "left")
+    return joined.drop(*offered.values())
+
+
 def _key_hash(on: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(quoted(name)).cast("string") for name in on))
 
@@ -126,7 +146,15 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot_keys: DataFrame, spread_by: str
 ) -> DataFrame:
-    """A shuffled left join in which the table rows of a hot key are copied to each of its pieces.
+    """A shuffled left join in which no hot key overloads a task."""
+    spread, copied = _with_salt(rows, table, on, hot_keys, spread_by)
+    return spread.join(copied, [*on, "_salt"], "left").drop("_salt")
+
+
+def _with_salt(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot_keys: DataFrame, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt``. The table rows of a hot key are copied to each of its pieces.
 
     The salt is a hash rather than a random number, so a retried task sends each row to the same
     place.
@@ -139,4 +167,4 @@ def _salted_join(
 
     spread = salted(rows, F.pmod(F.xxhash64(spread_by), pieces))
     copied = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(copied, [*on, "_salt"], "left").drop("_salt")
+    return spread, copied

@@ -50,10 +50,11 @@ def with_tidy_text(rows: DataFrame, *columns: str) -> DataFrame:
 def first_lines(logs: DataFrame, *columns: str) -> DataFrame:
     """The first line of each raw sale id, typed, with its ``copies``.
 
-    A line is shuffled whole, so name the ``columns`` if only some are needed.
+    A line is shuffled whole, so name the ``columns`` if only some are needed. It is typed first,
+    because dates and numbers take less room than their text.
     """
     needed = logs.select(LINE_NO, "sale_id", *columns) if columns else logs
-    return with_typed_values(first_by_key(needed, "sale_id"))
+    return first_by_key(with_typed_values(needed), "sale_id")
 
 
 def mark_sales(lines: DataFrame, drop_for: Collection[str] = tuple(DEFECTS)) -> DataFrame:

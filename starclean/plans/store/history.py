@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starclean.functions.text import UNKNOWN
 from starclean.operators.columns import LINE_NO
 from starclean.operators.dedup import COPIES, drop_copies
-from starclean.operators.lookup import lookup_each
+from starclean.operators.lookup import lookup_each, lookup_matching
 from starclean.plans.refresh import Star
 from starclean.plans.store.cleaning import mark_sales, with_tidy_text
 from starclean.plans.store.star import dim_location, stage_lines
@@ -22,17 +22,19 @@ from starclean.sources.warehouse import Warehouse
 HISTORY = "dim_location_history"
 
 
-def name_history(staged: DataFrame) -> DataFrame:
+def name_history(staged: DataFrame, locations: DataFrame | None = None) -> DataFrame:
     """One row per store and period with one ``branch``, from ``valid_from`` up to ``valid_to``.
 
     A store's periods cover all its sales without overlap. One that never kept a name for two
-    trading days has a single period, under its name in the location dimension.
+    trading days has a single period, under its name in the location dimension. Pass that as
+    ``locations`` if it is already built from the same lines.
     """
     lines = mark_sales(staged).where("store_code IS NOT NULL")
+    if locations is None:
+        locations = dim_location(lines)
     sales = lines.where("is_sale").select(LINE_NO, "store_code", "sale_date", "branch")
     opened = sales.groupBy("store_code").agg(F.min("sale_date").alias("opened"))
-    stores = dim_location(lines).join(opened, "store_code")
-    stores = stores.withColumnRenamed("branch", "first_branch")
+    stores = locations.join(opened, "store_code").withColumnRenamed("branch", "first_branch")
     in_turn = Window.partitionBy("store_code").orderBy("sale_date")
     periods = stores.join(_renamings(sales), "store_code", "left").withColumns(
         {"version_no": F.row_number().over(in_turn), "valid_to": F.lead("sale_date").over(in_turn)}
@@ -56,10 +58,9 @@ def _renamings(sales: DataFrame) -> DataFrame:
     sales, not for a renaming.
     """
     names = (
-        with_tidy_text(drop_copies(sales), "branch")
+        drop_copies(with_tidy_text(sales, "branch"))
         .where(F.col("branch") != UNKNOWN)
-        .groupBy("store_code", "sale_date", "branch")
-        .agg(F.struct(-F.sum(COPIES), F.min(LINE_NO)).alias("standing"))
+        .withColumn("standing", F.struct(-F.col(COPIES), LINE_NO))
     )
     commonest = F.expr("min_by(branch, standing) AS branch")
     days = names.groupBy("store_code", "sale_date").agg(commonest)
@@ -82,18 +83,15 @@ def run_history(spark: SparkSession, source: str, warehouse: str) -> None:
 def sales_as_of(star: Star) -> DataFrame:
     """Each fact with its store's name on the day of the sale, and the store's current name.
 
-    Periods are matched to each store's distinct days, so the facts only need an equal-key join.
+    Each fact picks among its store's few periods. That table grows with stores and renamings, not
+    with days or sales, and the facts are not shuffled as long as it can be broadcast.
     """
     facts, history = star["fact_sales"], materialize(star[HISTORY])
     calendar = star["dim_date"].selectExpr("date_id", "full_date AS sale_date")
     current = history.where("is_current").selectExpr("store_code", "branch AS current_branch")
-    days = facts.select("store_code", "date_id").distinct().join(calendar, "date_id")
-    names = (
-        days.join(history.join(current, "store_code"), "store_code")
-        .where("valid_from <= sale_date AND (is_current OR sale_date < valid_to)")
-        .select("store_code", "date_id", "version_no", "branch", "current_branch")
-    )
-    tables = {("date_id",): calendar, ("store_code", "date_id"): materialize(names)}
-    return lookup_each(facts, tables, spread_by="sale_id").select(
+    periods = materialize(history.drop("province", "region").join(current, "store_code"))
+    dated = lookup_each(facts, {("date_id",): calendar}, spread_by="sale_id")
+    in_period = F.expr("valid_from <= sale_date AND (is_current OR sale_date < valid_to)")
+    return lookup_matching(dated, periods, ["store_code"], in_period, spread_by="sale_id").select(
         *"sale_id store_code sale_date version_no branch current_branch total_amount".split()
     )

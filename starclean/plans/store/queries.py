@@ -120,8 +120,9 @@ def store_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_sales_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with the name that its store had on that day, and the name that it has now."""
     staged = star.stage_lines(_logs(spark, data_dir))
-    tables = {**star.build_star(staged), history.HISTORY: history.name_history(staged)}
-    return as_result(history.sales_as_of(tables))
+    tables = star.build_star(staged)
+    names = history.name_history(staged, tables["dim_location"])
+    return as_result(history.sales_as_of({**tables, history.HISTORY: names}))
 
 
 def store_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:

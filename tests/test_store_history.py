@@ -1,9 +1,17 @@
-"""Renamings are told from misdated sales."""
+"""Renamings are told from misdated sales, and each sale gets the name of its day."""
 
+from contextlib import nullcontext
 from datetime import date
+from unittest.mock import patch
 
-from starclean.plans.store.queries import store_attribute_history
-from tests.support import rows_of, write_tables
+import pytest
+
+from starclean.operators import lookup
+from starclean.plans.store import history as store_history
+from starclean.plans.store.cleaning import first_lines
+from starclean.plans.store.queries import store_attribute_history, store_sales_as_of
+from starclean.sources.tables import read_table
+from tests.support import explained, paths_of_large_tables, rows_of, settings, table, write_tables
 
 
 def test_a_name_counts_from_two_days_in_a_row_and_may_return(spark, tmp_path):
@@ -21,3 +29,83 @@ def test_a_name_counts_from_two_days_in_a_row_and_may_return(spark, tmp_path):
         ("A", 3, "Old", date(2026, 1, 10), None),
         ("B", 1, "Once", date(2026, 1, 5), None),
     ]
+
+
+def write_logs(folder, lines):
+    names = "line_no", "quantity", "sale_id", "store_code", "sale_date", "branch"
+    logs = [dict(zip(names, (number, "1", *line))) for number, line in enumerate(lines)]
+    return write_tables(folder, store_logs=logs)
+
+
+def test_sales_are_named_in_place_however_many_days_their_stores_trade(spark, tmp_path):
+    lines = [
+        (f"{store}{day}", store, f"2026-01-{day:02}", "Name")
+        for store in "ABCDEFGH"
+        for day in range(1, 29)
+    ]
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "0"}),
+        patch.object(lookup, "BROADCAST_LIMIT_BYTES", 5000),
+        patch.object(store_history, "dim_location", wraps=store_history.dim_location) as rebuilt,
+    ):
+        named = store_sales_as_of(spark, write_logs(tmp_path, lines))
+        assert "hashpartitioning" not in explained(named)
+    assert not rebuilt.called
+    assert rows_of(named.select("version_no", "branch")) == [(1, "Name")] * len(lines)
+
+
+def test_lines_are_typed_before_they_are_shuffled(spark, sample_dir):
+    lines = first_lines(read_table(spark, sample_dir, "store_logs"), "store_code")
+    after, _, before = explained(lines).partition("Exchange")
+    assert "upper(" in before and "upper(" not in after
+
+
+def test_resends_spellings_and_gaps_change_no_name(spark, tmp_path):
+    # The unreadable dates are made up for this test.
+    lines = [
+        ("1", "A", "2026-01-01", "Stray"),
+        ("2", " a", "2026-01-01", " old"),
+        ("3", "A", "2026-01-01", "OLD"),
+        ("3", "A", "not a date", "Stray"),
+        ("4", "A", "2026-01-02", "unknown"),
+        (None, "A", "2026-01-02", "Old"),
+        (None, "A", "2026-01-03", "Stray"),
+        ("5", None, "2026-01-02", "Old"),
+        ("6", "A", "99/99/9999", "Old"),
+        ("6", "A", "2026-01-02", "Old"),
+        ("7", "B", "2026-01-02", None),
+    ]
+    named = store_sales_as_of(spark, write_logs(tmp_path, lines))
+    assert rows_of(named.select("sale_id", "store_code", "branch", "current_branch")) == [
+        *((sale_id, "A", "Old", "Old") for sale_id in "1234"),
+        ("5", None, None, None),
+        ("7", "B", "Unknown", "Unknown"),
+        (None, "A", "Old", "Old"),
+    ]
+
+
+@pytest.mark.parametrize("paths", [nullcontext, paths_of_large_tables])
+def test_a_fact_outside_every_period_stays_without_a_name(spark, paths):
+    day = {number: date(2026, 1, number) for number in range(1, 7)}
+    periods = [
+        ("A", 1, "Old", day[2], day[3], False),
+        ("A", 2, "Brief", day[3], day[4], False),
+        ("A", 3, "New", day[5], None, True),
+    ]
+    sales = [("A", n) for n in (1, 2, 2, 3, 4, 5, 6, 99, None)] + [("B", 2), (None, 2)]
+    facts = [(f"{store}{n}", store, n, 1.0) for store, n in sales]
+    ids = {"sale_id": "string", "store_code": "string", "date_id": "int"}
+    names = {"store_code": "string", "version_no": "int", "branch": "string"}
+    dates = {"valid_from": "date", "valid_to": "date", "is_current": "boolean"}
+    star = {
+        "fact_sales": table(spark, facts, **ids, total_amount="double"),
+        "dim_date": table(spark, day.items(), date_id="int", full_date="date"),
+        store_history.HISTORY: table(spark, periods, **names, **dates),
+    }
+    with paths(spark):
+        named = rows_of(store_history.sales_as_of(star).drop("store_code", "sale_date"))
+    known = {"A2": (1, "Old"), "A3": (2, "Brief"), "A5": (3, "New"), "A6": (3, "New")}
+    assert named == [
+        (sale, *known[sale], "New", 1.0) if sale in known else (sale, None, None, None, 1.0)
+        for sale in sorted(fact[0] for fact in facts)
+    ]
