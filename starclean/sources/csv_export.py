Read CSV exports back in fewer passes

Symptom: export_csv read 8,001,041 rows to write one million and read them back.
Evidence: the stored lines were scanned four times (block states, record starts, broken and unbroken lines); the split records were then stored as well, and scanned twice, once only to find the headers.
Fix: sum up each block in the one pass that judges its lines, dealt out evenly, so that block states and headers come from flagged lines that a scan can skip to. An export's records are split as they are read instead of being stored again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 890 -> 566 s, shuffle 1.00 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 3.12 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 705 -> 369 MB; at 6 GB of input CPU 3310 -> 2831 s, shuffle 5.99 -> 5.95 GB, spill 10.44 -> 0.00 GB, read 25.06 -> 18.81 GB, longest task 39 -> 45 s, peak JVM execution memory of a task 1309 -> 369 MB; with hot keys, at 1 GB of input CPU 800 -> 678 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.09 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 738 -> 369 MB.

@@ -64,7 +64,7 @@ def read_export(spark: SparkSession, location: str, schema: Schema) -> DataFrame
     """All CSV files under ``location``. Empty fields give null; words such as ``nan`` stay text."""
     if not storage.list_names(spark, location):
         raise FileNotFoundError(f"No export at {location}")
-    records = read_records(spark, f"{location.rstrip('/')}/*")
+    records = read_records(spark, f"{location.rstrip('/')}/*", stored=False)
     rows = lookup(records, file_headers(records), ["file"]).where(f"{LINE_NO} > header_position")
     cells = (
         F.nullif(F.get("fields", place), F.lit("")).cast(kind).alias(name)

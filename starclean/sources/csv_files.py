@@ -4,6 +4,9 @@ Spark reads the files as lines. A quoted field may hold line breaks, so a line's
 whether it starts inside one. Each line is therefore judged both ways, and windows chain the
 outcomes: first within each block of lines that a task read, then over a file's blocks. The lines of
 a broken record are joined again, and all records are split by the grammar of ``csv_text``.
+
+The lines are stored once. Each block's last line sums it up and its first may be a header. Both are
+flagged, so that a scan for them can skip the rest.
 """
 
 from collections.abc import Sequence
@@ -30,25 +33,28 @@ CSV = "csv"
 _UNPAIRED_QUOTE = '(?<!")(?:"")*+"(?!")'
 
 
-def read_records(spark: SparkSession, locations: str | list[str]) -> DataFrame:
-    """Every record, headers included: its ``file``, its position ``line_no`` and its ``fields``."""
+def read_records(spark: SparkSession, locations: str | list[str], stored: bool = True) -> DataFrame:
+    """Every record, headers included: its ``file``, its position ``line_no`` and its ``fields``.
+
+    Only a record that ``opens_block`` can be a header. A caller that needs just the headers and one
+    pass over the records saves a table by not having them ``stored``; they are then split as read.
+    """
     lines = spark.read.text(locations, lineSep="\n", pathGlobFilter=any_case(CSV)).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS slot",
         "value",
     )
-    whole = _join_broken_records(_with_quote_state(lines))
-    records = whole.select("*", F.posexplode(find_records(F.col("value"))).alias("part", "record"))
-    position = F.struct("file", "block", "slot", "part").alias(LINE_NO)
-    fields = split_fields(F.col("record")).alias("fields")
-    return materialize_large(records.select("file", position, fields))
+    unbroken, joined = _join_broken_records(_with_quote_state(lines))
+    if stored:
+        return materialize_large(_split(unbroken.union(joined)))
+    return _split(unbroken.union(materialize_large(joined)))
 
 
 def file_headers(records: DataFrame) -> DataFrame:
     """Each ``file`` with its first record as ``header``, and that record's ``header_position``."""
     firsts = F.min_by("fields", LINE_NO).alias("header"), F.min(LINE_NO).alias("header_position")
-    return materialize(records.groupBy("file").agg(*firsts))
+    return materialize(records.where("opens_block").groupBy("file").agg(*firsts))
 
 
 def absent_columns(columns: Sequence[str]) -> Column:
@@ -85,14 +91,29 @@ def _header_names() -> Column:
     return F.transform("header", lambda name: F.lower(name))
 
 
+def _by_reader(lines: DataFrame) -> DataFrame:
+    """One partition per reading task. Dealt by hash, several whole blocks would meet in some."""
+    readers = max(lines.rdd.getNumPartitions(), 1)
+    return lines.withColumn("reader", F.spark_partition_id()).repartitionById(readers, "reader")
+
+
 def _in_block() -> WindowSpec:
-    return Window.partitionBy("file", "block").orderBy("slot")
+    return Window.partitionBy("reader", "file", "block").orderBy("slot")
 
 
 def _in_file() -> WindowSpec:
     return Window.partitionBy("file").orderBy("block")
 
 
+def _earlier(in_turn: WindowSpec) -> WindowSpec:
+    return in_turn.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _place(slot: Column) -> Column:
+    """Where a slot of the row's block lies in its file; null for null."""
+    return F.when(slot.isNotNull(), F.struct("block", slot.alias("slot")))
+
+
 def _chained(steps: DataFrame, in_turn: WindowSpec) -> DataFrame:
     """From whether each step ends inside quotes, ``from_outside`` and ``from_inside``, to whether
     all steps up to it do. A step settles the state, swaps it or leaves it alone.
@@ -108,50 +129,80 @@ def _chained(steps: DataFrame, in_turn: WindowSpec) -> DataFrame:
     )
 
 
-def _with_quote_state(lines: DataFrame) -> DataFrame:
-    """Mark whether each line ``starts_inside`` and ``ends_inside`` a field that is closed later."""
+def _chained_in_blocks(lines: DataFrame) -> DataFrame:
+    """What its own block tells of each line, if that starts outside quotes and if it starts inside.
+
+    That is the state before and after the line, and the slot at which the record before it ends.
+    """
     value, matters = F.col("value"), F.col("matters")
     judged = lines.withColumn("matters", value.contains('"') & value.rlike(_UNPAIRED_QUOTE))
     outcomes = {
         "from_outside": matters & ends_inside_quotes(value),
         "from_inside": ~matters | ends_inside_quotes(F.concat(F.lit('"'), value)),
     }
-    before = {
+    above = _earlier(_in_block())
+    so_far = {
         "before_from_outside": F.lag("from_outside", default=False).over(_in_block()),
         "before_from_inside": F.lag("from_inside", default=True).over(_in_block()),
+        "end_from_outside": F.expr("max(IF(from_outside, NULL, slot))").over(above),
+        "end_from_inside": F.expr("max(IF(from_inside, NULL, slot))").over(above),
+        "quote_slot": F.expr("max(IF(matters, slot, NULL))").over(_in_block()),
+        "opens_block": F.count_if(F.btrim(value, F.lit("\r")) != "").over(above) == 0,
+        "closes_block": F.lead("slot").over(_in_block()).isNull(),
     }
-    chained = _chained(judged.withColumns(outcomes), _in_block())
-    lines = materialize_large(chained.withColumns(before))
-    blocks = lines.groupBy("file", "block").agg(
-        *(F.max_by(name, "slot").alias(name) for name in outcomes),
-        F.expr("max(IF(matters, slot, NULL)) AS slot"),
+    chained = _chained(_by_reader(judged).withColumns(outcomes), _in_block())
+    return chained.withColumns(so_far).drop("matters", "reader")
+
+
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """Mark whether each line ``starts_inside`` and ``ends_inside`` a field that is closed later.
+
+    The lines of a broken record share their ``previous_end``, where the record before it ends.
+    """
+    lines = materialize_large(_chained_in_blocks(lines))
+    blocks = lines.where("closes_block").withColumns(
+        {
+            "end_from_outside": F.expr("IF(from_outside, end_from_outside, slot)"),
+            "end_from_inside": F.expr("IF(from_inside, end_from_inside, slot)"),
+        }
     )
-    last_quote = F.max(F.expr("IF(slot IS NULL, NULL, struct(block, slot))"))
-    entries = _chained(blocks, _in_file()).select(
+    inside = F.lag("from_outside", default=False).over(_in_file())
+    blocks = _chained(blocks, _in_file()).withColumn("inside", inside)
+    end = _place(F.expr("IF(inside, end_from_inside, end_from_outside)"))
+    entries = blocks.select(
         "file",
         "block",
-        F.lag("from_outside", default=False).over(_in_file()).alias("inside"),
-        last_quote.over(Window.partitionBy("file")).alias("last_quote"),
+        "inside",
+        F.max(_place(F.col("quote_slot"))).over(Window.partitionBy("file")).alias("last_quote"),
+        F.max(end).over(_earlier(_in_file())).alias("earlier_end"),
     )
     starts = "IF(inside, before_from_inside, before_from_outside) AND (block, slot) <= last_quote"
     ends = "IF(inside, from_inside, from_outside) AND (block, slot) < last_quote"
-    return lookup(lines, materialize(entries), ["file", "block"], "slot").selectExpr(
-        "file", "block", "slot", "value", f"{starts} AS starts_inside", f"{ends} AS ends_inside"
+    return lookup(lines, materialize(entries), ["file", "block"], "slot").withColumns(
+        {
+            "starts_inside": F.expr(starts),
+            "ends_inside": F.expr(ends),
+            "previous_end": F.coalesce(end, "earlier_end"),
+        }
     )
 
 
-def _join_broken_records(lines: DataFrame) -> DataFrame:
-    """Gather the lines of each broken record at its first, in this block or an earlier one."""
+def _join_broken_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The unbroken lines, and those of each broken record gathered at the place of its first."""
     is_piece = F.col("starts_inside") | F.col("ends_inside")
     pieces = lines.where(is_piece).withColumn("here", F.struct("block", "slot"))
-    beginning = F.max(F.when(~F.col("starts_inside"), F.col("here")))
-    earlier = F.max("latest").over(_in_file().rowsBetween(Window.unboundedPreceding, -1))
-    blocks = pieces.groupBy("file", "block").agg(beginning.alias("latest"))
-    carried = materialize(blocks.select("file", "block", earlier.alias("earlier")))
-    placed = lookup(pieces, carried, ["file", "block"], "slot").withColumn(
-        "start", F.coalesce(beginning.over(_in_block()), "earlier")
-    )
     in_order = F.sort_array(F.collect_list(F.struct("here", "value")))["value"]
-    joined = placed.groupBy("file", "start").agg(F.array_join(in_order, "\n").alias("value"))
-    unbroken = lines.where(~is_piece).select("file", "block", "slot", "value")
-    return unbroken.union(joined.select("file", "start.*", "value"))
+    joined = pieces.groupBy("file", "previous_end").agg(
+        F.min("here").alias("start"),
+        F.bool_or("opens_block").alias("opens_block"),
+        F.array_join(in_order, "\n").alias("value"),
+    )
+    unbroken = lines.where(~is_piece).select("file", "block", "slot", "opens_block", "value")
+    return unbroken, joined.select("file", "start.*", "opens_block", "value")
+
+
+def _split(whole: DataFrame) -> DataFrame:
+    records = whole.select("*", F.posexplode(find_records(F.col("value"))).alias("part", "record"))
+    position = F.struct("file", "block", "slot", "part").alias(LINE_NO)
+    fields = split_fields(F.col("record")).alias("fields")
+    return records.select("file", position, fields, "opens_block")

@@ -5,19 +5,21 @@ import io
 import random
 from contextlib import suppress
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from starclean.operators.columns import text_columns
 from starclean.plans.files.queries import scan_csv_typed
-from starclean.sources import inputs
+from starclean.runtime import scratch
+from starclean.sources import csv_files, inputs
 from starclean.sources.csv_export import export_csv, extend_export, read_export
 from starclean.sources.csv_files import read_csv_folder, read_records
 from starclean.sources.csv_inference import read_csv_inferred
 from starclean.sources.csv_text import MISSING_TOKENS, parse_csv_files
 from starclean.sources.tables import WrongSource
-from tests.support import in_order, rows_of, settings, table
+from tests.support import explained, in_order, rows_of, settings, table
 
 MARK = b"\xef\xbb\xbf"
 PIECES = ["a", " ", ",", '"', "\n", "\r\n", "\r", "\\", "\t", "#", "ก", "NA", "nan", "'", "\0"]
@@ -79,6 +81,14 @@ def test_a_split_file_keeps_its_order(spark, tmp_path, as_if_large):
     assert read_in_order(spark, tmp_path, "a", "400") == [(str(n),) for n in range(5000)]
 
 
+def test_no_task_sorts_more_lines_than_one_has_read(spark, tmp_path):
+    (tmp_path / "log.csv").write_text("123456789\n" * 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        records = read_records(spark, str(tmp_path))
+    sizes = [size for _, size in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 101
+
+
 @pytest.mark.parametrize("block_bytes", ["300", "2000", "1m"])
 def test_records_are_joined_again_across_lines_and_blocks(spark, tmp_path, block_bytes):
     records = [*random_records(3, 300), ["long", "line\n" * 900, "end"], *random_records(4, 300)]
@@ -175,6 +185,49 @@ def test_export_damages_no_value(spark, tmp_path, mark):
     assert rows_of(read_back) == in_order([cell or None for cell in record] for record in records)
 
 
+def test_reading_an_export_back_scans_all_its_stored_lines_only_twice(spark, tmp_path):
+    rows = spark.range(500).selectExpr("IF(id % 100 = 0, 'two\\nlines', string(id)) AS a")
+    export_csv(rows, str(tmp_path))
+    plans, tables = [], []
+
+    def store(rows):
+        plans.append(explained(rows))
+        tables.append(scratch.store(rows))
+        return tables[-1]
+
+    with (
+        settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}),
+        patch.multiple(csv_files, materialize=store, materialize_large=store),
+    ):
+        read_back = read_export(spark, str(tmp_path), text_columns("a"))
+        plans.append(explained(read_back))
+    assert rows_of(read_back) == rows_of(rows)
+    [lines] = [stored for stored in tables if stored.count() >= 500]
+    folder = Path(lines.inputFiles()[0]).parent.name
+    scans = [step for plan in plans for step in plan.splitlines() if folder in step]
+    assert len([scan for scan in scans if "_block,true)" not in scan]) == 2
+
+
+@pytest.mark.parametrize("block_bytes", ["5", "1m"])
+def test_an_export_loses_only_its_headers_wherever_they_lie(
+    spark, tmp_path, block_bytes, as_if_large
+):
+    files = [
+        b"",
+        MARK + b"a,b\n",
+        b'\n\r\n\r\r\n\n\n"a\n\nsplit",b\n1,x\n1,x\n,\n',
+        b'"a\nsplit",b\r2,"x\n\n\n\n\n\n\ny"\n"3\n","\n"\n"cut,z\n4',
+    ]
+    (tmp_path / "current").mkdir()
+    for number, content in enumerate(files):
+        (tmp_path / "current" / f"{number}.csv").write_bytes(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        read_back = read_export(spark, str(tmp_path), text_columns("a", "b"))
+    broken = [("2", "x" + "\n" * 7 + "y"), ("3\n", "\n")]
+    others = [("1", "x"), ("1", "x"), (None, None), ('"cut', "z"), ("4", None)]
+    assert rows_of(read_back) == in_order(broken + others)
+
+
 def test_a_second_export_replaces_the_first_only_once_complete(spark, tmp_path):
     location, schema = str(tmp_path), {"id": "bigint"}
     with pytest.raises(FileNotFoundError):
